@@ -41,7 +41,8 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], *recency: str) -> Data
     return ranked.where(F.col("recency-rank") == 1).drop("recency-rank")
 
 
-def as_metric_rows(frame: DataFrame, item: Column, metrics: Sequence[str]) -> DataFrame:
-    """One ``item, metric, value`` row per input row and numeric column; nulls keep their rows."""
-    values = [F.col(name).cast("double").alias(name) for name in metrics]
-    return frame.select(item.alias("item"), *values).unpivot("item", None, "metric", "value")
+def as_metric_rows(frame: DataFrame, section: str, item: str, metrics: Sequence[str]) -> DataFrame:
+    """A ``section, item, metric, value`` row per input row and metric; nulls keep their rows."""
+    values = [f"double({name}) AS {name}" for name in metrics]
+    wide = frame.selectExpr(f"'{section}' AS section", f"{item} AS item", *values)
+    return wide.unpivot(["section", "item"], None, "metric", "value")

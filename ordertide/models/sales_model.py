@@ -80,6 +80,11 @@ class SalesModel:
         return self.forest.predict(self.rows.where(F.col("split") == TEST))
 
 
+def can_train(fact: DataFrame) -> bool:
+    """Whether the fact table has the input of at least one standard feature."""
+    return not {*CALENDAR_FEATURES, "stockout_risk_tier"}.isdisjoint(fact.columns)
+
+
 def encode_risk_tier(fact: DataFrame) -> DataFrame:
     """Add a code that numbers the tiers that occur, four at most, alphabetically from 0."""
     tier = F.coalesce("stockout_risk_tier", F.lit(NO_TIER))

@@ -42,7 +42,7 @@ class Cleaned:
     @property
     def rows(self) -> DataFrame:
         """The clean rows without the bookkeeping."""
-        return self.tracked.drop(FIRST_SEEN, COPIES)
+        return without_bookkeeping(self.tracked)
 
 
 def clean(frame: DataFrame, scratch: Scratch | None = None) -> Cleaned:
@@ -53,11 +53,20 @@ def clean(frame: DataFrame, scratch: Scratch | None = None) -> Cleaned:
     passes and all later readers scan only the columns that they need.
     """
     scratch = scratch or Scratch(frame.sparkSession)
-    distinct = scratch.stage(parse_dates(count_copies(frame)))
+    return fill_and_tidy(scratch.stage(parse_dates(count_copies(frame))))
+
+
+def fill_and_tidy(distinct: DataFrame) -> Cleaned:
+    """The last two steps of ``clean``, for rows that have been through the first two."""
     gaps = find_gaps(distinct)
     return Cleaned(tidy_text(fill_gaps(distinct, gaps)), gaps)
 
 
+def without_bookkeeping(frame: DataFrame) -> DataFrame:
+    """``frame`` without the columns that track where its rows came from."""
+    return frame.drop(FIRST_SEEN, COPIES)
+
+
 def normalize_headers(frame: DataFrame) -> DataFrame:
     """``frame`` with its columns renamed by ``normalize_names``."""
     return frame.toDF(*normalize_names(frame.columns))

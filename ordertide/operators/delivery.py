@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, or_zero
+from ordertide.functions.numbers import as_double, or_zero, percent
 from ordertide.operators.ranking import SLICE, in_ordered_slices
 from ordertide.operators.totals import totals
 
 LANE = ("market", "country", "ship_mode")
 
+# A market's late rate is meant to stay below this percentage.
+LATE_TARGET_PCT = 10
+
 
 def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact delay percentiles and late revenue for each destination and shipping mode.
@@ -28,9 +31,9 @@ def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90,
         }
     )
 
-    def percentile(percent: int) -> Column:
-        reached = F.col("so_far") * 100 >= F.col("in_lane") * percent
-        return F.min(F.when(reached, delay)).alias(f"p{percent}_delay_days")
+    def percentile(share: int) -> Column:
+        reached = F.expr(f"so_far * 100 >= in_lane * {share}")
+        return F.min(F.when(reached, delay)).alias(f"p{share}_delay_days")
 
     late_sales = F.sum(F.when(F.col("late_count") > 0, F.col("sales")))
     return counted.groupBy(*LANE).agg(
@@ -41,6 +44,32 @@ def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90,
     )
 
 
+def daily_shipments(lines: DataFrame) -> DataFrame:
+    """Shipped and late lines per market and day of shipment, for a table or a stream."""
+    return (
+        lines.where("ship_date IS NOT NULL")
+        .groupBy("market", F.to_date("ship_date").alias("day"))
+        .agg(F.count("*").alias("shipments"), F.sum("is_late_delivery").alias("late_count"))
+    )
+
+
+def late_rate_alerts(
+    days: DataFrame, window_days: int = 7, target_pct: float = LATE_TARGET_PCT
+) -> DataFrame:
+    """From ``daily_shipments``, every window in which a market's late rate reaches the target.
+
+    A window starts on every day. Days are dealt out to their windows, rather than lines.
+    """
+    starts = F.sequence(F.date_sub("day", window_days - 1), "day")
+    windows = (
+        days.withColumn("window_start", F.explode(starts))
+        .groupBy("market", "window_start")
+        .agg(*[F.sum(name).alias(name) for name in ("shipments", "late_count")])
+    )
+    missed = windows.where(f"late_count * 100 >= shipments * {target_pct}")
+    return missed.withColumn("late_rate_pct", percent("late_count", "shipments"))
+
+
 def customer_timeline(lines: DataFrame) -> DataFrame:
     """Per customer: orders, late orders, and the longest and the current run of late ones.
 

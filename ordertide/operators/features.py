@@ -50,6 +50,12 @@ def add_features(
     return lines
 
 
+def add_fixed_features(lines: DataFrame, roles: Roles) -> DataFrame:
+    """``add_features`` for lines that are written more than once: statistics are taken now."""
+    scale = fixed_scale(risk_statistics(lines, roles)) if roles.sales and roles.quantity else None
+    return add_features(lines, roles, scale)
+
+
 def add_calendar(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
     """Add the order's year, month, quarter, ISO week and weekday, with Monday as 0."""
     parts = {

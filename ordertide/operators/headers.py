@@ -84,12 +84,19 @@ def column_roles(opened: DataFrame) -> DataFrame:
 
 
 def business_rows(opened: DataFrame) -> DataFrame:
-    """Every accepted record as the seven business columns, located by its file's own header."""
+    """Every record as the seven business columns, located by its file's own header.
+
+    A rejected record has a ``reason`` and keeps its ``line_text``; both are null for the others.
+    """
     positions = {role: role_position("names", role).cast("int") for role in BUSINESS_COLUMNS}
-    accepted = records(opened.withColumns(positions), *positions).where(F.col("reason").isNull())
-    fields = accepted.withColumns({role: field_at("fields", F.col(role)) for role in positions})
+    parsed = records(opened.withColumns(positions), *positions)
+    fields = parsed.withColumns({role: field_at("fields", F.col(role)) for role in positions})
     return fields.select(
-        "file_id", "record_no", *[typed_value(F.col(role), role).alias(role) for role in positions]
+        "file_id",
+        "record_no",
+        *[typed_value(F.col(role), role).alias(role) for role in positions],
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
     )
 
 

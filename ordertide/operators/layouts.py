@@ -27,12 +27,16 @@ from ordertide.operators.roles import (
 )
 from ordertide.operators.skew import HotKeys
 from ordertide.sources.scratch import Scratch, pinned
-from ordertide.sources.uploads import records
+from ordertide.sources.uploads import REJECTION_COLUMNS, records
 
 # Text columns without a role that the reports use, taken along wherever a layout has the name.
 DESCRIPTIVE_COLUMNS = ("ship_mode", "product_name", "country")
 
+# What every harmonised line has besides the standard columns.
+CARRIED = ("file_id", "record_no", "layout_id", "extras")
+
 _ROLE_COLUMNS = asdict(STANDARD_ROLES)
+_STANDARD_COLUMNS = (*_ROLE_COLUMNS.values(), *DESCRIPTIVE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -40,22 +44,24 @@ class Harmonized:
     """Clean ``lines`` under the standard names, their ``roles``, and a ``catalogue`` of columns.
 
     A standard column exists if any layout has it, and is null in lines of the other layouts.
-    Each line's remaining fields are in ``extras``, as a JSON object.
+    Each line's remaining fields are in ``extras``, as a JSON object. The records that could not
+    be read are ``rejected``.
     """
 
     lines: DataFrame
     roles: Roles
     catalogue: DataFrame
+    rejected: DataFrame
 
 
 def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     """Drop each layout's repeated records, find its business columns and fill its gaps."""
     opened = opened.withColumn("layout_id", F.xxhash64(F.array_join("names", ",")))
-    distinct = scratch.stage(_distinct_records(opened))
+    staged = scratch.stage(_distinct_records(opened))
+    distinct = staged.where("rejection IS NULL").drop("rejection")
     plans = pinned(_layout_plans(_describe_columns(opened, distinct)))
-    standard = [*_ROLE_COLUMNS.values(), *DESCRIPTIVE_COLUMNS]
-    layouts_with = plans.agg(*[F.count(name).alias(name) for name in standard]).first()
-    present = [name for name in standard if layouts_with[name]]
+    layouts_with = plans.agg(*[F.count(_place(name)) for name in _STANDARD_COLUMNS]).first()
+    present = [name for name, count in zip(_STANDARD_COLUMNS, layouts_with) if count]
 
     planned = HotKeys.find(distinct, ["layout_id"]).join(distinct, plans, spread_by=[FIRST_SEEN])
     lines = planned.select(
@@ -64,19 +70,37 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
         F.col(FIRST_SEEN)["record_no"].alias("record_no"),
         "layout_id",
         *[_standard_value(name).alias(name) for name in present],
-        _extras(standard).alias("extras"),
-        (F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).alias("has_both_dates"),
+        _extras().alias("extras"),
+        (_place("order_date") + _place("ship_date")).isNotNull().alias("has_both_dates"),
     )
     roles = Roles(**{role: name for role, name in _ROLE_COLUMNS.items() if name in present})
-    return Harmonized(scratch.stage(lines), roles, _catalogue(plans))
+    rejected = staged.where("rejection IS NOT NULL").select("rejection.*")
+    return Harmonized(scratch.stage(lines), roles, _catalogue(plans), rejected)
+
+
+def unflag_undated(enriched: DataFrame) -> DataFrame:
+    """Null the late flag of layouts without both dates, whose lines are not known to be on time."""
+    if "is_late_delivery" in enriched.columns:
+        flag = F.when(F.col("has_both_dates"), F.col("is_late_delivery"))
+        enriched = enriched.withColumn("is_late_delivery", flag)
+    return enriched.drop("has_both_dates")
 
 
 def _distinct_records(opened: DataFrame) -> DataFrame:
-    """Accepted records, padded to their header's width, without repeats within a layout."""
-    accepted = records(opened, "layout_id").where(F.col("reason").isNull())
+    """Records padded to their header's width, without repeats within a layout.
+
+    A bad record comes along with its ``rejection``, so that the text is parsed only once.
+    """
     padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: field_at("fields", i))
-    first_seen = F.struct("file_id", "record_no").alias(FIRST_SEEN)
-    return count_copies(accepted.select("layout_id", padded.alias("fields"), first_seen))
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*REJECTION_COLUMNS))
+    return count_copies(
+        records(opened, "layout_id").select(
+            "layout_id",
+            padded.alias("fields"),
+            rejection.alias("rejection"),
+            F.struct("file_id", "record_no").alias(FIRST_SEEN),
+        )
+    )
 
 
 def _describe_columns(opened: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -124,12 +148,18 @@ def _layout_plans(columns: DataFrame) -> DataFrame:
     positions = {name: typed_role_position("columns", role) for role, name in _ROLE_COLUMNS.items()}
     for name in DESCRIPTIVE_COLUMNS:
         positions[name] = F.nullif(F.array_position("columns.name", name), F.lit(0)) - 1
-    return plans.withColumns({name: position.cast("int") for name, position in positions.items()})
+    places = [position.cast("int").alias(name) for name, position in positions.items()]
+    return plans.withColumn("places", F.struct(*places))
+
+
+def _place(name: str) -> Column:
+    """The position of a standard column in the row's layout; null if the layout lacks it."""
+    return F.col(f"places.{name}")
 
 
 def _standard_value(name: str) -> Column:
-    """The clean value of a standard column, whose position the plan holds under that name."""
-    position = F.col(name)
+    """The clean value of a standard column."""
+    position = _place(name)
     field = F.get("fields", position)
     kinds = {column: ROLE_RULES[role][1][0] for role, column in _ROLE_COLUMNS.items()}
     if kinds.get(name) == DATE:
@@ -139,9 +169,9 @@ def _standard_value(name: str) -> Column:
     return F.when(position.isNotNull(), tidied(field))
 
 
-def _extras(standard: list[str]) -> Column:
+def _extras() -> Column:
     """The clean fields that no standard column took, by name."""
-    taken = F.array_compact(F.array(*standard))
+    taken = F.array_compact(F.array(*map(_place, _STANDARD_COLUMNS)))
 
     def entry(column: Column) -> Column:
         field = F.get("fields", column["position"])
@@ -158,6 +188,7 @@ def _extras(standard: list[str]) -> Column:
 
 def _catalogue(plans: DataFrame) -> DataFrame:
     """What was found out about every column of every layout, and the roles that it was given."""
-    roles = [F.when(F.col(name) == F.col("position"), role) for role, name in _ROLE_COLUMNS.items()]
-    columns = plans.select("layout_id", F.inline("columns"), *_ROLE_COLUMNS.values())
-    return columns.withColumn("roles", F.concat_ws(",", *roles)).drop(*_ROLE_COLUMNS.values())
+    position = F.col("position")
+    roles = [F.when(_place(name) == position, role) for role, name in _ROLE_COLUMNS.items()]
+    columns = plans.select("layout_id", F.inline("columns"), "places")
+    return columns.withColumn("roles", F.concat_ws(",", *roles)).drop("places")

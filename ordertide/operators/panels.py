@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import as_double, round_half_up, settled
 from ordertide.operators import reports
+from ordertide.operators.delivery import LATE_TARGET_PCT
 from ordertide.operators.features import risk_tier
 from ordertide.operators.totals import mean_delay, mean_score, totals
 from ordertide.sources.scratch import pinned
 
-LATE_TARGET_PCT = 10
-
 # The title of each card, from left to right, and the KPI that it shows.
 CARDS = {
     "Total Revenue": "total_revenue",

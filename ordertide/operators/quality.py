@@ -47,6 +47,12 @@ def load_audit(cleaned: Cleaned, roles: Roles | None = None) -> DataFrame:
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
+def rejection_counts(rejected: DataFrame) -> DataFrame:
+    """Further audit rows: the number of lines that were rejected for each reason."""
+    counts = rejected.groupBy(F.col("reason").alias("subject")).count()
+    return counts.selectExpr("'lines_rejected' AS metric", "subject", "double(count) AS value")
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """One row per order line and rule of ``LINE_RULES`` that it breaks."""
     broken = [F.when(F.expr(condition), rule) for rule, condition in LINE_RULES.items()]

@@ -68,6 +68,12 @@ def select_role_columns(frame: DataFrame, roles: Roles | None = None) -> DataFra
     return frame.select([F.col(name).alias(role) for role, name in columns.items() if name])
 
 
+def is_amount(name: str) -> bool:
+    """Whether a normalised name marks sales, a quantity or profit."""
+    patterns = [pattern for pattern, kinds in ROLE_RULES.values() if kinds == [NUMBER]]
+    return any(re.search(pattern, name) for pattern in patterns)
+
+
 def role_position(names: Column | str, role: str) -> Column:
     """The index of the leftmost of an array of normalised names that matches ``role``."""
     pattern, _ = ROLE_RULES[role]

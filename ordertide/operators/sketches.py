@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import as_double, finite
 from ordertide.operators.cleaning import Gap, measure_columns
 
+COUNTERS_PER_ANSWER = 50
+
 
 def approximate_medians(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per measure, exact value and missing counts and a ``fill_value``, all in a single pass.
@@ -85,14 +87,13 @@ def distinct_counts(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
 def frequent_late_skus(lines: DataFrame, one_in: int = 200) -> DataFrame:
     """The SKUs behind at least one in ``one_in`` late lines, without counting every SKU.
 
-    A first pass keeps a fixed number of counters and yields candidates, among them every SKU
-    that is frequent enough. A second counts just the candidates, so the answer is exact and
-    what is shuffled does not grow with the catalogue.
+    A frequent-items sketch keeps a fixed number of counters, so what is shuffled does not grow
+    with the catalogue. It never undercounts, and overcounts by less than a tenth of the threshold.
     """
-    late = lines.where("sku_id IS NOT NULL AND is_late_delivery = 1").select("sku_id")
-    candidates = late.freqItems(["sku_id"], 1 / (2 * one_in)).first()[0]
-    candidate = F.when(F.col("sku_id").isin(candidates), F.col("sku_id")).alias("sku_id")
-    counts = late.groupBy(candidate).agg(F.count("*").alias("late_lines"))
-    return counts.withColumn(
-        "total_late_lines", F.sum("late_lines").over(Window.partitionBy())
-    ).where(f"sku_id IS NOT NULL AND late_lines * {one_in} >= total_late_lines")
+    late = lines.where("sku_id IS NOT NULL AND is_late_delivery = 1")
+    sketched = late.selectExpr(
+        f"approx_top_k(sku_id, {2 * one_in}, {COUNTERS_PER_ANSWER * one_in}) AS leaders",
+        "count(*) AS total_late_lines",
+    )
+    counts = sketched.select(F.inline("leaders").alias("sku_id", "late_lines"), "total_late_lines")
+    return counts.where(f"late_lines * {one_in} >= total_late_lines")

@@ -1,5 +1,7 @@
 """The star schema: a denormalised fact table and product, region and date dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def build_fact(lines: DataFrame, roles: Roles | None = None) -> DataFrame:
     return select_fact(add_features(lines, roles), roles)
 
 
-def select_fact(enriched: DataFrame, roles: Roles) -> DataFrame:
-    """The fact columns of lines that already have their features.
+def select_fact(enriched: DataFrame, roles: Roles, carried: Sequence[str] = ()) -> DataFrame:
+    """The fact columns of lines that already have their features, and any ``carried`` ones.
 
     Business columns get their standard names, so every report runs on every source layout.
     """
@@ -53,7 +55,8 @@ def select_fact(enriched: DataFrame, roles: Roles) -> DataFrame:
         quantity=roles.quantity,
         profit=roles.profit,
     )
-    return enriched.select([F.col(found).alias(name) for name, found in sources.items() if found])
+    standard = [f"`{found}` AS {name}" for name, found in sources.items() if found]
+    return enriched.selectExpr(*standard, *carried)
 
 
 def dimension(lines: DataFrame, value: str, id_name: str, first_seen: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import EXACT_AMOUNT, is_floating, percent, ratio
 from ordertide.operators.features import HIGH, LOW, MEDIUM
+from ordertide.sources.scratch import pinned
 
-SUMMARY_KEYS = ("product_type", "market", "ship_mode", "order_year", "order_quarter", "order_month")
+CALENDAR_KEYS = ("order_year", "order_quarter", "order_month")
 
 # Per measure: the fact column that it needs and the aggregate to apply to that column.
 # Scores have three decimals, so they are summed exactly as whole thousandths.
@@ -56,9 +57,9 @@ def totals(fact: DataFrame, *keys: str | Column) -> DataFrame:
     return fact.groupBy(*keys).agg(*[F.expr(f"{sql} {name}") for name, sql in aggregates.items()])
 
 
-def summary(fact: DataFrame) -> DataFrame:
-    """Totals at the finest grain that the standard reports share; accepted in place of facts."""
-    return totals(fact, *[key for key in SUMMARY_KEYS if key in fact.columns])
+def summary(fact: DataFrame, *keys: str) -> DataFrame:
+    """Monthly totals by those ``keys`` that exist, computed now to stand in for the facts."""
+    return pinned(totals(fact, *[key for key in (*keys, *CALENDAR_KEYS) if key in fact.columns]))
 
 
 def dated(fact: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""End-to-end batch jobs. Each takes input and output locations and is safe to rerun."""
+"""Ready-made queries. Each takes a session and a folder of Parquet feeds and returns a DataFrame.
+
+A query that runs a job or a stream gives it a new folder below ``spark.checkpoint.dir`` and
+returns what was stored there. To choose the output location, call the job itself.
+"""

@@ -1,0 +1,73 @@
+"""Closer looks at products, planning and delivery, and estimates from sketches."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.operators import delivery, planning, products, sketches
+from ordertide.plans.inputs import history, order_lines
+from ordertide.sources import feeds
+
+
+def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalogue ranked by revenue, with cumulative shares."""
+    return products.product_pareto(history(spark, data_dir))
+
+
+def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of every market and quarter."""
+    return products.top_products_per_market(order_lines(spark, data_dir))
+
+
+def sku_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's mix of risk tiers and the revenue on its high-risk lines."""
+    return products.sku_risk_distribution(order_lines(spark, data_dir))
+
+
+def loss_making_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines sold at a loss although their SKU usually earns a margin, and the profit forgone."""
+    return products.loss_making_lines(order_lines(spark, data_dir))
+
+
+def rolling_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's trailing 30-day sales and units."""
+    return products.rolling_demand(history(spark, data_dir))
+
+
+def monthly_demand_vs_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered against units shipped per category and month, and the backlog."""
+    return planning.demand_vs_supply(history(spark, data_dir))
+
+
+def quarterly_actuals_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly sales against the latest revision of the plan, per category and market."""
+    entries = feeds.load(spark, data_dir, "plan_entries")
+    return planning.actuals_vs_plan(order_lines(spark, data_dir), entries)
+
+
+def gap_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long each category and market stayed critical, on warning or stable."""
+    return planning.status_spells(order_lines(spark, data_dir))
+
+
+def lane_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and worst-case delay of each destination and shipping mode."""
+    return delivery.lane_delay_percentiles(order_lines(spark, data_dir))
+
+
+def customer_delivery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how many times in a row, each customer's orders were late."""
+    return delivery.customer_timeline(order_lines(spark, data_dir))
+
+
+def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the low, median and high margin of every category and month."""
+    return sketches.margin_quantiles(order_lines(spark, data_dir))
+
+
+def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the distinct orders, customers and SKUs per month, per year and overall."""
+    return sketches.distinct_counts(history(spark, data_dir))
+
+
+def approx_frequent_late_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs that account for at least half a percent of all late lines."""
+    return sketches.frequent_late_skus(order_lines(spark, data_dir))

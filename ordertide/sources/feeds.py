@@ -41,6 +41,18 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[feed]).parquet(path)
 
 
+def stream_feed(spark: SparkSession, path: str, feed: str, batch_bytes: int) -> DataFrame:
+    """The feed at ``path`` as a stream of its files, about ``batch_bytes`` of them at a time."""
+    files.require(spark, path, feed)
+    if files.is_file(spark, path):
+        # A file stream watches a folder or a glob, so a single file is written as a glob.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed from its usual place in a data folder."""
     return read_feed(spark, feed_path(data_dir, feed), feed)

@@ -12,7 +12,7 @@ def join(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves ``path``, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +29,18 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found at {path}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at ``path`` is added, removed or rewritten.
+
+    Only the listing is used; no file is opened.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    count, digest = listing.selectExpr(
+        "count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    ).first()
+    return f"{count}-files-{digest}"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, location = hadoop_path(spark, folder)

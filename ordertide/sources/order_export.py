@@ -21,7 +21,7 @@ from ordertide.functions.csv_fields import (
     unless_null_word,
 )
 from ordertide.functions.text import normalize_names
-from ordertide.sources import feeds, files
+from ordertide.sources import files
 
 # The standard export's header fields, as written, and the declared type of each.
 STANDARD_HEADER = {
@@ -44,25 +44,28 @@ STANDARD_HEADER = {
 STANDARD_COLUMNS = dict(zip(normalize_names(list(STANDARD_HEADER)), STANDARD_HEADER.values()))
 HEADER_START = "Line ID,"
 
+# The column that says why a parsed line is not an order. The hyphen keeps it apart from every
+# normalised column name.
+SET_ASIDE = "set-aside"
+
 
 @dataclass(frozen=True)
 class OrderExport:
-    """An export's data ``lines`` (``record_no, file_name, line_text``) and their ``columns``.
+    """An export's non-empty ``lines`` and the name and type of each of its ``columns``.
 
-    ``position`` orders the lines as they stand in the export.
+    A line has a ``record_no``, a ``file_name``, its ``line_text`` and an ``is_header`` flag.
     """
 
     lines: DataFrame
     columns: dict[str, str]
-    position: Column
 
     @classmethod
     def from_landed_lines(cls, landed: DataFrame) -> "OrderExport":
         """The standard export as a table or stream of ``record_no, file_name, content``."""
         text = F.col("line_text")
         lines = landed.select("record_no", "file_name", latin1("content").alias("line_text"))
-        is_data = (text != "") & ~text.startswith(HEADER_START)
-        return cls(lines.where(is_data), STANDARD_COLUMNS, F.col("record_no"))
+        flagged = lines.withColumn("is_header", text.startswith(HEADER_START))
+        return cls(flagged.where(text != ""), STANDARD_COLUMNS)
 
     @classmethod
     def from_csv_files(
@@ -75,43 +78,37 @@ class OrderExport:
         """
         files.require(spark, path, "order export")
         lines = _file_lines(spark, path)
-        header, names = _shared_header(lines, path)
-        data = lines.where(F.col("line_text") != header).drop("in_first_split")
+        header, names = _first_header(lines, path)
+        lines = lines.withColumn("is_header", F.col("line_text") == header)
         is_standard = names == list(STANDARD_COLUMNS)
-        columns = STANDARD_COLUMNS if is_standard else _infer_types(data, names, is_amount)
-        return cls(data, columns, F.struct("file_name", "record_no"))
+        return cls(lines, STANDARD_COLUMNS if is_standard else _infer_types(lines, names, is_amount))
 
-    def accepted(self, *leading: Column | str) -> DataFrame:
-        """The typed fields of every good line, after any ``leading`` columns of the line."""
-        typed = [
-            field_at("fields", position).try_cast(data_type).alias(name)
-            for position, (name, data_type) in enumerate(self.columns.items())
-        ]
-        return self._checked().where(F.col("reason").isNull()).select(*leading, *typed)
-
-    def rejected(self) -> DataFrame:
-        """Every bad line with the first ``reason`` that applies and, for a number, its column."""
-        return (
-            self._checked()
-            .where(F.col("reason").isNotNull())
-            .select(
-                "record_no",
-                "file_name",
-                "reason",
-                F.when(F.col("reason") == "bad_number", self._bad_column()).alias("bad_column"),
-                "line_text",
-            )
-        )
+    def parsed(self, *leading: Column | str) -> DataFrame:
+        """Every line's typed fields, after any ``leading`` columns, and its ``SET_ASIDE`` record.
 
-    def _checked(self) -> DataFrame:
-        text = F.col("line_text")
+        Good and bad lines stay together, so a job parses the text once and separates them
+        afterwards with ``accepted`` and ``rejected``.
+        """
+        text, reason = F.col("line_text"), F.col("reason")
         fields = F.when(~text.contains("\r") & ~text.contains("\n"), split_fields(text))
-        reason = (
-            F.when(F.col("fields").isNull(), "bad_quoting")
+        first_fault = (
+            F.when(F.col("is_header"), "header")
+            .when(F.col("fields").isNull(), "bad_quoting")
             .when(F.size("fields") > len(self.columns), "too_many_fields")
-            .when(self._bad_column().isNotNull(), "bad_number")
+            .when(F.col("bad_column").isNotNull(), "bad_number")
         )
-        return computed_once(self.lines, "fields", fields).withColumn("reason", reason)
+        checked = (
+            computed_once(self.lines, "fields", fields)
+            .withColumn("bad_column", self._bad_column())
+            .withColumn("reason", first_fault)
+        )
+        typed = [
+            field_at("fields", position).try_cast(data_type).alias(name)
+            for position, (name, data_type) in enumerate(self.columns.items())
+        ]
+        bad_column = F.when(reason == "bad_number", F.col("bad_column")).alias("bad_column")
+        record = F.struct("record_no", "file_name", reason, bad_column, text)
+        return checked.select(*leading, *typed, F.when(reason.isNotNull(), record).alias(SET_ASIDE))
 
     def _bad_column(self) -> Column:
         """The name of the leftmost numeric column that holds something other than a number."""
@@ -123,6 +120,25 @@ class OrderExport:
         return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are orders."""
+    return parsed.where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Every bad line with the first ``reason`` that applies and, for a number, its column."""
+    return parsed.where(F.col(SET_ASIDE)["reason"] != "header").select(f"{SET_ASIDE}.*")
+
+
+def require_shared_header(parsed: DataFrame, file_name: Column) -> None:
+    """Raise ``LayoutError`` if a file lacks the header that its lines were parsed by."""
+    is_header = F.col(SET_ASIDE)["reason"] == "header"
+    headers = parsed.groupBy(file_name).agg(F.count_if(is_header).alias("headers"))
+    stranger = headers.where("headers = 0").first()
+    if stranger:
+        raise LayoutError(f"{stranger[0]} does not have the header of the export's other files")
+
+
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines of text files. ``record_no`` rises within a file, with gaps."""
     text = F.regexp_replace(latin1(F.col("value").cast("binary")), r"\r\z", "")
@@ -135,29 +151,23 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("line_text") != "")
 
 
-def _shared_header(lines: DataFrame, path: str) -> tuple[str, list[str]]:
-    """The line that every file starts with, and its normalised field names."""
-    first_lines = (
-        lines.where("in_first_split")
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "record_no").alias("text"))
-    )
-    headers = first_lines.select("text").distinct()
-    found = headers.withColumn("fields", split_fields(F.col("text"))).take(2)
+def _first_header(lines: DataFrame, path: str) -> tuple[str, list[str]]:
+    """The line that one of the files starts with, and its normalised field names."""
+    text = F.col("line_text")
+    found = lines.where("in_first_split").select(text, split_fields(text)).first()
     if not found:
         raise MissingInputError(f"the order export at {path} is empty")
-    if len(found) > 1:
-        raise LayoutError(f"files at {path} differ in header: {found[0].text!r}, {found[1].text!r}")
-    if found[0].fields is None:
-        raise LayoutError(f"the header at {path} has a stray quote: {found[0].text!r}")
-    return found[0].text, normalize_names(found[0].fields)
+    header, fields = found
+    if fields is None:
+        raise LayoutError(f"the header at {path} has a stray quote: {header!r}")
+    return header, normalize_names(fields)
 
 
 def _infer_types(
     lines: DataFrame, names: list[str], is_amount: Callable[[str], bool]
 ) -> dict[str, str]:
     """Choose each column's type from all of its values, in one pass."""
-    records = computed_once(lines, "fields", split_fields(F.col("line_text")))
+    records = computed_once(lines.where("NOT is_header"), "fields", split_fields(F.col("line_text")))
     cells = records.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
     value = unless_null_word(F.col("col"))
     counts = cells.groupBy("pos").agg(

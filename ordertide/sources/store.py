@@ -1,7 +1,8 @@
 """Output tables that change all at once or not at all.
 
 Spark's overwrite mode deletes the old files before it writes new ones, so a stopped job leaves
-neither. Here every write goes to a new numbered folder and counts only once its manifest exists::
+neither. Here every write is an ordinary Spark write to a new numbered folder, and counts only
+once a manifest in that folder says which folders now make up the table::
 
     fact_orders/v000001/   an earlier run
     fact_orders/v000002/   the current contents: the highest folder with a _manifest.json
@@ -14,13 +15,15 @@ A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertide.errors import MissingInputError
+from ordertide.session import run_together
 from ordertide.sources import files
 
 MANIFEST = "_manifest.json"
@@ -61,7 +64,11 @@ CSV = FileFormat(
 
 
 class Table:
-    """A stored table named ``name`` inside ``folder``."""
+    """A stored table named ``name`` inside ``folder``.
+
+    It consists of labelled parts, one per write. A label says what its part was made from, so a
+    job that runs again can tell what is done, or redo a part without doubling its rows.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, name: str, file_format: FileFormat = PARQUET
@@ -73,42 +80,50 @@ class Table:
         self._written: list[str] = []
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._manifest() is not None
+        """Whether the table has completely written contents."""
+        return bool(self.labels())
+
+    def labels(self) -> list[str]:
+        """The labels of the current parts, oldest first."""
+        return list(self._manifest()["parts"])
 
     def read(self) -> DataFrame:
         """The current contents. Later writes do not change the returned frame."""
-        manifest = self._required_manifest()
+        manifest = self._manifest()
+        if not manifest["parts"]:
+            raise MissingInputError(f"no completely written table {self.name} at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
         reader = self.spark.read.format(self.file_format.name).schema(schema)
-        folders = [files.join(self.path, version) for version in manifest["versions"]]
-        return reader.options(**self.file_format.read_options).load(folders).select(schema.names)
+        folders = [files.join(self.path, version) for version in manifest["parts"].values()]
+        stored = reader.options(**self.file_format.read_options).load(folders)
+        # Spark moves partition columns to the end.
+        return stored.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def replace(
-        self, frame: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None
+        self, frame: DataFrame, label: str = "all", partition_by: Sequence[str] = ()
     ) -> None:
-        """Make ``frame`` the whole contents. ``tag`` records what they were made from."""
-        self._write(frame, [], partition_by, tag)
+        """Make ``frame`` the whole contents."""
+        self._write(frame, label, {}, partition_by)
 
-    def append(self, frame: DataFrame, tag: str | None = None) -> None:
-        """Add rows to an unpartitioned table without rewriting it, creating it if need be."""
-        manifest = self._manifest()
-        self._write(frame, manifest["versions"] if manifest else [], (), tag)
+    def append(self, frame: DataFrame, label: str) -> None:
+        """Add a part to an unpartitioned table. It takes the place of one with the same label."""
+        self._write(frame, label, self._manifest()["parts"], ())
 
-    def tag(self) -> str | None:
-        """The tag of the latest completed write, if there is one."""
-        return (self._manifest() or {}).get("tag")
+    def withdraw(self) -> None:
+        """Declare the contents out of date. Until the next write the table does not exist."""
+        if self.exists():
+            self._commit(self._next_version(), {"parts": {}})
 
     def folders(self) -> list[str]:
         """The folders that hold the current files, for tools that read them directly."""
-        return [files.join(self.path, name) for name in self._required_manifest()["versions"]]
+        return [files.join(self.path, version) for version in self._manifest()["parts"].values()]
 
     def superseded_folders(self) -> list[str]:
         """Older folders that the table no longer uses, for a retention policy to act on."""
-        current = self._required_manifest()["versions"]
-        versions = self._versions()
-        older = versions[: versions.index(current[-1])]
-        return [files.join(self.path, name) for name in older if name not in current]
+        current = set(self._manifest()["parts"].values())
+        newest = max(map(_number, current), default=0)
+        older = [version for version in self._versions() if _number(version) < newest]
+        return [files.join(self.path, version) for version in older if version not in current]
 
     def discard_own_superseded(self, keep: int = 10) -> None:
         """Remove superseded folders that this very object wrote, but for the newest ``keep``.
@@ -116,38 +131,48 @@ class Table:
         A long-running stream would otherwise leave one behind per batch. The spared folders let
         queries that started a few batches ago finish.
         """
+        if len(self._written) <= keep:
+            return
         own = [folder for folder in self.superseded_folders() if folder in self._written]
         for folder in own[: max(len(own) - keep, 0)]:
             system, location = files.hadoop_path(self.spark, folder)
             system.delete(location, True)
             self._written.remove(folder)
 
-    def _versions(self) -> list[str]:
-        names = files.child_names(self.spark, self.path)
-        numbered = [name for name in names if re.fullmatch(r"v\d+", name)]
-        return sorted(numbered, key=lambda name: int(name[1:]))
+    def _write(
+        self, frame: DataFrame, label: str, kept: dict[str, str], partition_by: Sequence[str]
+    ) -> None:
+        version = self._next_version()
+        folder = files.join(self.path, version)
+        writer = frame.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer.save(folder, partitionBy=list(partition_by) or None)
+        self._written.append(folder)
+        self._commit(version, {"parts": {**kept, label: version}, "schema": frame.schema.jsonValue()})
+
+    def _commit(self, version: str, manifest: dict) -> None:
+        path = files.join(self.path, version, MANIFEST)
+        files.create_text(self.spark, path, json.dumps(manifest))
 
-    def _manifest(self) -> dict | None:
+    def _manifest(self) -> dict:
         for version in reversed(self._versions()):
             path = files.join(self.path, version, MANIFEST)
             if files.is_file(self.spark, path):
                 return json.loads(files.read_text(self.spark, path))
-        return None
+        return {"parts": {}}
 
-    def _required_manifest(self) -> dict:
-        manifest = self._manifest()
-        if manifest is None:
-            raise MissingInputError(f"no completely written table {self.name} at {self.path}")
-        return manifest
+    def _versions(self) -> list[str]:
+        names = files.child_names(self.spark, self.path)
+        return sorted((name for name in names if re.fullmatch(r"v\d+", name)), key=_number)
 
-    def _write(
-        self, frame: DataFrame, kept: list[str], partition_by: Sequence[str], tag: str | None
-    ) -> None:
-        taken = self._versions()
-        version = f"v{int(taken[-1][1:]) + 1 if taken else 1:06d}"
-        folder = files.join(self.path, version)
-        writer = frame.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.save(folder, partitionBy=list(partition_by) or None)
-        self._written.append(folder)
-        manifest = {"versions": [*kept, version], "tag": tag, "schema": frame.schema.jsonValue()}
-        files.create_text(self.spark, files.join(folder, MANIFEST), json.dumps(manifest))
+    def _next_version(self) -> str:
+        return f"v{max(map(_number, self._versions()), default=0) + 1:06d}"
+
+
+def replace_together(contents: Mapping[Table, DataFrame]) -> None:
+    """Replace several tables, writing them side by side."""
+    writes = [partial(table.replace, frame) for table, frame in contents.items()]
+    run_together(next(iter(contents)).spark, writes)
+
+
+def _number(version: str) -> int:
+    return int(version[1:])

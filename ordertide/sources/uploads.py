@@ -10,6 +10,8 @@ from ordertide.functions.text import normalized_name
 LARGE_UPLOAD_BYTES = 1 << 20
 RECORDS_PER_CHUNK = 1024
 
+REJECTION_COLUMNS = ("file_id", "record_no", "reason", "line_text")
+
 _FIRST_NON_EMPTY_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
@@ -46,13 +48,12 @@ def records(opened: DataFrame, *carried: str, keep_header: bool = False) -> Data
         F.size("fields") > F.col("width"), "too_many_fields"
     )
     parsed = computed_once(lines, "fields", split_fields(F.col("line_text")))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumns({"record_no": F.col("record_no").cast("long"), "reason": reason})
 
 
-def rejected_records(opened: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, each with its reason."""
-    bad = records(opened).where(F.col("reason").isNotNull())
-    return bad.select("file_id", "record_no", "reason", "line_text")
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """Those of the ``records`` that cannot be loaded, each with its reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECTION_COLUMNS)
 
 
 def file_statuses(opened: DataFrame) -> DataFrame:
