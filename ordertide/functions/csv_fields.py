@@ -39,14 +39,20 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def unless_null_word(field: Column) -> Column:
-    """``field``, or null if it is one of the ``NULL_WORDS``."""
-    return F.when(~field.isin(*NULL_WORDS), field)
+def unless_null_word(field: str) -> Column:
+    """The SQL expression ``field``, or null if its value is one of the ``NULL_WORDS``."""
+    return F.expr(f"if({field} IN {NULL_WORDS}, NULL, {field})")
 
 
-def field_at(fields: Column | str, position: Column | int) -> Column:
-    """The field at a position counted from 0; null if it is absent or a missing-value word."""
-    return unless_null_word(F.get(fields, position))
+def field_at(position: int | str) -> Column:
+    """The row's ``fields`` at a position from 0; null if it is absent or a missing-value word."""
+    return unless_null_word(f"get(fields, {position})")
+
+
+def padded_fields(width: str) -> Column:
+    """The row's ``fields`` with null for missing-value words, filled with null to ``width``."""
+    padded = f"concat(fields, array_repeat(string(NULL), {width} - size(fields)))"
+    return F.expr(f"transform({padded}, field -> if(field IN {NULL_WORDS}, NULL, field))")
 
 
 def is_number(field: Column, number_type: str = "double") -> Column:

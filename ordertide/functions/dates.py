@@ -5,41 +5,52 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.text import stripped
 
-# The accepted notations, ISO and month first, for the years 1678 to 2261.
-_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_ISO = rf"{_YEAR}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_MONTH_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: (?:[01]?\d|2[0-3]):[0-5]\d)?"
-DATE_TEXT = rf"\A(?:{_MONTH_FIRST}|{_ISO})\z"
+# The accepted notations, month first and ISO, and the years that pass for real.
+DATE_TEXT = r"\A(?:\d\d?/\d\d?/\d{4}(?: \d\d?:\d\d)?|\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)\z"
+FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
-def parsed_timestamp(text: Column | str) -> Column:
+def parsed_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-dd[ HH:mm:ss]`` or ``M/d/yyyy[ H:mm]``; anything else is null.
 
     The notation is chosen per value, as one export mixes them. The pattern settles the shape
-    and the cast rules out days that the calendar lacks, such as 30 February.
+    and the cast rules out what the calendar and the clock lack, such as 30 February.
     """
-    value = stripped(text)
-    year_first = F.regexp_replace(value, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    return F.when(value.rlike(DATE_TEXT), year_first.try_cast("timestamp_ntz"))
+    text = stripped(text)
+    from_year_on = F.substring_index(text, "/", -1)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.overlay(from_year_on, F.concat(F.lit("-"), month_and_day), 5, 0)
+    iso = F.when(text.contains("/"), year_first).otherwise(text)
+    in_range = F.substring(from_year_on, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+    return F.when(text.rlike(DATE_TEXT) & in_range, iso.try_cast("timestamp_ntz"))
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour days from ``start`` to ``end``, floored: 74 hours are 3, -1 hour is -1."""
-    elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
-    truncated = elapsed.cast("interval day")
-    return truncated.cast("long") - (elapsed < truncated).cast("long")
+def elapsed_days(start: str, end: str) -> Column:
+    """Whole 24-hour days between two columns, floored: 74 hours are 3, and -1 hour is -1.
+
+    Whole seconds are by far the cheapest to subtract, and they settle the answer unless they come
+    within a second of a full day. Only then is the exact difference needed.
+    """
+    start, end = (f"CAST(`{name}` AS timestamp_ntz)" for name in (start, end))
+    seconds = f"(to_unix_timestamp({end}) - to_unix_timestamp({start}))"
+    nearest_day = f"floor({seconds} / 86400 + 0.5D)"
+    return F.expr(
+        f"""CASE WHEN pmod({seconds} + 1, 86400) > 2 THEN floor({seconds} / 86400)
+        ELSE {nearest_day} - int({end} - {start} < make_dt_interval(int({nearest_day}))) END"""
+    )
 
 
-def month_number(year: Column, month: Column) -> Column:
+def month_number(year: str = "order_year", month: str = "order_month") -> Column:
     """Months since the year 0, so that consecutive months differ by one."""
-    return (year * 12 + month - 1).cast("int")
+    return F.expr(f"int({year} * 12 + {month} - 1)")
 
 
-def month_number_of(timestamp: Column | str) -> Column:
-    """The ``month_number`` of a date or timestamp."""
-    return month_number(F.year(timestamp), F.month(timestamp))
+def month_number_of(timestamp: str) -> Column:
+    """The ``month_number`` of a date or timestamp column."""
+    return month_number(f"year({timestamp})", f"month({timestamp})")
 
 
 def period_label(number: Column) -> Column:
-    """A ``month_number`` as ``YYYY-MM``. Formatting is slow, so apply it after aggregating."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, F.lit(12)) + 1)
+    """A ``month_number`` as ``YYYY-MM``."""
+    first_day = F.make_date(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+    return F.date_format(first_day, "yyyy-MM")

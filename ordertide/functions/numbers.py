@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
 
-EXACT_AMOUNT = "decimal(30,10)"
 TRUSTED_DECIMALS = 10
 
 
@@ -13,15 +12,40 @@ def is_floating(data_type: DataType) -> bool:
     return isinstance(data_type, (DoubleType, FloatType))
 
 
-def finite(value: Column) -> Column:
-    """``value``, or null if it is infinite or NaN, which Spark sorts above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(name: str) -> Column:
+    """A numeric column as a double; null if infinite or NaN, which Spark sorts above infinity."""
+    return F.expr(f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)")
 
 
-def exact(frame: DataFrame, name: str) -> Column:
-    """The column in a type that sums without error: floats become decimals, the rest stay."""
-    column = F.col(name)
-    return column.cast(EXACT_AMOUNT) if is_floating(frame.schema[name].dataType) else column
+def cents(frame: DataFrame, name: str) -> Column:
+    """An amount in hundredths, as a double.
+
+    Decimal money gives whole numbers. Doubles add those several times faster than Spark adds
+    decimals, and without error as long as a double can show the total to the cent at all.
+    """
+    scaled = f"double(`{name}`) * 100"
+    return F.expr(f"rint({scaled})" if _has_whole_cents(frame.schema[name].dataType) else scaled)
+
+
+def from_cents(total: Column | str) -> Column:
+    """A sum of ``cents`` as an amount, with 0 for the sum of nothing."""
+    return or_zero(total) / 100
+
+
+def exact_sum(frame: DataFrame, name: str) -> Column:
+    """The sum of a column as a decimal or an integer, for further arithmetic without error.
+
+    Floats count to eight decimals. Their whole cents and the rest are summed apart, each as whole
+    numbers, so the order of the rows cannot move a total across a rounding tie.
+    """
+    data_type = frame.schema[name].dataType
+    scaled = f"double(`{name}`) * 100"
+    whole_cents = f"CAST(sum(rint({scaled})) AS decimal(28, 0)) * 0.01"
+    rest = f"CAST(sum(rint(({scaled} - rint({scaled})) * 1e6)) AS decimal(20, 0)) * 0.00000001"
+    if is_floating(data_type):
+        return F.expr(f"{whole_cents} + {rest}")
+    fits_a_double = _has_whole_cents(data_type) and data_type.precision - data_type.scale <= 13
+    return F.expr(whole_cents) if fits_a_double else F.sum(name)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -31,7 +55,7 @@ def or_zero(value: Column | str) -> Column:
 
 def as_double(value: Column | str) -> Column:
     """A column, given as such or by name, as a double."""
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.expr(f"CAST(`{value}` AS double)") if isinstance(value, str) else value.cast("double")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -74,3 +98,7 @@ def decimals_as_doubles(frame: DataFrame) -> DataFrame:
     """Present exact decimal columns as doubles, once all arithmetic on them is done."""
     names = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
     return frame.withColumns({name: as_double(name) for name in names})
+
+
+def _has_whole_cents(data_type: DataType) -> bool:
+    return isinstance(data_type, DecimalType) and data_type.scale <= 2

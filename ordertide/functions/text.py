@@ -32,14 +32,19 @@ UNKNOWN = "Unknown"
 NOT_IN_NAMES = "[^a-z0-9_]"
 
 
-def stripped(text: Column | str) -> Column:
-    """``text`` without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def stripped(text: Column) -> Column:
+    """``text`` without outer white space, tabs and no-break spaces included.
 
+    Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    last_byte = F.substr(text.cast("binary"), F.lit(-1))
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
-def tidied(text: Column | str) -> Column:
+
+def tidied(text: Column) -> Column:
     """Stripped text with ``Unknown`` in place of null. Blank text ends up empty."""
-    return stripped(F.coalesce(text, F.lit(UNKNOWN)))
+    return F.coalesce(stripped(text), F.lit(UNKNOWN))
 
 
 def normalized_name(header: Column) -> Column:

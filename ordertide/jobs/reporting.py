@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.frames import stacked
-from ordertide.functions.numbers import as_double, exact
+from ordertide.functions.numbers import as_double, exact_sum
 from ordertide.jobs.warehouse import read_fact
 from ordertide.operators import reports
 from ordertide.operators.totals import summary
@@ -66,5 +66,5 @@ def _control_row(table: Table) -> DataFrame:
     return stored.agg(
         F.lit(table.name).alias("report"),
         F.count("*").alias("row_count"),
-        as_double(F.sum(exact(stored, amount))).alias("control_total"),
+        as_double(exact_sum(stored, amount)).alias("control_total"),
     )

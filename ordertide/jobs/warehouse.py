@@ -9,13 +9,16 @@ from ordertide.errors import require_columns
 from ordertide.operators import star
 from ordertide.operators.features import STANDARD_ROLES, add_features
 from ordertide.operators.roles import Roles
-from ordertide.session import run_together
+from ordertide.session import run_together, unless_configured
 from ordertide.sources import feeds
 from ordertide.sources.store import Table
 
 FACT = "fact_orders"
 STAR_TABLES = (FACT, "dim_product", "dim_region", "dim_date")
 
+# With a file open for each year, a task need not sort its rows before it writes them.
+_WRITE_YEARS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def build_star(spark: SparkSession, history: str, warehouse: str) -> None:
     """Store the fact table and the three dimensions of an order history."""
@@ -54,7 +57,8 @@ def store_star(
 def store_fact(fact: DataFrame, warehouse: str) -> None:
     """Replace the fact table. Each year has its own folder, which filtered queries can skip."""
     by_year = ["order_year"] if "order_year" in fact.columns else []
-    Table(fact.sparkSession, warehouse, FACT).replace(fact, partition_by=by_year)
+    with unless_configured(fact.sparkSession, _WRITE_YEARS_UNSORTED):
+        Table(fact.sparkSession, warehouse, FACT).replace(fact, partition_by=by_year)
 
 
 def read_fact(spark: SparkSession, warehouse: str, *needed: str) -> DataFrame:

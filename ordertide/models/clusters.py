@@ -1,117 +1,98 @@
 """Grouping SKUs by the shape of their year, so that similar ones can share a supply plan.
 
-This is k-means with k-means++ seeding, written as DataFrame aggregations. MLlib's version stops
-on how far the centres move and may leave a cluster empty. Planners need every cluster in use,
-each centre to be the mean of its SKUs, and nearly every SKU to sit with its nearest centre.
+MLlib's k-means does the search. It may leave a cluster empty or stop early, so its answer is
+checked, and finished if need be: planners need every cluster in use, each centre to be the mean
+of its SKUs, and every SKU to sit with its nearest centre.
 """
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import ratio
+from ordertide.models.splits import SEED
 from ordertide.sources.scratch import pinned
 
 Centre = tuple[float, ...]
 
-MONTHS = range(1, 13)
-MISPLACED_BY = 0.0005
-MISPLACED_SHARE = 0.005
-MAX_ITERATIONS = 200
+SHARES = [f"share_{month}" for month in range(1, 13)]
+
+# Centres that move less than this are final, and profiles closer than this are the same.
+SETTLED = 0.0004
+SAME_PROFILE = 1e-12
+MAX_ITERATIONS = 300
 
 
-def seasonal_clusters(lines: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
+def seasonal_clusters(lines: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Each SKU's total units, peak month, cluster and distance from that cluster's centre."""
     profiles = pinned(seasonal_profiles(lines))
-    anchors, centres = _settle(profiles, _seeds(profiles, clusters, seed))
+    anchors = means = [(0.0,) * len(SHARES)]
+    if not profiles.isEmpty():
+        vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
+        model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2, maxIter=MAX_ITERATIONS).fit(vectors)
+        found = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        anchors, means = settle(profiles, sorted(found), clusters)
     return profiles.withColumn("cluster_id", _nearest(anchors)).select(
         "sku_id",
         "total_units",
         "peak_month",
-        F.col("cluster_id").cast("long"),
-        F.get(_distances(centres), "cluster_id").alias("distance"),
+        "cluster_id",
+        F.get(_distances(means), F.col("cluster_id").cast("int")).alias("distance"),
     )
 
 
 def seasonal_profiles(lines: DataFrame) -> DataFrame:
-    """Per SKU, the ``profile`` of twelve shares of its sold units by calendar month."""
+    """Per SKU, the twelve ``SHARES`` of its sold units by calendar month."""
     sold = lines.where("sku_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
-    by_month = [F.expr(f"sum(if(order_month = {month}, quantity, 0))") for month in MONTHS]
+    by_month = [F.expr(f"sum(if(order_month = {month}, quantity, 0))") for month in range(1, 13)]
     skus = sold.groupBy("sku_id").agg(
         F.sum("quantity").alias("total_units"), F.array(*by_month).alias("units")
     )
-    return skus.select(
+    return skus.selectExpr(
         "sku_id",
         "total_units",
-        F.array_position("units", F.array_max("units")).alias("peak_month"),
-        F.transform("units", lambda units: ratio(units, "total_units")).alias("profile"),
+        "array_position(units, array_max(units)) AS peak_month",
+        *[f"units[{index}] / total_units AS {name}" for index, name in enumerate(SHARES)],
     )
 
 
-def _seeds(profiles: DataFrame, count: int, seed: int) -> list[Centre]:
-    """Up to ``count`` distinct profiles, each drawn by its squared distance from those before.
-
-    The draw is a race of hashed exponential clocks, so it does not depend on the partitioning.
-    """
-    seeds = []
-    for turn in range(count):
-        hashed = F.xxhash64("sku_id", F.lit(seed), F.lit(turn))
-        clock = -F.log((F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52)
-        weight = F.array_min(_distances(seeds)) ** 2 if seeds else F.lit(1.0)
-        race = profiles.withColumn("time", F.try_divide(clock, weight))
-        winner = race.orderBy(F.asc_nulls_last("time"), "sku_id").first()
-        if winner is None or winner.time is None:
-            break
-        seeds.append(tuple(winner.profile))
-    return seeds
-
-
-def _settle(profiles: DataFrame, seeds: list[Centre]) -> tuple[list[Centre], list[Centre]]:
+def settle(
+    profiles: DataFrame, anchors: list[Centre], clusters: int
+) -> tuple[list[Centre], list[Centre]]:
     """Lloyd's iterations. Returns the anchors that define the clusters, and the clusters' means.
 
-    Each pass both moves the SKUs to the latest means and counts how many had reason to move.
+    An unused cluster restarts from the profile that the others serve worst. From good anchors a
+    single pass confirms that nothing is left to do.
     """
-    anchors, centres, are_means = seeds, seeds, not seeds
     for _ in range(MAX_ITERATIONS):
-        groups = _regroup(profiles, anchors, centres)
-        misplaced = sum(group.misplaced for group in groups)
-        if are_means and misplaced <= MISPLACED_SHARE * sum(group.skus for group in groups):
-            return anchors, centres
-        anchors, centres = centres, [tuple(group.mean) for group in groups]
-        are_means = len(centres) == len(seeds)
-        while len(centres) < len(seeds):
-            centres.append(_farthest(profiles, centres))
+        groups = profiles.groupBy(_nearest(anchors).alias("cluster_id")).avg(*SHARES)
+        means = [tuple(mean) for _, *mean in sorted(groups.collect())]
+        restarts = _worst_served(profiles, means) if len(means) < clusters else []
+        all_used = len(means) == len(anchors) and not restarts
+        if all_used and max(map(math.dist, means, anchors)) <= SETTLED:
+            return anchors, means
+        anchors = means + restarts
     raise RuntimeError(f"clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _regroup(profiles: DataFrame, anchors: list[Centre], centres: list[Centre]) -> list:
-    """One row per centre that is nearest to any SKU, in the order of the centres."""
-    measured = profiles.withColumns({"distances": _distances(centres), "own": _nearest(anchors)})
-    shortest = F.array_min("distances")
-    groups = measured.groupBy(F.array_position("distances", shortest).alias("nearest")).agg(
-        F.count("*").alias("skus"),
-        F.count_if(F.get("distances", "own") - shortest > MISPLACED_BY).alias("misplaced"),
-        F.array(*[F.expr(f"avg(profile[{month - 1}])") for month in MONTHS]).alias("mean"),
-    )
-    return sorted(groups.collect())
+def _worst_served(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """The profile farthest from any of the centres, unless every profile lies on one."""
+    apart = profiles.withColumn("gap", F.array_min(_distances(centres))).where(f"gap > {SAME_PROFILE}")
+    return [tuple(row) for row in apart.orderBy(F.desc("gap"), "sku_id").select(SHARES).take(1)]
 
 
-def _farthest(profiles: DataFrame, centres: list[Centre]) -> Centre:
-    """The profile worst served by ``centres``, which restarts a cluster that ran empty."""
-    worst_first = profiles.orderBy(F.array_min(_distances(centres)).desc(), "sku_id")
-    return tuple(worst_first.first().profile)
+def _distances(centres: list[Centre]) -> Column:
+    """The Euclidean distance from the row's profile to each centre."""
 
+    def distance(centre: Centre) -> Column:
+        squares = [f"pow({name} - {share!r}D, 2)" for name, share in zip(SHARES, centre)]
+        return F.expr(f"sqrt({' + '.join(squares)})")
 
-def _distances(centres: list[Centre]) -> Column:
-    """The Euclidean distance from the row's ``profile`` to each centre."""
-    arrays = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    return F.expr(
-        f"""transform(
-            CAST(array({arrays}) AS array<array<double>>),
-            centre -> sqrt(aggregate(
-                zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)))"""
-    )
+    return F.array(*map(distance, centres))
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    numbered = F.transform(_distances(centres), lambda gap, i: F.struct(gap, i.alias("index")))
-    return F.array_min(numbered)["index"]
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)) - 1

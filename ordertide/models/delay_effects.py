@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.frames import join_matching_nulls, stacked
 from ordertide.functions.numbers import ratio
-from ordertide.operators.totals import totals
+from ordertide.operators.totals import shipped, totals
 from ordertide.sources.scratch import pinned
 
 FACTORS = ("market", "ship_mode", "product_type")
@@ -33,9 +33,8 @@ def delay_effects(
     The adjusted delay is the mean that the model predicts if every line had this level and kept
     its other ones. Small designs are solved directly, and larger ones by sweeps on the cluster.
     """
-    known = lines.where(F.col("delivery_delay_days").isNotNull())
     labels = [F.col(factor).cast("string") for factor in factors]
-    cells = pinned(totals(known, *factors).select(*labels, "line_count", "delay_sum"))
+    cells = pinned(totals(shipped(lines), *factors).select(*labels, "line_count", "delay_sum"))
     effects = _solve_directly(cells, factors, max_direct_cells)
     if effects is None:
         effects = _solve_by_sweeps(cells, factors)

@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, exact, ratio
+from ordertide.functions.numbers import cents, from_cents
 from ordertide.models.splits import SEED, lot
 from ordertide.sources.scratch import pinned
 
@@ -88,14 +88,15 @@ class Forest:
 
 
 def condense(rows: DataFrame, features: Sequence[str], bags: int = BAGS) -> DataFrame:
-    """Rows with a ``draw`` as cells: features, ``bag``, ``lines``, mean ``label`` and ``scatter``.
+    """Split rows as cells: features, ``split``, ``bag``, ``lines``, ``label`` and ``scatter``.
 
-    ``scatter`` is the squared error around the cell's mean, which no model can remove.
+    ``label`` is the cell's mean and ``scatter`` the squared error around it, which no model can
+    remove.
     """
-    cells = rows.groupBy(*features, lot("bag", bags).alias("bag")).agg(
+    cells = rows.groupBy(*features, "split", lot("bag", bags).alias("bag")).agg(
         F.count("*").alias("lines"),
-        ratio(F.sum(exact(rows, "label")), F.count("*")).alias("label"),
-        (F.var_pop(as_double("label")) * F.count("*")).alias("scatter"),
+        from_cents(F.avg(cents(rows, "label"))).alias("label"),
+        F.expr("var_pop(double(label)) * count(*) AS scatter"),
     )
     return pinned(cells)
 

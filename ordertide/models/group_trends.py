@@ -11,29 +11,16 @@ from pyspark.sql import functions as F
 
 from ordertide.frames import join_matching_nulls
 from ordertide.functions.dates import month_number, period_label
-from ordertide.functions.numbers import exact, or_zero, ratio
+from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.models.trend import HORIZON_MONTHS, Line
 from ordertide.operators.reports import season_ratios
-from ordertide.operators.totals import dated, totals
-from ordertide.sources.scratch import pinned
-
-MONTH = ["order_year", "order_month"]
+from ordertide.operators.totals import dated, summary
 
 
 def month_axis(lines: DataFrame) -> DataFrame:
-    """The months with orders: each one's ``t``, the ``month_count`` and the ``last_month``.
-
-    With twelve rows a year at most, it is always small enough to broadcast.
-    """
-    all_months = Window.partitionBy()
-    month = month_number(F.col("order_year"), F.col("order_month"))
-    months = dated(lines).select(MONTH).distinct()
-    return months.select(
-        *MONTH,
-        (F.row_number().over(Window.orderBy(MONTH)) - 1).alias("t"),
-        F.count("*").over(all_months).alias("month_count"),
-        F.max(month).over(all_months).alias("last_month"),
-    )
+    """One row with the sorted ``months`` that have orders, which are twelve a year at most."""
+    months = dated(lines).select(month_number().alias("month")).distinct()
+    return months.selectExpr("sort_array(collect_list(month)) AS months")
 
 
 def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -41,20 +28,19 @@ def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MO
 
     Fitting takes a single shuffle of two partial sums per group.
     """
-    sales, line = exact(lines, "sales"), Line.from_columns()
+    axis, sales, line = month_axis(lines).scalar(), cents(lines, "sales"), Line()
     sums = (
-        lines.join(F.broadcast(month_axis(lines)), MONTH)
-        .groupBy(*keys, "month_count", "last_month")
+        dated(lines)
+        .withColumn("t", F.array_position(axis, month_number()) - 1)
+        .groupBy(*keys)
         .agg(or_zero(F.sum(sales)).alias("total"), or_zero(F.sum(sales * F.col("t"))).alias("moment"))
+        .withColumns({"month_count": F.size(axis).cast("long"), "last_month": F.array_max(axis)})
     )
-    ends = sums.select(
-        *keys, "last_month", line.at(line.count - 1).alias("level"), line.slope().alias("slope")
-    )
-    month = F.col("last_month") + F.col("step")
-    return ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+    month = F.expr("last_month + step")
+    return sums.selectExpr("*", f"explode(sequence(1, {horizon})) AS step").select(
         *keys,
         period_label(month).alias("period"),
-        (F.col("level") + F.col("slope") * F.col("step")).alias("forecast_sales"),
+        from_cents(line.at("month_count - 1 + step")).alias("forecast_sales"),
         (F.pmod(month, F.lit(12)) + 1).cast("long").alias("order_month"),
     )
 
@@ -65,13 +51,12 @@ def seasonal_forecast(lines: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
     keys = ["product_type", "order_month"]
     seasons = season_ratios(months, "product_type").select(*keys, "season_ratio")
     trends = forecast_by(months, ["product_type"], horizon)
-    factor = F.coalesce("season_ratio", F.lit(1.0))
-    return join_matching_nulls(trends, seasons, keys, "left").select(
-        F.col("product_type").alias("category"),
+    return join_matching_nulls(trends, seasons, keys, "left").selectExpr(
+        "product_type AS category",
         "period",
-        F.col("forecast_sales").alias("trend_sales"),
-        factor.alias("season_factor"),
-        (F.col("forecast_sales") * factor).alias("forecast_sales"),
+        "forecast_sales AS trend_sales",
+        "coalesce(season_ratio, 1) AS season_factor",
+        "trend_sales * season_factor AS forecast_sales",
     )
 
 
@@ -83,51 +68,44 @@ def backtest(lines: DataFrame, min_months: int = 12, horizon: int = HORIZON_MONT
     """
     keys = ["product_type", "market"]
     in_time_order = Window.partitionBy(keys).orderBy("t")
-    sales, t, line = F.col("sales"), F.col("t"), Line.from_columns()
-    ahead = [F.lead(sales, step).over(in_time_order) for step in range(1, horizon + 1)]
+    ahead = [F.lead("cents", step).over(in_time_order) for step in range(1, horizon + 1)]
     origins = _dense_series(lines, keys).select(
         *keys,
-        (t + 1).cast("long").alias("month_count"),
-        F.sum(sales).over(in_time_order).alias("total"),
-        F.sum(sales * t).over(in_time_order).alias("moment"),
+        F.expr("t + 1L AS month_count"),
+        F.sum("cents").over(in_time_order).alias("total"),
+        F.expr("sum(cents * t)").over(in_time_order).alias("moment"),
         F.array(*ahead).alias("ahead"),
     )
-    predictions = (
-        origins.where(line.count >= min_months)
-        .select("*", F.posexplode("ahead").alias("skipped", "actual"))
-        .where(F.col("actual").isNotNull())
-    )
-    miss = line.numerator(line.count + F.col("skipped")) - F.col("actual") * line.denominator()
-    return (
-        predictions.withColumn("error", ratio(miss, line.denominator()))
-        .groupBy(
-            F.col("product_type").alias("category"),
-            F.col("market").alias("region"),
-            (F.col("skipped") + 1).cast("long").alias("horizon"),
-        )
-        .agg(
-            F.count("*").alias("forecast_count"),
-            F.avg(F.abs("error")).alias("mae"),
-            F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+    misses = (
+        origins.where(f"month_count >= {min_months}")
+        .selectExpr("*", "posexplode(ahead) AS (skipped, actual)")
+        .where("actual IS NOT NULL")
+        .select(
+            F.expr("product_type AS category"),
+            F.expr("market AS region"),
+            F.expr("skipped + 1L AS horizon"),
+            from_cents(Line().at("month_count + skipped") - F.col("actual")).alias("miss"),
         )
     )
+    return misses.groupBy("category", "region", "horizon").agg(
+        F.count("*").alias("forecast_count"),
+        F.expr("avg(abs(miss)) AS mae"),
+        F.expr("sqrt(avg(miss * miss)) AS rmse"),
+    )
 
 
 def _monthly_sales(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sales by group and month, computed once for the several steps that read them."""
-    months = totals(dated(lines), *keys, *MONTH)
-    return pinned(months.select(*keys, *MONTH, "line_count", "sales", "sales_count"))
+    return summary(dated(lines).select(*keys, "order_year", "order_month", "sales"), *keys)
 
 
 def _dense_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``sales`` at every ``t``. A group's map has one entry per month at most."""
+    """Each group's sales in ``cents`` at every ``t``. Its map has one entry per month at most."""
     months = _monthly_sales(lines, keys)
-    groups = (
-        months.join(F.broadcast(month_axis(months)), MONTH)
-        .groupBy(*keys, "month_count")
-        .agg(F.map_from_entries(F.collect_list(F.struct("t", "sales"))).alias("by_month"))
-    )
-    every_t = F.explode(F.sequence(F.lit(0), (F.col("month_count") - 1).cast("int")))
-    return groups.withColumn("t", every_t).select(
-        *keys, "t", or_zero(F.try_element_at("by_month", "t")).alias("sales")
+    entries = F.collect_list(F.struct(month_number(), cents(months, "sales")))
+    return (
+        months.groupBy(*keys)
+        .agg(F.map_from_entries(entries).alias("by_month"))
+        .withColumn("months", month_axis(months).scalar())
+        .selectExpr(*keys, "by_month", "posexplode(months) AS (t, month)")
+        .selectExpr(*keys, "t", "coalesce(try_element_at(by_month, month), 0) AS cents")
     )

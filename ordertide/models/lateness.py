@@ -1,46 +1,58 @@
 """Predicting at order time how likely a line is to be delivered late."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.models.splits import split_by_time
+from ordertide.models.splits import in_latest_months
+from ordertide.operators.totals import shipped
 from ordertide.sources.scratch import pinned
 
 # Everything here is known when the order is placed.
 FEATURES = ["market", "country", "ship_mode", "product_type", "order_month", "size_class"]
-HASH_SLOTS = 1 << 15
+
+# The most widespread levels get an effect each; any others count as average.
+MAX_LEVELS = 2000
+
+# An effect is pulled towards zero as if this many further lines had shown none.
+PRIOR_LINES = 10
 
 
 def predict_lateness(lines: DataFrame, test_months: int = 6) -> DataFrame:
     """Learn from earlier months, and give each line of the latest a ``late_probability``.
 
-    The model is a logistic regression with a unit Gaussian prior on every level's effect. Levels
-    are hashed, so no vocabulary is gathered, and null or unseen ones have no effect. Training
-    lines are counted per combination of levels, and the optimiser iterates over those counts.
+    The model is a logistic regression with one effect per level of each feature. Training lines
+    are counted per combination of levels, and the fit iterates over those counts, not the lines.
     """
-    size_class = F.floor(F.log(4.0, F.greatest("quantity", F.lit(1))))
-    known = lines.where(F.col("delivery_delay_days").isNotNull())
-    earlier, latest = split_by_time(known.withColumn("size_class", size_class), test_months)
-    cells = pinned(earlier.groupBy(*FEATURES, "is_late_delivery").count())
-    training_lines = cells.agg(F.sum("count")).first()[0]
+    known = shipped(lines).withColumn("size_class", F.expr("floor(log(4, greatest(quantity, 1)))"))
+    is_latest = in_latest_months(known, test_months)
+    latest = _with_levels(known.where(is_latest))
+    cells = pinned(
+        known.where(~is_latest)
+        .groupBy(FEATURES)
+        .agg(F.count("*").alias("lines"), F.avg("is_late_delivery").alias("late_share"))
+    )
+    training_lines = cells.agg(F.sum("lines")).first()[0]
     if not training_lines:
-        unknown = F.lit(None).cast("double").alias("late_probability")
-        return latest.select("line_id", "is_late_delivery", unknown)
+        return latest.selectExpr("line_id", "is_late_delivery", "double(NULL) AS late_probability")
 
-    hasher = FeatureHasher(
-        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS
-    )
-    model = LogisticRegression(
-        labelCol="is_late_delivery",
-        weightCol="count",
+    training = _with_levels(cells)
+    coder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS)
+    coder = coder.fit(training)
+    model = GeneralizedLinearRegression(
         family="binomial",
-        regParam=1 / training_lines,
-        standardization=False,
-        tol=1e-4,
-    ).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(latest)).select(
-        "line_id", "is_late_delivery", vector_to_array(F.col("probability"))[1].alias("late_probability")
-    )
+        labelCol="late_share",
+        weightCol="lines",
+        predictionCol="late_probability",
+        regParam=PRIOR_LINES / training_lines,
+        tol=1e-2,
+    ).fit(pinned(coder.transform(training).select("features", "late_share", "lines")))
+    predicted = model.transform(coder.transform(latest))
+    return predicted.select("line_id", "is_late_delivery", "late_probability")
+
+
+def _with_levels(rows: DataFrame) -> DataFrame:
+    """Add the row's features as words such as ``market=North``; null is a level of its own."""
+    words = [F.expr(f"concat_ws('=', '{name}', string({name}))") for name in FEATURES]
+    return rows.withColumn("levels", F.array(*words))

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, exact
+from ordertide.functions.numbers import cents, from_cents
 
 PAIR = ["category", "region"]
 RELATIVE_GAP = 1e-9
@@ -31,7 +31,7 @@ def robust_daily_trend(lines: DataFrame) -> DataFrame:
             F.col("market").alias("region"),
             F.unix_date(F.to_date("order_date")).alias("day"),
         )
-        .agg(as_double(F.sum(exact(lines, "sales"))).alias("sales"))
+        .agg(from_cents(F.sum(cents(lines, "sales"))).alias("sales"))
     )
     fit = "day_count bigint, intercept double, slope double, mae double"
     return days.groupBy(PAIR).applyInArrow(_fit_pair, f"{days.select(PAIR).schema.toDDL()}, {fit}")

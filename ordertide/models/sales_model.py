@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.errors import LayoutError, require_columns
-from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import as_double, ratio, round_half_even
-from ordertide.models.forest import Forest, ForestSettings, condense
-from ordertide.models.splits import TEST, TRAIN, split_at_random, split_by_time, with_draw
+from ordertide.functions.dates import month_number, period_label
+from ordertide.functions.numbers import as_double, or_zero, round_half_even
+from ordertide.models.forest import BAGS, Forest, ForestSettings, condense
+from ordertide.models.splits import TEST, TRAIN, in_latest_months, split_at_random, split_where
+from ordertide.operators.totals import dated
 
 CALENDAR_FEATURES = ("order_month", "order_quarter", "order_week", "order_year")
 TIER_CODE = "stockout_risk_tier_enc"
@@ -26,15 +27,20 @@ NO_TIER = "None"
 # Trees tell this many categories apart; rarer ones share a code with null and unseen ones.
 MAX_CATEGORIES = 1000
 
-# Stands for a missing quantity. It is below any real one, so a tree can split it off.
-NO_QUANTITY = -1e19
+# Up to this many cells, predictions are broadcast as a table rather than worked out per line.
+MAX_LOOKUP_CELLS = 1_000_000
+
+# A quantity on a logarithmic scale in steps of about a fifth, which keeps small ones apart and
+# bounds the number of values. A missing quantity ranks below all others.
+_SIZE_STEP = "coalesce(sign(quantity) * rint(4 * log2(1 + abs(double(quantity)))), -1000)"
 
 
 @dataclass(frozen=True)
 class SalesModel:
-    """A forest and the ``rows`` that it was made from, each marked as a train or a test row."""
+    """A forest, the train and test ``rows`` that it was made from, and their ``cells``."""
 
     rows: DataFrame
+    cells: DataFrame
     forest: Forest
 
     @classmethod
@@ -46,38 +52,50 @@ class SalesModel:
     ) -> "SalesModel":
         """Split the facts 80 to 20 and fit on the larger part, using the features that exist."""
         rows = split_at_random(model_rows(fact, features))
-        present = [name for name in features if name in rows.columns]
-        cells = condense(rows.where(F.col("split") == TRAIN), present)
-        return cls(rows, Forest.fit(cells, present, settings))
+        return cls.fit(rows, [name for name in features if name in rows.columns], settings)
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings, bags: int = BAGS
+    ) -> "SalesModel":
+        """Fit on the training part of rows that are already split."""
+        cells = condense(rows, features, bags)
+        return cls(rows, cells, Forest.fit(cells.where(f"split = '{TRAIN}'"), features, settings))
 
     def predictions(self) -> DataFrame:
         """Every row's label and split, with a prediction for the test rows only."""
-        training = self.rows.where(F.col("split") == TRAIN)
-        both = self._tested().unionByName(training, allowMissingColumns=True)
-        key = [name for name in both.columns if name == "line_id"]
-        return both.select(*key, as_double("label"), "split", "prediction")
+        key = [name for name in self.rows.columns if name == "line_id"]
+        prediction = F.expr(f"if(split = '{TEST}', prediction, NULL) AS prediction")
+        return self.scored(self.rows).select(*key, as_double("label"), "split", prediction)
 
     def metrics(self) -> DataFrame:
         """One row: the row counts, and the MAE, RMSE and R² on the test rows."""
-        label = as_double("label")
-        error = label - F.col("prediction")
-        mean_square = F.avg(error * error)
-        r2 = F.when(F.min(label) < F.max(label), 1 - ratio(mean_square, F.var_pop(label)))
-        errors = self._tested().agg(
+        tested = self.scored(self.rows.where(f"split = '{TEST}'"))
+        r2 = "if(min(actual) < max(actual), 1 - try_divide(avg(miss * miss), var_pop(actual)), NULL)"
+        errors = tested.selectExpr("double(label) AS actual", "actual - prediction AS miss").agg(
             F.count("*").alias("test_rows"),
-            round_half_even(F.avg(F.abs(error)), 2).alias("mae"),
-            round_half_even(F.sqrt(mean_square), 2).alias("rmse"),
-            round_half_even(r2, 3).alias("r2"),
+            round_half_even(F.expr("avg(abs(miss))"), 2).alias("mae"),
+            round_half_even(F.expr("sqrt(avg(miss * miss))"), 2).alias("rmse"),
+            round_half_even(F.expr(r2), 3).alias("r2"),
         )
-        return errors.select(self.rows.agg(F.count("*")).scalar().alias("model_rows"), "*")
+        all_rows = self.cells.agg(or_zero(F.sum("lines"))).scalar()
+        return errors.select(all_rows.alias("model_rows"), "*")
 
     def importances(self) -> Column:
         """A map from each feature to its importance."""
         pairs = self.forest.importances().items()
         return F.create_map(*[F.lit(part) for pair in pairs for part in pair])
 
-    def _tested(self) -> DataFrame:
-        return self.forest.predict(self.rows.where(F.col("split") == TEST))
+    def scored(self, rows: DataFrame, max_lookup_cells: int = MAX_LOOKUP_CELLS) -> DataFrame:
+        """Add a ``prediction`` to any of this model's own rows.
+
+        Lines with equal features share a prediction, so the trees are walked once per
+        combination as long as the combinations are few enough to broadcast.
+        """
+        if self.cells.count() > max_lookup_cells:
+            return self.forest.predict(rows)
+        lookup = self.forest.predict(self.cells.select(self.forest.features).distinct())
+        return rows.join(F.broadcast(lookup), self.forest.features, "left")
 
 
 def can_train(fact: DataFrame) -> bool:
@@ -96,40 +114,50 @@ def encode_risk_tier(fact: DataFrame) -> DataFrame:
 def model_rows(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The line id, the available features and sales as ``label``, for lines that have them all."""
     require_columns(fact, "sales")
-    required = [name for name in ("sales", *features) if name in fact.columns]
+    stored = {name for name in features if name in fact.columns}
     if TIER_CODE in features and "stockout_risk_tier" in fact.columns:
         fact = encode_risk_tier(fact)
-    if not set(features) & set(fact.columns):
+    elif not stored:
         raise LayoutError(f"the fact table has none of the features {', '.join(features)}")
+    if stored.intersection(CALENDAR_FEATURES):
+        fact = dated(fact)
+    complete = fact.dropna(subset=["sales", *sorted(stored.difference(CALENDAR_FEATURES))])
     kept = [name for name in ("line_id", *features) if name in fact.columns]
-    return fact.dropna(subset=required).select(*kept, F.col("sales").alias("label"))
+    return complete.selectExpr(*kept, "sales AS label")
 
 
 def predict_latest_months(
     fact: DataFrame, test_months: int = 6, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Learn sales from date, category and quantity on earlier months, and predict the latest."""
-    rows = fact.where("order_date IS NOT NULL AND sales IS NOT NULL").select(
+    known = fact.where("order_date IS NOT NULL AND sales IS NOT NULL")
+    is_latest = in_latest_months(known, test_months)
+    rows = known.select(
         "line_id",
         "order_date",
         *CALENDAR_FEATURES,
-        "product_type",
-        F.coalesce(as_double("quantity"), F.lit(NO_QUANTITY)).alias("units"),
+        _category_code(known.where(~is_latest), "product_type", "category"),
+        F.expr(_SIZE_STEP).alias("size_step"),
         F.col("sales").alias("label"),
     )
-    earlier, latest = split_by_time(rows, test_months)
-    category = _category_code(earlier, "product_type", "category")
-    features = [*CALENDAR_FEATURES, "category", "units"]
-    cells = condense(with_draw(earlier).select("*", category), features)
-    predicted = Forest.fit(cells, features, settings).predict(latest.select("*", category))
-    period = period_label(month_number_of("order_date"))
-    return predicted.select("line_id", period.alias("period"), as_double("label"), "prediction")
+    features = [*CALENDAR_FEATURES, "category", "size_step"]
+    # These features have combinations enough for the trees to differ without further bags.
+    model = SalesModel.fit(split_where(rows, is_latest), features, settings, bags=1)
+    return model.scored(rows.where(is_latest)).select(
+        "line_id", period_label(month_number()).alias("period"), as_double("label"), "prediction"
+    )
 
 
 def _category_code(training: DataFrame, source: str, name: str) -> Column:
-    """A code from 1 for each common value of ``source``, marked as unordered for MLlib."""
-    counts = training.where(F.col(source).isNotNull()).groupBy(source).count()
-    levels = [row[0] for row in counts.orderBy(F.desc("count"), source).take(MAX_CATEGORIES)]
-    code = F.array_position(F.lit(levels), F.col(source)) if levels else F.lit(0)
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(levels) + 1, 2)}}
-    return F.coalesce(code, F.lit(0)).cast("double").alias(name, metadata=nominal)
+    """A code from 1 for each common value of ``source``, marked as unordered for MLlib.
+
+    MLlib refuses more codes than it has training cells, so the last value listed, which is null
+    or else the rarest, takes the code 0 of all unlisted ones.
+    """
+    counts = training.groupBy(source).count()
+    listed = counts.orderBy(F.isnull(source), F.desc("count"), source).take(MAX_CATEGORIES)
+    if len(listed) < 2:
+        return F.lit(0.0).alias(name)
+    code = F.array_position(F.lit([row[source] for row in listed[:-1]]), F.col(source))
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(listed)}}
+    return as_double(or_zero(code)).alias(name, metadata=nominal)

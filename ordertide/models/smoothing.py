@@ -8,9 +8,10 @@ No SKU's series is ever gathered, sorted or filled in.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.dates import month_number
 from ordertide.functions.numbers import as_double, or_zero
-from ordertide.models.group_trends import MONTH, month_axis
-from ordertide.operators.totals import dated, totals
+from ordertide.models.group_trends import month_axis
+from ordertide.operators.totals import dated
 
 
 def smoothed_demand(
@@ -21,7 +22,6 @@ def smoothed_demand(
     The level starts at the units of the SKU's first month and the trend at zero. The gains say
     how strongly each later month pulls on them.
     """
-    age = (F.col("month_count") - 1 - F.col("t")).cast("int")
 
     def after_idle_month(state: Column, _: Column) -> Column:
         level = (1 - level_gain) * (state["level"] + state["trend"])
@@ -30,11 +30,11 @@ def smoothed_demand(
 
     def what_remains(level: float, trend: float) -> Column:
         start = _state(F.lit(float(level)), F.lit(float(trend)))
-        return F.aggregate(F.array_repeat(F.lit(0), age), start, after_idle_month)
+        return F.aggregate(F.array_repeat(F.lit(0), "age"), start, after_idle_month)
 
-    weights = month_axis(lines).select(
-        *MONTH,
-        age.alias("age"),
+    ages = month_axis(lines).selectExpr("posexplode(reverse(months)) AS (age, month)")
+    weights = ages.select(
+        "*",
         what_remains(1, 0).alias("as_first"),
         what_remains(level_gain, level_gain * trend_gain).alias("as_later"),
     )
@@ -44,9 +44,12 @@ def smoothed_demand(
         first, later = F.col("as_first")[part], F.col("as_later")[part]
         return F.sum(units * later) + F.max_by(units * (first - later), "age")
 
-    months = totals(dated(lines).where(F.col("sku_id").isNotNull()), "sku_id", *MONTH)
     return (
-        months.join(F.broadcast(weights), MONTH)
+        dated(lines)
+        .where("sku_id IS NOT NULL")
+        .groupBy("sku_id", month_number().alias("month"))
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(F.broadcast(weights), "month", "left")
         .groupBy("sku_id")
         .agg(
             (F.max("age") + 1).cast("long").alias("month_count"),

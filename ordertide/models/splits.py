@@ -24,23 +24,26 @@ def lot(purpose: str, count: int) -> Column:
     return F.pmod(F.xxhash64("draw", F.lit(purpose)), F.lit(count))
 
 
+def split_where(rows: DataFrame, is_test: Column, seed: int = SEED) -> DataFrame:
+    """Add ``draw`` and a ``split`` that holds out the rows for which ``is_test`` is true."""
+    return with_draw(rows, seed).withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+
+
 def split_at_random(
     rows: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """Add ``draw`` and a ``split`` that holds out about ``test_percent`` of the rows."""
-    split = F.when(lot("split", 100) < test_percent, TEST).otherwise(TRAIN)
-    return with_draw(rows, seed).withColumn("split", split)
+    return split_where(rows, lot("split", 100) < test_percent, seed)
 
 
-def split_by_time(rows: DataFrame, test_months: int = 6) -> tuple[DataFrame, DataFrame]:
-    """The rows before, and the rows in, the last ``test_months`` months that have any.
+def in_latest_months(rows: DataFrame, count: int = 6) -> Column:
+    """Whether a row is in the last ``count`` months in which ``rows`` has any.
 
-    The cut is a plain comparison on ``order_date``, so Parquet can skip data on either side.
+    It is a plain comparison on ``order_date``, so Parquet can skip data on either side.
     """
     months = rows.select(month_number_of("order_date").alias("month")).distinct()
-    latest = months.orderBy(F.desc("month")).take(test_months)
+    latest = months.orderBy(F.desc("month")).take(count)
     if not latest:
-        return rows, rows
+        return F.lit(False)
     year, month = divmod(latest[-1].month, 12)
-    cut = F.make_date(F.lit(year), F.lit(month + 1), F.lit(1)).cast("timestamp_ntz")
-    return rows.where(F.col("order_date") < cut), rows.where(F.col("order_date") >= cut)
+    return F.expr(f"order_date >= CAST(make_date({year}, {month + 1}, 1) AS timestamp_ntz)")

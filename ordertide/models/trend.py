@@ -18,42 +18,40 @@ HORIZON_MONTHS = 6
 
 @dataclass(frozen=True)
 class Line:
-    """The least-squares line through points at t = 0 .. ``count`` - 1.
+    """The least-squares line through points at t = 0 .. ``count`` - 1, given three columns.
 
     With evenly spaced points it follows from two sums: ``total`` of y and ``moment`` of t * y.
     Points where y is zero add nothing to either, so a sparse series needs no filling in.
     """
 
-    count: Column
-    total: Column
-    moment: Column
-
-    @classmethod
-    def from_columns(cls) -> "Line":
-        """The line whose sums are the columns ``month_count``, ``total`` and ``moment``."""
-        return cls(F.col("month_count"), F.col("total"), F.col("moment"))
+    count: str = "month_count"
+    total: str = "total"
+    moment: str = "moment"
 
     def slope(self) -> Column:
         """The change per step; zero for a single point."""
-        return ratio(self._tilt() * 6, self.denominator())
+        return ratio(F.expr(f"6 * {self._tilt}"), self.denominator())
 
-    def at(self, t: Column) -> Column:
-        """The line's value at ``t``."""
+    def at(self, t: str) -> Column:
+        """The line's value at the SQL expression ``t``."""
         return ratio(self.numerator(t), self.denominator())
 
-    def numerator(self, t: Column) -> Column:
-        """The value at ``t`` times ``denominator``, which is exact for decimal sums."""
-        return self.total * self._spread() + self._tilt() * (3 * (2 * t - self.count + 1))
+    def numerator(self, t: str) -> Column:
+        """The value at ``t`` times ``denominator``, which is exact for exact sums."""
+        off_centre = f"(2 * ({t}) - {self.count} + 1)"
+        return F.expr(f"{self.total} * {self._spread} + {self._tilt} * (3 * {off_centre})")
 
     def denominator(self) -> Column:
         """The whole number that ``numerator`` is to be divided by."""
-        return self.count * self._spread()
+        return F.expr(f"{self.count} * {self._spread}")
 
-    def _tilt(self) -> Column:
-        return self.moment * 2 - self.total * (self.count - 1)
+    @property
+    def _tilt(self) -> str:
+        return f"(2 * {self.moment} - {self.total} * ({self.count} - 1))"
 
-    def _spread(self) -> Column:
-        return F.greatest(self.count * self.count - 1, F.lit(1))
+    @property
+    def _spread(self) -> str:
+        return f"greatest({self.count} * {self.count} - 1, 1)"
 
 
 def monthly_series(fact: DataFrame) -> DataFrame:
@@ -63,62 +61,55 @@ def monthly_series(fact: DataFrame) -> DataFrame:
         "order_year",
         "order_month",
         or_zero("sales").alias("sales"),
-        period_label(_month()).alias("period"),
+        period_label(month_number()).alias("period"),
         t.cast("long").alias("t"),
     )
 
 
 def fitted(series: DataFrame) -> DataFrame:
     """Every month's actual and fitted sales, with the line's slope and intercept."""
-    line = Line.from_columns()
+    line = Line()
     return _with_line(series).select(
         "period",
         "t",
         as_double("sales").alias("actual_sales"),
-        line.at(F.col("t")).alias("fitted_sales"),
+        line.at("t").alias("fitted_sales"),
         line.slope().alias("slope"),
-        line.at(F.lit(0)).alias("intercept"),
+        line.at("0").alias("intercept"),
     )
 
 
 def forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The line's values for the calendar months after the last one; they can be negative."""
-    future = actual_and_forecast(series, horizon).where(F.col("actual_sales").isNull())
-    return future.select("period", "forecast_sales", F.lit("forecast").alias("type"))
+    future = actual_and_forecast(series, horizon).where("actual_sales IS NULL")
+    return future.selectExpr("period", "forecast_sales", "'forecast' AS type")
 
 
 def actual_and_forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The history followed by the forecast. The drawn forecast starts at the last actual month."""
-    line, step = Line.from_columns(), F.col("step")
-    is_last = F.col("t") == line.count - 1
-    steps = F.sequence(F.lit(0), F.when(is_last, horizon).otherwise(0))
-    predicted = exact_ratio(line.numerator(F.col("t") + step), line.denominator())
+    line = Line()
+    predicted = round_half_even(exact_ratio(line.numerator("t + step"), line.denominator()), 2)
     points = (
         _with_line(series)
-        .withColumn("step", F.explode(steps))
-        .withColumns(
-            {
-                "actual_sales": F.when(step == 0, as_double("sales")),
-                "forecast_sales": F.when(step > 0, round_half_even(predicted, 2)),
-            }
-        )
+        .selectExpr("*", "t = month_count - 1 AS on_forecast_line")
+        .selectExpr("*", f"explode(sequence(0, if(on_forecast_line, {horizon}, 0))) AS step")
     )
     return points.orderBy("t", "step").select(
-        period_label(_month() + step).alias("period"),
-        "actual_sales",
-        "forecast_sales",
-        F.coalesce("actual_sales", "forecast_sales").alias("value"),
-        is_last.alias("on_forecast_line"),
+        period_label(month_number() + F.col("step")).alias("period"),
+        F.expr("if(step = 0, double(sales), NULL) AS actual_sales"),
+        F.when(F.expr("step > 0"), predicted).alias("forecast_sales"),
+        F.expr("coalesce(actual_sales, forecast_sales) AS value"),
+        "on_forecast_line",
     )
 
 
 def fit_metrics(series: DataFrame) -> DataFrame:
     """The line's mean absolute error and R² on the very months that it was fitted to."""
-    line, sales = Line.from_columns(), F.col("sales")
+    line = Line()
     points = _with_line(series).select(
         line.denominator().alias("scale"),
-        (sales * line.denominator() - line.numerator(F.col("t"))).alias("scaled_error"),
-        ratio(sales * line.count - line.total, line.count).alias("deviation"),
+        (F.col("sales") * line.denominator() - line.numerator("t")).alias("scaled_error"),
+        ratio(F.expr("sales * month_count - total"), "month_count").alias("deviation"),
     )
     squared_errors = F.sum(ratio("scaled_error", "scale") ** 2)
     unexplained = or_zero(ratio(squared_errors, F.sum(F.col("deviation") ** 2)))
@@ -129,15 +120,9 @@ def fit_metrics(series: DataFrame) -> DataFrame:
 
 
 def _with_line(series: DataFrame) -> DataFrame:
-    all_months = Window.partitionBy()
-    return series.withColumns(
-        {
-            "month_count": F.count("*").over(all_months),
-            "total": F.sum("sales").over(all_months),
-            "moment": F.sum(F.col("sales") * F.col("t")).over(all_months),
-        }
+    return series.selectExpr(
+        "*",
+        "count(*) OVER () AS month_count",
+        "sum(sales) OVER () AS total",
+        "sum(sales * t) OVER () AS moment",
     )
-
-
-def _month() -> Column:
-    return month_number(F.col("order_year"), F.col("order_month"))

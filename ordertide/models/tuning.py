@@ -45,9 +45,10 @@ def tune(
     """
     rows = split_at_random(model_rows(fact))
     features = [name for name in FEATURES if name in rows.columns]
-    cells = condense(rows.where(F.col("split") == TRAIN), features, bags=folds)
+    cells = condense(rows, features, bags=folds)
+    training = cells.where(F.col("split") == TRAIN)
     trials = [
-        partial(_fold_error, cells, features, replace(candidate, trees=search_trees), fold)
+        partial(_fold_error, training, features, replace(candidate, trees=search_trees), fold)
         for candidate in candidates
         for fold in range(folds)
     ]
@@ -57,7 +58,7 @@ def tune(
         for number, candidate in enumerate(candidates)
     }
     best = min(errors, key=lambda c: math.inf if errors[c] is None else errors[c])
-    return Tuning(errors, best, SalesModel(rows, Forest.fit(cells, features, best)))
+    return Tuning(errors, best, SalesModel(rows, cells, Forest.fit(training, features, best)))
 
 
 def _fold_error(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import or_zero
+from ordertide.functions.numbers import exact_sum, or_zero
 from ordertide.operators.features import STANDARD_ROLES, add_stockout_risk
 from ordertide.operators.star import build_fact
 
@@ -72,7 +72,8 @@ def _monthly(lines: DataFrame, suffix: str) -> DataFrame:
         month_number_of("order_date").alias("period"), "market"
     )
     return months.agg(
-        F.sum("lines").alias(f"lines_{suffix}"), or_zero(F.sum("sales")).alias(f"sales_{suffix}")
+        F.sum("lines").alias(f"lines_{suffix}"),
+        or_zero(exact_sum(lines, "sales")).alias(f"sales_{suffix}"),
     ).withColumn("period", period_label(F.col("period")))
 
 

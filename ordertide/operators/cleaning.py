@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ordertide.functions.dates import parsed_timestamp
-from ordertide.functions.numbers import as_double, finite, is_floating
+from ordertide.functions.numbers import finite, is_floating
 from ordertide.functions.text import normalize_names, tidied
 from ordertide.operators.medians import column_medians
 from ordertide.operators.roles import DATE_NAME, IDENTIFIER_NAME
@@ -91,7 +91,7 @@ def measure_columns(frame: DataFrame) -> list[str]:
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinite numbers into null, the only form of "missing" from here on."""
     floating = [field.name for field in frame.schema if is_floating(field.dataType)]
-    return frame.withColumns({name: finite(F.col(name)) for name in floating})
+    return frame.withColumns({name: finite(name) for name in floating})
 
 
 def count_copies(frame: DataFrame) -> DataFrame:
@@ -110,12 +110,12 @@ def parse_dates(frame: DataFrame, names: Sequence[str] | None = None) -> DataFra
     """Parse date columns: by default the text columns with ``date`` or ``time`` in their name."""
     if names is None:
         names = [name for name in text_columns(frame) if re.search(DATE_NAME, name)]
-    return frame.withColumns({name: parsed_timestamp(name) for name in names})
+    return frame.withColumns({name: parsed_timestamp(F.col(name)) for name in names})
 
 
 def tidy_text(frame: DataFrame) -> DataFrame:
     """In every text column, replace null with ``Unknown`` and strip outer white space."""
-    return frame.withColumns({name: tidied(name) for name in text_columns(frame)})
+    return frame.withColumns({name: tidied(F.col(name)) for name in text_columns(frame)})
 
 
 def find_gaps(frame: DataFrame) -> dict[str, Gap]:
@@ -123,7 +123,7 @@ def find_gaps(frame: DataFrame) -> dict[str, Gap]:
     names = measure_columns(frame)
     if not names:
         return {}
-    counts = frame.agg(*[F.count_if(finite(as_double(name)).isNull()) for name in names]).first()
+    counts = frame.agg(*[F.count_if(finite(name).isNull()) for name in names]).first()
     missing = {name: count for name, count in zip(names, counts) if count}
     medians = column_medians(frame, list(missing))
     return {name: Gap(count, medians[name]) for name, count in missing.items()}
@@ -131,7 +131,7 @@ def find_gaps(frame: DataFrame) -> dict[str, Gap]:
 
 def fill_gaps(frame: DataFrame, gaps: dict[str, Gap]) -> DataFrame:
     """Fill missing values. Every measure becomes a double, as a median can be a half."""
-    measures = {name: finite(as_double(name)) for name in measure_columns(frame)}
+    measures = {name: finite(name) for name in measure_columns(frame)}
     filled = {name: F.coalesce(measures[name], F.lit(gap.median)) for name, gap in gaps.items()}
     return frame.withColumns({**measures, **filled})
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, or_zero, percent
+from ordertide.functions.numbers import cents, from_cents, percent
 from ordertide.operators.ranking import SLICE, in_ordered_slices
-from ordertide.operators.totals import totals
+from ordertide.operators.totals import shipped
 
 LANE = ("market", "country", "ship_mode")
 
@@ -22,7 +22,15 @@ def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90,
     percentiles are read from its running count.
     """
     delay = F.col("delivery_delay_days")
-    histogram = totals(lines.where(delay.isNotNull()), *LANE, delay)
+    histogram = (
+        shipped(lines)
+        .groupBy(*LANE, delay)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("is_late_delivery").alias("late_count"),
+            F.sum(cents(lines, "sales") * F.col("is_late_delivery")).alias("late_cents"),
+        )
+    )
     lane = Window.partitionBy(*LANE)
     counted = histogram.withColumns(
         {
@@ -35,12 +43,11 @@ def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90,
         reached = F.expr(f"so_far * 100 >= in_lane * {share}")
         return F.min(F.when(reached, delay)).alias(f"p{share}_delay_days")
 
-    late_sales = F.sum(F.when(F.col("late_count") > 0, F.col("sales")))
     return counted.groupBy(*LANE).agg(
         F.sum("line_count").alias("shipments"),
         *map(percentile, percents),
         F.sum("late_count").alias("late_count"),
-        as_double(or_zero(late_sales)).alias("late_revenue"),
+        from_cents(F.sum("late_cents")).alias("late_revenue"),
     )
 
 
@@ -95,7 +102,7 @@ def customer_timeline(lines: DataFrame) -> DataFrame:
 
 def _stretches(sliced_orders: DataFrame) -> DataFrame:
     """Per slice and customer: the counts, and the late runs at the start, the end and at most."""
-    keys = [SLICE, "customer_id"]
+    keys = ["customer_id", SLICE]
     in_time_order = Window.partitionBy(keys).orderBy("ordered_at", "order_id")
     # Late orders in a row have the same number of punctual orders before them.
     runs = (

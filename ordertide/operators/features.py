@@ -2,10 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ordertide.functions.dates import elapsed_days
-from ordertide.functions.numbers import as_double, finite, percent, ratio
+from ordertide.functions.numbers import cents, finite, ratio
 from ordertide.operators.roles import Roles
 
 # A delivery is late after this many days; risk scores beyond this distance from 0 leave the
@@ -14,6 +13,15 @@ LATE_AFTER_DAYS = 3
 TIER_EDGE = 0.5
 LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 
+# Each calendar feature and the SQL function that takes it from the order date.
+CALENDAR_PARTS = {
+    "order_year": "year",
+    "order_month": "month",
+    "order_quarter": "quarter",
+    "order_week": "weekofyear",
+    "order_dayofweek": "weekday",
+}
+
 STANDARD_ROLES = Roles(
     sales="sales",
     order_date="order_date",
@@ -37,6 +45,8 @@ def add_features(
     for the risk statistics included.
     """
     roles = roles or Roles.detect(lines.schema)
+    if roles.sales and roles.quantity and scale is None:
+        scale = _lazy_scale(lines, roles)
     if roles.order_date and roles.ship_date:
         lines = add_delivery(lines, roles, late_after_days)
     if roles.sales and roles.quantity:
@@ -51,34 +61,24 @@ def add_features(
 
 
 def add_fixed_features(lines: DataFrame, roles: Roles) -> DataFrame:
-    """``add_features`` for lines that are written more than once: statistics are taken now."""
+    """``add_features`` for lines that several actions will read: statistics are taken now."""
     scale = fixed_scale(risk_statistics(lines, roles)) if roles.sales and roles.quantity else None
     return add_features(lines, roles, scale)
 
 
 def add_calendar(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
     """Add the order's year, month, quarter, ISO week and weekday, with Monday as 0."""
-    parts = {
-        "order_year": F.year,
-        "order_month": F.month,
-        "order_quarter": F.quarter,
-        "order_week": F.weekofyear,
-        "order_dayofweek": F.weekday,
-    }
-    return lines.withColumns(
-        {name: part(roles.order_date).cast("long") for name, part in parts.items()}
-    )
+    parts = {name: f"bigint({part}(`{roles.order_date}`))" for name, part in CALENDAR_PARTS.items()}
+    return lines.withColumns({name: F.expr(sql) for name, sql in parts.items()})
 
 
 def add_delivery(
     lines: DataFrame, roles: Roles = STANDARD_ROLES, late_after_days: int = LATE_AFTER_DAYS
 ) -> DataFrame:
     """Add the days from order to shipment and a 0/1 late flag. An unknown delay is not late."""
-    delay = elapsed_days(F.col(roles.order_date), F.col(roles.ship_date))
-    is_late = F.when(F.col("delivery_delay_days") > late_after_days, 1).otherwise(0)
-    return lines.withColumn("delivery_delay_days", delay).withColumn(
-        "is_late_delivery", is_late.cast("long")
-    )
+    delayed = lines.withColumn("delivery_delay_days", elapsed_days(roles.order_date, roles.ship_date))
+    is_late = F.expr(f"if(delivery_delay_days > {late_after_days}, 1L, 0L)")
+    return delayed.withColumn("is_late_delivery", is_late)
 
 
 def add_unit_revenue(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -89,15 +89,42 @@ def add_unit_revenue(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFra
 def add_margin(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
     """Add profit as a percentage of sales; null for zero sales.
 
-    Decimal amounts are divided as whole cents, which doubles hold exactly. Lines with the same
-    true margin then get the very same double, and medians and signs are free of noise.
+    Dividing whole cents gives lines with the same true margin the very same double, which keeps
+    medians and their signs free of noise.
     """
-    types = [lines.schema[name].dataType for name in (roles.profit, roles.sales)]
-    profit, sales = as_double(roles.profit), as_double(roles.sales)
-    if all(isinstance(data_type, DecimalType) for data_type in types):
-        unit = 10.0 ** max(data_type.scale for data_type in types)
-        profit, sales = F.rint(profit * unit), F.rint(sales * unit)
-    return lines.withColumn("profit_margin_pct", percent(profit, sales))
+    margin = F.try_divide(cents(lines, roles.profit) * 100, cents(lines, roles.sales))
+    return lines.withColumn("profit_margin_pct", margin)
+
+
+def add_stockout_risk(
+    lines: DataFrame, roles: Roles = STANDARD_ROLES, scale: Column | None = None
+) -> DataFrame:
+    """Add or refresh the risk score, z(quantity) - z(sales) to three decimals, and its tier.
+
+    Many units for little money mark the cheap, fast-moving goods that run out first. Unless a
+    ``fixed_scale`` is given, the z-scores are relative to ``lines`` through a scalar subquery.
+    """
+    quantity, sales = (
+        f"(double(`{name}`) - `risk-scale`.{role}_mean) / `risk-scale`.{role}_spread"
+        for role, name in _risk_inputs(roles).items()
+    )
+    # Adding zero turns the -0.0 that small negative gaps round to into 0.0.
+    score = F.expr(f"nanvl(rint(({quantity} - {sales}) * 1000) / 1000 + 0D, NULL)")
+    return (
+        lines.withColumn("risk-scale", _lazy_scale(lines, roles) if scale is None else scale)
+        .withColumn("stockout_risk_score", score)
+        .withColumn("stockout_risk_tier", risk_tier("stockout_risk_score"))
+        .drop("risk-scale")
+    )
+
+
+def risk_tier(score: str, edge: float = TIER_EDGE) -> Column:
+    """The tier of a score column. A score on an edge belongs to the lower tier; null has none."""
+    return F.expr(
+        f"""CASE WHEN {score} <= {-edge}D THEN '{LOW}'
+        WHEN {score} <= {edge}D THEN '{MEDIUM}'
+        WHEN {score} > {edge}D THEN '{HIGH}' END"""
+    )
 
 
 def risk_statistics(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -106,12 +133,12 @@ def risk_statistics(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFram
     A column that does not vary gets a null deviation. Its extremes decide that, since merging
     partial variances can leave a tiny positive number where there should be zero.
     """
-    statistics = []
-    for role, name in (("quantity", roles.quantity), ("sales", roles.sales)):
-        value = finite(as_double(name))
-        spread = F.when(F.min(value) < F.max(value), F.stddev_samp(value))
-        statistics += [F.avg(value).alias(f"{role}_mean"), spread.alias(f"{role}_spread")]
-    return lines.agg(*statistics)
+    inputs = _risk_inputs(roles)
+    values = lines.select([finite(name).alias(role) for role, name in inputs.items()])
+    return values.selectExpr(
+        *[f"avg({role}) AS {role}_mean" for role in inputs],
+        *[f"if(min({role}) < max({role}), stddev({role}), NULL) AS {role}_spread" for role in inputs],
+    )
 
 
 def fixed_scale(statistics: DataFrame) -> Column:
@@ -120,33 +147,9 @@ def fixed_scale(statistics: DataFrame) -> Column:
     return F.struct(*[F.lit(value).cast("double").alias(name) for name, value in values.items()])
 
 
-def add_stockout_risk(
-    lines: DataFrame, roles: Roles = STANDARD_ROLES, scale: Column | None = None
-) -> DataFrame:
-    """Add or refresh the risk score, z(quantity) - z(sales) to three decimals, and its tier.
-
-    Many units for little money mark the cheap, fast-moving goods that run out first. Unless a
-    ``fixed_scale`` is given, the z-scores are relative to ``lines`` through a scalar subquery.
-    """
-    if scale is None:
-        scale = risk_statistics(lines, roles).select(F.struct("*")).scalar()
-    statistic = F.col("risk-scale")
-
-    def z_score(role: str, name: str) -> Column:
-        deviation = finite(as_double(name)) - statistic[f"{role}_mean"]
-        return F.try_divide(deviation, statistic[f"{role}_spread"])
-
-    gap = z_score("quantity", roles.quantity) - z_score("sales", roles.sales)
-    # Adding zero turns the -0.0 that small negative gaps round to into 0.0.
-    score = F.rint(gap * 1000) / 1000 + 0.0
-    return (
-        lines.withColumn("risk-scale", scale)
-        .withColumn("stockout_risk_score", score)
-        .withColumn("stockout_risk_tier", risk_tier(F.col("stockout_risk_score")))
-        .drop("risk-scale")
-    )
+def _lazy_scale(lines: DataFrame, roles: Roles) -> Column:
+    return risk_statistics(lines, roles).selectExpr("struct(*)").scalar()
 
 
-def risk_tier(score: Column, edge: float = TIER_EDGE) -> Column:
-    """The tier of a score. A score on an edge belongs to the lower tier; null has none."""
-    return F.when(score <= -edge, LOW).when(score <= edge, MEDIUM).when(score > edge, HIGH)
+def _risk_inputs(roles: Roles) -> dict[str, str]:
+    return {"quantity": roles.quantity, "sales": roles.sales}

@@ -45,7 +45,7 @@ def column_types(opened: DataFrame) -> DataFrame:
     )
     value = F.col("value")
     columns = (
-        cells.withColumn("value", F.when(F.col("counted"), field_at("fields", F.col("position"))))
+        cells.withColumn("value", F.when(F.col("counted"), field_at("position")))
         .groupBy("file_id", "position", "column_name")
         .agg(
             F.count_if("counted").alias("record_count"),
@@ -90,7 +90,7 @@ def business_rows(opened: DataFrame) -> DataFrame:
     """
     positions = {role: role_position("names", role).cast("int") for role in BUSINESS_COLUMNS}
     parsed = records(opened.withColumns(positions), *positions)
-    fields = parsed.withColumns({role: field_at("fields", F.col(role)) for role in positions})
+    fields = parsed.withColumns({role: field_at(role) for role in positions})
     return fields.select(
         "file_id",
         "record_no",

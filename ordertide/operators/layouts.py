@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.csv_fields import field_at, is_number, number_or_null
+from ordertide.functions.csv_fields import is_number, number_or_null, padded_fields
 from ordertide.functions.dates import DATE_TEXT, parsed_timestamp
 from ordertide.functions.text import stripped, tidied
 from ordertide.operators.cleaning import COPIES, FIRST_SEEN, count_copies
@@ -59,7 +59,7 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     opened = opened.withColumn("layout_id", F.xxhash64(F.array_join("names", ",")))
     staged = scratch.stage(_distinct_records(opened))
     distinct = staged.where("rejection IS NULL").drop("rejection")
-    plans = pinned(_layout_plans(_describe_columns(opened, distinct)))
+    plans = pinned(_layout_plans(_describe_columns(opened, distinct, scratch)))
     layouts_with = plans.agg(*[F.count(_place(name)) for name in _STANDARD_COLUMNS]).first()
     present = [name for name, count in zip(_STANDARD_COLUMNS, layouts_with) if count]
 
@@ -91,19 +91,18 @@ def _distinct_records(opened: DataFrame) -> DataFrame:
 
     A bad record comes along with its ``rejection``, so that the text is parsed only once.
     """
-    padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: field_at("fields", i))
     rejection = F.when(F.col("reason").isNotNull(), F.struct(*REJECTION_COLUMNS))
     return count_copies(
         records(opened, "layout_id").select(
             "layout_id",
-            padded.alias("fields"),
+            padded_fields("width").alias("fields"),
             rejection.alias("rejection"),
             F.struct("file_id", "record_no").alias(FIRST_SEEN),
         )
     )
 
 
-def _describe_columns(opened: DataFrame, distinct: DataFrame) -> DataFrame:
+def _describe_columns(opened: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """Per layout and position: a unique name, the kind of most values, counts and the median."""
     keys = ["layout_id", "position"]
     field = F.col("field")
@@ -120,7 +119,7 @@ def _describe_columns(opened: DataFrame, distinct: DataFrame) -> DataFrame:
         F.sum(F.col(COPIES) - 1).alias("duplicates_removed"),
         F.count_if(field.isNull()).alias("null_count"),
     )
-    numbers = cells.select(*keys, number_or_null(field).alias("number")).dropna()
+    numbers = scratch.stage(cells.where(is_number(field)).selectExpr(*keys, "double(field) number"))
     medians = group_medians(numbers, "number", HotKeys.find(numbers, keys))
     described = profile.join(_unique_names(opened), keys).join(medians, keys, "left")
     is_measure = (F.col("kind") == NUMBER) & ~F.col("name").rlike(IDENTIFIER_NAME)

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, finite
+from ordertide.functions.numbers import finite
 from ordertide.operators.skew import HotKeys
 
 CELLS_PER_DOUBLING = 64
@@ -37,7 +37,7 @@ def column_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float |
     """The median of the finite values of each named column; ``None`` if it has none."""
     if not names:
         return {}
-    cells = F.posexplode(F.array(*[finite(as_double(name)) for name in names]))
+    cells = F.posexplode(F.array(*[finite(name) for name in names]))
     medians = _slot_medians(frame.select(cells.alias("slot", "value")).dropna())
     return {name: medians.get(slot) for slot, name in enumerate(names)}
 
@@ -47,7 +47,7 @@ def group_medians(rows: DataFrame, value: str, hot: HotKeys) -> DataFrame:
 
     Hot groups are narrowed down by histograms; the others are small enough to sort.
     """
-    values = rows.select(*hot.keys, finite(as_double(value)).alias("value")).dropna()
+    values = rows.select(*hot.keys, finite(value).alias("value")).dropna()
     if hot.table is None:
         return _sorted_medians(values, hot.keys)
     slots = F.broadcast(hot.table.drop("salts"))
@@ -90,12 +90,12 @@ def _slot_medians(values: DataFrame) -> dict[int, float]:
 
 def _first_pass(values: DataFrame) -> list[Row]:
     """Use cells of equal relative width, which need no knowledge of the values' range."""
-    value = F.col("value")
-    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_BIAS) * CELLS_PER_DOUBLING)
-    cell = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    count = F.sum("size").over(Window.partitionBy("slot"))
-    ranks = {"lower_rank": F.shiftright(count - 1, 1), "upper_rank": F.shiftright(count, 1)}
-    return _middle_cells(_histogram(values, cell).withColumns(ranks))
+    magnitude = f"floor((log2(abs(value)) + {_EXPONENT_BIAS}) * {CELLS_PER_DOUBLING})"
+    histogram = _histogram(values, f"if(value = 0, 0, if(value > 0, 1, -1) * {magnitude})")
+    count = "sum(size) OVER (PARTITION BY slot)"
+    return _middle_cells(
+        histogram.selectExpr("*", f"({count} - 1) div 2 AS lower_rank", f"{count} div 2 AS upper_rank")
+    )
 
 
 def _narrower_pass(values: DataFrame, ranges: list[_Range]) -> list[Row]:
@@ -103,26 +103,21 @@ def _narrower_pass(values: DataFrame, ranges: list[_Range]) -> list[Row]:
     bounds = values.sparkSession.createDataFrame(
         pa.Table.from_pylist([bound._asdict() for bound in ranges])
     )
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = values.join(F.broadcast(bounds), "slot").where(value.between(low, high))
-    cell = F.floor((value - low) / (high - low) * CELLS_PER_RANGE)
+    inside = values.join(F.broadcast(bounds), "slot").where("value BETWEEN low AND high")
+    cell = f"floor((value - low) / (high - low) * {CELLS_PER_RANGE})"
     return _middle_cells(_histogram(inside, cell, "lower_rank", "upper_rank"))
 
 
-def _histogram(values: DataFrame, cell: Column, *carried: str) -> DataFrame:
-    return values.groupBy("slot", *carried, cell.alias("cell")).agg(
-        F.count("*").alias("size"),
-        F.min("value").alias("smallest"),
-        F.max("value").alias("largest"),
-    )
+def _histogram(values: DataFrame, cell: str, *carried: str) -> DataFrame:
+    contents = ["count(*) AS size", "min(value) AS smallest", "max(value) AS largest"]
+    return values.groupBy("slot", *carried, F.expr(f"{cell} AS cell")).agg(*map(F.expr, contents))
 
 
 def _middle_cells(histogram: DataFrame) -> list[Row]:
     """The one or two cells per slot that hold a middle rank, with the ranks counted in the cell."""
-    before = F.sum("size").over(Window.partitionBy("slot").orderBy("cell")) - F.col("size")
-    ranked = histogram.withColumns(
-        {rank: F.col(rank) - before for rank in ("lower_rank", "upper_rank")}
-    )
+    before = "(sum(size) OVER (PARTITION BY slot ORDER BY cell) - size)"
+    ranks = [f"{rank} - {before} AS {rank}" for rank in ("lower_rank", "upper_rank")]
+    ranked = histogram.selectExpr("slot", "size", "smallest", "largest", *ranks)
     return ranked.where("upper_rank >= 0 AND lower_rank < size").collect()
 
 

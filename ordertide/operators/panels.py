@@ -38,7 +38,7 @@ def category_risk_ranking(fact: DataFrame) -> DataFrame:
         F.col("avg_stockout_risk").alias("risk"),
         F.col("total_orders").alias("orders"),
         "high_risk_pct",
-        risk_tier(F.col("avg_stockout_risk")).alias("tier"),
+        risk_tier("avg_stockout_risk").alias("tier"),
     )
 
 
@@ -75,7 +75,7 @@ def revenue_delay_quadrant(fact: DataFrame) -> DataFrame:
             F.col("product_type").alias("category"),
             F.col("sales").alias("revenue"),
             mean_delay().alias("delay"),
-            risk_tier(mean_score()).alias("risk"),
+            mean_score().alias("score"),
         )
     )
     overall = categories.select(
@@ -89,7 +89,11 @@ def revenue_delay_quadrant(fact: DataFrame) -> DataFrame:
     is_slower = settled(F.col("delay") - F.col("overall.delay")) > 0
     quadrant = F.concat(_side(earns_more), F.lit(" Revenue, "), _side(is_slower), F.lit(" Delay"))
     return categories.withColumn("overall", overall).select(
-        "category", as_double("revenue"), "delay", "risk", quadrant.alias("quadrant")
+        "category",
+        as_double("revenue"),
+        "delay",
+        risk_tier("score").alias("risk"),
+        quadrant.alias("quadrant"),
     )
 
 

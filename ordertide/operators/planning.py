@@ -85,7 +85,7 @@ def status_spells(lines: DataFrame) -> DataFrame:
     months = totals(dated(lines), "product_type", "market", "order_year", "order_month").select(
         F.col("product_type").alias("category"),
         F.col("market").alias("region"),
-        month_number(F.col("order_year"), F.col("order_month")).alias("month"),
+        month_number().alias("month"),
         supply_status(mean_delay(), mean_score()).alias("supply_demand_status"),
         "sales",
     )

@@ -1,31 +1,30 @@
 """Analyses of a product catalogue that grows with the data and has a few dominant sellers.
 
-Each takes order lines with their features, as ``add_features`` returns them.
+Each takes order lines with those of their features that it needs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.frames import join_matching_nulls
-from ordertide.functions.numbers import as_double, exact, or_zero, percent
+from ordertide.functions.numbers import as_double, cents, from_cents, or_zero, percent
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.operators.medians import group_medians
 from ordertide.operators.ranking import running_totals
 from ordertide.operators.skew import HOT_KEY_ROWS, HotKeys
-from ordertide.operators.totals import dated, totals
+from ordertide.operators.totals import dated
 
 
 def product_pareto(lines: DataFrame) -> DataFrame:
     """Every product ranked by revenue, with its own and the cumulative share of all revenue."""
-    amounts = {"revenue_rank": F.lit(1), "cumulative": F.col("revenue")}
-    ranked = running_totals(_product_revenue(lines), _best_first(), amounts)
-    return ranked.withColumn("all_sales", totals(lines).select("sales").scalar()).select(
+    amounts = {"revenue_rank": F.lit(1), "revenue": F.col("cents")}
+    return running_totals(_product_revenue(lines), _best_first(), amounts).select(
         "product",
         "category",
         "revenue_rank",
-        as_double("revenue").alias("total_revenue"),
-        percent("revenue", "all_sales").alias("revenue_share_pct"),
-        percent("cumulative", "all_sales").alias("cumulative_share_pct"),
+        from_cents("cents").alias("total_revenue"),
+        percent("cents", "all_revenue").alias("revenue_share_pct"),
+        percent("revenue", "all_revenue").alias("cumulative_share_pct"),
     )
 
 
@@ -34,35 +33,36 @@ def top_products_per_market(lines: DataFrame, count: int = 10) -> DataFrame:
 
     Spark applies the rank limit on the map side too, so no task sees a market's whole catalogue.
     """
-    keys = ["market", "order_year", "order_quarter"]
+    lines = dated(lines).withColumn("quarter_no", F.expr("order_year * 4 + order_quarter - 1"))
+    keys = ["quarter_no", "market"]
     rank = F.row_number().over(Window.partitionBy(keys).orderBy(_best_first()))
-    ranked = _product_revenue(dated(lines), *keys).withColumn("revenue_rank", rank)
-    market_sales = totals(dated(lines), *keys).select(*keys, "sales")
-    best = join_matching_nulls(ranked.where(F.col("revenue_rank") <= count), market_sales, keys)
+    ranked = _product_revenue(lines, *keys).withColumn("revenue_rank", rank)
+    markets = lines.groupBy(keys).agg(F.sum(cents(lines, "sales")).alias("market_cents"))
+    best = join_matching_nulls(ranked.where(F.col("revenue_rank") <= count), markets, keys)
     return best.select(
         "market",
-        F.col("order_year").alias("year"),
-        F.col("order_quarter").alias("quarter"),
+        F.expr("quarter_no div 4 AS year"),
+        F.expr("quarter_no % 4 + 1 AS quarter"),
         F.col("revenue_rank").cast("long"),
         "product",
         "category",
-        as_double("revenue").alias("total_revenue"),
-        percent("revenue", "sales").alias("revenue_share_pct"),
+        from_cents("cents").alias("total_revenue"),
+        percent("cents", "market_cents").alias("revenue_share_pct"),
     )
 
 
 def sku_risk_distribution(lines: DataFrame) -> DataFrame:
     """Each SKU's lines by risk tier, its highest score and the revenue on its high-risk lines."""
     tier = F.col("stockout_risk_tier")
-    high_risk_sales = F.sum(F.when(tier == HIGH, exact(lines, "sales")))
+    is_high = tier == HIGH
     return lines.groupBy("sku_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(tier == LOW).alias("low_lines"),
         F.count_if(tier == MEDIUM).alias("medium_lines"),
-        F.count_if(tier == HIGH).alias("high_lines"),
-        percent(F.count_if(tier == HIGH), F.count("*")).alias("high_risk_pct"),
+        F.count_if(is_high).alias("high_lines"),
+        percent(F.count_if(is_high), F.count("*")).alias("high_risk_pct"),
         F.max("stockout_risk_score").alias("max_score"),
-        as_double(or_zero(high_risk_sales)).alias("high_risk_revenue"),
+        from_cents(F.sum(F.when(is_high, cents(lines, "sales")))).alias("high_risk_revenue"),
     )
 
 
@@ -74,15 +74,14 @@ def loss_making_lines(lines: DataFrame, hot_above: int = HOT_KEY_ROWS) -> DataFr
     """
     priced = lines.where("sku_id IS NOT NULL AND profit IS NOT NULL AND sales != 0")
     best_sellers = HotKeys.find(lines.where("sku_id IS NOT NULL"), ["sku_id"], hot_above)
-    usual = group_medians(priced, "profit_margin_pct", best_sellers).where(F.col("median") > 0)
+    usual = group_medians(priced, "profit_margin_pct", best_sellers).where("median > 0")
     losses = priced.where("sales > 0 AND profit < 0")
-    lost_profit = as_double("sales") * F.col("median") / 100 - as_double("profit")
-    return best_sellers.join(losses, usual, spread_by=["line_id"]).select(
+    return best_sellers.join(losses, usual, spread_by=["line_id"]).selectExpr(
         "line_id",
         "sku_id",
         "profit_margin_pct",
-        F.col("median").alias("sku_median_margin_pct"),
-        lost_profit.alias("lost_profit"),
+        "median AS sku_median_margin_pct",
+        "double(sales) * median / 100 - double(profit) AS lost_profit",
     )
 
 
@@ -95,33 +94,28 @@ def rolling_demand(lines: DataFrame, days: int = 30) -> DataFrame:
     """
     daily = (
         lines.where("sku_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("sku_id", F.to_date("order_date").alias("order_day"))
-        .agg(*[or_zero(F.sum(exact(lines, name))).alias(name) for name in ("sales", "quantity")])
-        .withColumn("day_no", F.unix_date("order_day"))
+        .groupBy("sku_id", F.expr("unix_date(date(order_date)) AS day_no"))
+        .agg(F.sum(cents(lines, "sales")).alias("cents"), F.sum("quantity").alias("units"))
     )
     by_day = Window.partitionBy("sku_id").orderBy("day_no")
 
     def trailing(name: str) -> Column:
         expired = F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -days))
-        return F.sum(name).over(by_day) - or_zero(expired)
+        return or_zero(F.sum(name).over(by_day)) - or_zero(expired)
 
     return daily.select(
         "sku_id",
-        "order_day",
-        as_double("sales").alias("day_sales"),
-        as_double(trailing("sales")).alias(f"sales_{days}d"),
-        trailing("quantity").alias(f"units_{days}d"),
+        F.date_from_unix_date("day_no").alias("order_day"),
+        from_cents("cents").alias("day_sales"),
+        from_cents(trailing("cents")).alias(f"sales_{days}d"),
+        trailing("units").alias(f"units_{days}d"),
     ).withColumn("avg_daily_units", as_double(f"units_{days}d") / days)
 
 
 def _product_revenue(lines: DataFrame, *keys: str) -> DataFrame:
-    return totals(lines, *keys, "product_name", "product_type").select(
-        *keys,
-        F.col("product_name").alias("product"),
-        F.col("product_type").alias("category"),
-        or_zero("sales").alias("revenue"),
-    )
+    product = [F.expr("product_name AS product"), F.expr("product_type AS category")]
+    return lines.groupBy(*keys, *product).agg(or_zero(F.sum(cents(lines, "sales"))).alias("cents"))
 
 
 def _best_first() -> list[Column]:
-    return [F.desc("revenue"), F.asc("product"), F.asc("category")]
+    return [F.desc("cents"), F.asc("product"), F.asc("category")]

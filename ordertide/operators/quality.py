@@ -20,6 +20,8 @@ LINE_RULES = {
     "zero_sales": "sales = 0",
 }
 
+_STATISTICS = ("min", "max", "mean", "stddev")
+
 
 def load_audit(cleaned: Cleaned, roles: Roles | None = None) -> DataFrame:
     """What cleaning did, as ``metric, subject, value`` rows from one pass over the clean rows."""
@@ -65,39 +67,41 @@ def conflicting_lines(raw: DataFrame) -> DataFrame:
     """Lines that survive deduplication in several versions and so would be counted twice.
 
     The ``conflict`` is ``padding`` if stripping white space makes the versions equal, and
-    ``content`` otherwise. Versions are all equal if their smallest and largest are, so they are
-    never paired up or gathered.
+    ``content`` otherwise. Rows are shuffled as 64-bit hashes, which is safe because a row is only
+    ever compared with the other rows of its line. Versions are all equal if their smallest and
+    largest hash are, so they are never paired up or gathered.
     """
-    text = cleaning.text_columns(raw)
-    bare = F.struct(*[stripped(name) if name in text else F.col(name) for name in raw.columns])
-    per_line = (
-        cleaning.count_copies(raw)
-        .withColumn("bare", bare)
-        .groupBy("line_id")
-        .agg(
-            F.sum(COPIES).alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.when(F.min("bare") == F.max("bare"), "padding").otherwise("content").alias("conflict"),
-            F.min("sales").alias("min_sales"),
-            F.max("sales").alias("max_sales"),
-        )
+    rows, text = cleaning.null_non_finite(raw), cleaning.text_columns(raw)
+    written = [F.col(name) for name in raw.columns]
+    bare = [stripped(F.col(name)) if name in text else F.col(name) for name in raw.columns]
+    # Spark's hash skips nulls, so their places are hashed too.
+    nulls = F.expr(f"array({', '.join(f'isnull(`{name}`)' for name in raw.columns)})")
+    versions = rows.groupBy(
+        "line_id",
+        "sales",
+        F.xxhash64(nulls, *written).alias("version"),
+        F.xxhash64(nulls, *bare).alias("content"),
+    ).count()
+    per_line = versions.groupBy("line_id").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.expr("if(min(content) = max(content), 'padding', 'content') AS conflict"),
+        F.min("sales").alias("min_sales"),
+        F.max("sales").alias("max_sales"),
     )
-    return per_line.where(F.col("version_count") > 1)
+    return per_line.where("version_count > 1")
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
     """Null and exact distinct counts of every column; range, mean and deviation of measures."""
     frame = cleaning.null_non_finite(frame)
     measures = cleaning.measure_columns(frame)
-    statistics = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_samp}
 
     def profile(name: str) -> Column:
-        values = [
-            as_double(statistic(name) if name in measures else F.lit(None)).alias(f"{label}_value")
-            for label, statistic in statistics.items()
-        ]
-        nulls = F.count_if(F.col(name).isNull()).alias("null_count")
-        return F.struct(F.lit(name).alias("column_name"), nulls, *values)
+        value = f"double(`{name}`)" if name in measures else "double(NULL)"
+        figures = [f"count(*) - count(`{name}`) AS null_count"]
+        figures += [f"{statistic}({value}) AS {statistic}_value" for statistic in _STATISTICS]
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, figures))
 
     profiles = frame.agg(F.array(*map(profile, frame.columns)).alias("profiles")).select(
         F.posexplode("profiles").alias("position", "profile")
@@ -106,7 +110,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
         "profile.column_name",
         "profile.null_count",
         or_zero("distinct_count").alias("distinct_count"),
-        *[f"profile.{label}_value" for label in statistics],
+        *[f"profile.{statistic}_value" for statistic in _STATISTICS],
     )
 
 
@@ -116,20 +120,20 @@ def _distinct_counts(frame: DataFrame) -> DataFrame:
     Columns of one type share a slot, so a shuffled value is a few fields wide. Several
     ``count_distinct`` calls in one aggregate would make it as wide as the table.
     """
-    types = list(dict.fromkeys(field.dataType for field in frame.schema))
-    slots = [f"slot_{number}" for number in range(len(types))]
-    cells = [
-        F.struct(
-            F.lit(position).alias("position"),
-            *[
-                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in zip(slots, types)
-            ],
-        )
-        for position, field in enumerate(frame.schema)
-    ]
-    values = frame.select(F.inline(F.array(*cells))).dropna(how="all", subset=slots).distinct()
-    return values.groupBy("position").agg(F.count("*").alias("distinct_count"))
+    kinds = dict.fromkeys(kind for _, kind in frame.dtypes)
+    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
+
+    def cell(position: int, name: str, own_kind: str) -> str:
+        values = [
+            f"CAST({f'`{name}`' if kind == own_kind else 'NULL'} AS {kind}) AS {slot}"
+            for slot, kind in slots.items()
+        ]
+        return f"struct({position} AS position, {', '.join(values)})"
+
+    cells = [cell(position, *column) for position, column in enumerate(frame.dtypes)]
+    values = frame.selectExpr(f"inline(array({', '.join(cells)}))")
+    distinct = values.dropna(how="all", subset=list(slots)).distinct()
+    return distinct.groupBy("position").agg(F.count("*").alias("distinct_count"))
 
 
 def _figure(metric: str, subject: str, value: Column) -> Column:

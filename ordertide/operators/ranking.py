@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import or_zero
 from ordertide.sources.scratch import pinned
 
-SLICE = "slice-no"
+SLICE = "slice_no"
 
 # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -34,32 +34,35 @@ def number_rows(
     sliced = pinned(
         in_ordered_slices(frame, order).sortWithinPartitions(*order).withColumn(name, index)
     )
-    numbered = _with_earlier_slices(sliced, {name: F.lit(1)})
-    return numbered.select(
-        *frame.columns, (F.col(name) + F.col(f"earlier-{name}") + start).alias(name)
-    )
+    numbered = _with_other_slices(sliced, {name: F.lit(1)})
+    return numbered.select(*frame.columns, F.expr(f"{start} + earlier_{name} + {name} AS {name}"))
 
 
 def running_totals(
     frame: DataFrame, order: Sequence[Column | str], amounts: dict[str, Column]
 ) -> DataFrame:
-    """Add, under each name in ``amounts``, its sum over this row and all rows before it."""
+    """Add, under each name in ``amounts``, its sum over this row and all rows before it.
+
+    The sum over the whole table comes along as ``all_<name>``.
+    """
     sliced = pinned(in_ordered_slices(frame, order))
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
-        (or_zero(F.sum(amount).over(so_far)) + F.col(f"earlier-{name}")).alias(name)
+        (or_zero(F.sum(amount).over(so_far)) + F.col(f"earlier_{name}")).alias(name)
         for name, amount in amounts.items()
     ]
-    return _with_earlier_slices(sliced, amounts).select(*frame.columns, *totals)
+    grand_totals = [f"all_{name}" for name in amounts]
+    return _with_other_slices(sliced, amounts).select(*frame.columns, *totals, *grand_totals)
 
 
-def _with_earlier_slices(sliced: DataFrame, amounts: dict[str, Column]) -> DataFrame:
-    """Join each amount's total over earlier slices. The broadcast has a row per partition."""
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _with_other_slices(sliced: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """Join each amount's total over earlier and over all slices, from one row per partition."""
     per_slice = sliced.groupBy(SLICE).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+        *[or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items()]
     )
-    offsets = per_slice.select(
-        SLICE, *[or_zero(F.sum(name).over(earlier)).alias(f"earlier-{name}") for name in amounts]
+    offsets = per_slice.selectExpr(
+        SLICE,
+        *[f"sum({name}) OVER (ORDER BY {SLICE}) - {name} AS earlier_{name}" for name in amounts],
+        *[f"sum({name}) OVER () AS all_{name}" for name in amounts],
     )
     return sliced.join(F.broadcast(offsets), SLICE)

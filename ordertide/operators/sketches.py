@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import as_double, finite
+from ordertide.functions.numbers import finite
 from ordertide.operators.cleaning import Gap, measure_columns
 
 COUNTERS_PER_ANSWER = 50
@@ -19,7 +19,7 @@ def approximate_medians(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
 
     def describe(name: str) -> Column:
-        value = finite(as_double(name))
+        value = finite(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("value_count"),
@@ -42,8 +42,8 @@ def margin_quantiles(
     """Margin quantiles per category and month, off by at most one ``accuracy``-th in rank."""
     shares = [percent / 100 for percent in percents]
     groups = (
-        lines.where("order_date IS NOT NULL AND profit_margin_pct IS NOT NULL")
-        .groupBy("product_type", month_number_of("order_date").alias("month"))
+        lines.where("order_date IS NOT NULL AND profit IS NOT NULL AND sales != 0")
+        .groupBy(month_number_of("order_date").alias("month"), "product_type")
         .agg(
             F.count("*").alias("line_count"),
             F.percentile_approx("profit_margin_pct", shares, accuracy).alias("quantiles"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.frames import join_matching_nulls
-from ordertide.functions.numbers import exact, or_zero
+from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.operators.features import add_features
 from ordertide.operators.ranking import number_rows
 from ordertide.operators.roles import Roles
@@ -118,16 +118,12 @@ def linked_totals(
     lines takes part with few rows. A fact that finds no dimension row shows as a null id.
     """
     keys = ["product_type", "market"]
-    sums = [F.sum(name).alias(name) for name in ("line_count", "total_sales")]
+    sums = [F.sum(name).alias(name) for name in ("line_count", "cents")]
     by_date = fact.groupBy(*keys, F.col("order_date").alias("date")).agg(
-        F.count("*").alias("line_count"), F.sum(exact(fact, "sales")).alias("total_sales")
+        F.count("*").alias("line_count"), F.sum(cents(fact, "sales")).alias("cents")
     )
     by_year = by_date.join(dates, "date", "left").groupBy(*keys, "year").agg(*sums)
     with_product = join_matching_nulls(by_year, products, ["product_type"], "left")
     return join_matching_nulls(with_product, regions, ["market"], "left").select(
-        "product_id",
-        "region_id",
-        "year",
-        "line_count",
-        or_zero("total_sales").cast("double").alias("total_sales"),
+        "product_id", "region_id", "year", "line_count", from_cents("cents").alias("total_sales")
     )

@@ -7,54 +7,53 @@ Reports are ratios of sums and counts, so they come out the same from the fact t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import EXACT_AMOUNT, is_floating, percent, ratio
+from ordertide.functions.numbers import exact_sum, percent, ratio
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.sources.scratch import pinned
 
 CALENDAR_KEYS = ("order_year", "order_quarter", "order_month")
 
-# Per measure: the fact column that it needs and the aggregate to apply to that column.
+_AMOUNTS = ("sales", "quantity", "profit")
+
+# Per further measure: the fact column that it needs and the aggregate to apply to that column.
 # Scores have three decimals, so they are summed exactly as whole thousandths.
 _MEASURES = {
-    "sales": ("sales", "sum({})"),
     "sales_count": ("sales", "count({})"),
-    "quantity": ("quantity", "sum({})"),
-    "profit": ("profit", "sum({})"),
     "margin_sum": ("profit_margin_pct", "sum({})"),
     "margin_count": ("profit_margin_pct", "count({})"),
     "delay_sum": ("delivery_delay_days", "sum({})"),
     "delay_count": ("delivery_delay_days", "count({})"),
     "delay_max": ("delivery_delay_days", "max({})"),
     "late_count": ("is_late_delivery", "sum({})"),
-    "score_thousandths": ("stockout_risk_score", "sum(bigint(rint({} * 1000)))"),
+    "score_thousandths": ("stockout_risk_score", "sum(rint({} * 1000))"),
     "score_count": ("stockout_risk_score", "count({})"),
     "low_count": ("stockout_risk_tier", f"count_if({{}} = '{LOW}')"),
     "medium_count": ("stockout_risk_tier", f"count_if({{}} = '{MEDIUM}')"),
     "high_count": ("stockout_risk_tier", f"count_if({{}} = '{HIGH}')"),
 }
-_AMOUNTS = ("sales", "quantity", "profit")
 
 
-def totals(fact: DataFrame, *keys: str | Column) -> DataFrame:
+def totals(fact: DataFrame, *keys: str) -> DataFrame:
     """``line_count`` and every measure that a fact table or a summary allows, by ``keys``.
 
-    Amounts are summed as decimals, so no total depends on the order of the rows. Catalyst drops
-    the measures that the caller does not select, and with them the columns that they would read.
+    Catalyst drops the measures that the caller does not select, and with them the columns that
+    they would read.
     """
-    if "line_count" in fact.columns:
-        aggregates = {
-            name: f"max({name})" if name == "delay_max" else f"sum({name})"
+    has = set(fact.columns)
+    if "line_count" in has:
+        measures = [
+            f"{'max' if name == 'delay_max' else 'sum'}({name}) AS {name}"
             for name in ("line_count", *_MEASURES)
-            if name in fact.columns
-        }
+            if name in has
+        ]
     else:
-        aggregates = {"line_count": "count(*)"}
-        for name, (source, template) in _MEASURES.items():
-            if source in fact.columns:
-                inexact = name in _AMOUNTS and is_floating(fact.schema[source].dataType)
-                value = f"CAST({source} AS {EXACT_AMOUNT})" if inexact else source
-                aggregates[name] = template.format(value)
-    return fact.groupBy(*keys).agg(*[F.expr(f"{sql} {name}") for name, sql in aggregates.items()])
+        measures = ["count(*) AS line_count"] + [
+            f"{template.format(source)} AS {name}"
+            for name, (source, template) in _MEASURES.items()
+            if source in has
+        ]
+    amounts = [exact_sum(fact, name).alias(name) for name in _AMOUNTS if name in has]
+    return fact.groupBy(*keys).agg(*amounts, *map(F.expr, measures))
 
 
 def summary(fact: DataFrame, *keys: str) -> DataFrame:
@@ -64,7 +63,12 @@ def summary(fact: DataFrame, *keys: str) -> DataFrame:
 
 def dated(fact: DataFrame) -> DataFrame:
     """The rows of a fact table or summary that belong to some period."""
-    return fact.where(F.col("order_year").isNotNull())
+    return fact.where(f"{'order_date' if 'order_date' in fact.columns else 'order_year'} IS NOT NULL")
+
+
+def shipped(lines: DataFrame) -> DataFrame:
+    """The order lines whose delay is known, by a filter that reaches the scan."""
+    return lines.where("order_date IS NOT NULL AND ship_date IS NOT NULL")
 
 
 def mean_margin() -> Column:
@@ -79,7 +83,7 @@ def mean_delay() -> Column:
 
 def mean_score() -> Column:
     """The mean of the known risk scores, from ``totals``."""
-    return ratio("score_thousandths", F.col("score_count") * 1000)
+    return F.expr("try_divide(score_thousandths, score_count * 1000)")
 
 
 def late_percent() -> Column:

@@ -8,7 +8,7 @@ from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs import forecasting
 from ordertide.models import group_trends, robust_trend, smoothing, trend
 from ordertide.operators import panels
-from ordertide.plans.inputs import fact_warehouse, history, order_lines
+from ordertide.plans.inputs import fact_warehouse, history, order_lines, scored_lines
 from ordertide.sources.scratch import new_folder
 
 
@@ -69,7 +69,7 @@ def smoothed_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast report written straight from the order lines, as JSON text per section."""
-    report = forecasting.write_report(order_lines(spark, data_dir), new_folder(spark, "report"))
+    report = forecasting.write_report(scored_lines(spark, data_dir), new_folder(spark, "report"))
     texts = [F.to_json(name, {"ignoreNullFields": "false"}).alias(name) for name in report.columns]
     return report.select(texts).unpivot([], None, "section", "json_text")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs.warehouse import store_fact
-from ordertide.operators.features import STANDARD_ROLES, add_features
+from ordertide.operators.features import STANDARD_ROLES, add_features, add_fixed_features
 from ordertide.operators.star import build_fact
 from ordertide.sources import feeds
 from ordertide.sources.scratch import new_folder
@@ -19,6 +19,11 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(history(spark, data_dir), STANDARD_ROLES)
 
 
+def scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``order_lines`` with the risk statistics taken once, for queries that make several passes."""
+    return add_fixed_features(history(spark, data_dir), STANDARD_ROLES)
+
+
 def fact_warehouse(spark: SparkSession, data_dir: str) -> str:
     """A new warehouse folder that holds the fact table of the stored order lines."""
     warehouse = new_folder(spark, "warehouse")

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
-from ordertide.jobs.forecasting import tune_forest
+from ordertide.jobs.model_selection import tune_and_save
 from ordertide.models import clusters, delay_effects, lateness, sales_model, splits
 from ordertide.models.sales_model import SalesModel
-from ordertide.plans.inputs import fact_warehouse, history, order_lines
+from ordertide.plans.inputs import history, order_lines, scored_lines
 from ordertide.sources.scratch import new_folder
 
 
 def encode_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's risk tier and the number that stands for it in the sales model."""
-    coded = sales_model.encode_risk_tier(order_lines(spark, data_dir))
+    coded = sales_model.encode_risk_tier(scored_lines(spark, data_dir))
     return coded.select("line_id", "stockout_risk_tier", sales_model.TIER_CODE)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales model's input: calendar features, the coded risk tier and the label."""
-    return decimals_as_doubles(sales_model.model_rows(order_lines(spark, data_dir)))
+    return decimals_as_doubles(sales_model.model_rows(scored_lines(spark, data_dir)))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,17 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's predicted sales for the held-out lines."""
-    return SalesModel.train(order_lines(spark, data_dir)).predictions()
+    return SalesModel.train(scored_lines(spark, data_dir)).predictions()
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's error on the held-out lines."""
-    return SalesModel.train(order_lines(spark, data_dir)).metrics()
+    return SalesModel.train(scored_lines(spark, data_dir)).metrics()
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the random forest."""
-    shares = SalesModel.train(order_lines(spark, data_dir)).importances()
+    shares = SalesModel.train(scored_lines(spark, data_dir)).importances()
     return spark.range(1, numPartitions=1).select(F.explode(shares).alias("feature", "importance"))
 
 
@@ -51,7 +51,7 @@ def forest_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each candidate forest, of which the best is saved."""
-    results = tune_forest(spark, fact_warehouse(spark, data_dir), new_folder(spark, "tuning"))
+    results = tune_and_save(scored_lines(spark, data_dir), new_folder(spark, "tuning"))
     return results.drop("model_path")
 
 

@@ -103,7 +103,7 @@ class OrderExport:
             .withColumn("reason", first_fault)
         )
         typed = [
-            field_at("fields", position).try_cast(data_type).alias(name)
+            field_at(position).try_cast(data_type).alias(name)
             for position, (name, data_type) in enumerate(self.columns.items())
         ]
         bad_column = F.when(reason == "bad_number", F.col("bad_column")).alias("bad_column")
@@ -113,7 +113,7 @@ class OrderExport:
     def _bad_column(self) -> Column:
         """The name of the leftmost numeric column that holds something other than a number."""
         faults = [
-            F.when(~is_number(field_at("fields", position), data_type), name)
+            F.when(~is_number(field_at(position), data_type), name)
             for position, (name, data_type) in enumerate(self.columns.items())
             if data_type in NUMBER_TEXT
         ]
@@ -141,7 +141,7 @@ def require_shared_header(parsed: DataFrame, file_name: Column) -> None:
 
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines of text files. ``record_no`` rises within a file, with gaps."""
-    text = F.regexp_replace(latin1(F.col("value").cast("binary")), r"\r\z", "")
+    text = latin1(F.expr(r"left(binary(value), octet_length(value) - int(endswith(value, '\r')))"))
     lines = spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("record_no"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -169,7 +169,7 @@ def _infer_types(
     """Choose each column's type from all of its values, in one pass."""
     records = computed_once(lines.where("NOT is_header"), "fields", split_fields(F.col("line_text")))
     cells = records.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
-    value = unless_null_word(F.col("col"))
+    value = unless_null_word("col")
     counts = cells.groupBy("pos").agg(
         F.count(value).alias("values"),
         F.count_if(is_number(value, "double")).alias("numbers"),

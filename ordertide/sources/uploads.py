@@ -36,11 +36,12 @@ def records(opened: DataFrame, *carried: str, keep_header: bool = False) -> Data
     Ordinary files are parsed where they are read, with no shuffle. Only the lines of large files
     are dealt out to other tasks first.
     """
-    usable = opened.where(F.col("raw_names").isNotNull())
-    is_large = F.length("content") > LARGE_UPLOAD_BYTES
-    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
-    lines = _lines(usable.where(~is_large), carried).unionByName(
-        _lines(usable.where(is_large), carried).repartition("file_id", chunk)
+    usable = opened.where("raw_names IS NOT NULL").withColumn("width", F.size("raw_names"))
+    kept = ["file_id", "width", *carried]
+    lines = (
+        _chunks(usable, kept)
+        .select("*", F.posexplode("lines").alias("offset", "line_text"))
+        .selectExpr(*kept, "bigint(first_no + offset) AS record_no", "line_text")
     )
     if not keep_header:
         lines = lines.where(F.col("record_no") > 0)
@@ -48,7 +49,7 @@ def records(opened: DataFrame, *carried: str, keep_header: bool = False) -> Data
         F.size("fields") > F.col("width"), "too_many_fields"
     )
     parsed = computed_once(lines, "fields", split_fields(F.col("line_text")))
-    return parsed.withColumns({"record_no": F.col("record_no").cast("long"), "reason": reason})
+    return parsed.withColumn("reason", reason)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -66,8 +67,16 @@ def file_statuses(opened: DataFrame) -> DataFrame:
     return opened.select("file_id", "file_name", status.alias("status"), "header")
 
 
-def _lines(opened: DataFrame, carried: tuple[str, ...]) -> DataFrame:
-    non_empty = F.array_remove(F.split(latin1("content"), r"\r?\n"), "")
-    return opened.withColumn("width", F.size("raw_names")).select(
-        "file_id", "width", *carried, F.posexplode(non_empty).alias("record_no", "line_text")
+def _chunks(uploads: DataFrame, kept: list[str]) -> DataFrame:
+    """Arrays of the files' non-empty ``lines``, each with the ``first_no`` of those it holds."""
+    text = F.replace(latin1("content"), F.lit("\r\n"), F.lit("\n"))
+    lines = F.array_remove(F.split(text, "\n"), "").alias("lines")
+    is_large = F.length("content") > LARGE_UPLOAD_BYTES
+    whole = uploads.where(~is_large).select(*kept, F.lit(0).alias("first_no"), lines)
+    pieces = (
+        uploads.where(is_large)
+        .select(*kept, lines)
+        .selectExpr("*", f"explode(sequence(0, size(lines) - 1, {RECORDS_PER_CHUNK})) AS first_no")
+        .selectExpr(*kept, "first_no", f"slice(lines, first_no + 1, {RECORDS_PER_CHUNK}) AS lines")
     )
+    return whole.unionByName(pieces.repartition("file_id", "first_no"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import as_double, or_zero
+from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.operators import delivery
 from ordertide.operators.features import add_delivery
 from ordertide.sources import feeds
@@ -31,7 +31,7 @@ def track_monthly_sales(
         .groupBy(month_number_of("order_date").alias("period"), "market")
         .agg(
             F.count("*").alias("line_count"),
-            as_double(or_zero(F.sum("sales"))).alias("total_sales"),
+            from_cents(F.sum(cents(lines, "sales"))).alias("total_sales"),
             or_zero(F.sum("quantity")).alias("total_units"),
             F.sum("is_late_delivery").alias("late_count"),
         )

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ordertide.session import unless_configured
 from ordertide.sources import files
 
-# State that grows with the data is kept in RocksDB, off the heap, and saved as a change log.
+# The update-mode streams remember every distinct row. State of that size is kept in RocksDB,
+# off the heap, and saved as a log of changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,7 +56,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
     )
-    with unless_configured(rows.sparkSession, STATE_SETTINGS):
+    with unless_configured(rows.sparkSession, STATE_SETTINGS if mode == "update" else {}):
         query = writer.start()
     query.awaitTermination()
 
