@@ -10,7 +10,7 @@ from ordertide.operators import star
 from ordertide.operators.features import STANDARD_ROLES, add_features
 from ordertide.operators.roles import Roles
 from ordertide.session import run_together, unless_configured
-from ordertide.sources import feeds
+from ordertide.sources import feeds, files
 from ordertide.sources.store import Table
 
 FACT = "fact_orders"
@@ -80,3 +80,16 @@ def run_sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     for name, table in read_star(spark, warehouse).items():
         table.createOrReplaceTempView(name)
     return spark.sql(statement)
+
+
+def list_folders(spark: SparkSession, output: str) -> DataFrame:
+    """List which folders hold each stored table's current files, and which are superseded."""
+    files.require(spark, output, "output folder")
+    tables = [Table(spark, output, name) for name in sorted(files.child_names(spark, output))]
+    rows = [
+        (table.name, state, folder)
+        for table in tables
+        for state, folders in [("current", table.folders()), ("superseded", table.superseded_folders())]
+        for folder in folders
+    ]
+    return spark.createDataFrame(rows, "table string, state string, folder string")

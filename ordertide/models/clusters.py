@@ -24,16 +24,15 @@ SETTLED = 0.0004
 SAME_PROFILE = 1e-12
 MAX_ITERATIONS = 300
 
+# Stands in for the centres where there are no SKUs.
+_NOWHERE = (0.0,) * len(SHARES)
+
 
 def seasonal_clusters(lines: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Each SKU's total units, peak month, cluster and distance from that cluster's centre."""
     profiles = pinned(seasonal_profiles(lines))
-    anchors = means = [(0.0,) * len(SHARES)]
-    if not profiles.isEmpty():
-        vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-        model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2, maxIter=MAX_ITERATIONS).fit(vectors)
-        found = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-        anchors, means = settle(profiles, sorted(found), clusters)
+    found = _search(profiles, clusters, seed)
+    anchors, means = settle(profiles, found, clusters) if found else ([_NOWHERE], [_NOWHERE])
     return profiles.withColumn("cluster_id", _nearest(anchors)).select(
         "sku_id",
         "total_units",
@@ -77,6 +76,27 @@ def settle(
     raise RuntimeError(f"clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
+def _search(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
+    """MLlib's centres, or the distinct profiles themselves if there are no more than ``clusters``.
+
+    MLlib fails if it draws fewer distinct starting points than clusters. Drawing them from the
+    distinct profiles, weighted by their SKUs, rules that out.
+    """
+    distinct = pinned(profiles.groupBy(SHARES).count())
+    few = distinct.select(SHARES).take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(map(tuple, few))
+    model = KMeans(
+        k=clusters,
+        initMode="random",
+        weightCol="count",
+        seed=seed,
+        tol=SETTLED / 2,
+        maxIter=MAX_ITERATIONS,
+    ).fit(VectorAssembler(inputCols=SHARES, outputCol="features").transform(distinct))
+    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+
+
 def _worst_served(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
     """The profile farthest from any of the centres, unless every profile lies on one."""
     apart = profiles.withColumn("gap", F.array_min(_distances(centres))).where(f"gap > {SAME_PROFILE}")

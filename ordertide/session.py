@@ -12,13 +12,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes the checkpoints that this session made once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression doubles the time that plans take to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "ordertide", local_cores: int | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one on ``local_cores`` threads.
 
     No result depends on the settings made here, so any existing session works as well.
     """
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
