@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ordertide.errors import LayoutError
 from ordertide.jobs.warehouse import store_star
 from ordertide.operators import cleaning, quality
-from ordertide.operators.cleaning import FIRST_SEEN
+from ordertide.operators.cleaning import FIRST_SEEN, Cleaned
 from ordertide.operators.features import add_fixed_features
 from ordertide.operators.roles import Roles, is_amount
 from ordertide.session import run_together
 from ordertide.sources import files, order_export
 from ordertide.sources.order_export import OrderExport
-from ordertide.sources.scratch import Scratch
+from ordertide.sources.scratch import Scratch, pinned
 from ordertide.sources.store import CSV, Table
 
 CLEAN_ORDERS = "clean_orders"
@@ -34,29 +34,26 @@ def run_etl(
     export = OrderExport.from_csv_files(spark, source, is_amount)
     label = _load_label(spark, source, roles)
     audit = Table(spark, warehouse, LOAD_AUDIT)
+    clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
+    quarantine = Table(spark, warehouse, REJECTED_LINES)
     with Scratch(spark) as scratch:
-        parsed = export.parsed(F.struct("file_name", "record_no").alias(FIRST_SEEN))
-        distinct = scratch.stage(cleaning.parse_dates(cleaning.count_copies(parsed)))
-        order_export.require_shared_header(distinct, F.col(FIRST_SEEN)["file_name"])
-        cleaned = cleaning.fill_and_tidy(order_export.accepted(distinct))
+        cleaned, rejected = _parse_and_clean(export, scratch)
         found = Roles.detect(cleaned.rows.schema, **(roles or {}))
         if found == Roles():
             raise LayoutError(f"no business column among {', '.join(export.columns)}")
         enriched = add_fixed_features(cleaned.tracked, found)
-        clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
-        quarantine = Table(spark, warehouse, REJECTED_LINES)
 
         audit.withdraw()
         figures, *_ = run_together(
             spark,
             [
-                lambda: scratch.stage(quality.load_audit(cleaned, found)),
+                lambda: pinned(quality.load_audit(cleaned, found, rejected)),
                 lambda: store_star(enriched, found, warehouse, FIRST_SEEN),
                 lambda: clean_csv.replace(cleaning.without_bookkeeping(enriched)),
-                lambda: quarantine.replace(order_export.rejected(distinct)),
+                lambda: quarantine.replace(rejected),
             ],
         )
-        audit.replace(figures.unionByName(quality.rejection_counts(quarantine.read())), label)
+    audit.replace(figures, label)
     return audit.read()
 
 
@@ -68,6 +65,14 @@ def is_loaded(
     return bool(finished) and finished == [_load_label(spark, source, roles)]
 
 
+def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, DataFrame]:
+    """The clean orders and the rejected lines, from one pass over the text and one shuffle."""
+    parsed = export.parsed(F.struct("file_name", "record_no").alias(FIRST_SEEN))
+    distinct = scratch.stage(cleaning.parse_dates(cleaning.count_copies(parsed)))
+    order_export.require_shared_header(distinct, F.col(FIRST_SEEN)["file_name"])
+    return cleaning.fill_and_tidy(order_export.accepted(distinct)), order_export.rejected(distinct)
+
+
 def _load_label(spark: SparkSession, source: str, roles: Mapping[str, str] | None) -> str:
     files.require(spark, source, "order export")
     choices = [f"{role}={name}" for role, name in sorted((roles or {}).items())]

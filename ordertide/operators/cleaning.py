@@ -46,18 +46,18 @@ class Cleaned:
 
 
 def clean(frame: DataFrame, scratch: Scratch | None = None) -> Cleaned:
-    """Drop exact repeats, parse dates, fill numbers with medians and tidy text, in that order.
+    """Normalise names, drop exact repeats, parse dates, fill numbers with medians and tidy text.
 
     The order matters: repeats do not weigh on the medians, and rows that differ only in padding
     both stay. The distinct rows are staged, so that the wide shuffle happens once and the median
     passes and all later readers scan only the columns that they need.
     """
     scratch = scratch or Scratch(frame.sparkSession)
-    return fill_and_tidy(scratch.stage(parse_dates(count_copies(frame))))
+    return fill_and_tidy(scratch.stage(parse_dates(count_copies(normalize_headers(frame)))))
 
 
 def fill_and_tidy(distinct: DataFrame) -> Cleaned:
-    """The last two steps of ``clean``, for rows that have been through the first two."""
+    """The last two steps of ``clean``, for rows that have been through the others."""
     gaps = find_gaps(distinct)
     return Cleaned(tidy_text(fill_gaps(distinct, gaps)), gaps)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.csv_fields import is_number, number_or_null, padded_fields
 from ordertide.functions.dates import DATE_TEXT, parsed_timestamp
+from ordertide.functions.numbers import or_zero
 from ordertide.functions.text import stripped, tidied
 from ordertide.operators.cleaning import COPIES, FIRST_SEEN, count_copies
 from ordertide.operators.features import STANDARD_ROLES
@@ -35,6 +36,8 @@ DESCRIPTIVE_COLUMNS = ("ship_mode", "product_name", "country")
 # What every harmonised line has besides the standard columns.
 CARRIED = ("file_id", "record_no", "layout_id", "extras")
 
+MAX_PLAN_BYTES = 64 << 20
+
 _ROLE_COLUMNS = asdict(STANDARD_ROLES)
 _STANDARD_COLUMNS = (*_ROLE_COLUMNS.values(), *DESCRIPTIVE_COLUMNS)
 
@@ -63,8 +66,7 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     layouts_with = plans.agg(*[F.count(_place(name)) for name in _STANDARD_COLUMNS]).first()
     present = [name for name, count in zip(_STANDARD_COLUMNS, layouts_with) if count]
 
-    planned = HotKeys.find(distinct, ["layout_id"]).join(distinct, plans, spread_by=[FIRST_SEEN])
-    lines = planned.select(
+    lines = _with_plans(distinct, plans).select(
         FIRST_SEEN,
         F.col(FIRST_SEEN)["file_id"].alias("file_id"),
         F.col(FIRST_SEEN)["record_no"].alias("record_no"),
@@ -151,6 +153,13 @@ def _layout_plans(columns: DataFrame) -> DataFrame:
     return plans.withColumn("places", F.struct(*places))
 
 
+def _with_plans(distinct: DataFrame, plans: DataFrame) -> DataFrame:
+    """Join each record to its layout's plan: by broadcast if the plans are small, else salted."""
+    if plans.select(or_zero(F.sum(F.length(F.to_json("columns"))))).first()[0] <= MAX_PLAN_BYTES:
+        return distinct.join(F.broadcast(plans), "layout_id")
+    return HotKeys.find(distinct, ["layout_id"]).join(distinct, plans, spread_by=[FIRST_SEEN])
+
+
 def _place(name: str) -> Column:
     """The position of a standard column in the row's layout; null if the layout lacks it."""
     return F.col(f"places.{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number, month_number_of, period_label
-from ordertide.functions.numbers import as_double, or_zero, percent
+from ordertide.functions.numbers import as_double, or_zero, percent, ratio
 from ordertide.operators.reports import supply_status
 from ordertide.operators.totals import dated, mean_delay, mean_score, totals
 
@@ -80,6 +80,29 @@ def actuals_vs_plan(lines: DataFrame, plan_entries: DataFrame) -> DataFrame:
     )
 
 
+def variance_causes(lines: DataFrame) -> DataFrame:
+    """Each category's change in sales since its previous month, split into volume and price.
+
+    The volume effect values the change in units at the earlier mean price, and the price effect
+    is the rest. Only lines with both measures count. Both effects are null if the earlier month
+    has no net units, and so no price.
+    """
+    priced = dated(lines).where("sales IS NOT NULL AND quantity IS NOT NULL")
+    in_time_order = Window.partitionBy("product_type").orderBy("order_year", "order_month")
+    months = totals(priced, "product_type", "order_year", "order_month").withColumns(
+        {f"earlier_{name}": F.lag(name).over(in_time_order) for name in ("sales", "quantity")}
+    )
+    change = F.expr("double(sales - earlier_sales)")
+    by_volume = F.expr("quantity - earlier_quantity") * ratio("earlier_sales", "earlier_quantity")
+    return months.where("earlier_sales IS NOT NULL").select(
+        F.col("product_type").alias("category"),
+        period_label(month_number()).alias("period"),
+        change.alias("sales_change"),
+        by_volume.alias("volume_effect"),
+        (change - by_volume).alias("price_effect"),
+    )
+
+
 def status_spells(lines: DataFrame) -> DataFrame:
     """The runs of consecutive months in which a category and market kept one supply status."""
     months = totals(dated(lines), "product_type", "market", "order_year", "order_month").select(

@@ -3,11 +3,13 @@
 Each takes order lines with those of their features that it needs.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.frames import join_matching_nulls
-from ordertide.functions.numbers import as_double, cents, from_cents, or_zero, percent
+from ordertide.functions.numbers import as_double, cents, from_cents, or_zero, percent, ratio
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.operators.medians import group_medians
 from ordertide.operators.ranking import running_totals
@@ -112,6 +114,37 @@ def rolling_demand(lines: DataFrame, days: int = 30) -> DataFrame:
     ).withColumn("avg_daily_units", as_double(f"units_{days}d") / days)
 
 
+def reorder_points(orders: DataFrame, service_level: float = 0.95) -> DataFrame:
+    """Per product of the clean orders, the stock at which to order more from the supplier.
+
+    That is the demand expected over the supplier's mean lead time, plus a safety stock with which
+    it suffices in ``service_level`` of all cases. A product's daily demand is measured from its
+    first order to the last order of any product, and days without orders count as zero.
+    """
+    sold = orders.where("order_date IS NOT NULL AND quantity > 0")
+    days = sold.groupBy("product_name", F.to_date("order_date").alias("day")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum("lead_time").alias("lead_total"),
+        F.count("lead_time").alias("lead_count"),
+    )
+    products = days.groupBy("product_name").agg(
+        F.min("day").alias("first_day"),
+        F.sum("units").alias("total"),
+        F.expr("sum(units * units) AS squares"),
+        ratio(F.sum("lead_total"), F.sum("lead_count")).alias("lead_days"),
+    )
+    last_day = sold.select(F.to_date(F.max("order_date"))).scalar()
+    variance = "greatest(squares * day_count - total * total, 0) / day_count / day_count"
+    safety_factor = NormalDist().inv_cdf(service_level)
+    return products.withColumn("day_count", F.datediff(last_day, "first_day") + 1).selectExpr(
+        "product_name AS product",
+        "total / day_count AS avg_daily_units",
+        "lead_days",
+        f"nanvl({safety_factor}D * sqrt({variance} * lead_days), NULL) AS safety_stock",
+        "avg_daily_units * lead_days + safety_stock AS reorder_point",
+    )
+
+
 def _product_revenue(lines: DataFrame, *keys: str) -> DataFrame:
     product = [F.expr("product_name AS product"), F.expr("product_type AS category")]
     return lines.groupBy(*keys, *product).agg(or_zero(F.sum(cents(lines, "sales"))).alias("cents"))

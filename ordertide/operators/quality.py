@@ -23,8 +23,13 @@ LINE_RULES = {
 _STATISTICS = ("min", "max", "mean", "stddev")
 
 
-def load_audit(cleaned: Cleaned, roles: Roles | None = None) -> DataFrame:
-    """What cleaning did, as ``metric, subject, value`` rows from one pass over the clean rows."""
+def load_audit(
+    cleaned: Cleaned, roles: Roles | None = None, rejected: DataFrame | None = None
+) -> DataFrame:
+    """What cleaning did, as ``metric, subject, value`` rows from one pass over the clean rows.
+
+    Lines that were ``rejected`` before cleaning are counted by their reason.
+    """
     roles = roles or Roles.detect(cleaned.rows.schema)
     rows = cleaned.tracked
     read, kept = or_zero(F.sum(COPIES)), F.count("*")
@@ -46,13 +51,11 @@ def load_audit(cleaned: Cleaned, roles: Roles | None = None) -> DataFrame:
         if key:
             figures.append(_figure("table_rows", table, F.count_distinct(key)))
     figures.append(_figure("table_rows", "fact_orders", kept))
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-
-
-def rejection_counts(rejected: DataFrame) -> DataFrame:
-    """Further audit rows: the number of lines that were rejected for each reason."""
-    counts = rejected.groupBy(F.col("reason").alias("subject")).count()
-    return counts.selectExpr("'lines_rejected' AS metric", "subject", "double(count) AS value")
+    audit = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    if rejected is None:
+        return audit
+    by_reason = rejected.groupBy("reason").count()
+    return audit.union(by_reason.selectExpr("'lines_rejected'", "reason", "double(count)"))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -92,6 +95,27 @@ def conflicting_lines(raw: DataFrame) -> DataFrame:
     return per_line.where("version_count > 1")
 
 
+def double_bookings(lines: DataFrame) -> DataFrame:
+    """Stored lines that are equal in all but their id and load time, one row per set of them.
+
+    Dropping exact repeats cannot catch these. ``overstated_sales`` is what the surplus bookings
+    add to every revenue figure.
+    """
+    content = [name for name in lines.columns if name not in ("line_id", "loaded_at")]
+    bookings = lines.groupBy(content).agg(
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+        F.count("*").alias("booking_count"),
+    )
+    return bookings.where("booking_count > 1").selectExpr(
+        "order_id",
+        "first_line_id",
+        "last_line_id",
+        "booking_count",
+        "double(sales * (booking_count - 1)) AS overstated_sales",
+    )
+
+
 def profile_columns(frame: DataFrame) -> DataFrame:
     """Null and exact distinct counts of every column; range, mean and deviation of measures."""
     frame = cleaning.null_non_finite(frame)

@@ -34,6 +34,8 @@ FACT_COLUMNS = (
     "order_week",
 )
 
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def build_fact(lines: DataFrame, roles: Roles | None = None) -> DataFrame:
     """One fact row per order line. Amounts keep their type, so decimals still sum exactly."""
@@ -105,7 +107,7 @@ def dim_date(lines: DataFrame, order_date: str = "order_date") -> DataFrame:
     return dates.select(
         "date",
         *[part("date").cast("long").alias(name) for name, part in parts.items()],
-        F.date_format(F.to_date("date"), "EEEE").alias("day_of_week"),
+        F.get(F.lit(DAY_NAMES), F.weekday("date")).alias("day_of_week"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import delivery, planning, products, sketches
 from ordertide.plans.inputs import history, order_lines
+from ordertide.plans.preparation import clean_orders
 from ordertide.sources import feeds
 
 
@@ -32,6 +33,16 @@ def rolling_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.rolling_demand(history(spark, data_dir))
 
 
+def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safety stock and reorder point of every product, from its demand and lead time."""
+    return products.reorder_points(clean_orders(spark, data_dir))
+
+
+def sales_variance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly change in sales came from volume and from price."""
+    return planning.variance_causes(order_lines(spark, data_dir))
+
+
 def monthly_demand_vs_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units ordered against units shipped per category and month, and the backlog."""
     return planning.demand_vs_supply(history(spark, data_dir))

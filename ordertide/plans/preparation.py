@@ -76,5 +76,10 @@ def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.review_order_lines(spark, history, new_folder(spark, "findings"))
 
 
+def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines that were booked under several ids, and the sales that this overstates."""
+    return quality.double_bookings(feeds.load(spark, data_dir, "order_history"))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.load(spark, data_dir, "raw_orders")

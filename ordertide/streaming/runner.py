@@ -49,16 +49,20 @@ def run_stream(
 
     Progress and state are kept under ``name`` in the output folder, where the next run resumes.
     """
+    spark, checkpoint = rows.sparkSession, files.join(output, "checkpoints", name)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", files.join(output, "checkpoints", name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
     )
-    with unless_configured(rows.sparkSession, STATE_SETTINGS if mode == "update" else {}):
+    with unless_configured(spark, STATE_SETTINGS if mode == "update" else {}):
         query = writer.start()
     query.awaitTermination()
+    if not files.child_names(spark, files.join(checkpoint, "commits")):
+        # No file has arrived yet. An empty table stands in until the real first batch.
+        write_batch(spark.createDataFrame([], rows.schema), "batch-0")
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

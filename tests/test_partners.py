@@ -6,6 +6,7 @@ import pytest
 
 from ordertide.jobs import partners
 from ordertide.jobs.warehouse import read_fact, read_star
+from ordertide.operators import layouts
 from ordertide.plans.statements import statement
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.store import Table
@@ -41,7 +42,9 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, stop_at):
     assert [row.status for row in ledger.collect()] == ["loaded"] * 3 + ["no_header", "bad_header"]
 
 
-def test_each_layout_is_cleaned_on_its_own(spark, tmp_path):
+@pytest.mark.parametrize("plan_bytes", [layouts.MAX_PLAN_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_each_layout_is_cleaned_on_its_own(spark, tmp_path, monkeypatch, plan_bytes):
+    monkeypatch.setattr(layouts, "MAX_PLAN_BYTES", plan_bytes)
     source = write_file(tmp_path / "uploads.parquet", "partner_files", UPLOADS)
     catalogue = partners.run_any_layout_etl(spark, source, str(tmp_path))
 

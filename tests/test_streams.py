@@ -54,6 +54,9 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
 
 def test_later_shipments_withdraw_an_alert(spark, tmp_path):
     history, output = tmp_path / "history", str(tmp_path / "out")
+    history.mkdir()
+    assert monitors.watch_late_rates(spark, str(history), output).isEmpty()
+
     write_file(history / "first.parquet", "order_history", [line("2022-03-01", delay=9)])
     assert monitors.watch_late_rates(spark, str(history), output).count() == 7
 
