@@ -72,7 +72,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if result is not None and shown:
-        result.show(shown, truncate=False)
+        is_nested = any("<" in kind for _, kind in result.dtypes)
+        result.show(shown, truncate=100 if is_nested else False, vertical=is_nested)
     return 0
 
 
@@ -117,5 +118,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 def _role_choice(text: str) -> tuple[str, str]:
     role, _, column = text.partition("=")
     if role not in ROLE_RULES or not column:
-        raise argparse.ArgumentTypeError(f"expected ROLE=COLUMN with one of {', '.join(ROLE_RULES)}")
+        roles = ", ".join(ROLE_RULES)
+        raise argparse.ArgumentTypeError(f"expected ROLE=COLUMN with one of {roles}")
     return role, column

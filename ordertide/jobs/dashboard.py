@@ -50,5 +50,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
     }
     outputs = {Table(spark, output, name, JSON): dataset for name, dataset in datasets.items()}
     replace_together(outputs)
-    drawn = [as_metric_rows(table.read(), table.name, *DRAWN_FIELDS[table.name]) for table in outputs]
+    drawn = [
+        as_metric_rows(table.read(), table.name, *DRAWN_FIELDS[table.name]) for table in outputs
+    ]
     return stacked(*drawn).withColumnRenamed("section", "panel")

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.errors import require_columns
+from ordertide.errors import InputError, require_columns
 from ordertide.operators import star
 from ordertide.operators.features import STANDARD_ROLES, add_features
 from ordertide.operators.roles import Roles
@@ -79,7 +80,10 @@ def run_sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the star tables, which it sees as views under their names."""
     for name, table in read_star(spark, warehouse).items():
         table.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    try:
+        return spark.sql(statement)
+    except AnalysisException as error:
+        raise InputError(error.getMessage().strip().splitlines()[0]) from error
 
 
 def list_folders(spark: SparkSession, output: str) -> DataFrame:
@@ -89,7 +93,10 @@ def list_folders(spark: SparkSession, output: str) -> DataFrame:
     rows = [
         (table.name, state, folder)
         for table in tables
-        for state, folders in [("current", table.folders()), ("superseded", table.superseded_folders())]
+        for state, folders in [
+            ("current", table.folders()),
+            ("superseded", table.superseded_folders()),
+        ]
         for folder in folders
     ]
     return spark.createDataFrame(rows, "table string, state string, folder string")

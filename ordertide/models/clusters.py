@@ -99,7 +99,8 @@ def _search(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
 
 def _worst_served(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
     """The profile farthest from any of the centres, unless every profile lies on one."""
-    apart = profiles.withColumn("gap", F.array_min(_distances(centres))).where(f"gap > {SAME_PROFILE}")
+    gap = F.array_min(_distances(centres))
+    apart = profiles.withColumn("gap", gap).where(f"gap > {SAME_PROFILE}")
     return [tuple(row) for row in apart.orderBy(F.desc("gap"), "sku_id").select(SHARES).take(1)]
 
 

@@ -20,7 +20,6 @@ from ordertide.sources.scratch import pinned
 FACTORS = ("market", "ship_mode", "product_type")
 
 MAX_DIRECT_CELLS = 500_000
-MAX_DIRECT_LEVELS = 2_000
 MAX_SWEEPS = 500
 SETTLED_DAYS = 1e-7
 
@@ -35,8 +34,9 @@ def delay_effects(
     """
     labels = [F.col(factor).cast("string") for factor in factors]
     cells = pinned(totals(shipped(lines), *factors).select(*labels, "line_count", "delay_sum"))
-    effects = _solve_directly(cells, factors, max_direct_cells)
-    if effects is None:
+    if cells.count() <= max_direct_cells:
+        effects = lines.sparkSession.createDataFrame(_solve_directly(cells.toArrow(), factors))
+    else:
         effects = _solve_by_sweeps(cells, factors)
 
     levels = (
@@ -58,30 +58,44 @@ def delay_effects(
     )
 
 
-def _solve_directly(cells: DataFrame, factors: Sequence[str], max_cells: int) -> DataFrame | None:
-    """``factor, level, effect`` from the normal equations; ``None`` if the design is too large."""
-    table = cells.limit(max_cells + 1).toArrow()
-    coded = [table[name].combine_chunks().dictionary_encode("encode") for name in factors]
+def _solve_directly(cells: pa.Table, factors: Sequence[str]) -> pa.Table:
+    """``factor, level, effect`` for a design that is small enough to hold in memory."""
+    coded = [cells[name].combine_chunks().dictionary_encode("encode") for name in factors]
     sizes = [len(codes.dictionary) for codes in coded]
-    if table.num_rows > max_cells or sum(sizes) > MAX_DIRECT_LEVELS:
-        return None
-
     starts = np.cumsum([0, *sizes])
-    positions = [codes.indices.to_numpy() + start for codes, start in zip(coded, starts)]
-    shared_lines, delays = np.zeros((starts[-1], starts[-1])), np.zeros(starts[-1])
-    for rows in positions:
-        np.add.at(delays, rows, table["delay_sum"].to_numpy())
-        for columns in positions:
-            np.add.at(shared_lines, (rows, columns), table["line_count"].to_numpy())
-    # Scaling to a unit diagonal keeps rare levels from vanishing beside common ones.
-    scale = 1 / np.sqrt(np.diag(shared_lines))
-    scaled = np.linalg.lstsq(shared_lines * np.outer(scale, scale), delays * scale, rcond=1e-13)[0]
-    effects = {
-        "factor": pa.array(np.repeat(factors, sizes), pa.string()),
-        "level": pa.concat_arrays([codes.dictionary for codes in coded]),
-        "effect": scaled * scale,
-    }
-    return cells.sparkSession.createDataFrame(pa.table(effects))
+    levels = np.array([codes.indices.to_numpy() + start for codes, start in zip(coded, starts)])
+    lines, delays = (cells[name].to_numpy().astype(float) for name in ("line_count", "delay_sum"))
+    return pa.table(
+        {
+            "factor": pa.array(np.repeat(factors, sizes), pa.string()),
+            "level": pa.concat_arrays([codes.dictionary for codes in coded]),
+            "effect": _conjugate_gradients(levels, lines, delays),
+        }
+    )
+
+
+def _conjugate_gradients(levels: np.ndarray, lines: np.ndarray, delays: np.ndarray) -> np.ndarray:
+    """Solve the normal equations. ``levels`` has a row per factor and a column per cell.
+
+    Working with each level's mean residual keeps rare levels from vanishing beside common ones.
+    """
+
+    def per_level(of_cells: np.ndarray) -> np.ndarray:
+        return np.bincount(levels.ravel(), np.tile(of_cells, len(levels)))
+
+    counts, residual = per_level(lines), per_level(delays)
+    effects, direction, energy = np.zeros(len(counts)), 0.0, 1.0
+    negligible = 1e-12 * np.abs(delays / lines).max(initial=0)
+    for _ in range(MAX_SWEEPS + 10 * len(counts)):
+        mean_residual = residual / counts
+        if np.abs(mean_residual).max(initial=0) <= negligible:
+            return effects
+        energy, earlier_energy = residual @ mean_residual, energy
+        direction = mean_residual + direction * energy / earlier_energy
+        response = per_level(lines * direction[levels].sum(axis=0))
+        step = energy / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+    raise RuntimeError("delay effects did not settle")
 
 
 def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -95,8 +109,10 @@ def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
             steps = state.groupBy(factor).agg(
                 ratio(F.sum(residual), F.sum("line_count")).alias("step")
             )
-            updates = {name: F.col(name) + F.col("step"), "moved": F.greatest("moved", F.abs("step"))}
-            state = pinned(join_matching_nulls(state, steps, [factor]).withColumns(updates).drop("step"))
+            step = F.col("step")
+            updates = {name: F.col(name) + step, "moved": F.greatest("moved", F.abs(step))}
+            stepped = join_matching_nulls(state, steps, [factor]).withColumns(updates)
+            state = pinned(stepped.drop("step"))
         if state.where(F.col("moved") > SETTLED_DAYS).isEmpty():
             levels = [state.select(F.lit(factor), factor, name) for factor, name in effect.items()]
             return stacked(*[rows.toDF("factor", "level", "effect") for rows in levels]).distinct()

@@ -69,7 +69,8 @@ class Forest:
             featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
         )
-        return cls(regressor.fit(_assembled(laid_out, features)), list(features), tuple(label_range))
+        model = regressor.fit(_assembled(laid_out, features))
+        return cls(model, list(features), tuple(label_range))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the range of the training labels; null without a model."""

@@ -33,7 +33,9 @@ def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MO
         dated(lines)
         .withColumn("t", F.array_position(axis, month_number()) - 1)
         .groupBy(*keys)
-        .agg(or_zero(F.sum(sales)).alias("total"), or_zero(F.sum(sales * F.col("t"))).alias("moment"))
+        .agg(
+            or_zero(F.sum(sales)).alias("total"), or_zero(F.sum(sales * F.col("t"))).alias("moment")
+        )
         .withColumns({"month_count": F.size(axis).cast("long"), "last_month": F.array_max(axis)})
     )
     month = F.expr("last_month + step")

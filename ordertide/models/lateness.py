@@ -13,7 +13,7 @@ from ordertide.sources.scratch import pinned
 FEATURES = ["market", "country", "ship_mode", "product_type", "order_month", "size_class"]
 
 # The most widespread levels get an effect each; any others count as average.
-MAX_LEVELS = 2000
+MAX_LEVELS = 1000
 
 # An effect is pulled towards zero as if this many further lines had shown none.
 PRIOR_LINES = 10

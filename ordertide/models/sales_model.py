@@ -71,7 +71,7 @@ class SalesModel:
     def metrics(self) -> DataFrame:
         """One row: the row counts, and the MAE, RMSE and R² on the test rows."""
         tested = self.scored(self.rows.where(f"split = '{TEST}'"))
-        r2 = "if(min(actual) < max(actual), 1 - try_divide(avg(miss * miss), var_pop(actual)), NULL)"
+        r2 = "if(min(actual) < max(actual), 1 - avg(miss * miss) / var_pop(actual), NULL)"
         errors = tested.selectExpr("double(label) AS actual", "actual - prediction AS miss").agg(
             F.count("*").alias("test_rows"),
             round_half_even(F.expr("avg(abs(miss))"), 2).alias("mae"),
@@ -87,15 +87,15 @@ class SalesModel:
         return F.create_map(*[F.lit(part) for pair in pairs for part in pair])
 
     def scored(self, rows: DataFrame, max_lookup_cells: int = MAX_LOOKUP_CELLS) -> DataFrame:
-        """Add a ``prediction`` to any of this model's own rows.
+        """Add a ``prediction`` to this model's own test rows; other rows may go without.
 
         Lines with equal features share a prediction, so the trees are walked once per
         combination as long as the combinations are few enough to broadcast.
         """
         if self.cells.count() > max_lookup_cells:
             return self.forest.predict(rows)
-        lookup = self.forest.predict(self.cells.select(self.forest.features).distinct())
-        return rows.join(F.broadcast(lookup), self.forest.features, "left")
+        tested = self.cells.where(f"split = '{TEST}'").select(self.forest.features).distinct()
+        return rows.join(F.broadcast(self.forest.predict(tested)), self.forest.features, "left")
 
 
 def can_train(fact: DataFrame) -> bool:

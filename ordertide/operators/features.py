@@ -76,9 +76,9 @@ def add_delivery(
     lines: DataFrame, roles: Roles = STANDARD_ROLES, late_after_days: int = LATE_AFTER_DAYS
 ) -> DataFrame:
     """Add the days from order to shipment and a 0/1 late flag. An unknown delay is not late."""
-    delayed = lines.withColumn("delivery_delay_days", elapsed_days(roles.order_date, roles.ship_date))
+    delay = elapsed_days(roles.order_date, roles.ship_date)
     is_late = F.expr(f"if(delivery_delay_days > {late_after_days}, 1L, 0L)")
-    return delayed.withColumn("is_late_delivery", is_late)
+    return lines.withColumn("delivery_delay_days", delay).withColumn("is_late_delivery", is_late)
 
 
 def add_unit_revenue(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -135,10 +135,9 @@ def risk_statistics(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFram
     """
     inputs = _risk_inputs(roles)
     values = lines.select([finite(name).alias(role) for role, name in inputs.items()])
-    return values.selectExpr(
-        *[f"avg({role}) AS {role}_mean" for role in inputs],
-        *[f"if(min({role}) < max({role}), stddev({role}), NULL) AS {role}_spread" for role in inputs],
-    )
+    means = [f"avg({role}) AS {role}_mean" for role in inputs]
+    spread = "if(min({0}) < max({0}), stddev_samp({0}), NULL) AS {0}_spread"
+    return values.selectExpr(*means, *map(spread.format, inputs))
 
 
 def fixed_scale(statistics: DataFrame) -> Column:

@@ -93,9 +93,8 @@ def _first_pass(values: DataFrame) -> list[Row]:
     magnitude = f"floor((log2(abs(value)) + {_EXPONENT_BIAS}) * {CELLS_PER_DOUBLING})"
     histogram = _histogram(values, f"if(value = 0, 0, if(value > 0, 1, -1) * {magnitude})")
     count = "sum(size) OVER (PARTITION BY slot)"
-    return _middle_cells(
-        histogram.selectExpr("*", f"({count} - 1) div 2 AS lower_rank", f"{count} div 2 AS upper_rank")
-    )
+    ranks = [f"({count} - 1) div 2 AS lower_rank", f"{count} div 2 AS upper_rank"]
+    return _middle_cells(histogram.selectExpr("*", *ranks))
 
 
 def _narrower_pass(values: DataFrame, ranges: list[_Range]) -> list[Row]:

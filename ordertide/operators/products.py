@@ -119,13 +119,14 @@ def reorder_points(orders: DataFrame, service_level: float = 0.95) -> DataFrame:
 
     That is the demand expected over the supplier's mean lead time, plus a safety stock with which
     it suffices in ``service_level`` of all cases. A product's daily demand is measured from its
-    first order to the last order of any product, and days without orders count as zero.
+    first order to the last order of any product, and days without orders count as zero. Returns
+    and negative lead times are left out.
     """
     sold = orders.where("order_date IS NOT NULL AND quantity > 0")
     days = sold.groupBy("product_name", F.to_date("order_date").alias("day")).agg(
         F.sum("quantity").alias("units"),
-        F.sum("lead_time").alias("lead_total"),
-        F.count("lead_time").alias("lead_count"),
+        F.expr("sum(greatest(lead_time, 0)) AS lead_total"),
+        F.expr("count_if(lead_time >= 0) AS lead_count"),
     )
     products = days.groupBy("product_name").agg(
         F.min("day").alias("first_day"),
@@ -140,7 +141,7 @@ def reorder_points(orders: DataFrame, service_level: float = 0.95) -> DataFrame:
         "product_name AS product",
         "total / day_count AS avg_daily_units",
         "lead_days",
-        f"nanvl({safety_factor}D * sqrt({variance} * lead_days), NULL) AS safety_stock",
+        f"{safety_factor}D * sqrt({variance} * lead_days) AS safety_stock",
         "avg_daily_units * lead_days + safety_stock AS reorder_point",
     )
 

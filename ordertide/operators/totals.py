@@ -63,7 +63,8 @@ def summary(fact: DataFrame, *keys: str) -> DataFrame:
 
 def dated(fact: DataFrame) -> DataFrame:
     """The rows of a fact table or summary that belong to some period."""
-    return fact.where(f"{'order_date' if 'order_date' in fact.columns else 'order_year'} IS NOT NULL")
+    marker = "order_date" if "order_date" in fact.columns else "order_year"
+    return fact.where(f"{marker} IS NOT NULL")
 
 
 def shipped(lines: DataFrame) -> DataFrame:

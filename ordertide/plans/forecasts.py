@@ -75,7 +75,7 @@ def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number of the JSON report on the stored facts, with the forest's in their own column."""
+    """Every number of the JSON report on the stored facts; the forest's have their own column."""
     warehouse = fact_warehouse(spark, data_dir)
     report = forecasting.run_forecast_report(spark, warehouse, new_folder(spark, "report"))
     forest = "model_metrics.random_forest"

@@ -2,13 +2,16 @@ WITH lines AS {{clean_orders}},
 gaps AS (
     SELECT subject, count(*) - count(amount) AS missing, median(amount) AS middle
     FROM {{drop_duplicate_rows}}
-    UNPIVOT INCLUDE NULLS (amount FOR subject IN (sales, quantity, profit, discount_rate, lead_time))
+    UNPIVOT INCLUDE NULLS (
+        amount FOR subject IN (sales, quantity, profit, discount_rate, lead_time)
+    )
     GROUP BY subject
     HAVING missing > 0
 )
 SELECT 'input_rows' AS metric, 'all' AS subject, count(*)::DOUBLE AS "value" FROM raw_orders
 UNION ALL SELECT 'input_columns', 'all', 15
-UNION ALL SELECT 'duplicates_removed', 'all', (SELECT count(*) FROM raw_orders) - count(*) FROM lines
+UNION ALL
+SELECT 'duplicates_removed', 'all', (SELECT count(*) FROM raw_orders) - count(*) FROM lines
 UNION ALL SELECT 'clean_rows', 'all', count(*) FROM lines
 UNION ALL SELECT 'late_delivery_rate_pct', 'all', 100 * avg(is_late_delivery) FROM {{line_features}}
 UNION ALL SELECT 'nulls_filled', subject, missing FROM gaps

@@ -6,7 +6,7 @@ WITH sold AS (
 products AS (
     SELECT
         product,
-        avg(lead_time) AS lead_days,
+        avg(lead_time) FILTER (lead_time >= 0) AS lead_days,
         max(max(sold_on)) OVER () - min(sold_on) + 1 AS day_count,
         sum(quantity) / day_count AS avg_daily_units
     FROM sold

@@ -8,7 +8,9 @@ WITH decoded AS (
     FROM partner_files
 ),
 listed AS (
-    SELECT file_id, list_filter(string_split_regex(whole, '\r?\n'), lambda line: line <> '') AS lines
+    SELECT
+        file_id,
+        list_filter(string_split_regex(whole, '\r?\n'), lambda line: line <> '') AS lines
     FROM decoded
 ),
 text_lines AS (

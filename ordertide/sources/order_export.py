@@ -80,8 +80,9 @@ class OrderExport:
         lines = _file_lines(spark, path)
         header, names = _first_header(lines, path)
         lines = lines.withColumn("is_header", F.col("line_text") == header)
-        is_standard = names == list(STANDARD_COLUMNS)
-        return cls(lines, STANDARD_COLUMNS if is_standard else _infer_types(lines, names, is_amount))
+        if names == list(STANDARD_COLUMNS):
+            return cls(lines, STANDARD_COLUMNS)
+        return cls(lines, _infer_types(lines.where("NOT is_header"), names, is_amount))
 
     def parsed(self, *leading: Column | str) -> DataFrame:
         """Every line's typed fields, after any ``leading`` columns, and its ``SET_ASIDE`` record.
@@ -167,7 +168,7 @@ def _infer_types(
     lines: DataFrame, names: list[str], is_amount: Callable[[str], bool]
 ) -> dict[str, str]:
     """Choose each column's type from all of its values, in one pass."""
-    records = computed_once(lines.where("NOT is_header"), "fields", split_fields(F.col("line_text")))
+    records = computed_once(lines, "fields", split_fields(F.col("line_text")))
     cells = records.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
     value = unless_null_word("col")
     counts = cells.groupBy("pos").agg(

@@ -147,7 +147,8 @@ class Table:
         writer = frame.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(folder, partitionBy=list(partition_by) or None)
         self._written.append(folder)
-        self._commit(version, {"parts": {**kept, label: version}, "schema": frame.schema.jsonValue()})
+        parts = {**kept, label: version}
+        self._commit(version, {"parts": parts, "schema": frame.schema.jsonValue()})
 
     def _commit(self, version: str, manifest: dict) -> None:
         path = files.join(self.path, version, MANIFEST)

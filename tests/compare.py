@@ -1,6 +1,7 @@
 """Comparing a Spark result with the rows of a DuckDB statement."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -41,8 +42,8 @@ def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -
     """Assert equal names, types and rows, and equal order if the statement sorts its result."""
     actual, expected = result.toArrow(), run_statement(statement, data_dir)
     assert _columns(actual) == _columns(expected)
-    is_sorted = any(line.startswith("ORDER BY") for line in statement.splitlines()[-2:])
-    assert_same_rows(rows_of(actual), rows_of(expected), is_sorted and not statement.endswith(")\n"))
+    is_sorted = re.search(r"^ORDER BY .*\n(LIMIT \d+\n)?\Z", statement, re.MULTILINE)
+    assert_same_rows(rows_of(actual), rows_of(expected), bool(is_sorted))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

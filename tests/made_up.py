@@ -26,11 +26,15 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-_WORDS = ["Toys", "toys", " Toys", "", "Unknown", "NA", 'a "b", c', "é", "é", "～", "😀", None]
-_PADDED = ["\tKite ", "\xa0Kite　", " ", "a\r\nb", "a\rb", "\\", '\\"', "#x", "\x00", "\x1f~"]
+_WORDS = [
+    *["Toys", "toys", " Toys", "", "Unknown", "NA", 'a "b", c'],
+    *["\xe9", "e\u0301", "\uff5e", "\U0001f600", None],
+]
+_PADDED = ["\tKite ", "\xa0Kite\u3000", " ", "a\r\nb", "a\rb", "\\", '\\"', "#x", "\x00", "\x1f~"]
 _DATE_TEXTS = [
     *["3/7/2022 9:05", "03/07/2022 09:05", "2022-03-07T09:05:00", "\t2022-3-7", "2022-04-30\xa0"],
-    *["2/29/2020", "2/29/2021", "31/12/2023", "1/1/2022 24:00", "1/1/2022 9:60", "0/1/2022", "9/11/2022"],
+    *["2/29/2020", "9/11/2022", "2/29/2021", "31/12/2023"],
+    *["1/1/2022 24:00", "1/1/2022 9:60", "0/1/2022"],
     *["12/31/1677", "1/1/1678", "2261-12-31 23:59:59", "2262-01-01", "2022-03-07 09:05", "", None],
     *["2022-03-07 09:05:60", "3/7/22", "2022-03-07T09:05:00Z", "pending", "3/17/2022  9:05"],
 ]
@@ -85,8 +89,12 @@ def update(update_id: int, line_id: int, made: str, cancels: bool = False, **cha
 
 
 def upload(file_id: int, text: str) -> dict:
-    name, content = f"upload_{file_id}.csv", text.encode("latin-1")
-    return {"file_id": file_id, "file_name": name, "received_at": at("2025-01-01"), "content": content}
+    return {
+        "file_id": file_id,
+        "file_name": f"upload_{file_id}.csv",
+        "received_at": at("2025-01-01"),
+        "content": text.encode("latin-1"),
+    }
 
 
 def landed(texts: list[str], first_no: int = 0) -> list[dict]:

@@ -39,12 +39,13 @@ def warehouse(tmp_path):
 
 def test_load_stores_star_csv_quarantine_and_audit(spark, source, warehouse):
     with unless_configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        audit = {(m, subject): value for m, subject, value in etl.run_etl(spark, source, warehouse).collect()}
+        audit = {row[:2]: row.value for row in etl.run_etl(spark, source, warehouse).collect()}
 
     star = read_star(spark, warehouse)
     facts = star["fact_orders"].select("product_name", "sales", "delivery_delay_days", "order_week")
     assert_same_rows(
-        rows_of(facts), [('Kite, "red"', 100.0, 4, 53), ("Saw", 200.5, 1, 5), ("Ball", 301.0, None, None)]
+        rows_of(facts),
+        [('Kite, "red"', 100.0, 4, 53), ("Saw", 200.5, 1, 5), ("Ball", 301.0, None, None)],
     )
     assert sorted(rows_of(star["dim_product"])) == [(0, "Toys"), (1, "Tools"), (2, "Balls")]
     assert sorted(rows_of(star["dim_region"])) == [(0, "Zürich"), (1, "Unknown"), (2, "Aarau")]
@@ -84,7 +85,7 @@ def test_unusable_headers_stop_before_any_write(spark, tmp_path, warehouse, cont
     assert not Path(warehouse).exists()
 
 
-def test_another_layout_is_recognised_and_replaces_the_earlier_load(spark, tmp_path, source, warehouse):
+def test_another_layout_replaces_the_earlier_load(spark, tmp_path, source, warehouse):
     lines = [
         "Shipping Mode,Date of Order,Delivery Date,Depot Capacity,City,Revenue,Weight",
         "Air,1/1/2021,1/6/2021,900,Bern,10.5,1",
@@ -107,7 +108,9 @@ def test_roles_can_be_named(spark, source, warehouse):
 
 
 def test_chain_resumes_after_a_stop_in_either_stage(spark, tmp_path, source, warehouse, stop_at):
-    unbroken = forecasting.run_csv_to_report(spark, source, str(tmp_path / "unbroken")).first()
+    report = forecasting.run_csv_to_report(spark, source, str(tmp_path / "unbroken"))
+    unbroken, headline = report.first(), forecasting.headline(report).first()
+    assert (headline.total_revenue, *headline[-2:]) == (601.5, "2021-03", 301)
 
     for stage in ("dim_region", forecasting.FORECAST_REPORT):
         assert not etl.is_loaded(spark, source, warehouse)

@@ -23,7 +23,8 @@ def history_frame(data_dir):
 
 def least_error(x, y):
     """A line of least absolute error passes through two of the points, so try them all."""
-    lines = [y[a] + (y[b] - y[a]) / (x[b] - x[a]) * (x - x[a]) for a, b in combinations(range(len(x)), 2)]
+    pairs = combinations(range(len(x)), 2)
+    lines = [y[a] + (y[b] - y[a]) / (x[b] - x[a]) * (x - x[a]) for a, b in pairs]
     return min((np.abs(y - fitted).mean() for fitted in lines), default=0)
 
 
@@ -32,7 +33,8 @@ def test_least_absolute_line_is_optimal(size):
     dice = np.random.default_rng(size)
     for _ in range(30):
         x = np.sort(dice.choice(60, size, replace=False)).astype(float)
-        for y in (dice.standard_cauchy(size), dice.integers(0, 3, size) * 1.0, 1e9 + 0.1 * x, 0 * x):
+        wild, tied = dice.standard_cauchy(size), dice.integers(0, 3, size) * 1.0
+        for y in (wild, tied, 1e9 + 0.1 * x, 0 * x):
             intercept, slope = least_absolute_line(x, y)
             error = np.abs(y - intercept - slope * x).mean()
             assert error == pytest.approx(least_error(x, y), rel=1e-6, abs=1e-6)
@@ -63,7 +65,8 @@ def test_delay_effects_are_those_of_least_squares_over_the_lines(spark, data_dir
         own = lines.delivery_delay_days[lines[factor] == level]
         mix = design.mean().mask(design.columns.str.startswith(f"{factor}="), 0)
         mix[f"{factor}={level}"] = 1
-        assert (line_count, mean_delay, adjusted_delay) == pytest.approx((len(own), own.mean(), mix @ effects))
+        assert line_count == len(own)
+        assert (mean_delay, adjusted_delay) == pytest.approx((own.mean(), mix @ effects))
 
 
 def test_a_market_is_not_blamed_for_its_shipping_mode(spark):
@@ -86,7 +89,8 @@ def test_lateness_is_predicted_better_than_by_market_rates(spark, sample_dir):
     test = lines[is_latest].merge(predicted, on=["line_id", "is_late_delivery"])
     assert len(test) == len(predicted) == is_latest.sum()
     baseline = test.market.map(lines[~is_latest].groupby("market").is_late_delivery.mean())
-    errors = [((test.is_late_delivery - chance) ** 2).mean() for chance in (test.late_probability, baseline)]
+    chances = (test.late_probability, baseline)
+    errors = [((test.is_late_delivery - chance) ** 2).mean() for chance in chances]
     assert errors[0] < errors[1]
 
 
@@ -99,7 +103,7 @@ def test_lateness_from_very_few_lines(spark, delays, chance):
 
 def test_every_sku_sits_with_its_nearest_centre(spark, data_dir):
     lines = history_frame(data_dir).dropna(subset=["sku_id", "order_date"]).query("quantity > 0")
-    found = learning.seasonal_profile_clusters(spark, data_dir).toPandas().set_index("sku_id").sort_index()
+    found = learning.seasonal_profile_clusters(spark, data_dir).toPandas().sort_values("sku_id")
     if lines.empty:
         assert found.empty
         return

@@ -45,12 +45,14 @@ def test_dates_are_parsed_value_by_value(spark):
         "2022-09-11T00:30:00": at("2022-09-11 00:30"),
         "1678-01-01": at("1678-01-01"),
     }
-    bad = ["2/30/2022", "31/12/2023", "1/1/2022 25:10", "1677-12-31", "2022-3-7", "٣/7/2022", "", None]
+    impossible = ["2/30/2022", "31/12/2023", "1/1/2022 25:10", "1677-12-31"]
+    bad = [*impossible, "2022-3-7", "٣/7/2022", "", None]
     assert applied(spark, parsed_timestamp, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
 def test_elapsed_days_are_floored_to_the_microsecond(spark):
-    fractions = [timedelta(microseconds=micros) for micros in (-1_000_001, -999_999, -1, 0, 1, 999_999)]
+    micros = (-1_000_001, -999_999, -1, 0, 1, 999_999)
+    fractions = [timedelta(microseconds=count) for count in micros]
     pairs = [
         (at(day) + before, at(day) + timedelta(hours=hours) + after)
         for day in ("1969-12-30", "1970-01-01", "2022-09-10")
@@ -64,7 +66,7 @@ def test_elapsed_days_are_floored_to_the_microsecond(spark):
 
 
 def test_text_loses_all_outer_white_space_and_nothing_else(spark):
-    cases = {f"{WHITE_SPACE}a  b{WHITE_SPACE}": "a  b", "à\x85": "à", "\x1f​": "\x1f​"}
+    cases = {f"{WHITE_SPACE}a  b{WHITE_SPACE}": "a  b", "à\x85": "à", "\x1f\u200b": "\x1f\u200b"}
     assert applied(spark, tidied, [*cases, " ", None]) == [*cases.values(), "", "Unknown"]
 
 
@@ -86,7 +88,8 @@ def test_a_score_on_an_edge_belongs_to_the_lower_tier(spark):
 
 
 @pytest.mark.parametrize(
-    ("kind", "decimals", "digits"), [("decimal(12,2)", 2, 12), ("decimal(30,4)", 4, 25), ("double", 3, 9)]
+    ("kind", "decimals", "digits"),
+    [("decimal(12,2)", 2, 12), ("decimal(30,4)", 4, 25), ("double", 3, 9)],
 )
 def test_sums_are_exact_under_any_partitioning(spark, kind, decimals, digits):
     dice = random.Random(1)

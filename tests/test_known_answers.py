@@ -34,7 +34,10 @@ REPORTS = {
         ("Tools", 3, 500, 1.081, 2, 66.7),
         ("Toys", 3, 700, -1.081, 0, 0),
     ],
-    reports.delivery_delay_by_region: [("East", 4, 3.5, 8, 2, 50, 800), ("West", 2, 3, 3, 0, 0, 400)],
+    reports.delivery_delay_by_region: [
+        ("East", 4, 3.5, 8, 2, 50, 800),
+        ("West", 2, 3, 3, 0, 0, 400),
+    ],
     reports.supply_demand_gap: [
         ("Tools", "East", 300, 11, 6, 100, 1.41, CRITICAL),
         ("Tools", "West", 200, 4, None, 0, 0.423, STABLE),
@@ -117,7 +120,8 @@ def test_trend(lines):
 
 def test_one_month_gives_a_flat_forecast_into_the_next_year(spark):
     series = trend.monthly_series(enriched(spark, [line("2022-11-30", sales=7.5)]))
-    assert rows_of(trend.forecast(series, horizon=2).drop("type")) == [("2022-12", 7.5), ("2023-01", 7.5)]
+    forecast = trend.forecast(series, horizon=2).drop("type")
+    assert rows_of(forecast) == [("2022-12", 7.5), ("2023-01", 7.5)]
     assert rows_of(trend.fit_metrics(series)) == [(0, None)]
 
 

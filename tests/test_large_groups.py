@@ -64,7 +64,8 @@ def test_a_hot_key_is_joined_completely_and_in_several_tasks(spark):
     lookup = spark.range(400).selectExpr("id AS key", "id * 2 AS doubled")
     joined = HotKeys.find(rows, ["key"], above=50).join(rows, lookup, spread_by=["id"])
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
-    tasks = rows_of(joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task"))
+    located = joined.withColumn("task", F.spark_partition_id())
+    tasks = rows_of(located.where("key = 0").select("task"))
     assert max(Counter(tasks).values()) < len(tasks) / 2
 
 
@@ -74,13 +75,14 @@ def test_numbers_and_running_totals_continue_across_slices(spark):
         value: 1009 - value for value in range(1000)
     }
     totals = sorted(rows_of(running_totals(frame, ["id"], {"so_far": F.col("id")})))
-    assert totals == [(value, so_far, 499_500) for value, so_far in enumerate(accumulate(range(1000)))]
+    assert totals == [(*pair, 499_500) for pair in enumerate(accumulate(range(1000)))]
 
 
 def test_a_streak_may_span_many_slices(spark):
     delays = [9] * 30 + [1] + [9] * 320 + [1] * 2 + [9] * 147
     lines = enriched(spark, [line(delay=delay) for delay in delays] + [line(customer_id=2)])
-    assert sorted(rows_of(delivery.customer_timeline(lines))) == [(1, 500, 497, 320, 147), (2, 1, 0, 0, 0)]
+    customers = sorted(rows_of(delivery.customer_timeline(lines)))
+    assert customers == [(1, 500, 497, 320, 147), (2, 1, 0, 0, 0)]
 
 
 @pytest.mark.parametrize(
@@ -92,7 +94,8 @@ def test_a_streak_may_span_many_slices(spark):
     ],
 )
 def test_split_groups_give_the_stated_result(spark, awkward_dir, name, analysis):
-    assert_matches_statement(analysis(order_lines(spark, awkward_dir)), statement(name), awkward_dir)
+    result = analysis(order_lines(spark, awkward_dir))
+    assert_matches_statement(result, statement(name), awkward_dir)
 
 
 @pytest.mark.parametrize("query", [ingest.infer_column_types, ingest.partner_files_load_job])

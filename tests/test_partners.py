@@ -14,9 +14,10 @@ from tests.compare import rows_of, run_statement
 from tests.made_up import upload, write_file
 
 FULL = "Ship Mode,Order Date,Ship Date,Category,Region,Revenue,Qty,#,Weight\n"
+REPEATED = "Air,1/1/2021,1/9/2021,Toys,East,10,1,a,2\n"
 UPLOADS = [
-    upload(1, FULL + "Air,1/1/2021,1/9/2021,Toys,East,10,1,a,2\nAir,1/2/2021,,Toys, West ,NA,2,b,\n"),
-    upload(2, FULL + "Air,1/1/2021,1/9/2021,Toys,East,10,1,a,2\nSea,1/3/2021,1/4/2021,,East,15,6,c,5"),
+    upload(1, f"{FULL}{REPEATED}Air,1/2/2021,,Toys, West ,NA,2,b,\n"),
+    upload(2, f"{FULL}{REPEATED}Sea,1/3/2021,1/4/2021,,East,15,6,c,5"),
     upload(3, 'Amount,Article\r\n1000,Saw\r\n,Saw\r\n3,"Saw\r\n4,Saw,x\r\n'),
     upload(4, ""),
     upload(5, '"Amount\n1\n'),
@@ -50,7 +51,8 @@ def test_each_layout_is_cleaned_on_its_own(spark, tmp_path, monkeypatch, plan_by
 
     star = read_star(spark, str(tmp_path))
     fact = star["fact_orders"].orderBy("file_id", "record_no")
-    assert rows_of(fact.select("file_id", "product_type", "market", "sales", "is_late_delivery")) == [
+    shown = fact.select("file_id", "product_type", "market", "sales", "is_late_delivery")
+    assert rows_of(shown) == [
         (1, "Toys", "East", 10, 1),
         (1, "Toys", "West", 12.5, 0),
         (2, "Unknown", "East", 15, 0),
@@ -71,7 +73,8 @@ def test_what_no_layout_has_is_omitted(spark, tmp_path):
 
 
 def test_every_accepted_record_is_a_fact_or_a_counted_repeat(spark, data_dir, tmp_path):
-    catalogue = partners.run_any_layout_etl(spark, feed_path(data_dir, "partner_files"), str(tmp_path))
+    source = feed_path(data_dir, "partner_files")
+    catalogue = partners.run_any_layout_etl(spark, source, str(tmp_path))
     repeats = sum(row.duplicates_removed for row in catalogue.where("position = 0").collect())
     accepted = run_statement(statement("partner_files_load_job"), data_dir).num_rows
     assert read_fact(spark, str(tmp_path)).count() + repeats == accepted

@@ -15,9 +15,10 @@ from ordertide.plans import (
 )
 from tests.compare import assert_matches_statement
 
+MODULES = (reporting, star_schema, preparation, ingest, analyses, forecasts, learning, streams)
 STATED = {
     name: getattr(module, name)
-    for module in (reporting, star_schema, preparation, ingest, analyses, forecasts, learning, streams)
+    for module in MODULES
     for name in statements.names()
     if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }

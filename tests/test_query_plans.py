@@ -26,7 +26,10 @@ def scanned_columns(plan):
         (reporting.monthly_sales_variance, {"order_date", "sales", "quantity", "profit"}),
         (reporting.delivery_delay_by_region, {"order_date", "ship_date", "market", "sales"}),
         (forecasts.trend_forecast, {"order_date", "sales"}),
-        (analyses.monthly_demand_vs_supply, {"order_date", "ship_date", "product_type", "quantity"}),
+        (
+            analyses.monthly_demand_vs_supply,
+            {"order_date", "ship_date", "product_type", "quantity"},
+        ),
         (analyses.approx_frequent_late_skus, {"order_date", "ship_date", "sku_id"}),
     ],
 )
@@ -58,9 +61,12 @@ def test_no_cross_join_and_no_python(plan_of, query):
 
 
 def test_filters_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters:.*LessThan\(profit,0.00\)", plan_of(analyses.loss_making_lines))
+    plan = plan_of(analyses.loss_making_lines)
+    assert re.search(r"PushedFilters:.*LessThan\(profit,0.00\)", plan)
 
 
-@pytest.mark.parametrize("query", [analyses.top_products_per_market, analyses.quarterly_actuals_vs_plan])
+@pytest.mark.parametrize(
+    "query", [analyses.top_products_per_market, analyses.quarterly_actuals_vs_plan]
+)
 def test_rank_limits_apply_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))

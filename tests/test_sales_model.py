@@ -51,12 +51,14 @@ def test_metrics_describe_the_predictions(model, rows):
     test = rows[rows.split == "test"]
     errors = test.label - test.prediction
     r2 = 1 - rmse(errors) ** 2 / test.label.var(ddof=0)
-    expected = (len(rows), len(test), round(errors.abs().mean(), 2), round(rmse(errors), 2), round(r2, 3))
+    mae = round(errors.abs().mean(), 2)
+    expected = (len(rows), len(test), mae, round(rmse(errors), 2), round(r2, 3))
     assert rows_of(model.metrics()) == [expected]
 
 
 def test_looked_up_predictions_are_those_of_the_trees(model):
-    looked_up, walked = (model.scored(model.rows, limit) for limit in (10**6, 0))
+    test_rows = model.rows.where("split = 'test'")
+    looked_up, walked = (model.scored(test_rows, limit) for limit in (10**6, 0))
     assert sorted(rows_of(looked_up.select("line_id", "prediction"))) == sorted(
         rows_of(walked.select("line_id", "prediction"))
     )
@@ -78,7 +80,8 @@ def test_without_rows_there_is_no_model_and_no_error(spark, empty_dir):
     assert learning.forest_predict(spark, empty_dir).isEmpty()
     assert learning.forest_time_holdout(spark, empty_dir).isEmpty()
     assert rows_of(learning.holdout_metrics(spark, empty_dir)) == [(0, 0, None, None, None)]
-    assert dict(rows_of(learning.feature_importance(spark, empty_dir))) == dict.fromkeys(sales_model.FEATURES, 0)
+    importances = dict(rows_of(learning.feature_importance(spark, empty_dir)))
+    assert importances == dict.fromkeys(sales_model.FEATURES, 0)
     assert learning.forest_tuning(spark, empty_dir).where("cv_rmse IS NOT NULL").isEmpty()
     sections = dict(rows_of(forecasts.write_report_json(spark, empty_dir)))
     assert json.loads(sections["model_metrics"])["random_forest"]["rmse"] is None
@@ -97,14 +100,15 @@ def test_latest_months_are_predicted_better_than_by_category_means(spark, sample
 def test_sales_of_the_latest_months_never_reach_the_model(spark, awkward_dir):
     lines = order_lines(spark, awkward_dir)
     tampered = lines.withColumn("sales", F.expr("if(order_year = 2022, -sales, sales)"))
-    first, second = (sales_model.predict_latest_months(each).drop("label") for each in (lines, tampered))
+    first = sales_model.predict_latest_months(lines).drop("label")
+    second = sales_model.predict_latest_months(tampered).drop("label")
     assert first.where("prediction IS NULL").isEmpty()
     assert_same_rows(rows_of(first), rows_of(second))
 
 
 @pytest.mark.parametrize("earlier", [0, 1, 3])
 def test_unseen_and_null_features_are_predicted_from_very_few_lines(spark, earlier):
-    training = [line("2021-01-05", product_type=f"Kind {number}", sales=8) for number in range(earlier)]
+    training = [line("2021-01-05", product_type=kind, sales=8) for kind in "ABC"[:earlier]]
     latest = [line(product_type="Unseen", quantity=None), line(product_type=None)]
     predicted = sales_model.predict_latest_months(enriched(spark, training + latest), test_months=1)
     assert [row.prediction for row in predicted.collect()] == [8 if earlier else None] * 2

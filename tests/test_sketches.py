@@ -11,7 +11,7 @@ from ordertide.plans import analyses
 from ordertide.plans.statements import statement
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.store import Table
-from tests.compare import run_statement
+from tests.compare import rows_of, run_statement
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_margin_quantiles(spark, data_dir, lines):
 def test_frequent_late_skus(spark, data_dir, lines):
     late = Counter(r["sku_id"] for r in lines if r["is_late_delivery"] and r["sku_id"] is not None)
     expected = {(sku, n, late.total()) for sku, n in late.items() if n * 200 >= late.total()}
-    assert set(map(tuple, analyses.approx_frequent_late_skus(spark, data_dir).collect())) == expected
+    assert set(rows_of(analyses.approx_frequent_late_skus(spark, data_dir))) == expected
 
 
 def test_frequent_skus_are_found_among_more_skus_than_counters(spark):

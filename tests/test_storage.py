@@ -53,7 +53,7 @@ def test_only_folders_of_the_same_writer_are_discarded(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", [CSV, JSON, PARQUET], ids=lambda each: each.name)
 def test_round_trip_loses_nothing(spark, tmp_path, file_format):
-    texts = [None, "", " ", "NA", '""', 'a,"b"', "\\", '\\"', "a\r\nb\rc\n", "#", "﻿", "東京😀"]
+    texts = [None, "", " ", "NA", '""', 'a,"b"', "\\", '\\"', "a\r\nb\rc\n", "#", "\ufeff", "東京😀"]
     rows = [(text, 0.1 + 0.2, at("1678-01-01 00:00:01")) for text in texts] + [(None, None, None)]
     table = Table(spark, tmp_path, "rows", file_format)
     table.replace(spark.createDataFrame(rows, "text string, amount double, moment timestamp_ntz"))

@@ -19,8 +19,16 @@ FILE_BY_FILE = Pace(batch_bytes=1)
 # Per statement: the stream, the table that it keeps and the feeds that it reads.
 STREAMS = {
     "stream_csv_ingest": (ingest.ingest_csv_lines, ingest.INGESTED_ORDERS, ["order_csv"]),
-    "stream_monthly_sales": (monitors.track_monthly_sales, monitors.MONTHLY_SALES, ["order_history"]),
-    "stream_late_rate_alerts": (monitors.watch_late_rates, monitors.LATE_RATE_ALERTS, ["order_history"]),
+    "stream_monthly_sales": (
+        monitors.track_monthly_sales,
+        monitors.MONTHLY_SALES,
+        ["order_history"],
+    ),
+    "stream_late_rate_alerts": (
+        monitors.watch_late_rates,
+        monitors.LATE_RATE_ALERTS,
+        ["order_history"],
+    ),
     "stream_latest_line_state": (
         partial(change_feed.track_line_states, max_parts=2),
         change_feed.LINE_STATES,
@@ -35,7 +43,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, stop_at, name):
+def test_a_resumed_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, stop_at, name):
     stream, table, feeds = STREAMS[name]
     inputs = [feed_path(awkward_dir, feed) for feed in feeds]
     run = partial(stream, spark, *inputs, str(tmp_path), FILE_BY_FILE)

@@ -58,14 +58,20 @@ def test_report_holds_the_stated_numbers(spark, data_dir):
     expected = [
         *numbers("kpis", "kpi_summary"),
         *numbers("stockout_risk_distribution", "risk_tier_distribution", "tier"),
-        *numbers("forecast_series", "actual_forecast_series", "period", ["actual_sales", "forecast_sales"]),
+        *numbers(
+            "forecast_series",
+            "actual_forecast_series",
+            "period",
+            ["actual_sales", "forecast_sales"],
+        ),
         *numbers("linear_regression", "trend_metrics"),
         *numbers("regional_breakdown", "regional_breakdown", "market"),
     ]
     rows = rows_of(forecasts.forecast_report_job(spark, data_dir))
     of_forest = [row for row in rows if row[0] in ("random_forest", "feature_importance")]
     assert [row[3] for row in of_forest] == [None] * 8
-    assert_same_rows([row for row in rows if row not in of_forest], [(*row, None) for row in expected])
+    others = [row for row in rows if row not in of_forest]
+    assert_same_rows(others, [(*row, None) for row in expected])
 
 
 def test_report_omits_what_the_facts_cannot_tell_and_replaces_the_last_one(spark, tmp_path):
@@ -101,7 +107,12 @@ def test_dashboard_datasets_are_ranked_and_labelled(spark, stored, tmp_path):
     for name, field in [("stockout", "risk"), ("regional", "late_pct")]:
         bars = [row[field] for row in datasets[name]]
         assert bars == sorted(bars, reverse=True)
-    labels = {"stockout": "tier", "regional": "meets_target", "seasonality": "tier", "scatter": "quadrant"}
+    labels = {
+        "stockout": "tier",
+        "regional": "meets_target",
+        "seasonality": "tier",
+        "scatter": "quadrant",
+    }
     assert all(label in datasets[name][0] for name, label in labels.items())
 
 
@@ -122,7 +133,8 @@ def test_upsert_extends_the_stored_dimensions(spark, tmp_path):
     history = write_file(tmp_path / "history.parquet", "order_history", [line(), line()])
     moved = update(1, 1, "2024-01-01", ordered="2023-05-05", product_type="Audio", market=None)
     warehouse.build_star(spark, history, folder)
-    maintenance.upsert_fact(spark, write_file(tmp_path / "feed.parquet", "order_updates", [moved]), folder)
+    feed = write_file(tmp_path / "feed.parquet", "order_updates", [moved])
+    maintenance.upsert_fact(spark, feed, folder)
     linked = star.linked_totals(*warehouse.read_star(spark, folder).values())
     assert sorted(rows_of(linked)) == [(0, 0, 2022, 1, 100), (1, 1, 2023, 1, 100)]
 
@@ -135,18 +147,23 @@ def test_applying_the_feed_again_changes_no_id_and_no_total(spark, awkward_dir,
         names = maintenance.append_product_names(spark, updates, str(tmp_path))
         totals = maintenance.refresh_monthly_totals(spark, history, updates, str(tmp_path))
     assert_matches_statement(names, statement("product_dimension_append"), awkward_dir)
-    assert_matches_statement(decimals_as_doubles(totals), statement("monthly_totals_refresh"), awkward_dir)
+    assert_matches_statement(
+        decimals_as_doubles(totals), statement("monthly_totals_refresh"), awkward_dir
+    )
 
 
 def test_command_line_runs_sql_over_the_star(spark, stored, capsys):
     count = warehouse.read_fact(spark, stored).where("order_year = 2022").count()
-    assert cli.main(["sql", stored, "SELECT count(*) FROM fact_orders WHERE order_year = 2022"]) == 0
+    question = "SELECT count(*) FROM fact_orders WHERE order_year = 2022"
+    assert cli.main(["sql", stored, question]) == 0
     assert f"|{count}" in capsys.readouterr().out
     assert cli.main(["folders", stored]) == 0
     assert "fact_orders/v000001" in capsys.readouterr().out
 
 
-def test_command_line_reports_bad_input_without_a_traceback(spark, tmp_path, capsys):
+def test_command_line_reports_bad_input_without_a_traceback(stored, tmp_path, capsys):
+    assert cli.main(["sql", stored, "SELECT turnover FROM fact_orders"]) == 1
+    assert "turnover" in capsys.readouterr().err
     assert cli.main(["etl", f"{tmp_path}/absent", str(tmp_path), "--role", "sales=total"]) == 1
     assert "absent" in capsys.readouterr().err
 
