@@ -1,7 +1,8 @@
 -- Shared step: every row of `lines` with its derived features.
 SELECT
     *,
-    floor((epoch_us(ship_date) - epoch_us(order_date)) / 86400e6)::BIGINT AS delivery_delay_days,
+    ship_date::DATE - order_date::DATE - (ship_date::TIME < order_date::TIME)::INT
+        AS delivery_delay_days,
     coalesce(delivery_delay_days > 3, false)::BIGINT AS is_late_delivery,
     sales::DOUBLE / nullif(quantity, 0) AS revenue_per_unit,
     100 * profit::DOUBLE / nullif(sales::DOUBLE, 0) AS profit_margin_pct,
