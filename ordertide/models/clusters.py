@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.models.splits import SEED
+from ordertide.models.splits import SEED, in_fixed_layout
 from ordertide.sources.scratch import pinned
 
 Centre = tuple[float, ...]
@@ -83,9 +83,10 @@ def _search(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
     distinct profiles, weighted by their SKUs, rules that out.
     """
     distinct = pinned(profiles.groupBy(SHARES).count())
-    few = distinct.select(SHARES).take(clusters + 1)
-    if len(few) <= clusters:
-        return sorted(map(tuple, few))
+    count = distinct.count()
+    if count <= clusters:
+        return sorted(map(tuple, distinct.select(SHARES).collect()))
+    assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
     model = KMeans(
         k=clusters,
         initMode="random",
@@ -93,7 +94,7 @@ def _search(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
         seed=seed,
         tol=SETTLED / 2,
         maxIter=MAX_ITERATIONS,
-    ).fit(VectorAssembler(inputCols=SHARES, outputCol="features").transform(distinct))
+    ).fit(assembler.transform(in_fixed_layout(distinct, SHARES, count)))
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

@@ -5,7 +5,6 @@ tree splits on counts and label sums alone, and those survive aggregation. Lines
 condensed into weighted cells in one pass, and the trees are grown on the cells.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import cents, from_cents
-from ordertide.models.splits import SEED, lot
+from ordertide.models.splits import SEED, in_fixed_layout, lot
 from ordertide.sources.scratch import pinned
 
 # Lines with equal features are dealt into this many cells. Trees bootstrap cells, so with
@@ -55,10 +54,7 @@ class Forest:
         ).first()
         if not count:
             return cls(None, list(features), (None, None))
-        # MLlib bootstraps by position, so the layout must follow from the cells alone.
         key = [*features, "bag"]
-        partitions = math.ceil(math.sqrt(count / 1000))
-        laid_out = cells.repartition(partitions, *key).sortWithinPartitions(*key)
         levels = [cells.schema[name].metadata.get("ml_attr", {}).get("num_vals", 0) for name in key]
         regressor = RandomForestRegressor(
             weightCol="lines",
@@ -69,7 +65,7 @@ class Forest:
             featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
         )
-        model = regressor.fit(_assembled(laid_out, features))
+        model = regressor.fit(_assembled(in_fixed_layout(cells, key, count), features))
         return cls(model, list(features), tuple(label_range))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Repeatable ways to hold rows out. None depends on row order, partitioning or task retries."""
+"""Repeatable randomness: nothing here depends on row order, partitioning or task retries."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +50,12 @@ def in_latest_months(rows: DataFrame, count: int = 6) -> Column:
         return F.lit(False)
     year, month = divmod(latest[-1].month, 12)
     return F.expr(f"order_date >= CAST(make_date({year}, {month + 1}, 1) AS timestamp_ntz)")
+
+
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """``count`` rows, unique in ``key``, in partitions and an order that follow from them alone.
+
+    MLlib samples rows by their position, so only then does a seed give the same model again.
+    """
+    partitions = math.ceil(math.sqrt(count / 1000))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)

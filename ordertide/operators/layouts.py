@@ -19,27 +19,25 @@ from ordertide.operators.features import STANDARD_ROLES
 from ordertide.operators.medians import group_medians
 from ordertide.operators.roles import (
     DATE,
+    DESCRIPTIVE_NAMES,
     IDENTIFIER_NAME,
     NUMBER,
     ROLE_RULES,
     TEXT,
     Roles,
-    typed_role_position,
+    suitable_position,
 )
 from ordertide.operators.skew import HotKeys
 from ordertide.sources.scratch import Scratch, pinned
 from ordertide.sources.uploads import REJECTION_COLUMNS, records
 
-# Text columns without a role that the reports use, taken along wherever a layout has the name.
-DESCRIPTIVE_COLUMNS = ("ship_mode", "product_name", "country")
-
 # What every harmonised line has besides the standard columns.
 CARRIED = ("file_id", "record_no", "layout_id", "extras")
 
 MAX_PLAN_BYTES = 64 << 20
 
 _ROLE_COLUMNS = asdict(STANDARD_ROLES)
-_STANDARD_COLUMNS = (*_ROLE_COLUMNS.values(), *DESCRIPTIVE_COLUMNS)
+_STANDARD_COLUMNS = (*_ROLE_COLUMNS.values(), *DESCRIPTIVE_NAMES)
 
 
 @dataclass(frozen=True)
@@ -141,16 +139,17 @@ def _unique_names(opened: DataFrame) -> DataFrame:
 
 
 def _layout_plans(columns: DataFrame) -> DataFrame:
-    """One row per layout: its ``columns`` in order, and where each standard column lies."""
+    """One row per layout: its ``columns``, the standard ones' ``places`` and the ``others``."""
     column = F.struct(
         "position", "name", "kind", "median", "clean_rows", "duplicates_removed", "null_count"
     )
     plans = columns.groupBy("layout_id").agg(F.sort_array(F.collect_list(column)).alias("columns"))
-    positions = {name: typed_role_position("columns", role) for role, name in _ROLE_COLUMNS.items()}
-    for name in DESCRIPTIVE_COLUMNS:
-        positions[name] = F.nullif(F.array_position("columns.name", name), F.lit(0)) - 1
-    places = [position.cast("int").alias(name) for name, position in positions.items()]
-    return plans.withColumn("places", F.struct(*places))
+    rules = {name: ROLE_RULES[role] for role, name in _ROLE_COLUMNS.items()}
+    rules |= {name: (pattern, [TEXT]) for name, pattern in DESCRIPTIVE_NAMES.items()}
+    places = [suitable_position("columns", *rule).alias(name) for name, rule in rules.items()]
+    taken = F.array_compact(F.array(*map(_place, _STANDARD_COLUMNS)))
+    others = F.filter("columns", lambda column: ~F.array_contains(taken, column["position"]))
+    return plans.withColumn("places", F.struct(*places)).withColumn("others", others)
 
 
 def _with_plans(distinct: DataFrame, plans: DataFrame) -> DataFrame:
@@ -179,7 +178,6 @@ def _standard_value(name: str) -> Column:
 
 def _extras() -> Column:
     """The clean fields that no standard column took, by name."""
-    taken = F.array_compact(F.array(*map(_place, _STANDARD_COLUMNS)))
 
     def entry(column: Column) -> Column:
         field = F.get("fields", column["position"])
@@ -190,8 +188,7 @@ def _extras() -> Column:
         )
         return F.struct(column["name"], value)
 
-    others = F.filter("columns", lambda column: ~F.array_contains(taken, column["position"]))
-    return F.to_json(F.map_from_entries(F.transform(others, entry)))
+    return F.to_json(F.map_from_entries(F.transform("others", entry)))
 
 
 def _catalogue(plans: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks that tell a data team what is wrong with an export or with the stored order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,21 +72,12 @@ def conflicting_lines(raw: DataFrame) -> DataFrame:
     """Lines that survive deduplication in several versions and so would be counted twice.
 
     The ``conflict`` is ``padding`` if stripping white space makes the versions equal, and
-    ``content`` otherwise. Rows are shuffled as 64-bit hashes, which is safe because a row is only
-    ever compared with the other rows of its line. Versions are all equal if their smallest and
-    largest hash are, so they are never paired up or gathered.
+    ``content`` otherwise. Versions are all equal if their smallest and largest hash are, so they
+    are never paired up or gathered.
     """
-    rows, text = cleaning.null_non_finite(raw), cleaning.text_columns(raw)
-    written = [F.col(name) for name in raw.columns]
-    bare = [stripped(F.col(name)) if name in text else F.col(name) for name in raw.columns]
-    # Spark's hash skips nulls, so their places are hashed too.
-    nulls = F.expr(f"array({', '.join(f'isnull(`{name}`)' for name in raw.columns)})")
-    versions = rows.groupBy(
-        "line_id",
-        "sales",
-        F.xxhash64(nulls, *written).alias("version"),
-        F.xxhash64(nulls, *bare).alias("content"),
-    ).count()
+    version = _row_hash(raw.columns).alias("version")
+    content = _row_hash(raw.columns, cleaning.text_columns(raw)).alias("content")
+    versions = cleaning.null_non_finite(raw).groupBy("line_id", "sales", version, content).count()
     per_line = versions.groupBy("line_id").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),
@@ -102,7 +95,7 @@ def double_bookings(lines: DataFrame) -> DataFrame:
     add to every revenue figure.
     """
     content = [name for name in lines.columns if name not in ("line_id", "loaded_at")]
-    bookings = lines.groupBy(content).agg(
+    bookings = lines.groupBy("order_id", "sales", _row_hash(content)).agg(
         F.min("line_id").alias("first_line_id"),
         F.max("line_id").alias("last_line_id"),
         F.count("*").alias("booking_count"),
@@ -160,6 +153,16 @@ def _distinct_counts(frame: DataFrame) -> DataFrame:
     return distinct.groupBy("position").agg(F.count("*").alias("distinct_count"))
 
 
+def _row_hash(names: Sequence[str], to_strip: Sequence[str] = ()) -> Column:
+    """A 64-bit hash that stands in for wide columns in a shuffle.
+
+    That is long enough because a row is only ever compared with the rows of its line or order.
+    Spark's hash skips nulls, so their places are hashed too.
+    """
+    nulls = F.array(*map(F.isnull, names))
+    return F.xxhash64(nulls, *[stripped(F.col(n)) if n in to_strip else n for n in names])
+
+
 def _figure(metric: str, subject: str, value: Column) -> Column:
     return F.struct(
         F.lit(metric).alias("metric"),

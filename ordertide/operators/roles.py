@@ -31,6 +31,13 @@ ROLE_RULES = {
     "profit": ("profit", [NUMBER]),
 }
 
+# The text columns without a role that reports group by, and the words that mark each.
+DESCRIPTIVE_NAMES = {
+    "ship_mode": "ship.*mode",
+    "product_name": "product.*name",
+    "country": "country",
+}
+
 # Names of text columns that hold dates, and of numeric columns that are labels, not measures.
 DATE_NAME = "date|time"
 IDENTIFIER_NAME = "(^|_)(id|no)$"
@@ -74,21 +81,28 @@ def is_amount(name: str) -> bool:
     return any(re.search(pattern, name) for pattern in patterns)
 
 
+def descriptive_columns(schema: StructType) -> dict[str, str | None]:
+    """For each of the ``DESCRIPTIVE_NAMES``, the column of that name or the first one like it."""
+    return {
+        name: name if name in schema.names else _first_suitable(schema, pattern, [TEXT])
+        for name, pattern in DESCRIPTIVE_NAMES.items()
+    }
+
+
 def role_position(names: Column | str, role: str) -> Column:
     """The index of the leftmost of an array of normalised names that matches ``role``."""
     pattern, _ = ROLE_RULES[role]
-    return _first_true(F.transform(names, lambda name: name.rlike(pattern)))
+    return _index_of(F.transform(names, lambda name: name.rlike(pattern)), True)
 
 
-def typed_role_position(columns: Column | str, role: str) -> Column:
-    """``Roles.detect`` for one role, over an array of ``name, kind`` structs held in a row."""
-    pattern, kinds = ROLE_RULES[role]
+def suitable_position(columns: Column | str, pattern: str, kinds: list[str]) -> Column:
+    """The rule of ``Roles.detect``, applied to an array of ``name, kind`` structs held in a row."""
     matching = F.transform(columns, lambda c: F.when(c["name"].rlike(pattern), c["kind"]))
-    return F.coalesce(*[F.nullif(F.array_position(matching, kind), F.lit(0)) for kind in kinds]) - 1
+    return F.coalesce(*[_index_of(matching, kind) for kind in kinds]).cast("int")
 
 
-def _first_true(flags: Column) -> Column:
-    return F.nullif(F.array_position(flags, True), F.lit(0)) - 1
+def _index_of(values: Column, wanted: object) -> Column:
+    return F.nullif(F.array_position(values, wanted), F.lit(0)) - 1
 
 
 def _first_suitable(schema: StructType, pattern: str, kinds: list[str]) -> str | None:

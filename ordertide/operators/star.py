@@ -9,7 +9,7 @@ from ordertide.frames import join_matching_nulls
 from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.operators.features import add_features
 from ordertide.operators.ranking import number_rows
-from ordertide.operators.roles import Roles
+from ordertide.operators.roles import Roles, descriptive_columns
 
 FACT_COLUMNS = (
     "line_id",
@@ -50,6 +50,7 @@ def select_fact(enriched: DataFrame, roles: Roles, carried: Sequence[str] = ())
     """
     sources = {name: name if name in enriched.columns else None for name in FACT_COLUMNS}
     sources.update(
+        descriptive_columns(enriched.schema),
         order_date=roles.order_date,
         product_type=roles.product,
         market=roles.region,

@@ -7,6 +7,7 @@ import pytest
 
 from ordertide.errors import LayoutError, MissingInputError
 from ordertide.jobs import etl, forecasting
+from ordertide.jobs.reporting import run_reports
 from ordertide.jobs.warehouse import read_fact, read_star
 from ordertide.session import unless_configured
 from ordertide.sources.store import CSV, Table
@@ -100,6 +101,23 @@ def test_another_layout_replaces_the_earlier_load(spark, tmp_path, source, wareh
     assert sorted(rows_of(facts)) == [("Bern", 10.5, 5), ("Chur", 20, 1)]
 
 
+def test_a_wide_export_with_unusual_names_feeds_all_reports(spark, tmp_path, warehouse):
+    business = "Type,Days for shipping,2024 Sales,Qty,Profit,City,order date (UTC),shipping date"
+    names = [business, "Shipping Mode,Product Name,Reason,Fields,Value,File Name,Select,1d"]
+    header = ",".join(names + [f"Extra {number}" for number in range(40)])
+    rest = ",".join(["x", "1"] * 23)
+    records = [
+        f"Cash,4,10.5,1,2,Bern,1/1/2021,1/5/2021,Air,Kite,{rest}",
+        f"Card,1,20,3,-1,Chur,2/1/2021,2/2/2021,Sea,Saw,{rest}",
+    ]
+    etl.run_etl(spark, write_export(tmp_path / "export", a=[header, *records]), warehouse)
+    controls = run_reports(spark, warehouse, warehouse)
+    one_quarter = [(1, 30.5)]
+    assert sorted(rows_of(controls.drop("report"))) == one_quarter + [(2, 30.5)] * 7
+    modes = Table(spark, warehouse, "shipping_mode_performance").read()
+    assert sorted(rows_of(modes.select("shipping_mode", "late_count"))) == [("Air", 1), ("Sea", 0)]
+
+
 def test_roles_can_be_named(spark, source, warehouse):
     etl.run_etl(spark, source, warehouse, {"region": "country"})
     assert set(rows_of(read_fact(spark, warehouse).select("market"))) == {("CH",)}

@@ -9,8 +9,9 @@ import pytest
 from ordertide.models import clusters, delay_effects, lateness
 from ordertide.models.robust_trend import least_absolute_line
 from ordertide.plans import forecasts, learning
+from ordertide.plans.inputs import order_lines
 from ordertide.plans.statements import statement
-from tests.compare import rows_of, run_statement
+from tests.compare import assert_same_rows, rows_of, run_statement
 from tests.made_up import enriched, line
 
 NULL = "<null>"
@@ -119,6 +120,12 @@ def test_every_sku_sits_with_its_nearest_centre(spark, data_dir):
     assert (own <= distances.min(axis=1) + 0.001).all()
 
 
+def test_clusters_do_not_depend_on_how_rows_are_stored(spark, awkward_dir):
+    lines = order_lines(spark, awkward_dir)
+    first, second = (clusters.seasonal_clusters(each) for each in (lines, lines.repartition(7)))
+    assert_same_rows(rows_of(first), rows_of(second))
+
+
 def test_few_profiles_get_a_cluster_each(spark):
     rows = [line(f"2022-0{1 + sku % 2}-01", sku_id=sku, quantity=sku) for sku in range(1, 9)]
     found = clusters.seasonal_clusters(enriched(spark, rows))
