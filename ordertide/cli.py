@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,7 @@ from ordertide.jobs import (
     warehouse,
 )
 from ordertide.operators.roles import ROLE_RULES
+from ordertide.plans import catalogue
 from ordertide.session import build_session
 from ordertide.streaming import change_feed, ingest, monitors
 from ordertide.streaming.runner import Pace
@@ -29,6 +31,7 @@ COMMANDS = {
     "dashboard": dashboard.refresh_dashboard,
     "csv-to-report": forecasting.run_csv_to_report,
     "sql": warehouse.run_sql,
+    "query": catalogue.store_query,
     "folders": warehouse.list_folders,
     "build-star": warehouse.build_star,
     "tune-forest": model_selection.tune_forest,
@@ -57,6 +60,8 @@ ARGUMENT_HELP = {
     "warehouse": "the folder of the star schema",
     "output": "the folder for the results",
     "statement": "one Spark SQL statement",
+    "query": "the name of a query, such as product_pareto",
+    "data_dir": "the folder of Parquet feeds",
 }
 
 
@@ -66,6 +71,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, cores, shown = (arguments.pop(name) for name in ("job", "local", "show"))
     if "roles" in arguments:
         arguments["roles"] = dict(arguments["roles"])
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = job(build_session(f"ordertide {job.__name__}", cores), **arguments)
     except InputError as error:
@@ -104,6 +111,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
                 metavar="ROLE=COLUMN",
                 help="the normalised name of the column that plays a role",
             )
+        elif name == "multiline":
+            command.add_argument(
+                "--multiline",
+                action="store_true",
+                help="allow line breaks in quoted fields, at the price of one task per file",
+            )
         elif name == "pace":
             command.add_argument(
                 "--every",

@@ -1,12 +1,13 @@
 """The load: from a raw CSV export to the star schema, a clean CSV, a quarantine and an audit."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.errors import LayoutError
-from ordertide.jobs.warehouse import store_star
+from ordertide.jobs.warehouse import FACT, store_star
 from ordertide.operators import cleaning, quality
 from ordertide.operators.cleaning import FIRST_SEEN, Cleaned
 from ordertide.operators.features import add_fixed_features
@@ -21,18 +22,25 @@ CLEAN_ORDERS = "clean_orders"
 REJECTED_LINES = "rejected_lines"
 LOAD_AUDIT = "load_audit"
 
+log = logging.getLogger(__name__)
+
 
 def run_etl(
-    spark: SparkSession, source: str, warehouse: str, roles: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    roles: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load Latin-1 CSV files into the star schema, and return the audit of that load.
 
     The files share one header. The business columns are recognised by their names unless
-    ``roles`` names them. Nothing in the warehouse changes before all of the input has been read.
-    The audit is stored last, and so marks the load as complete.
+    ``roles`` names them. With ``multiline``, quoted fields may hold line breaks. Nothing in the
+    warehouse changes before all of the input has been read. The audit is stored last, and so
+    marks the load as complete.
     """
-    export = OrderExport.from_csv_files(spark, source, is_amount)
-    label = _load_label(spark, source, roles)
+    label = _load_label(spark, source, roles, multiline)
+    export = OrderExport.from_csv_files(spark, source, is_amount, multiline)
     audit = Table(spark, warehouse, LOAD_AUDIT)
     clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
     quarantine = Table(spark, warehouse, REJECTED_LINES)
@@ -41,6 +49,7 @@ def run_etl(
         found = Roles.detect(cleaned.rows.schema, **(roles or {}))
         if found == Roles():
             raise LayoutError(f"no business column among {', '.join(export.columns)}")
+        log.info("loading %s with %s", source, found)
         enriched = add_fixed_features(cleaned.tracked, found)
 
         audit.withdraw()
@@ -48,7 +57,7 @@ def run_etl(
             spark,
             [
                 lambda: pinned(quality.load_audit(cleaned, found, rejected)),
-                lambda: store_star(enriched, found, warehouse, FIRST_SEEN),
+                lambda: store_star(enriched, found, warehouse, FIRST_SEEN, label=label),
                 lambda: clean_csv.replace(cleaning.without_bookkeeping(enriched)),
                 lambda: quarantine.replace(rejected),
             ],
@@ -58,11 +67,15 @@ def run_etl(
 
 
 def is_loaded(
-    spark: SparkSession, source: str, warehouse: str, roles: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    roles: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> bool:
-    """Whether the warehouse holds a finished load of exactly the files now at ``source``."""
-    finished = Table(spark, warehouse, LOAD_AUDIT).labels()
-    return bool(finished) and finished == [_load_label(spark, source, roles)]
+    """Whether the stored facts are a finished load of exactly the files now at ``source``."""
+    audit, fact = (Table(spark, warehouse, name).labels() for name in (LOAD_AUDIT, FACT))
+    return bool(audit) and audit == fact == [_load_label(spark, source, roles, multiline)]
 
 
 def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, DataFrame]:
@@ -73,7 +86,11 @@ def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, Da
     return cleaning.fill_and_tidy(order_export.accepted(distinct)), order_export.rejected(distinct)
 
 
-def _load_label(spark: SparkSession, source: str, roles: Mapping[str, str] | None) -> str:
+def _load_label(
+    spark: SparkSession, source: str, roles: Mapping[str, str] | None, multiline: bool
+) -> str:
+    """A text that differs between loads of different files or with different choices."""
     files.require(spark, source, "order export")
-    choices = [f"{role}={name}" for role, name in sorted((roles or {}).items())]
-    return " ".join([files.fingerprint(spark, source), *choices])
+    choices = {**(roles or {}), "multiline": multiline}
+    settings = [f"{name}={choice}" for name, choice in sorted(choices.items())]
+    return " ".join([files.fingerprint(spark, source), *settings])

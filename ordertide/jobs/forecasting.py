@@ -1,5 +1,6 @@
 """The forecast report: KPIs, the sales forecast, model quality and regions in one JSON document."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ordertide.sources.store import JSON, Table
 
 FORECAST_REPORT = "forecast_report"
 
+log = logging.getLogger(__name__)
+
 
 def run_forecast_report(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     """Fit the trend and the forest to the stored facts, write the JSON report and return it."""
@@ -23,15 +26,21 @@ def run_forecast_report(spark: SparkSession, warehouse: str, output: str) -> Dat
 
 
 def run_csv_to_report(
-    spark: SparkSession, source: str, warehouse: str, roles: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    roles: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load CSV files, then write the forecast report beside the star schema and return it.
 
     A load that already finished for the same files is not repeated, so running this again after
     a stop resumes with the report.
     """
-    if not etl.is_loaded(spark, source, warehouse, roles):
-        etl.run_etl(spark, source, warehouse, roles)
+    if etl.is_loaded(spark, source, warehouse, roles, multiline):
+        log.info("%s is already loaded; going on with the report", source)
+    else:
+        etl.run_etl(spark, source, warehouse, roles, multiline)
     return run_forecast_report(spark, warehouse, warehouse)
 
 

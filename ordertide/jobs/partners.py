@@ -17,6 +17,8 @@ PARTNER_ORDERS = "partner_orders"
 REJECTED_RECORDS = "rejected_records"
 RECEIVED_FILES = "received_files"
 LAYOUT_COLUMNS = "layout_columns"
+LAYOUT_REJECTS = "layout_rejects"
+LAYOUT_FILES = "layout_files"
 
 
 def load_partner_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -64,8 +66,8 @@ def run_any_layout_etl(spark: SparkSession, source: str, warehouse: str) -> Data
         outputs = {
             catalogue: found.catalogue,
             Table(spark, warehouse, CLEAN_ORDERS, CSV): cleaning.without_bookkeeping(enriched),
-            Table(spark, warehouse, REJECTED_RECORDS): found.rejected,
-            Table(spark, warehouse, RECEIVED_FILES): uploads.file_statuses(opened),
+            Table(spark, warehouse, LAYOUT_REJECTS): found.rejected,
+            Table(spark, warehouse, LAYOUT_FILES): uploads.file_statuses(opened),
         }
         run_together(
             spark,

@@ -12,7 +12,7 @@ from ordertide.operators.features import STANDARD_ROLES, add_features
 from ordertide.operators.roles import Roles
 from ordertide.session import run_together, unless_configured
 from ordertide.sources import feeds, files
-from ordertide.sources.store import Table
+from ordertide.sources.store import WHOLE, Table
 
 FACT = "fact_orders"
 STAR_TABLES = (FACT, "dim_product", "dim_region", "dim_date")
@@ -28,7 +28,12 @@ def build_star(spark: SparkSession, history: str, warehouse: str) -> None:
 
 
 def store_star(
-    enriched: DataFrame, roles: Roles, warehouse: str, first_seen: str, carried: Sequence[str] = ()
+    enriched: DataFrame,
+    roles: Roles,
+    warehouse: str,
+    first_seen: str,
+    carried: Sequence[str] = (),
+    label: str = WHOLE,
 ) -> None:
     """Replace the star tables with those of order lines that have their features.
 
@@ -52,14 +57,14 @@ def store_star(
 
     fact = star.select_fact(enriched, roles, carried)
     writes = [partial(store_dimension, name) for name in dimensions]
-    run_together(spark, [partial(store_fact, fact, warehouse), *writes])
+    run_together(spark, [partial(store_fact, fact, warehouse, label), *writes])
 
 
-def store_fact(fact: DataFrame, warehouse: str) -> None:
+def store_fact(fact: DataFrame, warehouse: str, label: str = WHOLE) -> None:
     """Replace the fact table. Each year has its own folder, which filtered queries can skip."""
     by_year = ["order_year"] if "order_year" in fact.columns else []
     with unless_configured(fact.sparkSession, _WRITE_YEARS_UNSORTED):
-        Table(fact.sparkSession, warehouse, FACT).replace(fact, partition_by=by_year)
+        Table(fact.sparkSession, warehouse, FACT).replace(fact, label, by_year)
 
 
 def read_fact(spark: SparkSession, warehouse: str, *needed: str) -> DataFrame:

@@ -53,7 +53,8 @@ SET_ASIDE = "set-aside"
 class OrderExport:
     """An export's non-empty ``lines`` and the name and type of each of its ``columns``.
 
-    A line has a ``record_no``, a ``file_name``, its ``line_text`` and an ``is_header`` flag.
+    A line has a ``record_no``, a ``file_name``, its ``line_text``, an ``is_header`` flag and its
+    ``fields``, which are null if its quoting is broken.
     """
 
     lines: DataFrame
@@ -62,24 +63,34 @@ class OrderExport:
     @classmethod
     def from_landed_lines(cls, landed: DataFrame) -> "OrderExport":
         """The standard export as a table or stream of ``record_no, file_name, content``."""
-        text = F.col("line_text")
-        lines = landed.select("record_no", "file_name", latin1("content").alias("line_text"))
-        flagged = lines.withColumn("is_header", text.startswith(HEADER_START))
-        return cls(flagged.where(text != ""), STANDARD_COLUMNS)
+        text = latin1("content").alias("line_text")
+        lines = landed.where("length(content) > 0").select("record_no", "file_name", text)
+        is_header = F.col("line_text").startswith(HEADER_START)
+        return cls(_split(lines).withColumn("is_header", is_header), STANDARD_COLUMNS)
 
     @classmethod
     def from_csv_files(
-        cls, spark: SparkSession, path: str, is_amount: Callable[[str], bool] = lambda name: False
+        cls,
+        spark: SparkSession,
+        path: str,
+        is_amount: Callable[[str], bool] = lambda name: False,
+        multiline: bool = False,
     ) -> "OrderExport":
         """A CSV file, or a folder of them that share a header, which need not be the standard one.
 
         The columns of another header are numeric if all of their values are. For the names that
         ``is_amount`` picks a majority is enough, and lines with other values are rejected.
+
+        With ``multiline``, Spark's CSV reader finds the records. They may then span lines and
+        have stray quotes, but each file is read by a single task.
         """
         files.require(spark, path, "order export")
         lines = _file_lines(spark, path)
-        header, names = _first_header(lines, path)
-        lines = lines.withColumn("is_header", F.col("line_text") == header)
+        header = _first_header(lines, path)
+        if multiline:
+            lines = _multiline_records(spark, path, len(header))
+        lines = lines.withColumn("is_header", F.col("fields").eqNullSafe(F.lit(header)))
+        names = normalize_names(header)
         if names == list(STANDARD_COLUMNS):
             return cls(lines, STANDARD_COLUMNS)
         return cls(lines, _infer_types(lines.where("NOT is_header"), names, is_amount))
@@ -90,26 +101,23 @@ class OrderExport:
         Good and bad lines stay together, so a job parses the text once and separates them
         afterwards with ``accepted`` and ``rejected``.
         """
-        text, reason = F.col("line_text"), F.col("reason")
-        fields = F.when(~text.contains("\r") & ~text.contains("\n"), split_fields(text))
-        first_fault = (
-            F.when(F.col("is_header"), "header")
-            .when(F.col("fields").isNull(), "bad_quoting")
-            .when(F.size("fields") > len(self.columns), "too_many_fields")
-            .when(F.col("bad_column").isNotNull(), "bad_number")
-        )
-        checked = (
-            computed_once(self.lines, "fields", fields)
-            .withColumn("bad_column", self._bad_column())
-            .withColumn("reason", first_fault)
+        first_fault = F.expr(
+            f"""CASE WHEN is_header THEN 'header'
+            WHEN fields IS NULL THEN 'bad_quoting'
+            WHEN size(fields) > {len(self.columns)} THEN 'too_many_fields'
+            WHEN bad_column IS NOT NULL THEN 'bad_number' END"""
         )
         typed = [
             field_at(position).try_cast(data_type).alias(name)
             for position, (name, data_type) in enumerate(self.columns.items())
         ]
-        bad_column = F.when(reason == "bad_number", F.col("bad_column")).alias("bad_column")
-        record = F.struct("record_no", "file_name", reason, bad_column, text)
-        return checked.select(*leading, *typed, F.when(reason.isNotNull(), record).alias(SET_ASIDE))
+        bad_column = F.expr("if(reason = 'bad_number', bad_column, NULL) AS bad_column")
+        record = F.struct("record_no", "file_name", "reason", bad_column, "line_text")
+        return (
+            self.lines.withColumn("bad_column", self._bad_column())
+            .withColumn("reason", first_fault)
+            .select(*leading, *typed, F.when(F.isnotnull("reason"), record).alias(SET_ASIDE))
+        )
 
     def _bad_column(self) -> Column:
         """The name of the leftmost numeric column that holds something other than a number."""
@@ -140,36 +148,62 @@ def require_shared_header(parsed: DataFrame, file_name: Column) -> None:
         raise LayoutError(f"{stranger[0]} does not have the header of the export's other files")
 
 
-def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines of text files. ``record_no`` rises within a file, with gaps."""
-    text = latin1(F.expr(r"left(binary(value), octet_length(value) - int(endswith(value, '\r')))"))
-    lines = spark.read.text(path, lineSep="\n").select(
+def _split(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``. A line break inside the line counts as broken quoting."""
+    text = F.col("line_text")
+    fields = F.when(~text.contains("\r") & ~text.contains("\n"), split_fields(text))
+    return computed_once(lines, "fields", fields)
+
+
+def _origin() -> list[Column]:
+    """Where a row of a file source comes from. ``record_no`` rises within a file, with gaps."""
+    return [
         F.monotonically_increasing_id().alias("record_no"),
         F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        text.alias("line_text"),
+    ]
+
+
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of text files, which end at LF or CRLF."""
+    without_cr = F.expr(r"left(binary(value), octet_length(value) - int(endswith(value, '\r')))")
+    lines = spark.read.text(path, lineSep="\n").select(
+        *_origin(),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        latin1(without_cr).alias("line_text"),
     )
-    return lines.where(F.col("line_text") != "")
+    return _split(lines.where("line_text != ''"))
+
+
+def _multiline_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The records that Spark's CSV reader finds. One spare column shows which are too long."""
+    names = [f"field_{position}" for position in range(width + 1)]
+    records = spark.read.csv(
+        path,
+        schema=", ".join(f"{name} string" for name in names),
+        encoding="ISO-8859-1",
+        escape='"',
+        multiLine=True,
+    )
+    fields = F.when(F.isnull(names[-1]), F.array(*names[:-1])).otherwise(F.array(*names))
+    text = F.array_join(fields, ",", "")
+    return records.select(*_origin(), fields.alias("fields"), text.alias("line_text"))
 
 
-def _first_header(lines: DataFrame, path: str) -> tuple[str, list[str]]:
-    """The line that one of the files starts with, and its normalised field names."""
-    text = F.col("line_text")
-    found = lines.where("in_first_split").select(text, split_fields(text)).first()
-    if not found:
+def _first_header(lines: DataFrame, path: str) -> list[str]:
+    """The fields of the line that one of the files starts with."""
+    header = lines.where("in_first_split").first()
+    if not header:
         raise MissingInputError(f"the order export at {path} is empty")
-    header, fields = found
-    if fields is None:
-        raise LayoutError(f"the header at {path} has a stray quote: {header!r}")
-    return header, normalize_names(fields)
+    if header.fields is None:
+        raise LayoutError(f"the header at {path} has a stray quote: {header.line_text!r}")
+    return header.fields
 
 
 def _infer_types(
     lines: DataFrame, names: list[str], is_amount: Callable[[str], bool]
 ) -> dict[str, str]:
     """Choose each column's type from all of its values, in one pass."""
-    records = computed_once(lines, "fields", split_fields(F.col("line_text")))
-    cells = records.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
+    cells = lines.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
     value = unless_null_word("col")
     counts = cells.groupBy("pos").agg(
         F.count(value).alias("values"),

@@ -28,6 +28,9 @@ from ordertide.sources import files
 
 MANIFEST = "_manifest.json"
 
+# The label of contents that need no particular one.
+WHOLE = "all"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -100,7 +103,7 @@ class Table:
         return stored.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def replace(
-        self, frame: DataFrame, label: str = "all", partition_by: Sequence[str] = ()
+        self, frame: DataFrame, label: str = WHOLE, partition_by: Sequence[str] = ()
     ) -> None:
         """Make ``frame`` the whole contents."""
         self._write(frame, label, {}, partition_by)

@@ -8,7 +8,7 @@ import pytest
 from ordertide.errors import LayoutError, MissingInputError
 from ordertide.jobs import etl, forecasting
 from ordertide.jobs.reporting import run_reports
-from ordertide.jobs.warehouse import read_fact, read_star
+from ordertide.jobs.warehouse import read_fact, read_star, store_fact
 from ordertide.session import unless_configured
 from ordertide.sources.store import CSV, Table
 from tests.compare import assert_same_rows, rows_of
@@ -118,12 +118,26 @@ def test_a_wide_export_with_unusual_names_feeds_all_reports(spark, tmp_path, war
     assert sorted(rows_of(modes.select("shipping_mode", "late_count"))) == [("Air", 1), ("Sea", 0)]
 
 
+def test_records_may_span_lines_on_request(spark, tmp_path, warehouse):
+    lines = [HEADER, KITE + '"one,\r\ntwo"', "", SAW.replace("Saw", '12" Saw'), BAD, SAW + ",more"]
+    source = write_export(tmp_path / "export", a=lines, b=[HEADER, BALL])
+    etl.run_etl(spark, source, warehouse, multiline=True)
+    clean = Table(spark, warehouse, etl.CLEAN_ORDERS, CSV).read()
+    notes = {row.product_name: row.note.split() for row in clean.collect()}
+    assert notes == {'Kite, "red"': ["one,", "two"], '12" Saw': ["né"], "Ball": ["Unknown"]}
+    reasons = Table(spark, warehouse, etl.REJECTED_LINES).read().select("reason")
+    assert sorted(rows_of(reasons)) == [("bad_number",), ("too_many_fields",)]
+
+
 def test_roles_can_be_named(spark, source, warehouse):
     etl.run_etl(spark, source, warehouse, {"region": "country"})
     assert set(rows_of(read_fact(spark, warehouse).select("market"))) == {("CH",)}
     assert etl.is_loaded(spark, source, warehouse, {"region": "country"})
     assert not etl.is_loaded(spark, source, warehouse)
 
+    store_fact(read_fact(spark, warehouse), warehouse)
+    assert not etl.is_loaded(spark, source, warehouse, {"region": "country"})
+
 
 def test_chain_resumes_after_a_stop_in_either_stage(spark, tmp_path, source, warehouse, stop_at):
     report = forecasting.run_csv_to_report(spark, source, str(tmp_path / "unbroken"))

@@ -2,33 +2,16 @@
 
 import pytest
 
-from ordertide.plans import (
-    analyses,
-    forecasts,
-    ingest,
-    learning,
-    preparation,
-    reporting,
-    star_schema,
-    statements,
-    streams,
-)
+from ordertide.plans import statements
+from ordertide.plans.catalogue import QUERIES
 from tests.compare import assert_matches_statement
 
-MODULES = (reporting, star_schema, preparation, ingest, analyses, forecasts, learning, streams)
-STATED = {
-    name: getattr(module, name)
-    for module in MODULES
-    for name in statements.names()
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-}
 
-
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in statements.names() if name in QUERIES])
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(STATED[name](spark, data_dir), statements.statement(name), data_dir)
+    assert_matches_statement(QUERIES[name](spark, data_dir), statements.statement(name), data_dir)
 
 
 def test_every_statement_is_a_query_or_a_shared_step():
-    others = [name for name in statements.names() if name not in STATED]
+    others = [name for name in statements.names() if name not in QUERIES]
     assert all(statements.statement(name).startswith("-- Shared step") for name in others)

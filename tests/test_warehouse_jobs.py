@@ -161,6 +161,13 @@ def test_command_line_runs_sql_over_the_star(spark, stored, capsys):
     assert "fact_orders/v000001" in capsys.readouterr().out
 
 
+def test_command_line_stores_a_named_query(spark, sample_dir, tmp_path):
+    assert cli.main(["query", "dim_region", sample_dir, str(tmp_path)]) == 0
+    result = Table(spark, tmp_path, "dim_region").read()
+    assert_matches_statement(result, statement("dim_region"), sample_dir)
+    assert cli.main(["query", "dim_planet", sample_dir, str(tmp_path)]) == 1
+
+
 def test_command_line_reports_bad_input_without_a_traceback(stored, tmp_path, capsys):
     assert cli.main(["sql", stored, "SELECT turnover FROM fact_orders"]) == 1
     assert "turnover" in capsys.readouterr().err
