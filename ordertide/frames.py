@@ -21,6 +21,14 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def each_element(array: str, position: str, name: str) -> Column:
+    """A row per element of a costly array column that is never empty, with its position from 0.
+
+    For a plain ``posexplode`` Catalyst adds a filter for empty arrays, which computes them again.
+    """
+    return F.posexplode_outer(array).alias(position, name)
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -3,25 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.functions.text import stripped
-
 # The accepted notations, month first and ISO, and the years that pass for real.
 DATE_TEXT = r"\A(?:\d\d?/\d\d?/\d{4}(?: \d\d?:\d\d)?|\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)\z"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
 def parsed_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd[ HH:mm:ss]`` or ``M/d/yyyy[ H:mm]``; anything else is null.
+    """Parse unpadded ``yyyy-MM-dd[ HH:mm:ss]`` or ``M/d/yyyy[ H:mm]``; anything else is null.
 
     The notation is chosen per value, as one export mixes them. The pattern settles the shape
     and the cast rules out what the calendar and the clock lack, such as 30 February.
     """
-    text = stripped(text)
     from_year_on = F.substring_index(text, "/", -1)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     year_first = F.overlay(from_year_on, F.concat(F.lit("-"), month_and_day), 5, 0)
     iso = F.when(text.contains("/"), year_first).otherwise(text)
-    in_range = F.substring(from_year_on, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
+    in_range = (from_year_on >= str(FIRST_YEAR)) & (from_year_on < str(LAST_YEAR + 1))
     return F.when(text.rlike(DATE_TEXT) & in_range, iso.try_cast("timestamp_ntz"))
 
 

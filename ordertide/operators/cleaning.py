@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from ordertide.functions.dates import parsed_timestamp
 from ordertide.functions.numbers import finite, is_floating
-from ordertide.functions.text import normalize_names, tidied
+from ordertide.functions.text import normalize_names, stripped, tidied
 from ordertide.operators.medians import column_medians
 from ordertide.operators.roles import DATE_NAME, IDENTIFIER_NAME
 from ordertide.sources.scratch import Scratch
@@ -110,7 +110,8 @@ def parse_dates(frame: DataFrame, names: Sequence[str] | None = None) -> DataFra
     """Parse date columns: by default the text columns with ``date`` or ``time`` in their name."""
     if names is None:
         names = [name for name in text_columns(frame) if re.search(DATE_NAME, name)]
-    return frame.withColumns({name: parsed_timestamp(F.col(name)) for name in names})
+    bare = frame.withColumns({name: stripped(F.col(name)) for name in names})
+    return bare.withColumns({name: parsed_timestamp(F.col(name)) for name in names})
 
 
 def tidy_text(frame: DataFrame) -> DataFrame:

@@ -3,21 +3,25 @@
 Headers are data here, not schema, so one Spark job handles any number of files and layouts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.frames import each_element
 from ordertide.functions.csv_fields import field_at, is_number, number_or_null
-from ordertide.functions.dates import parsed_timestamp
-from ordertide.operators.roles import DATE, NUMBER, ROLE_RULES, role_position
-from ordertide.sources.uploads import records
+from ordertide.operators.cleaning import parse_dates
+from ordertide.operators.roles import ROLE_RULES, role_position
+from ordertide.sources.uploads import records, usable
 
-BUSINESS_COLUMNS = ("order_date", "ship_date", "product", "region", "sales", "quantity", "profit")
+# The business columns by the kind of their values.
+_DATES = ("order_date", "ship_date")
+_TEXTS = ("product", "region")
+_AMOUNTS = ("sales", "quantity", "profit")
 
 
 def header_fields(opened: DataFrame) -> DataFrame:
     """Every header field with its normalised name, flagged if that is empty or collides."""
-    fields = opened.select(
-        "file_id", "raw_names", "names", F.posexplode("names").alias("position", "column_name")
+    fields = usable(opened).select(
+        "file_id", "raw_names", "names", each_element("names", "position", "column_name")
     )
     name = F.col("column_name")
     uses = F.size("names") - F.size(F.array_remove("names", name))
@@ -41,7 +45,7 @@ def column_types(opened: DataFrame) -> DataFrame:
         "file_id",
         "fields",
         counted.alias("counted"),
-        F.posexplode("names").alias("position", "column_name"),
+        each_element("names", "position", "column_name"),
     )
     value = F.col("value")
     columns = (
@@ -76,9 +80,7 @@ def column_roles(opened: DataFrame) -> DataFrame:
         F.struct(F.lit(role).alias("role"), role_position("names", role).alias("position"))
         for role in ROLE_RULES
     ]
-    roles = opened.where(F.col("raw_names").isNotNull()).select(
-        "file_id", "names", F.inline(F.array(*matches))
-    )
+    roles = usable(opened).select("file_id", "names", F.inline(F.array(*matches)))
     name = F.get("names", F.col("position").cast("int"))
     return roles.select("file_id", "role", "position", name.alias("column_name"))
 
@@ -88,21 +90,15 @@ def business_rows(opened: DataFrame) -> DataFrame:
 
     A rejected record has a ``reason`` and keeps its ``line_text``; both are null for the others.
     """
-    positions = {role: role_position("names", role).cast("int") for role in BUSINESS_COLUMNS}
+    positions = {role: role_position("names", role).cast("int") for role in ROLE_RULES}
     parsed = records(opened.withColumns(positions), *positions)
     fields = parsed.withColumns({role: field_at(role) for role in positions})
-    return fields.select(
+    return parse_dates(fields, _DATES).select(
         "file_id",
         "record_no",
-        *[typed_value(F.col(role), role).alias(role) for role in positions],
+        *_DATES,
+        *_TEXTS,
+        *[number_or_null(F.col(role)).alias(role) for role in _AMOUNTS],
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
     )
-
-
-def typed_value(field: Column, role: str) -> Column:
-    """A text field as the kind of value that its role calls for; null if it is not one."""
-    _, kinds = ROLE_RULES[role]
-    if kinds[0] == DATE:
-        return parsed_timestamp(field)
-    return number_or_null(field) if kinds[0] == NUMBER else field

@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.frames import each_element
 from ordertide.functions.csv_fields import is_number, number_or_null, padded_fields
 from ordertide.functions.dates import DATE_TEXT, parsed_timestamp
 from ordertide.functions.numbers import or_zero
@@ -29,7 +30,7 @@ from ordertide.operators.roles import (
 )
 from ordertide.operators.skew import HotKeys
 from ordertide.sources.scratch import Scratch, pinned
-from ordertide.sources.uploads import REJECTION_COLUMNS, records
+from ordertide.sources.uploads import REJECTION_COLUMNS, records, usable
 
 # What every harmonised line has besides the standard columns.
 CARRIED = ("file_id", "record_no", "layout_id", "extras")
@@ -128,8 +129,8 @@ def _describe_columns(opened: DataFrame, distinct: DataFrame, scratch: Scratch)
 
 def _unique_names(opened: DataFrame) -> DataFrame:
     """Each layout's column names, with ``#position`` added to empty and repeated ones."""
-    layouts = opened.select("layout_id", "names").distinct()
-    columns = layouts.select("*", F.posexplode("names").alias("position", "name"))
+    layouts = usable(opened).select("layout_id", "names").distinct()
+    columns = layouts.select("*", each_element("names", "position", "name"))
     name = F.col("name")
     is_first = F.array_position("names", name) == F.col("position") + 1
     unique = F.when((name != "") & is_first, name).otherwise(F.concat_ws("#", name, "position"))
@@ -170,7 +171,7 @@ def _standard_value(name: str) -> Column:
     field = F.get("fields", position)
     kinds = {column: ROLE_RULES[role][1][0] for role, column in _ROLE_COLUMNS.items()}
     if kinds.get(name) == DATE:
-        return parsed_timestamp(field)
+        return parsed_timestamp(stripped(field))
     if kinds.get(name) == NUMBER:
         return F.coalesce(number_or_null(field), F.get("columns", position)["median"])
     return F.when(position.isNotNull(), tidied(field))
@@ -182,7 +183,7 @@ def _extras() -> Column:
     def entry(column: Column) -> Column:
         field = F.get("fields", column["position"])
         value = (
-            F.when(column["kind"] == DATE, parsed_timestamp(field).cast("string"))
+            F.when(column["kind"] == DATE, parsed_timestamp(stripped(field)).cast("string"))
             .when(column["kind"] == NUMBER, F.coalesce(field, column["median"].cast("string")))
             .otherwise(tidied(field))
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.frames import computed_once
+from ordertide.frames import computed_once, each_element
 from ordertide.functions.csv_fields import latin1, split_fields
 from ordertide.functions.text import normalized_name
 
@@ -26,8 +26,13 @@ def with_headers(uploads: DataFrame) -> DataFrame:
     return opened.withColumn("names", F.transform("raw_names", normalized_name))
 
 
+def usable(opened: DataFrame) -> DataFrame:
+    """Those files of ``with_headers`` whose header could be split."""
+    return opened.where("raw_names IS NOT NULL")
+
+
 def records(opened: DataFrame, *carried: str, keep_header: bool = False) -> DataFrame:
-    """One row per record of the files of ``with_headers`` that have a usable header.
+    """One row per record of the ``usable`` files.
 
     A record has its ``file_id``, its ``record_no`` from 1, ``line_text``, ``fields``, the
     header's ``width``, a rejection ``reason`` if any, and the file's ``carried`` columns. With
@@ -36,11 +41,10 @@ def records(opened: DataFrame, *carried: str, keep_header: bool = False) -> Data
     Ordinary files are parsed where they are read, with no shuffle. Only the lines of large files
     are dealt out to other tasks first.
     """
-    usable = opened.where("raw_names IS NOT NULL").withColumn("width", F.size("raw_names"))
     kept = ["file_id", "width", *carried]
     lines = (
-        _chunks(usable, kept)
-        .select("*", F.posexplode("lines").alias("offset", "line_text"))
+        _chunks(usable(opened).withColumn("width", F.size("raw_names")), kept)
+        .select("*", each_element("lines", "offset", "line_text"))
         .selectExpr(*kept, "bigint(first_no + offset) AS record_no", "line_text")
     )
     if not keep_header:

@@ -9,7 +9,7 @@ from ordertide.errors import LayoutError
 from ordertide.functions.csv_fields import split_fields
 from ordertide.functions.dates import elapsed_days, parsed_timestamp
 from ordertide.functions.numbers import exact_sum
-from ordertide.functions.text import WHITE_SPACE, normalize_names, normalized_name, tidied
+from ordertide.functions.text import WHITE_SPACE, normalize_names, normalized_name, stripped, tidied
 from ordertide.operators.features import risk_tier
 from tests.compare import rows_of
 from tests.made_up import at
@@ -47,7 +47,8 @@ def test_dates_are_parsed_value_by_value(spark):
     }
     impossible = ["2/30/2022", "31/12/2023", "1/1/2022 25:10", "1677-12-31"]
     bad = [*impossible, "2022-3-7", "٣/7/2022", "", None]
-    assert applied(spark, parsed_timestamp, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    found = applied(spark, lambda text: parsed_timestamp(stripped(text)), [*good, *bad])
+    assert found == [*good.values(), *[None] * len(bad)]
 
 
 def test_elapsed_days_are_floored_to_the_microsecond(spark):
