@@ -1,3 +1,5 @@
+"""The shared session, the three data folders, and a way to stop a job midway."""
+
 import os
 from pathlib import Path
 

@@ -95,6 +95,19 @@ def test_lateness_is_predicted_better_than_by_market_rates(spark, sample_dir):
     assert errors[0] < errors[1]
 
 
+def test_planted_late_rates_are_recovered(spark):
+    rates = {"Sea": 0.8, None: 0.5, "": 0.1}
+    earlier = [
+        line("2021-03-05", 9 if number < 500 * rate else -1, ship_mode=mode)
+        for mode, rate in rates.items()
+        for number in range(500)
+    ]
+    latest = [line(ship_mode=mode) for mode in rates] + [line(delay=None), line(None)]
+    predicted = lateness.predict_lateness(enriched(spark, earlier + latest), test_months=1)
+    chances = [row.late_probability for row in sorted(predicted.collect())]
+    assert chances == pytest.approx(list(rates.values()), abs=0.02)
+
+
 @pytest.mark.parametrize(("delays", "chance"), [([], None), ([1], 0), ([9, 9], 1), ([1, 9], 0.5)])
 def test_lateness_from_very_few_lines(spark, delays, chance):
     rows = [line("2021-01-05", delay) for delay in delays] + [line(market=None, quantity=None)]

@@ -1,3 +1,5 @@
+"""Column expressions, on values that are made up to be awkward or broken."""
+
 import random
 from datetime import timedelta
 from decimal import Decimal

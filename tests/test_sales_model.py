@@ -76,6 +76,15 @@ def test_importance_goes_to_the_feature_that_matters(spark):
     assert importances == {name: float(name == "order_year") for name in sales_model.FEATURES}
 
 
+def test_a_planted_season_is_learnt_among_odd_lines(spark):
+    months = [month for month in range(1, 13) for _ in range(60)]
+    seasonal = [line(f"2022-{month:02}-15", sales=300 if month > 9 else 100) for month in months]
+    odd = [line(None), line(sales=None), line(quantity=None), line(delay=None, market=None)]
+    metrics = SalesModel.train(enriched(spark, seasonal + odd)).metrics().first()
+    assert metrics.model_rows == len(seasonal) + 2
+    assert metrics.r2 > 0.99
+
+
 def test_without_rows_there_is_no_model_and_no_error(spark, empty_dir):
     assert learning.forest_predict(spark, empty_dir).isEmpty()
     assert learning.forest_time_holdout(spark, empty_dir).isEmpty()

@@ -1,3 +1,5 @@
+"""Stored tables and scratch space. The awkward text is made up for the round trip."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

@@ -74,6 +74,14 @@ def test_report_holds_the_stated_numbers(spark, data_dir):
     assert_same_rows(others, [(*row, None) for row in expected])
 
 
+def test_report_sections_survive_the_round_trip_through_json(spark, awkward_dir):
+    texts = dict(rows_of(forecasts.write_report_json(spark, awkward_dir)))
+    regions = run_statement(statement("regional_breakdown"), awkward_dir).to_pylist()
+    assert json.loads(texts["regional_breakdown"]) == regions
+    tiers = rows_of(run_statement(statement("risk_tier_distribution"), awkward_dir))
+    assert json.loads(texts["kpis"])["stockout_risk_distribution"] == dict(tiers)
+
+
 def test_report_omits_what_the_facts_cannot_tell_and_replaces_the_last_one(spark, tmp_path):
     for sales in (5, 7):
         warehouse.store_fact(enriched(spark, [line(sales=sales)]).select("sales"), str(tmp_path))
