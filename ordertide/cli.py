@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from ordertide.errors import InputError
 from ordertide.jobs import (
@@ -20,6 +21,7 @@ from ordertide.jobs import (
 )
 from ordertide.operators.roles import ROLE_RULES
 from ordertide.plans import catalogue
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import build_session
 from ordertide.streaming import change_feed, ingest, monitors
 from ordertide.streaming.runner import Pace
@@ -67,10 +69,8 @@ ARGUMENT_HELP = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the start of its result. Returns the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = _parse(argv)
     job, cores, shown = (arguments.pop(name) for name in ("job", "local", "show"))
-    if "roles" in arguments:
-        arguments["roles"] = dict(arguments["roles"])
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -84,8 +84,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _parse(argv: Sequence[str] | None) -> dict:
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
+    if "roles" in arguments:
+        arguments["roles"] = dict(arguments["roles"])
+    if "policy" in arguments:
+        try:
+            arguments["policy"] = Policy.parse(arguments["policy"])
+        except ValueError as error:
+            parser.error(str(error))
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ordertide", description="Order analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "ordertide",
+        description="Order analytics on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--show", type=int, default=30, metavar="ROWS", help="result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -111,6 +129,16 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
                 metavar="ROLE=COLUMN",
                 help="the normalised name of the column that plays a role",
             )
+        elif name == "policy":
+            defaults = [f"{rule}={value:g}" for rule, value in asdict(DEFAULT_POLICY).items()]
+            command.add_argument(
+                "--set",
+                dest=name,
+                action="append",
+                default=[],
+                metavar="RULE=VALUE",
+                help=f"change a business rule; the defaults are {', '.join(defaults)}",
+            )
         elif name == "multiline":
             command.add_argument(
                 "--multiline",

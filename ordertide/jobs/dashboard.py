@@ -7,6 +7,7 @@ from ordertide.jobs.warehouse import read_fact
 from ordertide.models import trend
 from ordertide.operators import kpis, panels
 from ordertide.operators.totals import summary
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources.store import JSON, Table, replace_together
 
 NEEDED_COLUMNS = (
@@ -32,21 +33,23 @@ DRAWN_FIELDS = {
 }
 
 
-def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, warehouse: str, output: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Publish the dashboard's datasets as JSON, and return every number that it will draw.
 
     All six are rolled up from one shared scan of the facts; only the median margin needs more.
     """
     fact = read_fact(spark, warehouse, *NEEDED_COLUMNS)
     shared = summary(fact, "product_type", "market")
-    series = trend.actual_and_forecast(trend.monthly_series(shared))
+    series = trend.actual_and_forecast(trend.monthly_series(shared), policy.horizon_months)
     datasets = {
         "kpi_cards": panels.kpi_cards(kpis.kpi_summary(fact, shared)),
         "monthly_demand": panels.forecast_chart(series),
-        "stockout": panels.category_risk_ranking(shared),
-        "regional": panels.region_late_vs_target(shared),
-        "seasonality": panels.seasonality_profile(shared),
-        "scatter": panels.revenue_delay_quadrant(shared),
+        "stockout": panels.category_risk_ranking(shared, policy),
+        "regional": panels.region_late_vs_target(shared, policy),
+        "seasonality": panels.seasonality_profile(shared, policy),
+        "scatter": panels.revenue_delay_quadrant(shared, policy),
     }
     outputs = {Table(spark, output, name, JSON): dataset for name, dataset in datasets.items()}
     replace_together(outputs)

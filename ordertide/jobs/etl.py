@@ -12,6 +12,7 @@ from ordertide.operators import cleaning, quality
 from ordertide.operators.cleaning import FIRST_SEEN, Cleaned
 from ordertide.operators.features import add_fixed_features
 from ordertide.operators.roles import Roles, is_amount
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
 from ordertide.sources import files, order_export
 from ordertide.sources.order_export import OrderExport
@@ -31,6 +32,7 @@ def run_etl(
     warehouse: str,
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Load Latin-1 CSV files into the star schema, and return the audit of that load.
 
@@ -39,7 +41,7 @@ def run_etl(
     warehouse changes before all of the input has been read. The audit is stored last, and so
     marks the load as complete.
     """
-    label = _load_label(spark, source, roles, multiline)
+    label = _load_label(spark, source, roles, multiline, policy)
     export = OrderExport.from_csv_files(spark, source, is_amount, multiline)
     audit = Table(spark, warehouse, LOAD_AUDIT)
     clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
@@ -50,13 +52,13 @@ def run_etl(
         if found == Roles():
             raise LayoutError(f"no business column among {', '.join(export.columns)}")
         log.info("loading %s with %s", source, found)
-        enriched = add_fixed_features(cleaned.tracked, found)
+        enriched = add_fixed_features(cleaned.tracked, found, policy)
 
         audit.withdraw()
         figures, *_ = run_together(
             spark,
             [
-                lambda: pinned(quality.load_audit(cleaned, found, rejected)),
+                lambda: pinned(quality.load_audit(cleaned, found, rejected, policy)),
                 lambda: store_star(enriched, found, warehouse, FIRST_SEEN, label=label),
                 lambda: clean_csv.replace(cleaning.without_bookkeeping(enriched)),
                 lambda: quarantine.replace(rejected),
@@ -72,10 +74,11 @@ def is_loaded(
     warehouse: str,
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> bool:
     """Whether the stored facts are a finished load of exactly the files now at ``source``."""
     audit, fact = (Table(spark, warehouse, name).labels() for name in (LOAD_AUDIT, FACT))
-    return bool(audit) and audit == fact == [_load_label(spark, source, roles, multiline)]
+    return bool(audit) and audit == fact == [_load_label(spark, source, roles, multiline, policy)]
 
 
 def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, DataFrame]:
@@ -87,10 +90,19 @@ def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, Da
 
 
 def _load_label(
-    spark: SparkSession, source: str, roles: Mapping[str, str] | None, multiline: bool
+    spark: SparkSession,
+    source: str,
+    roles: Mapping[str, str] | None,
+    multiline: bool,
+    policy: Policy,
 ) -> str:
     """A text that differs between loads of different files or with different choices."""
     files.require(spark, source, "order export")
-    choices = {**(roles or {}), "multiline": multiline}
+    choices = {
+        **(roles or {}),
+        "multiline": multiline,
+        "late_after_days": policy.late_after_days,
+        "tier_edge": policy.tier_edge,
+    }
     settings = [f"{name}={choice}" for name, choice in sorted(choices.items())]
     return " ".join([files.fingerprint(spark, source), *settings])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.jobs.etl import CLEAN_ORDERS, REJECTED_LINES
 from ordertide.operators import cleaning, quality, sketches
 from ordertide.operators.features import add_features
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds, order_export
 from ordertide.sources.order_export import OrderExport
 from ordertide.sources.scratch import Scratch, pinned
@@ -14,12 +15,14 @@ FILLED_ORDERS = "filled_orders"
 LINE_FINDINGS = "line_findings"
 
 
-def export_clean_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, source: str, output: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Write loaded raw orders, cleaned and with their features, as UTF-8 CSV, and return it."""
     export = Table(spark, output, CLEAN_ORDERS, CSV)
     raw = feeds.read_feed(spark, source, "raw_orders")
     with Scratch(spark) as scratch:
-        export.replace(add_features(cleaning.clean(raw, scratch).rows))
+        export.replace(add_features(cleaning.clean(raw, scratch).rows, policy=policy))
     return export.read()
 
 

@@ -12,6 +12,7 @@ from ordertide.models import trend
 from ordertide.models.sales_model import SalesModel, can_train
 from ordertide.operators import kpis
 from ordertide.operators.totals import summary
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
 from ordertide.sources.store import JSON, Table
 
@@ -20,9 +21,11 @@ FORECAST_REPORT = "forecast_report"
 log = logging.getLogger(__name__)
 
 
-def run_forecast_report(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+def run_forecast_report(
+    spark: SparkSession, warehouse: str, output: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Fit the trend and the forest to the stored facts, write the JSON report and return it."""
-    return write_report(read_fact(spark, warehouse, "sales"), output)
+    return write_report(read_fact(spark, warehouse, "sales"), output, policy)
 
 
 def run_csv_to_report(
@@ -31,23 +34,24 @@ def run_csv_to_report(
     warehouse: str,
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Load CSV files, then write the forecast report beside the star schema and return it.
 
     A load that already finished for the same files is not repeated, so running this again after
     a stop resumes with the report.
     """
-    if etl.is_loaded(spark, source, warehouse, roles, multiline):
+    if etl.is_loaded(spark, source, warehouse, roles, multiline, policy):
         log.info("%s is already loaded; going on with the report", source)
     else:
-        etl.run_etl(spark, source, warehouse, roles, multiline)
-    return run_forecast_report(spark, warehouse, warehouse)
+        etl.run_etl(spark, source, warehouse, roles, multiline, policy)
+    return run_forecast_report(spark, warehouse, warehouse, policy)
 
 
-def write_report(fact: DataFrame, output: str) -> DataFrame:
+def write_report(fact: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Replace the JSON report with one on ``fact``, and return it as read back."""
     report = Table(fact.sparkSession, output, FORECAST_REPORT, JSON)
-    report.replace(build_report(fact))
+    report.replace(build_report(fact, policy))
     return report.read()
 
 
@@ -63,7 +67,7 @@ def headline(report: DataFrame) -> DataFrame:
     ).drop("stockout_risk_distribution")
 
 
-def build_report(fact: DataFrame) -> DataFrame:
+def build_report(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The report as one nested row. Parts whose input columns are absent are null or empty."""
 
     def summarize() -> tuple[DataFrame, Column]:
@@ -72,8 +76,10 @@ def build_report(fact: DataFrame) -> DataFrame:
 
     spark = fact.sparkSession
     (shared, figures), forest = run_together(spark, [summarize, lambda: _forest_metrics(fact)])
-    points, line = _trend(shared) if "order_month" in fact.columns else (F.array(), F.lit(None))
-    regions = _regions(shared) if "market" in fact.columns else F.array()
+    points, line = F.array(), F.lit(None)
+    if "order_month" in fact.columns:
+        points, line = _trend(shared, policy.horizon_months)
+    regions = _regions(shared, policy.top_markets) if "market" in fact.columns else F.array()
     models = F.struct(line.alias("linear_regression"), forest.alias("random_forest"))
     return spark.range(1, numPartitions=1).select(
         figures.alias("kpis"),
@@ -91,12 +97,12 @@ def _kpis(fact: DataFrame, shared: DataFrame) -> Column:
     return _as_struct(figures)
 
 
-def _trend(shared: DataFrame) -> tuple[Column, Column]:
+def _trend(shared: DataFrame, horizon: int) -> tuple[Column, Column]:
     """The history and forecast in time order, one point per month, and the line's error."""
     series = trend.monthly_series(shared)
     points = _sorted_rows("period", "actual_sales", "forecast_sales")
     return (
-        trend.actual_and_forecast(series).select(points).scalar(),
+        trend.actual_and_forecast(series, horizon).select(points).scalar(),
         _as_struct(trend.fit_metrics(series)),
     )
 
@@ -109,9 +115,9 @@ def _forest_metrics(fact: DataFrame) -> Column:
     return _as_struct(model.metrics().select("mae", "rmse", "r2", importance))
 
 
-def _regions(shared: DataFrame) -> Column:
+def _regions(shared: DataFrame, count: int) -> Column:
     ranked = _sorted_rows(-F.col("total_sales"), F.struct("*").alias("region"))
-    return kpis.regional_breakdown(shared).select(ranked["region"]).scalar()
+    return kpis.regional_breakdown(shared, count).select(ranked["region"]).scalar()
 
 
 def _sorted_rows(*fields: Column | str) -> Column:

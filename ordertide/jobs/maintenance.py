@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide.jobs.warehouse import read_fact, store_fact
 from ordertide.operators import changes, star
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds
 from ordertide.sources.store import Table
 
@@ -16,7 +17,9 @@ PRODUCT_NAMES = "dim_product_name"
 MONTHLY_TOTALS = "monthly_totals"
 
 
-def upsert_fact(spark: SparkSession, updates: str, warehouse: str) -> DataFrame:
+def upsert_fact(
+    spark: SparkSession, updates: str, warehouse: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Merge the change feed into the stored fact table, rescore it and return it.
 
     Stored dimensions gain their new values first, so every fact has its dimension rows wherever
@@ -25,7 +28,7 @@ def upsert_fact(spark: SparkSession, updates: str, warehouse: str) -> DataFrame:
     feed = feeds.read_feed(spark, updates, "order_updates")
     fact = read_fact(spark, warehouse, *star.FACT_COLUMNS)
     _extend_dimensions(changes.surviving_lines(feed), warehouse)
-    store_fact(changes.merge_into_fact(fact, feed), warehouse)
+    store_fact(changes.merge_into_fact(fact, feed, policy), warehouse)
     return read_fact(spark, warehouse)
 
 

@@ -8,6 +8,7 @@ from ordertide.jobs.warehouse import store_star
 from ordertide.operators import cleaning, headers, layouts
 from ordertide.operators.cleaning import FIRST_SEEN
 from ordertide.operators.features import add_fixed_features
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
 from ordertide.sources import feeds, uploads
 from ordertide.sources.scratch import Scratch
@@ -51,7 +52,9 @@ def load_partner_files(spark: SparkSession, source: str, output: str) -> DataFra
     return orders.read()
 
 
-def run_any_layout_etl(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+def run_any_layout_etl(
+    spark: SparkSession, source: str, warehouse: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Clean uploads of unknown layouts into one star schema, and return the column catalogue.
 
     Columns without a business role travel along as ``extras``. A feature is null in the lines
@@ -62,7 +65,7 @@ def run_any_layout_etl(spark: SparkSession, source: str, warehouse: str) -> Data
     catalogue = Table(spark, warehouse, LAYOUT_COLUMNS)
     with Scratch(spark) as scratch:
         found = layouts.harmonize(opened, scratch)
-        enriched = layouts.unflag_undated(add_fixed_features(found.lines, found.roles))
+        enriched = layouts.unflag_undated(add_fixed_features(found.lines, found.roles, policy))
         outputs = {
             catalogue: found.catalogue,
             Table(spark, warehouse, CLEAN_ORDERS, CSV): cleaning.without_bookkeeping(enriched),

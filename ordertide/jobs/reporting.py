@@ -8,6 +8,7 @@ from ordertide.functions.numbers import as_double, exact_sum
 from ordertide.jobs.warehouse import read_fact
 from ordertide.operators import reports
 from ordertide.operators.totals import summary
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources.store import Table, replace_together
 
 NEEDED_COLUMNS = (
@@ -37,7 +38,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def run_reports(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+def run_reports(
+    spark: SparkSession, warehouse: str, output: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Store the eight standard reports, and return each one's row count and control total.
 
     Seven of them are rolled up from one shared scan of the facts. The control rows are read from
@@ -50,10 +53,10 @@ def run_reports(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
         "stockout_risk_by_category": reports.stockout_risk_by_category(shared),
         "delivery_delay_by_region": reports.delivery_delay_by_region(shared),
         "quarterly_sales_variance": reports.quarterly_sales_variance(shared),
-        "top_products_by_revenue": reports.top_products_by_revenue(fact),
-        "supply_demand_gap": reports.supply_demand_gap(shared),
+        "top_products_by_revenue": reports.top_products_by_revenue(fact, policy.top_products),
+        "supply_demand_gap": reports.supply_demand_gap(shared, policy),
         "shipping_mode_performance": reports.shipping_mode_performance(shared),
-        "seasonality_index": reports.seasonality_index(shared),
+        "seasonality_index": reports.seasonality_index(shared, policy),
     }
     outputs = {Table(spark, output, name): report for name, report in results.items()}
     replace_together(outputs)

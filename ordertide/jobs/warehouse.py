@@ -10,6 +10,7 @@ from ordertide.errors import InputError, require_columns
 from ordertide.operators import star
 from ordertide.operators.features import STANDARD_ROLES, add_features
 from ordertide.operators.roles import Roles
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together, unless_configured
 from ordertide.sources import feeds, files
 from ordertide.sources.store import WHOLE, Table
@@ -21,10 +22,12 @@ STAR_TABLES = (FACT, "dim_product", "dim_region", "dim_date")
 _WRITE_YEARS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
-def build_star(spark: SparkSession, history: str, warehouse: str) -> None:
+def build_star(
+    spark: SparkSession, history: str, warehouse: str, policy: Policy = DEFAULT_POLICY
+) -> None:
     """Store the fact table and the three dimensions of an order history."""
     lines = feeds.read_feed(spark, history, "order_history")
-    store_star(add_features(lines, STANDARD_ROLES), STANDARD_ROLES, warehouse, "line_id")
+    store_star(add_features(lines, STANDARD_ROLES, policy), STANDARD_ROLES, warehouse, "line_id")
 
 
 def store_star(

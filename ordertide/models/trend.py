@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import month_number, period_label
 from ordertide.functions.numbers import as_double, exact_ratio, or_zero, ratio, round_half_even
 from ordertide.operators.totals import dated, totals
+from ordertide.policy import DEFAULT_POLICY
 
-HORIZON_MONTHS = 6
+HORIZON_MONTHS = DEFAULT_POLICY.horizon_months
+
+# The month of the last year from which forecast periods are counted: the last one with orders,
+# or the highest in any year, which labels the forecast as the start of the next planning year.
+ANCHOR_MONTHS = {"last_period": "order_month", "max_month": "max(order_month) OVER ()"}
 
 
 @dataclass(frozen=True)
@@ -79,23 +84,32 @@ def fitted(series: DataFrame) -> DataFrame:
     )
 
 
-def forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """The line's values for the calendar months after the last one; they can be negative."""
-    future = actual_and_forecast(series, horizon).where("actual_sales IS NULL")
+def forecast(
+    series: DataFrame, horizon: int = HORIZON_MONTHS, anchor: str = "last_period"
+) -> DataFrame:
+    """The line's values for the months after the last one; they can be negative.
+
+    ``anchor`` is one of ``ANCHOR_MONTHS``. It changes the labels, never the values.
+    """
+    future = actual_and_forecast(series, horizon, anchor).where("actual_sales IS NULL")
     return future.selectExpr("period", "forecast_sales", "'forecast' AS type")
 
 
-def actual_and_forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def actual_and_forecast(
+    series: DataFrame, horizon: int = HORIZON_MONTHS, anchor: str = "last_period"
+) -> DataFrame:
     """The history followed by the forecast. The drawn forecast starts at the last actual month."""
     line = Line()
     predicted = round_half_even(exact_ratio(line.numerator("t + step"), line.denominator()), 2)
     points = (
         _with_line(series)
+        .withColumn("anchor", month_number(month=ANCHOR_MONTHS[anchor]))
         .selectExpr("*", "t = month_count - 1 AS on_forecast_line")
         .selectExpr("*", f"explode(sequence(0, if(on_forecast_line, {horizon}, 0))) AS step")
     )
+    month = F.when(F.expr("step = 0"), month_number()).otherwise(F.expr("anchor + step"))
     return points.orderBy("t", "step").select(
-        period_label(month_number() + F.col("step")).alias("period"),
+        period_label(month).alias("period"),
         F.expr("if(step = 0, double(sales), NULL) AS actual_sales"),
         F.when(F.expr("step > 0"), predicted).alias("forecast_sales"),
         F.expr("coalesce(actual_sales, forecast_sales) AS value"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import exact_sum, or_zero
-from ordertide.operators.features import STANDARD_ROLES, add_stockout_risk
+from ordertide.operators.features import STANDARD_ROLES, add_late_flag, add_stockout_risk
 from ordertide.operators.star import build_fact
+from ordertide.policy import DEFAULT_POLICY, Policy
 
 _RISK_COLUMNS = ("stockout_risk_score", "stockout_risk_tier")
 _TOTAL = "decimal(32,2)"
@@ -26,16 +27,18 @@ def surviving_lines(updates: DataFrame) -> DataFrame:
     return not_cancelled(latest_per_key(updates, ["line_id"], "updated_at", "update_id"))
 
 
-def merge_into_fact(fact: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_into_fact(
+    fact: DataFrame, updates: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The fact table with the changed lines inserted, replaced or removed.
 
-    Risk scores are relative to the whole table, so all lines are rescored. The other features
-    are derived for the changed lines only.
+    Risk scores are relative to the whole table, so all lines are rescored, and all are flagged
+    by the one ``policy``. The other features are derived for the changed lines only.
     """
     untouched = fact.join(_changed_ids(updates), "line_id", "left_anti")
     changed = build_fact(surviving_lines(updates), STANDARD_ROLES)
     merged = untouched.drop(*_RISK_COLUMNS).unionByName(changed.drop(*_RISK_COLUMNS))
-    return add_stockout_risk(merged).select(fact.columns)
+    return add_stockout_risk(add_late_flag(merged, policy), policy=policy).select(fact.columns)
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:

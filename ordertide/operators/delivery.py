@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import cents, from_cents, percent
 from ordertide.operators.ranking import SLICE, in_ordered_slices
 from ordertide.operators.totals import shipped
+from ordertide.policy import DEFAULT_POLICY
 
 LANE = ("market", "country", "ship_mode")
 
-# A market's late rate is meant to stay below this percentage.
-LATE_TARGET_PCT = 10
-
 
 def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact delay percentiles and late revenue for each destination and shipping mode.
@@ -61,7 +59,7 @@ def daily_shipments(lines: DataFrame) -> DataFrame:
 
 
 def late_rate_alerts(
-    days: DataFrame, window_days: int = 7, target_pct: float = LATE_TARGET_PCT
+    days: DataFrame, window_days: int = 7, target_pct: float = DEFAULT_POLICY.late_target_pct
 ) -> DataFrame:
     """From ``daily_shipments``, every window in which a market's late rate reaches the target.
 

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import elapsed_days
 from ordertide.functions.numbers import cents, finite, ratio
 from ordertide.operators.roles import Roles
+from ordertide.policy import DEFAULT_POLICY, Policy
 
-# A delivery is late after this many days; risk scores beyond this distance from 0 leave the
-# middle tier; the tiers from the lowest scores to the highest.
-LATE_AFTER_DAYS = 3
-TIER_EDGE = 0.5
+# The stock-out risk tiers, from the lowest scores to the highest.
 LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 
 # Each calendar feature and the SQL function that takes it from the order date.
@@ -36,8 +34,8 @@ STANDARD_ROLES = Roles(
 def add_features(
     lines: DataFrame,
     roles: Roles | None = None,
+    policy: Policy = DEFAULT_POLICY,
     scale: Column | None = None,
-    late_after_days: int = LATE_AFTER_DAYS,
 ) -> DataFrame:
     """Add every feature whose inputs ``lines`` has.
 
@@ -48,22 +46,24 @@ def add_features(
     if roles.sales and roles.quantity and scale is None:
         scale = _lazy_scale(lines, roles)
     if roles.order_date and roles.ship_date:
-        lines = add_delivery(lines, roles, late_after_days)
+        lines = add_delivery(lines, roles, policy)
     if roles.sales and roles.quantity:
         lines = add_unit_revenue(lines, roles)
     if roles.sales and roles.profit:
         lines = add_margin(lines, roles)
     if roles.sales and roles.quantity:
-        lines = add_stockout_risk(lines, roles, scale)
+        lines = add_stockout_risk(lines, roles, policy, scale)
     if roles.order_date:
         lines = add_calendar(lines, roles)
     return lines
 
 
-def add_fixed_features(lines: DataFrame, roles: Roles) -> DataFrame:
+def add_fixed_features(
+    lines: DataFrame, roles: Roles, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """``add_features`` for lines that several actions will read: statistics are taken now."""
     scale = fixed_scale(risk_statistics(lines, roles)) if roles.sales and roles.quantity else None
-    return add_features(lines, roles, scale)
+    return add_features(lines, roles, policy, scale)
 
 
 def add_calendar(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -73,12 +73,17 @@ def add_calendar(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
 
 
 def add_delivery(
-    lines: DataFrame, roles: Roles = STANDARD_ROLES, late_after_days: int = LATE_AFTER_DAYS
+    lines: DataFrame, roles: Roles = STANDARD_ROLES, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Add the days from order to shipment and a 0/1 late flag. An unknown delay is not late."""
+    """Add the whole days from order to shipment, and the late flag."""
     delay = elapsed_days(roles.order_date, roles.ship_date)
-    is_late = F.expr(f"if(delivery_delay_days > {late_after_days}, 1L, 0L)")
-    return lines.withColumn("delivery_delay_days", delay).withColumn("is_late_delivery", is_late)
+    return add_late_flag(lines.withColumn("delivery_delay_days", delay), policy)
+
+
+def add_late_flag(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add or refresh the 0/1 flag of lines that have their delay. An unknown delay is not late."""
+    is_late = F.expr(f"if(delivery_delay_days > {policy.late_after_days}, 1L, 0L)")
+    return lines.withColumn("is_late_delivery", is_late)
 
 
 def add_unit_revenue(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
@@ -97,7 +102,10 @@ def add_margin(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:
 
 
 def add_stockout_risk(
-    lines: DataFrame, roles: Roles = STANDARD_ROLES, scale: Column | None = None
+    lines: DataFrame,
+    roles: Roles = STANDARD_ROLES,
+    policy: Policy = DEFAULT_POLICY,
+    scale: Column | None = None,
 ) -> DataFrame:
     """Add or refresh the risk score, z(quantity) - z(sales) to three decimals, and its tier.
 
@@ -113,18 +121,15 @@ def add_stockout_risk(
     return (
         lines.withColumn("risk-scale", _lazy_scale(lines, roles) if scale is None else scale)
         .withColumn("stockout_risk_score", score)
-        .withColumn("stockout_risk_tier", risk_tier("stockout_risk_score"))
+        .withColumn("stockout_risk_tier", risk_tier("stockout_risk_score", policy))
         .drop("risk-scale")
     )
 
 
-def risk_tier(score: str, edge: float = TIER_EDGE) -> Column:
+def risk_tier(score: str, policy: Policy = DEFAULT_POLICY) -> Column:
     """The tier of a score column. A score on an edge belongs to the lower tier; null has none."""
-    return F.expr(
-        f"""CASE WHEN {score} <= {-edge}D THEN '{LOW}'
-        WHEN {score} <= {edge}D THEN '{MEDIUM}'
-        WHEN {score} > {edge}D THEN '{HIGH}' END"""
-    )
+    value, edge = F.col(score), policy.tier_edge
+    return F.when(value <= -edge, LOW).when(value <= edge, MEDIUM).when(value > edge, HIGH)
 
 
 def risk_statistics(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:

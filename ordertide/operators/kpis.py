@@ -7,6 +7,7 @@ from ordertide.functions.numbers import exact_ratio, or_zero, percent, ratio, ro
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.operators.medians import column_medians
 from ordertide.operators.totals import late_percent, mean_delay, totals
+from ordertide.policy import DEFAULT_POLICY
 
 
 def kpi_summary(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def risk_tier_distribution(fact: DataFrame) -> DataFrame:
     return tiers.sortWithinPartitions(F.desc("row_count"), "tier")
 
 
-def regional_breakdown(fact: DataFrame, count: int = 15) -> DataFrame:
+def regional_breakdown(fact: DataFrame, count: int = DEFAULT_POLICY.top_markets) -> DataFrame:
     """The markets with the most sales, best first. ``order_count`` counts lines with sales."""
     columns = [
         F.col("market"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import as_double, round_half_up, settled
 from ordertide.operators import reports
-from ordertide.operators.delivery import LATE_TARGET_PCT
 from ordertide.operators.features import risk_tier
 from ordertide.operators.totals import mean_delay, mean_score, totals
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources.scratch import pinned
 
 # The title of each card, from left to right, and the KPI that it shows.
@@ -31,41 +31,41 @@ def forecast_chart(series: DataFrame) -> DataFrame:
     return series.withColumnsRenamed({"actual_sales": "actual", "forecast_sales": "forecast"})
 
 
-def category_risk_ranking(fact: DataFrame) -> DataFrame:
+def category_risk_ranking(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Categories by mean risk score, highest first, with the tier of that score."""
     return reports.stockout_risk_by_category(fact).select(
         "category",
         F.col("avg_stockout_risk").alias("risk"),
         F.col("total_orders").alias("orders"),
         "high_risk_pct",
-        risk_tier("avg_stockout_risk").alias("tier"),
+        risk_tier("avg_stockout_risk", policy).alias("tier"),
     )
 
 
-def region_late_vs_target(fact: DataFrame, target_pct: float = LATE_TARGET_PCT) -> DataFrame:
+def region_late_vs_target(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Markets by late rate, highest first, and whether the rate as shown is under the target."""
     return reports.delivery_delay_by_region(fact).select(
         "region",
         F.col("late_delivery_rate_pct").alias("late_pct"),
         F.col("revenue_at_risk").alias("revenue"),
-        (F.col("late_delivery_rate_pct") < target_pct).alias("meets_target"),
+        (F.col("late_delivery_rate_pct") < policy.late_target_pct).alias("meets_target"),
     )
 
 
-def seasonality_profile(fact: DataFrame) -> DataFrame:
+def seasonality_profile(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Named months with their index and the extra supply, in percent, that each calls for."""
     index = F.col("seasonality_index")
     buffer = F.when(index > 100, index - 100).when(index <= 100, 0.0)
-    return reports.seasonality_index(fact).select(
+    return reports.seasonality_index(fact, policy).select(
         "month",
         index.alias("index"),
         F.monthname(F.make_date(F.lit(2000), "month", F.lit(1))).alias("month_name"),
-        reports.demand_tier(index).alias("tier"),
+        reports.demand_tier(index, policy).alias("tier"),
         round_half_up(buffer, 1).alias("buffer_pct"),
     )
 
 
-def revenue_delay_quadrant(fact: DataFrame) -> DataFrame:
+def revenue_delay_quadrant(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each category's place against the mean revenue and mean delay of all categories.
 
     High revenue with high delay is where faster logistics pay off most.
@@ -92,7 +92,7 @@ def revenue_delay_quadrant(fact: DataFrame) -> DataFrame:
         "category",
         as_double("revenue"),
         "delay",
-        risk_tier("score").alias("risk"),
+        risk_tier("score", policy).alias("risk"),
         quadrant.alias("quadrant"),
     )
 

@@ -11,6 +11,7 @@ from ordertide.functions.dates import month_number, month_number_of, period_labe
 from ordertide.functions.numbers import as_double, or_zero, percent, ratio
 from ordertide.operators.reports import supply_status
 from ordertide.operators.totals import dated, mean_delay, mean_score, totals
+from ordertide.policy import DEFAULT_POLICY, Policy
 
 
 def demand_vs_supply(lines: DataFrame) -> DataFrame:
@@ -103,13 +104,13 @@ def variance_causes(lines: DataFrame) -> DataFrame:
     )
 
 
-def status_spells(lines: DataFrame) -> DataFrame:
+def status_spells(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The runs of consecutive months in which a category and market kept one supply status."""
     months = totals(dated(lines), "product_type", "market", "order_year", "order_month").select(
         F.col("product_type").alias("category"),
         F.col("market").alias("region"),
         month_number().alias("month"),
-        supply_status(mean_delay(), mean_score()).alias("supply_demand_status"),
+        supply_status(mean_delay(), mean_score(), policy).alias("supply_demand_status"),
         "sales",
     )
     keys = ["category", "region", "supply_demand_status"]

@@ -11,6 +11,7 @@ from ordertide.operators import cleaning
 from ordertide.operators.cleaning import COPIES, Cleaned
 from ordertide.operators.features import add_delivery
 from ordertide.operators.roles import Roles
+from ordertide.policy import DEFAULT_POLICY, Policy
 
 # The conditions under which a line's delay, margin, unit revenue or risk is missing or misleads.
 LINE_RULES = {
@@ -26,7 +27,10 @@ _STATISTICS = ("min", "max", "mean", "stddev")
 
 
 def load_audit(
-    cleaned: Cleaned, roles: Roles | None = None, rejected: DataFrame | None = None
+    cleaned: Cleaned,
+    roles: Roles | None = None,
+    rejected: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """What cleaning did, as ``metric, subject, value`` rows from one pass over the clean rows.
 
@@ -42,7 +46,7 @@ def load_audit(
         _figure("clean_rows", "all", kept),
     ]
     if roles.order_date and roles.ship_date:
-        rows = add_delivery(rows, roles)
+        rows = add_delivery(rows, roles, policy)
         late_rate = percent(F.sum("is_late_delivery"), kept)
         figures.append(_figure("late_delivery_rate_pct", "all", late_rate))
     for name, gap in cleaned.gaps.items():

@@ -16,17 +16,11 @@ from ordertide.operators.totals import (
     mean_score,
     totals,
 )
+from ordertide.policy import DEFAULT_POLICY, Policy
 
-# The supply status labels, most urgent first, and the means above which they apply.
+# The supply status labels, most urgent first, and the labels of a month's demand.
 CRITICAL, WARNING, STABLE = "CRITICAL — Intervene Now", "WARNING — Monitor Closely", "STABLE"
-CRITICAL_DELAY_DAYS = 5
-WARNING_DELAY_DAYS = 3
-RISKY_SCORE = 0.5
-
-# The demand labels, and the seasonality indices beyond which a month is a peak or a low.
 PEAK_DEMAND, LOW_DEMAND, NORMAL_DEMAND = "Peak Demand", "Low Demand", "Normal"
-PEAK_INDEX = 115
-LOW_INDEX = 85
 
 
 def monthly_sales_variance(fact: DataFrame) -> DataFrame:
@@ -82,7 +76,7 @@ def delivery_delay_by_region(fact: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("late_delivery_rate_pct"), "region")
 
 
-def top_products_by_revenue(fact: DataFrame, count: int = 10) -> DataFrame:
+def top_products_by_revenue(fact: DataFrame, count: int = DEFAULT_POLICY.top_products) -> DataFrame:
     """The best-selling products, with their share of the whole table's revenue."""
     all_sales = totals(fact).select("sales").scalar()
     products = totals(fact, "product_name", "product_type").withColumn("revenue", _revenue())
@@ -98,7 +92,7 @@ def top_products_by_revenue(fact: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def supply_demand_gap(fact: DataFrame) -> DataFrame:
+def supply_demand_gap(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Category and market pairs with their ``supply_status``, riskiest and slowest first."""
     report = totals(fact, "product_type", "market").select(
         F.col("product_type").alias("category"),
@@ -108,7 +102,7 @@ def supply_demand_gap(fact: DataFrame) -> DataFrame:
         round_half_up(mean_delay(), 1).alias("avg_delay_days"),
         round_half_up(late_percent(), 1).alias("late_rate_pct"),
         round_half_up(mean_score(), 3).alias("avg_stockout_risk"),
-        supply_status(mean_delay(), mean_score()).alias("supply_demand_status"),
+        supply_status(mean_delay(), mean_score(), policy).alias("supply_demand_status"),
     )
     return report.orderBy(
         F.desc("avg_stockout_risk"), F.desc("avg_delay_days"), "category", "region"
@@ -128,7 +122,7 @@ def shipping_mode_performance(fact: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("on_time_failure_pct"), "shipping_mode")
 
 
-def seasonality_index(fact: DataFrame) -> DataFrame:
+def seasonality_index(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each calendar month's mean line value against the average month, which is 100.
 
     Years are pooled. As the mean is per line, the number of orders in a month has no effect.
@@ -139,7 +133,7 @@ def seasonality_index(fact: DataFrame) -> DataFrame:
         F.col("order_month").alias("month"),
         round_half_up(mean_sales, 2).alias("avg_monthly_sales"),
         round_half_up(index, 1).alias("seasonality_index"),
-        demand_tier(settled(index)).alias("demand_tier"),
+        demand_tier(settled(index), policy).alias("demand_tier"),
     )
     return report.orderBy("month")
 
@@ -152,24 +146,19 @@ def season_ratios(fact: DataFrame, *keys: str) -> DataFrame:
     return totals(dated(fact), *keys, "order_month").withColumn("season_ratio", season_ratio)
 
 
-def supply_status(
-    delay: Column,
-    score: Column,
-    critical_delay: float = CRITICAL_DELAY_DAYS,
-    warning_delay: float = WARNING_DELAY_DAYS,
-    risky_score: float = RISKY_SCORE,
-) -> Column:
+def supply_status(delay: Column, score: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Critical where very slow delivery meets stock-out risk; a warning for either alone."""
-    risky = score > risky_score
+    risky = score > policy.risky_score
     return (
-        F.when((delay > critical_delay) & risky, CRITICAL)
-        .when((delay > warning_delay) | risky, WARNING)
+        F.when((delay > policy.critical_delay_days) & risky, CRITICAL)
+        .when((delay > policy.warning_delay_days) | risky, WARNING)
         .otherwise(STABLE)
     )
 
 
-def demand_tier(index: Column, peak: float = PEAK_INDEX, low: float = LOW_INDEX) -> Column:
+def demand_tier(index: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether a seasonality index marks a peak, a low or a normal month."""
+    peak, low = policy.peak_index, policy.low_index
     return F.when(index > peak, PEAK_DEMAND).when(index < low, LOW_DEMAND).otherwise(NORMAL_DEMAND)
 
 

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.frames import join_matching_nulls
 from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.operators.features import add_features
 from ordertide.operators.ranking import number_rows
 from ordertide.operators.roles import Roles, descriptive_columns
+from ordertide.policy import DEFAULT_POLICY, Policy
 
 FACT_COLUMNS = (
     "line_id",
@@ -37,10 +39,12 @@ FACT_COLUMNS = (
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def build_fact(lines: DataFrame, roles: Roles | None = None) -> DataFrame:
+def build_fact(
+    lines: DataFrame, roles: Roles | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """One fact row per order line. Amounts keep their type, so decimals still sum exactly."""
     roles = roles or Roles.detect(lines.schema)
-    return select_fact(add_features(lines, roles), roles)
+    return select_fact(add_features(lines, roles, policy), roles)
 
 
 def select_fact(enriched: DataFrame, roles: Roles, carried: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +71,7 @@ def dimension(lines: DataFrame, value: str, id_name: str, first_seen: str) -> Da
 
     Ids do not depend on how rows are stored, and the dimension may be of any size.
     """
-    values = lines.groupBy(value).agg(F.min(first_seen).alias("earliest"))
+    values = _first_appearances(lines, value, first_seen)
     return number_rows(values, ["earliest", value], id_name).select(id_name, value)
 
 
@@ -75,7 +79,7 @@ def new_dimension_rows(
     stored: DataFrame, lines: DataFrame, value: str, id_name: str, first_seen: str
 ) -> DataFrame:
     """Dimension rows for the values of ``lines`` that ``stored`` lacks, continuing its ids."""
-    values = lines.groupBy(value).agg(F.min(first_seen).alias("earliest"))
+    values = _first_appearances(lines, value, first_seen)
     unknown = join_matching_nulls(values, stored.select(value), [value], "left_anti")
     next_id = stored.agg(or_zero(F.max(id_name) + 1)).first()[0]
     return number_rows(unknown, ["earliest", value], id_name, next_id).select(id_name, value)
@@ -130,3 +134,17 @@ def linked_totals(
     return join_matching_nulls(with_product, regions, ["market"], "left").select(
         "product_id", "region_id", "year", "line_count", from_cents("cents").alias("total_sales")
     )
+
+
+def _first_appearances(lines: DataFrame, value: str, first_seen: str) -> DataFrame:
+    """Each value with its ``earliest`` position, which is a number or a file and a record in it.
+
+    Spark sorts its input to find the smallest struct, so lines are first cut down to one per value
+    and file with a plain number, which it aggregates by hashing.
+    """
+    position = lines.schema[first_seen].dataType
+    if isinstance(position, StructType):
+        file, record = (F.col(first_seen)[name] for name in position.names)
+        per_file = lines.groupBy(value, file.alias("file")).agg(F.min(record).alias("record"))
+        lines = per_file.select(value, F.struct("file", "record").alias(first_seen))
+    return lines.groupBy(value).agg(F.min(first_seen).alias("earliest"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import changes, features
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds
 from ordertide.sources.store import Table
 from ordertide.streaming.runner import Pace, first_arrivals, run_stream
@@ -55,7 +56,12 @@ def line_states(spark: SparkSession, output: str) -> DataFrame:
 
 
 def score_updates(
-    spark: SparkSession, updates: str, history: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    updates: str,
+    history: str,
+    output: str,
+    pace: Pace = Pace(),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Append each update's stock-out risk, measured against the history, and return the table.
 
@@ -69,8 +75,9 @@ def score_updates(
         statistics.replace(features.risk_statistics(lines))
     live = changes.not_cancelled(feed).select("update_id", "line_id", "sku_id", "sales", "quantity")
     scale = features.fixed_scale(statistics.read())
-    scored = features.add_stockout_risk(first_arrivals(live), scale=scale).drop("sales", "quantity")
-    run_stream(scored, "update", scores.append, output, SCORED_UPDATES, pace)
+    scored = features.add_stockout_risk(first_arrivals(live), policy=policy, scale=scale)
+    risks = scored.drop("sales", "quantity")
+    run_stream(risks, "update", scores.append, output, SCORED_UPDATES, pace)
     return scores.read()
 
 

@@ -5,6 +5,7 @@ small enough to publish whole after every batch, which also withdraws whatever n
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.operators import delivery
 from ordertide.operators.features import add_delivery
+from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds
 from ordertide.sources.store import Table
 from ordertide.streaming.runner import Pace, run_stream
@@ -22,10 +24,14 @@ LATE_RATE_ALERTS = "late_rate_alerts"
 
 
 def track_monthly_sales(
-    spark: SparkSession, history: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    history: str,
+    output: str,
+    pace: Pace = Pace(),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep a table of lines, sales, units and late lines per month and market, and return it."""
-    lines = add_delivery(feeds.stream_feed(spark, history, "order_history", pace.batch_bytes))
+    lines = _arriving_lines(spark, history, pace, policy)
     months = (
         lines.where("order_date IS NOT NULL")
         .groupBy(month_number_of("order_date").alias("period"), "market")
@@ -44,15 +50,24 @@ def track_monthly_sales(
 
 
 def watch_late_rates(
-    spark: SparkSession, history: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    history: str,
+    output: str,
+    pace: Pace = Pace(),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep a table of the weeks in which a market misses the late-delivery target, and return it.
 
     A week starts on every day. An alert is withdrawn when later arrivals bring the rate down.
     """
-    lines = add_delivery(feeds.stream_feed(spark, history, "order_history", pace.batch_bytes))
-    days = delivery.daily_shipments(lines)
-    return _publish(days, delivery.late_rate_alerts, output, LATE_RATE_ALERTS, pace)
+    days = delivery.daily_shipments(_arriving_lines(spark, history, pace, policy))
+    alerts = partial(delivery.late_rate_alerts, target_pct=policy.late_target_pct)
+    return _publish(days, alerts, output, LATE_RATE_ALERTS, pace)
+
+
+def _arriving_lines(spark: SparkSession, history: str, pace: Pace, policy: Policy) -> DataFrame:
+    lines = feeds.stream_feed(spark, history, "order_history", pace.batch_bytes)
+    return add_delivery(lines, policy=policy)
 
 
 def _publish(
