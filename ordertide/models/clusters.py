@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.models.splits import SEED, in_fixed_layout
+from ordertide.operators.totals import sold
 from ordertide.sources.scratch import pinned
 
 Centre = tuple[float, ...]
@@ -44,9 +45,8 @@ def seasonal_clusters(lines: DataFrame, clusters: int = 4, seed: int = SEED) ->
 
 def seasonal_profiles(lines: DataFrame) -> DataFrame:
     """Per SKU, the twelve ``SHARES`` of its sold units by calendar month."""
-    sold = lines.where("sku_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
     by_month = [F.expr(f"sum(if(order_month = {month}, quantity, 0))") for month in range(1, 13)]
-    skus = sold.groupBy("sku_id").agg(
+    skus = sold(lines).groupBy("sku_id").agg(
         F.sum("quantity").alias("total_units"), F.array(*by_month).alias("units")
     )
     return skus.selectExpr(

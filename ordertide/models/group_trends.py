@@ -5,6 +5,7 @@ the months where they have no sales.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +15,7 @@ from ordertide.functions.dates import month_number, period_label
 from ordertide.functions.numbers import cents, from_cents, or_zero
 from ordertide.models.trend import HORIZON_MONTHS, Line
 from ordertide.operators.reports import season_ratios
-from ordertide.operators.totals import dated, summary
-
-
-def month_axis(lines: DataFrame) -> DataFrame:
-    """One row with the sorted ``months`` that have orders, which are twelve a year at most."""
-    months = dated(lines).select(month_number().alias("month")).distinct()
-    return months.selectExpr("sort_array(collect_list(month)) AS months")
+from ordertide.operators.totals import dated, month_axis, summary
 
 
 def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -62,6 +57,39 @@ def seasonal_forecast(lines: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
     )
 
 
+def forecast_intervals(
+    lines: DataFrame, coverage: float = 0.95, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
+    """Each category's trend forecast with the range in which sales should fall.
+
+    The ``standard_error`` combines the scatter of the months around the line with the uncertainty
+    of the line itself, so it grows with the horizon. The range assumes normal errors, and is null
+    for a history of fewer than three months.
+    """
+    category, line = Window.partitionBy("product_type"), Line()
+    sums = {"month_count": "count(*)", "total": "sum(cents)", "moment": "sum(cents * t)"}
+    fits = (
+        _dense_series(lines, ["product_type"])
+        .withColumns({name: F.expr(total).over(category) for name, total in sums.items()})
+        .groupBy("product_type", *sums)
+        .agg(
+            F.sum((F.col("cents") - line.at("t")) ** 2).alias("squared_error"),
+            F.max("month").alias("last_month"),
+        )
+    )
+    leverage = "(1 + 3 * pow(month_count - 1 + 2 * step, 2) / (pow(month_count, 2) - 1))"
+    variance = f"squared_error / (month_count - 2) * (1 + {leverage} / month_count)"
+    points = fits.selectExpr("*", f"explode(sequence(1, {horizon})) AS step").select(
+        F.col("product_type").alias("category"),
+        period_label(F.expr("last_month + step")).alias("period"),
+        from_cents(line.at("month_count - 1 + step")).alias("forecast_sales"),
+        F.expr(f"if(month_count > 2, sqrt({variance}) / 100, NULL) AS standard_error"),
+    )
+    centre = F.col("forecast_sales")
+    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("standard_error")
+    return points.withColumns({"low_sales": centre - reach, "high_sales": centre + reach})
+
+
 def backtest(lines: DataFrame, min_months: int = 12, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The trend's error on unseen months, per category, market and months ahead.
 
@@ -109,5 +137,5 @@ def _dense_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.map_from_entries(entries).alias("by_month"))
         .withColumn("months", month_axis(months).scalar())
         .selectExpr(*keys, "by_month", "posexplode(months) AS (t, month)")
-        .selectExpr(*keys, "t", "coalesce(try_element_at(by_month, month), 0) AS cents")
+        .selectExpr(*keys, "t", "month", "coalesce(try_element_at(by_month, month), 0) AS cents")
     )

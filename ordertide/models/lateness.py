@@ -25,7 +25,7 @@ def predict_lateness(lines: DataFrame, test_months: int = 6) -> DataFrame:
     The model is a logistic regression with one effect per level of each feature. Training lines
     are counted per combination of levels, and the fit iterates over those counts, not the lines.
     """
-    known = shipped(lines).withColumn("size_class", F.expr("floor(log(4, greatest(quantity, 1)))"))
+    known = with_size_class(shipped(lines))
     is_latest = in_latest_months(known, test_months)
     latest = _with_levels(known.where(is_latest))
     cells = pinned(
@@ -52,6 +52,11 @@ def predict_lateness(lines: DataFrame, test_months: int = 6) -> DataFrame:
     return predicted.select("line_id", "is_late_delivery", "late_probability")
 
 
+def with_size_class(lines: DataFrame) -> DataFrame:
+    """Add a ``size_class`` that is 0 for up to three units and rises with every fourfold."""
+    return lines.withColumn("size_class", F.expr("floor(log(4, greatest(quantity, 1) + 0.5D))"))
+
+
 def _with_levels(rows: DataFrame) -> DataFrame:
     """Add the row's features as words such as ``market=North``; null is a level of its own."""
     words = [F.expr(f"concat_ws('=', '{name}', string({name}))") for name in FEATURES]

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number
 from ordertide.functions.numbers import as_double, or_zero
-from ordertide.models.group_trends import month_axis
-from ordertide.operators.totals import dated
+from ordertide.operators.totals import dated, month_axis
 
 
 def smoothed_demand(

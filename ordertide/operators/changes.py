@@ -3,6 +3,8 @@
 Each step gives the same result however often, and in whatever order, changes are delivered.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import exact_sum, or_zero
 from ordertide.operators.features import STANDARD_ROLES, add_late_flag, add_stockout_risk
+from ordertide.operators.ranking import with_next
 from ordertide.operators.star import build_fact
 from ordertide.policy import DEFAULT_POLICY, Policy
 
@@ -41,6 +44,31 @@ def merge_into_fact(
     return add_stockout_risk(add_late_flag(merged, policy), policy=policy).select(fact.columns)
 
 
+def line_versions(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that a line has had, valid from ``valid_from`` until just before ``valid_to``.
+
+    The stored state has no start and no ``update_id``, and a current state has no end. A
+    cancellation only ends the state before it; so does a change that another overrides at once.
+    """
+    distinct = updates.select("update_id", "updated_at", "is_cancelled", *lines.columns).distinct()
+    changed = (
+        not_cancelled(with_next(distinct, "line_id", ["updated_at", "update_id"]))
+        .withColumns({"valid_from": F.col("updated_at"), "valid_to": F.col("next.updated_at")})
+        .where("valid_to IS NULL OR valid_to > valid_from")
+    )
+    first_changes = updates.groupBy("line_id").agg(F.min("updated_at").alias("valid_to"))
+    stored = lines.join(first_changes, "line_id", "left")
+    return stacked(stored, changed).select(*lines.columns, "update_id", "valid_from", "valid_to")
+
+
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """From ``line_versions``, the lines as they stood then, to explain what a report once said."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    goes_on = F.isnull("valid_to") | (F.col("valid_to") > then)
+    return versions.where(has_begun & goes_on).drop("update_id", "valid_from", "valid_to")
+
+
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Lines and sales per month and market, as yet the same before and after any change."""
     return _with_restatement(_monthly(lines.withColumn("lines", F.lit(1)), "before"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import cents, from_cents, percent
-from ordertide.operators.ranking import SLICE, in_ordered_slices
+from ordertide.operators.ranking import SLICE, in_ordered_slices, with_next
 from ordertide.operators.totals import shipped
 from ordertide.policy import DEFAULT_POLICY
 
@@ -82,11 +82,7 @@ def customer_timeline(lines: DataFrame) -> DataFrame:
     Orders are cut into equal slices by customer and time, each customer's stretch of a slice is
     summarised in five numbers, and those summaries, at most one per slice, are chained.
     """
-    orders = (
-        lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("customer_id", "order_id")
-        .agg(F.min("order_date").alias("ordered_at"), F.max("is_late_delivery").alias("is_late"))
-    )
+    orders = _customer_orders(lines)
     stretches = _stretches(in_ordered_slices(orders, ["customer_id", "ordered_at", "order_id"]))
     stretch = F.struct(SLICE, "orders", "late", "opening", "closing", "longest")
     no_streak = _streaks(F.lit(0).cast("long"), F.lit(0).cast("long"))
@@ -98,6 +94,31 @@ def customer_timeline(lines: DataFrame) -> DataFrame:
     return customers.select("customer_id", "order_count", "late_orders", "streaks.*")
 
 
+def repeat_rates(lines: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per year, how often customers ordered again soon after a late and after a punctual order.
+
+    Orders of the history's last ``within_days`` are left out, as their outcome is still open.
+    """
+    orders = with_next(_customer_orders(lines), "customer_id", ["ordered_at", "order_id"])
+    deadline = F.col("ordered_at") + F.make_dt_interval(F.lit(within_days))
+    came_back = F.count_if(F.col("next.ordered_at") <= deadline)
+    return (
+        orders.where(deadline <= lines.select(F.max("order_date")).scalar())
+        .groupBy(F.expr("bigint(year(ordered_at)) AS year"), F.expr("is_late = 1 AS was_late"))
+        .agg(F.count("*").alias("order_count"), came_back.alias("repeat_count"))
+        .withColumn("repeat_pct", percent("repeat_count", "order_count"))
+    )
+
+
+def _customer_orders(lines: DataFrame) -> DataFrame:
+    """One row per order of a known customer: when it was placed, and whether any line was late."""
+    return (
+        lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_id", "order_id")
+        .agg(F.min("order_date").alias("ordered_at"), F.max("is_late_delivery").alias("is_late"))
+    )
+
+
 def _stretches(sliced_orders: DataFrame) -> DataFrame:
     """Per slice and customer: the counts, and the late runs at the start, the end and at most."""
     keys = ["customer_id", SLICE]

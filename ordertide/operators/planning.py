@@ -3,16 +3,21 @@
 Windows run over monthly totals, so the calendar bounds every partition.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number, month_number_of, period_label
 from ordertide.functions.numbers import as_double, or_zero, percent, ratio
+from ordertide.operators.ranking import with_next
 from ordertide.operators.reports import supply_status
 from ordertide.operators.totals import dated, mean_delay, mean_score, totals
 from ordertide.policy import DEFAULT_POLICY, Policy
 
+_PLAN_KEYS = ("year", "quarter", "category", "region")
+
 
 def demand_vs_supply(lines: DataFrame) -> DataFrame:
     """Units ordered and shipped per category and month, and the backlog that builds up.
@@ -57,21 +62,11 @@ def actuals_vs_plan(lines: DataFrame, plan_entries: DataFrame) -> DataFrame:
     Both sides are stacked and summed rather than joined, which keeps quarters that have only a
     plan or only orders and lets null match null.
     """
-    keys = ["year", "quarter", "category", "region"]
-    actuals = (
-        totals(dated(lines), "order_year", "order_quarter", "product_type", "market")
-        .select("order_year", "order_quarter", "product_type", "market", "sales")
-        .toDF(*keys, "actual")
-    )
-    targets = (
-        latest_per_key(plan_entries, ["plan_line_id"], "issued_at", "entry_id")
-        .select("plan_year", "plan_quarter", "product_type", "market", "planned_sales")
-        .toDF(*keys, "planned")
-    )
+    targets = _as_targets(latest_per_key(plan_entries, ["plan_line_id"], "issued_at", "entry_id"))
     actual, planned = or_zero(F.sum("actual")), F.sum("planned")
     return (
-        stacked(actuals, targets)
-        .groupBy(keys)
+        stacked(_quarterly_actuals(lines), targets)
+        .groupBy(*_PLAN_KEYS)
         .agg(
             as_double(actual).alias("actual_sales"),
             as_double(planned).alias("planned_sales"),
@@ -81,6 +76,43 @@ def actuals_vs_plan(lines: DataFrame, plan_entries: DataFrame) -> DataFrame:
     )
 
 
+def plan_accuracy(
+    lines: DataFrame, plan_entries: DataFrame, days_ahead: Sequence[int] = (60, 30, 0)
+) -> DataFrame:
+    """How far off each quarter's plan was, as it stood some days before the quarter began.
+
+    Later revisions do not count, since stock had been ordered by then. ``bias_pct`` is the net
+    excess of the plan over sales. ``error_pct`` adds up the misses of all categories and markets
+    whatever their sign, so they cannot cancel. Quarters without orders are left out.
+    """
+    leads = F.explode(F.lit(list(days_ahead)).cast("array<bigint>"))
+    first_month = "try_cast(plan_year AS int), try_cast(plan_quarter * 3D - 2 AS int)"
+    start = f"try_make_timestamp_ntz({first_month}, 1, 0, 0, 0)"
+    in_force = (
+        with_next(plan_entries, "plan_line_id", ["issued_at", "entry_id"])
+        .withColumn("days_ahead", leads)
+        .withColumn("cutoff", F.expr(f"{start} - make_dt_interval(int(days_ahead))"))
+        .where("issued_at <= cutoff AND (next IS NULL OR next.issued_at > cutoff)")
+    )
+    actual, planned = or_zero(F.sum("actual")), or_zero(F.sum("planned"))
+    cells = (
+        stacked(_quarterly_actuals(lines).withColumn("days_ahead", leads), _as_targets(in_force))
+        .groupBy(*_PLAN_KEYS, "days_ahead")
+        .agg(
+            F.sum("actual").alias("actual"),
+            planned.alias("planned"),
+            F.abs(planned - actual).alias("miss"),
+        )
+    )
+    quarters = cells.groupBy("year", "quarter", "days_ahead").agg(
+        as_double(planned).alias("planned_sales"),
+        as_double(F.sum("actual")).alias("actual_sales"),
+        percent(planned - actual, actual).alias("bias_pct"),
+        percent(F.sum("miss"), actual).alias("error_pct"),
+    )
+    return quarters.where("actual_sales IS NOT NULL")
+
+
 def variance_causes(lines: DataFrame) -> DataFrame:
     """Each category's change in sales since its previous month, split into volume and price.
 
@@ -135,3 +167,15 @@ def status_spells(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
         "month_count",
         "total_revenue",
     )
+
+
+def _quarterly_actuals(lines: DataFrame) -> DataFrame:
+    """The ``actual`` sales of every combination of the plan's keys that has order lines."""
+    keys = ["order_year", "order_quarter", "product_type", "market"]
+    return totals(dated(lines), *keys).select(*keys, or_zero("sales")).toDF(*_PLAN_KEYS, "actual")
+
+
+def _as_targets(entries: DataFrame) -> DataFrame:
+    """Plan entries with their keys named as in ``_quarterly_actuals``, and a ``planned`` amount."""
+    keys = dict(zip(["plan_year", "plan_quarter", "product_type", "market"], _PLAN_KEYS))
+    return entries.withColumnsRenamed({**keys, "planned_sales": "planned"})

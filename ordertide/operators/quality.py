@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import as_double, or_zero, percent
+from ordertide.functions.dates import month_number_of, period_label
+from ordertide.functions.numbers import as_double, cents, or_zero, percent
 from ordertide.functions.text import stripped
 from ordertide.operators import cleaning
 from ordertide.operators.cleaning import COPIES, Cleaned
 from ordertide.operators.features import add_delivery
 from ordertide.operators.roles import Roles
+from ordertide.operators.totals import dated
 from ordertide.policy import DEFAULT_POLICY, Policy
 
 # The conditions under which a line's delay, margin, unit revenue or risk is missing or misleads.
@@ -113,6 +115,32 @@ def double_bookings(lines: DataFrame) -> DataFrame:
     )
 
 
+def close_completeness(
+    lines: DataFrame, days_after: Sequence[int] = (0, 3, 7, 30, 90)
+) -> DataFrame:
+    """How much of each month's lines and sales had been loaded some days after it ended.
+
+    Lines arrive late, so a fresh month looks weaker than it is and pulls the trend down. This
+    shows how long to wait before a month can be trusted.
+    """
+    wait = F.datediff(F.to_date("loaded_at"), F.last_day("order_date"))
+    arrivals = (
+        dated(lines)
+        .groupBy(month_number_of("order_date").alias("month"), wait.alias("wait"))
+        .agg(F.count("*").alias("lines"), F.sum(cents(lines, "sales")).alias("sales"))
+    )
+
+    def share_loaded(name: str) -> Column:
+        loaded = F.sum(F.when(F.col("wait") <= F.col("days_after"), F.col(name)))
+        return percent(or_zero(loaded), F.sum(name)).alias(f"{name}_pct")
+
+    return (
+        arrivals.withColumn("days_after", F.explode(F.lit(list(days_after)).cast("array<bigint>")))
+        .groupBy(period_label(F.col("month")).alias("period"), "days_after")
+        .agg(share_loaded("lines"), share_loaded("sales"))
+    )
+
+
 def profile_columns(frame: DataFrame) -> DataFrame:
     """Null and exact distinct counts of every column; range, mean and deviation of measures."""
     frame = cleaning.null_non_finite(frame)

@@ -1,7 +1,7 @@
-"""Row numbers and running totals over a whole table, without sending it through one task.
+"""Row numbers, running totals and successors, without sending a table or a key through one task.
 
-A window with no partition key would do that. Instead the rows are range-partitioned into
-ordered slices, each slice is handled on its own, and the totals of earlier slices are added.
+A window would do that. Instead the rows are range-partitioned into ordered slices, and each slice
+is handled on its own, with one row that tells it what it needs to know of the others.
 """
 
 from collections.abc import Sequence
@@ -30,11 +30,7 @@ def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Add a column that numbers the rows in ``order`` from ``start``, without gaps."""
-    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    sliced = pinned(
-        in_ordered_slices(frame, order).sortWithinPartitions(*order).withColumn(name, index)
-    )
-    numbered = _with_other_slices(sliced, {name: F.lit(1)})
+    numbered = _with_other_slices(_indexed_slices(frame, order, name), {name: F.lit(1)})
     return numbered.select(*frame.columns, F.expr(f"{start} + earlier_{name} + {name} AS {name}"))
 
 
@@ -52,7 +48,35 @@ def running_totals(
         for name, amount in amounts.items()
     ]
     grand_totals = [f"all_{name}" for name in amounts]
-    return _with_other_slices(sliced, amounts).select(*frame.columns, *totals, *grand_totals)
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    with_offsets = _with_other_slices(sliced, amounts).repartitionById(slices, SLICE)
+    return with_offsets.select(*frame.columns, *totals, *grand_totals)
+
+
+def with_next(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``next``, a struct of the ``order`` columns of the key's following row, if it has one.
+
+    This is ``lead`` for keys of any size. The key must not be null.
+    """
+    sliced, position = _indexed_slices(frame, [key, *order], "index_in_slice"), F.struct(*order)
+    # Every slice hands its first row back to the slice before it, where that key may have begun.
+    handed_back = sliced.where("index_in_slice = 0").select(
+        key, F.lag(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), position.alias("handed_back")
+    )
+    in_slice = F.lead(position).over(Window.partitionBy(key, SLICE).orderBy(*order))
+    return (
+        sliced.withColumn("next", in_slice)
+        .join(F.broadcast(handed_back), [key, SLICE], "left")
+        .select(*frame.columns, F.coalesce("next", "handed_back").alias("next"))
+    )
+
+
+def _indexed_slices(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Pinned ordered slices, with a column that counts each slice's rows from 0."""
+    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+    ordered = in_ordered_slices(frame, order).sortWithinPartitions(*order)
+    return pinned(ordered.withColumn(name, index))
 
 
 def _with_other_slices(sliced: DataFrame, amounts: dict[str, Column]) -> DataFrame:

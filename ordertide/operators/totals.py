@@ -7,6 +7,7 @@ Reports are ratios of sums and counts, so they come out the same from the fact t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.dates import month_number
 from ordertide.functions.numbers import exact_sum, percent, ratio
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.sources.scratch import pinned
@@ -72,6 +73,17 @@ def shipped(lines: DataFrame) -> DataFrame:
     return lines.where("order_date IS NOT NULL AND ship_date IS NOT NULL")
 
 
+def sold(lines: DataFrame) -> DataFrame:
+    """The dated order lines that take units of a known SKU out of stock: no fees, no returns."""
+    return lines.where("sku_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
+
+
+def month_axis(lines: DataFrame) -> DataFrame:
+    """One row with the sorted ``months`` that have orders, which are twelve a year at most."""
+    months = dated(lines).select(month_number().alias("month")).distinct()
+    return months.selectExpr("sort_array(collect_list(month)) AS months")
+
+
 def mean_margin() -> Column:
     """The unweighted mean of the lines' margins, from ``totals``."""
     return ratio("margin_sum", "margin_count")

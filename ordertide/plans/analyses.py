@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import delivery, planning, products, sketches
+from ordertide.operators import delivery, demand, fulfilment, planning, products, sketches
 from ordertide.plans.inputs import history, order_lines
 from ordertide.plans.preparation import clean_orders
 from ordertide.sources import feeds
@@ -82,3 +82,44 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_late_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that account for at least half a percent of all late lines."""
     return sketches.frequent_late_skus(order_lines(spark, data_dir))
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a SKU stopped selling for longer than chance explains, and their cost."""
+    return demand.suspected_stockouts(history(spark, data_dir))
+
+
+def sku_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a SKU sold far more units than it had lately."""
+    return demand.demand_spikes(history(spark, data_dir))
+
+
+def sku_demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's ABC class, and whether its demand is smooth, erratic, intermittent or lumpy."""
+    return demand.demand_classes(order_lines(spark, data_dir))
+
+
+def plan_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and error of each quarter's plan as it stood 60, 30 and 0 days ahead."""
+    entries = feeds.load(spark, data_dir, "plan_entries")
+    return planning.plan_accuracy(order_lines(spark, data_dir), entries)
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of whole orders that shipped on time and in full, per month and market."""
+    return fulfilment.order_fulfilment(order_lines(spark, data_dir))
+
+
+def time_to_ship_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of shipping within so many days, per market and mode, open lines included."""
+    return fulfilment.time_to_ship(history(spark, data_dir))
+
+
+def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, value and age of each market's unshipped lines at every month's end."""
+    return fulfilment.backlog_aging(history(spark, data_dir))
+
+
+def repeat_orders_after_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers order again within 90 days of a late and of a punctual order."""
+    return delivery.repeat_rates(order_lines(spark, data_dir))

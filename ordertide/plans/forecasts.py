@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.frames import as_metric_rows, stacked
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs import forecasting
-from ordertide.models import group_trends, robust_trend, smoothing, trend
+from ordertide.models import best_fit, group_trends, intermittent, robust_trend, smoothing, trend
 from ordertide.operators import panels
 from ordertide.plans.inputs import fact_warehouse, history, order_lines, scored_lines
 from ordertide.sources.scratch import new_folder
@@ -67,6 +67,21 @@ def smoothed_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.smoothed_demand(order_lines(spark, data_dir))
 
 
+def category_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six months of each category's trend, with the range that should hold 95% of outcomes."""
+    return group_trends.forecast_intervals(order_lines(spark, data_dir))
+
+
+def intermittent_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per SKU, as the chance of any demand times its likely size."""
+    return intermittent.intermittent_forecast(order_lines(spark, data_dir))
+
+
+def best_fit_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per SKU, by whichever of five methods did best in recent months."""
+    return best_fit.best_fit_forecast(history(spark, data_dir))
+
+
 def write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast report written straight from the order lines, as JSON text per section."""
     report = forecasting.write_report(scored_lines(spark, data_dir), new_folder(spark, "report"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs.model_selection import tune_and_save
-from ordertide.models import clusters, delay_effects, lateness, sales_model, splits
+from ordertide.models import clusters, delay_effects, drift, lateness, sales_model, splits
 from ordertide.models.sales_model import SalesModel
 from ordertide.plans.inputs import history, order_lines, scored_lines
 from ordertide.sources.scratch import new_folder
@@ -68,3 +68,8 @@ def delay_bottleneck_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs in four groups of similar seasonal demand."""
     return clusters.seasonal_clusters(order_lines(spark, data_dir))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of each model input has moved in the latest six months."""
+    return drift.input_drift(order_lines(spark, data_dir))

@@ -81,5 +81,10 @@ def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_bookings(feeds.load(spark, data_dir, "order_history"))
 
 
+def month_close_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's lines and sales that had arrived 0 to 90 days after its end."""
+    return quality.close_completeness(feeds.load(spark, data_dir, "order_history"))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.load(spark, data_dir, "raw_orders")

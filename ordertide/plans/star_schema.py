@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs import maintenance, warehouse
-from ordertide.operators import features, star
+from ordertide.operators import changes, features, star
 from ordertide.plans.inputs import fact_warehouse, history
-from ordertide.sources.feeds import feed_path
+from ordertide.sources.feeds import feed_path, load
 from ordertide.sources.scratch import new_folder
 
 
@@ -99,3 +99,11 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warehouse")
     maintenance.store_monthly_totals(spark, lines, folder)
     return decimals_as_doubles(maintenance.refresh_monthly_totals(spark, lines, updates, folder))
+
+
+def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every line's dates, product, market and amounts, and when it was valid."""
+    tracked = ["sku_id", "order_date", "ship_date", "product_type", "market", "sales", "quantity"]
+    lines = history(spark, data_dir).select("line_id", *tracked)
+    updates = load(spark, data_dir, "order_updates")
+    return decimals_as_doubles(changes.line_versions(lines, updates))

@@ -8,9 +8,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.operators import delivery, products
+from ordertide.operators import delivery, demand, products
 from ordertide.operators.medians import column_medians, group_medians
-from ordertide.operators.ranking import number_rows, running_totals
+from ordertide.operators.ranking import number_rows, running_totals, with_next
 from ordertide.operators.skew import HotKeys
 from ordertide.plans import ingest
 from ordertide.plans.inputs import order_lines
@@ -78,6 +78,12 @@ def test_numbers_and_running_totals_continue_across_slices(spark):
     assert totals == [(*pair, 499_500) for pair in enumerate(accumulate(range(1000)))]
 
 
+def test_successors_continue_across_slices_but_not_across_keys(spark):
+    frame = spark.range(1000).selectExpr("id", "if(id < 700, 0, id div 10) AS key").repartition(5)
+    following = dict(rows_of(with_next(frame, "key", ["id"]).select("id", "next.id")))
+    assert following == {n: None if n >= 699 and n % 10 == 9 else n + 1 for n in range(1000)}
+
+
 def test_a_streak_may_span_many_slices(spark):
     delays = [9] * 30 + [1] + [9] * 320 + [1] * 2 + [9] * 147
     lines = enriched(spark, [line(delay=delay) for delay in delays] + [line(customer_id=2)])
@@ -89,6 +95,8 @@ def test_a_streak_may_span_many_slices(spark):
     ("name", "analysis"),
     [
         ("customer_delivery_timeline", delivery.customer_timeline),
+        ("repeat_orders_after_delay", delivery.repeat_rates),
+        ("sku_demand_classes", demand.demand_classes),
         ("product_pareto", products.product_pareto),
         ("loss_making_lines", lambda lines: products.loss_making_lines(lines, hot_above=20)),
     ],
