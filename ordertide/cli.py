@@ -37,6 +37,7 @@ COMMANDS = {
     "folders": warehouse.list_folders,
     "build-star": warehouse.build_star,
     "tune-forest": model_selection.tune_forest,
+    "predict-sales": model_selection.predict_sales,
     "load-partner-files": partners.load_partner_files,
     "any-layout-etl": partners.run_any_layout_etl,
     "upsert-fact": maintenance.upsert_fact,
@@ -62,7 +63,7 @@ ARGUMENT_HELP = {
     "warehouse": "the folder of the star schema",
     "output": "the folder for the results",
     "statement": "one Spark SQL statement",
-    "query": "the name of a query, such as product_pareto",
+    "query": "the name of one of the queries below",
     "data_dir": "the folder of Parquet feeds",
 }
 
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the start of its result. Returns the exit status."""
     arguments = _parse(argv)
     job, cores, shown = (arguments.pop(name) for name in ("job", "local", "show"))
-    logging.basicConfig(format="%(message)s")
+    logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = job(build_session(f"ordertide {job.__name__}", cores), **arguments)
@@ -110,7 +111,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        _add_parameters(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            epilog=catalogue.listing() if job is catalogue.store_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_parameters(command, job)
     return parser
 
 

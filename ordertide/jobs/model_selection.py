@@ -1,4 +1,4 @@
-"""Tuning the sales forest and keeping the winner."""
+"""Tuning the sales forest, keeping the winner and putting it to use."""
 
 import uuid
 from dataclasses import asdict
@@ -7,13 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.errors import MissingInputError
 from ordertide.functions.numbers import as_double
 from ordertide.jobs.warehouse import read_fact
 from ordertide.models import tuning
+from ordertide.models.forest import Forest
+from ordertide.models.sales_model import TIER_CODE, encode_risk_tier
 from ordertide.sources import files
 from ordertide.sources.store import Table
 
 TUNING_RESULTS = "tuning_results"
+PREDICTED_SALES = "predicted_sales"
 
 
 def tune_forest(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
@@ -25,7 +29,8 @@ def tune_and_save(fact: DataFrame, output: str) -> DataFrame:
     """``tune_forest`` for facts that need not be stored.
 
     The winner's row has the ``model_path`` for ``RandomForestRegressionModel.load``, the order of
-    its ``features``, and its error on the test rows, which played no part in the choice.
+    its ``features`` and of the coded ``tiers``, and its error on the test rows, which played no
+    part in the choice.
     """
     spark, outcome = fact.sparkSession, tuning.tune(fact)
     forest = outcome.model.forest
@@ -39,6 +44,7 @@ def tune_and_save(fact: DataFrame, output: str) -> DataFrame:
     winner_only = {
         "test_rmse": outcome.model.metrics().select("rmse").scalar(),
         "features": F.lit(",".join(forest.features)),
+        "tiers": F.lit(",".join(outcome.model.tiers)),
         "model_path": F.lit(model_path).cast("string"),
     }
     results = Table(spark, output, TUNING_RESULTS)
@@ -48,3 +54,24 @@ def tune_and_save(fact: DataFrame, output: str) -> DataFrame:
         .withColumns({name: F.when(F.col("is_best"), value) for name, value in winner_only.items()})
     )
     return results.read()
+
+
+def predict_sales(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+    """Store the sales that the tuned forest expects of each stored fact, and return them.
+
+    The model is the one that ``tune_forest`` last saved in ``output``; the warehouse may have
+    changed since, or be another. Facts that lack a feature are left out.
+    """
+    winner = Table(spark, output, TUNING_RESULTS).read().where("is_best").first()
+    if not winner.model_path:
+        raise MissingInputError(f"the last tuning in {output} had no rows, and saved no model")
+    features = winner.features.split(",")
+    inputs = ["stockout_risk_tier" if name == TIER_CODE else name for name in features]
+    fact = read_fact(spark, warehouse, *inputs)
+    if winner.tiers:
+        fact = encode_risk_tier(fact, winner.tiers.split(","))
+    identity = [name for name in ("line_id", "sales") if name in fact.columns]
+    rows = fact.select(*identity, *features).dropna(subset=features)
+    predictions = Table(spark, output, PREDICTED_SALES)
+    predictions.replace(Forest.load(winner.model_path, features).predict(rows))
+    return predictions.read()

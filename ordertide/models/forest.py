@@ -68,6 +68,11 @@ class Forest:
         model = regressor.fit(_assembled(in_fixed_layout(cells, key, count), features))
         return cls(model, list(features), tuple(label_range))
 
+    @classmethod
+    def load(cls, path: str, features: Sequence[str]) -> "Forest":
+        """A forest from the saved MLlib model that was fitted to ``features``."""
+        return cls(RandomForestRegressionModel.load(path), list(features), (None, None))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the range of the training labels; null without a model."""
         if self.model is None:

@@ -62,6 +62,12 @@ class SalesModel:
         cells = condense(rows, features, bags)
         return cls(rows, cells, Forest.fit(cells.where(f"split = '{TRAIN}'"), features, settings))
 
+    @property
+    def tiers(self) -> list[str]:
+        """The risk tiers in the order of their codes; none if the tier is not a feature."""
+        is_used = TIER_CODE in self.forest.features
+        return self.rows.schema[TIER_CODE].metadata["tiers"] if is_used else []
+
     def predictions(self) -> DataFrame:
         """Every row's label and split, with a prediction for the test rows only."""
         key = [name for name in self.rows.columns if name == "line_id"]
@@ -103,12 +109,15 @@ def can_train(fact: DataFrame) -> bool:
     return not {*CALENDAR_FEATURES, "stockout_risk_tier"}.isdisjoint(fact.columns)
 
 
-def encode_risk_tier(fact: DataFrame) -> DataFrame:
-    """Add a code that numbers the tiers that occur, four at most, alphabetically from 0."""
+def encode_risk_tier(fact: DataFrame, tiers: list[str] | None = None) -> DataFrame:
+    """Add a code that numbers the tiers that occur, four at most, alphabetically from 0.
+
+    The column's metadata lists those ``tiers``. Pass them again to code other facts alike.
+    """
     tier = F.coalesce("stockout_risk_tier", F.lit(NO_TIER))
-    classes = sorted(row[0] for row in fact.select(tier).distinct().collect())
-    code = F.array_position(F.lit(classes or [NO_TIER]), tier) - 1
-    return fact.withColumn(TIER_CODE, code)
+    tiers = tiers or sorted(row[0] for row in fact.select(tier).distinct().collect()) or [NO_TIER]
+    code = F.array_position(F.lit(tiers), tier) - 1
+    return fact.drop(TIER_CODE).select("*", code.alias(TIER_CODE, metadata={"tiers": tiers}))
 
 
 def model_rows(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

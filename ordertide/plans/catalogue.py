@@ -27,6 +27,11 @@ QUERIES = {
 }
 
 
+def listing() -> str:
+    """Every query's name, with the question that it answers below it."""
+    return "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def store_query(spark: SparkSession, query: str, data_dir: str, output: str) -> DataFrame:
     """Store the result of a ready-made query under the query's name, and return it."""
     if query not in QUERIES:

@@ -13,6 +13,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -31,6 +32,8 @@ MANIFEST = "_manifest.json"
 # The label of contents that need no particular one.
 WHOLE = "all"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -152,6 +155,7 @@ class Table:
         self._written.append(folder)
         parts = {**kept, label: version}
         self._commit(version, {"parts": parts, "schema": frame.schema.jsonValue()})
+        log.info("stored %s in %s", self.name, folder)
 
     def _commit(self, version: str, manifest: dict) -> None:
         path = files.join(self.path, version, MANIFEST)

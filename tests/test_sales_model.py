@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from ordertide.jobs.model_selection import tune_and_save
+from ordertide.errors import MissingInputError
+from ordertide.jobs.model_selection import predict_sales, tune_and_save
+from ordertide.jobs.warehouse import store_fact
 from ordertide.models import sales_model
 from ordertide.models.sales_model import SalesModel
 from ordertide.plans import forecasts, learning
@@ -129,3 +131,14 @@ def test_tuning_keeps_the_candidate_with_the_least_error(spark, awkward_dir, tmp
     assert best.cv_rmse == min(row.cv_rmse for row in results) and best.test_rmse > 0
     kept = RandomForestRegressionModel.load(best.model_path)
     assert (kept.getNumTrees, kept.getMaxDepth()) == (best.trees, best.max_depth)
+
+
+def test_a_saved_model_codes_the_tiers_of_other_facts_as_it_learnt_them(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(MissingInputError, match="tuning_results"):
+        predict_sales(spark, folder, folder)
+    lines = enriched(spark, [line(sales=10, quantity=9), line(sales=90, quantity=1)] * 200)
+    tune_and_save(lines, folder)
+    store_fact(lines.where("stockout_risk_tier = 'Low'"), folder)
+    predicted = predict_sales(spark, folder, folder).groupBy("prediction").count()
+    assert rows_of(predicted) == [(pytest.approx(90, abs=10), 200)]

@@ -188,3 +188,9 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
     assert "positional arguments" in capsys.readouterr().out
+
+
+def test_the_query_command_lists_the_queries(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    assert forecasts.trend_backtest.__doc__ in capsys.readouterr().out
