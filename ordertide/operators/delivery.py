@@ -123,18 +123,16 @@ def _stretches(sliced_orders: DataFrame) -> DataFrame:
     """Per slice and customer: the counts, and the late runs at the start, the end and at most."""
     keys = ["customer_id", SLICE]
     in_time_order = Window.partitionBy(keys).orderBy("ordered_at", "order_id")
-    # Late orders in a row have the same number of punctual orders before them.
-    runs = (
-        sliced_orders.withColumn("run", F.sum(1 - F.col("is_late")).over(in_time_order))
-        .groupBy(*keys, "run")
-        .agg(F.count("*").alias("orders"), F.sum("is_late").alias("length"))
-    )
-    return runs.groupBy(keys).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("length").alias("late"),
-        F.sum(F.when(F.col("run") == 0, F.col("length")).otherwise(0)).alias("opening"),
-        F.max_by("length", "run").alias("closing"),
-        F.max("length").alias("longest"),
+    so_far = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_punctual = F.expr("max(if(is_late = 0, place, 0))").over(so_far)
+    placed = sliced_orders.withColumn("place", F.row_number().over(in_time_order))
+    streaks = placed.withColumn("streak", F.col("place") - last_punctual)
+    return streaks.groupBy(keys).agg(
+        F.count("*").alias("orders"),
+        F.sum("is_late").alias("late"),
+        F.expr("count_if(streak = place) AS opening"),
+        F.max_by("streak", "place").alias("closing"),
+        F.max("streak").alias("longest"),
     )
 
 

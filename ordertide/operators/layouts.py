@@ -15,7 +15,7 @@ from ordertide.functions.csv_fields import is_number, number_or_null, padded_fie
 from ordertide.functions.dates import DATE_TEXT, parsed_timestamp
 from ordertide.functions.numbers import or_zero
 from ordertide.functions.text import stripped, tidied
-from ordertide.operators.cleaning import COPIES, FIRST_SEEN, count_copies
+from ordertide.operators.cleaning import COPIES, FIRST_SEEN, count_copies, parse_dates
 from ordertide.operators.features import STANDARD_ROLES
 from ordertide.operators.medians import group_medians
 from ordertide.operators.roles import (
@@ -38,6 +38,7 @@ CARRIED = ("file_id", "record_no", "layout_id", "extras")
 MAX_PLAN_BYTES = 64 << 20
 
 _ROLE_COLUMNS = asdict(STANDARD_ROLES)
+_KINDS = {column: ROLE_RULES[role][1][0] for role, column in _ROLE_COLUMNS.items()}
 _STANDARD_COLUMNS = (*_ROLE_COLUMNS.values(), *DESCRIPTIVE_NAMES)
 
 
@@ -65,7 +66,7 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     layouts_with = plans.agg(*[F.count(_place(name)) for name in _STANDARD_COLUMNS]).first()
     present = [name for name, count in zip(_STANDARD_COLUMNS, layouts_with) if count]
 
-    lines = _with_plans(distinct, plans).select(
+    picked = _with_plans(distinct, plans).select(
         FIRST_SEEN,
         F.col(FIRST_SEEN)["file_id"].alias("file_id"),
         F.col(FIRST_SEEN)["record_no"].alias("record_no"),
@@ -74,6 +75,7 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
         _extras().alias("extras"),
         (_place("order_date") + _place("ship_date")).isNotNull().alias("has_both_dates"),
     )
+    lines = parse_dates(picked, [name for name in present if _KINDS.get(name) == DATE])
     roles = Roles(**{role: name for role, name in _ROLE_COLUMNS.items() if name in present})
     rejected = staged.where("rejection IS NOT NULL").select("rejection.*")
     return Harmonized(scratch.stage(lines), roles, _catalogue(plans), rejected)
@@ -166,13 +168,12 @@ def _place(name: str) -> Column:
 
 
 def _standard_value(name: str) -> Column:
-    """The clean value of a standard column."""
+    """The clean value of a standard column; for a date, the text to parse."""
     position = _place(name)
     field = F.get("fields", position)
-    kinds = {column: ROLE_RULES[role][1][0] for role, column in _ROLE_COLUMNS.items()}
-    if kinds.get(name) == DATE:
-        return parsed_timestamp(stripped(field))
-    if kinds.get(name) == NUMBER:
+    if _KINDS.get(name) == DATE:
+        return field
+    if _KINDS.get(name) == NUMBER:
         return F.coalesce(number_or_null(field), F.get("columns", position)["median"])
     return F.when(position.isNotNull(), tidied(field))
 

@@ -1,34 +1,46 @@
-"""Approximate answers with a stated error, from fixed-size sketches that merge across tasks."""
+"""Approximate answers with a stated error, from fixed-size sketches that merge across tasks.
+
+A sketch is small, but a large scan yields a million of them, too many for the one task that would
+merge a group's. They are merged in two steps instead, first among neighbouring scan tasks.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import finite
+from ordertide.functions.numbers import finite, or_zero
 from ordertide.operators.cleaning import Gap, measure_columns
+from ordertide.operators.totals import dated
 
+TASKS_PER_MERGE = 256
 COUNTERS_PER_ANSWER = 50
 
 
-def approximate_medians(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_medians(frame: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """Per measure, exact value and missing counts and a ``fill_value``, all in a single pass.
 
-    The fill value's rank is off the middle by at most one ``accuracy``-th of the values.
+    The fill value comes from a KLL sketch. In 99 of 100 runs its rank is off the middle by less
+    than three ``sketch_size``-ths of the values; with no more values than that size it is exact.
     """
-
-    def describe(name: str) -> Column:
-        value = finite(name)
-        return F.struct(
+    partial, described = [], []
+    for number, name in enumerate(measure_columns(frame)):
+        values, sketch = f"values_{number}", f"sketch_{number}"
+        partial += [
+            F.count(finite(name)).alias(values),
+            F.kll_sketch_agg_double(finite(name), sketch_size).alias(sketch),
+        ]
+        median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketch), F.lit(0.5))
+        description = F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            (F.count("*") - F.count(value)).alias("missing_count"),
-            F.percentile_approx(value, 0.5, accuracy).alias("fill_value"),
+            or_zero(F.sum(values)).alias("value_count"),
+            or_zero(F.sum("rows") - F.sum(values)).alias("missing_count"),
+            F.when(F.sum(values) > 0, median).alias("fill_value"),
         )
-
-    columns = F.array(*map(describe, measure_columns(frame)))
-    return frame.agg(columns.alias("columns")).select(F.inline("columns"))
+        described.append(description)
+    sketches = _among_neighbours(frame).agg(F.count("*").alias("rows"), *partial)
+    return sketches.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
 def as_gaps(medians: DataFrame) -> dict[str, Gap]:
@@ -37,17 +49,18 @@ def as_gaps(medians: DataFrame) -> dict[str, Gap]:
 
 
 def margin_quantiles(
-    lines: DataFrame, percents: Sequence[int] = (10, 50, 90), accuracy: int = 1000
+    lines: DataFrame, percents: Sequence[int] = (10, 50, 90), sketch_size: int = 800
 ) -> DataFrame:
-    """Margin quantiles per category and month, off by at most one ``accuracy``-th in rank."""
-    shares = [percent / 100 for percent in percents]
-    groups = (
-        lines.where("order_date IS NOT NULL AND profit IS NOT NULL AND sales != 0")
-        .groupBy(month_number_of("order_date").alias("month"), "product_type")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.percentile_approx("profit_margin_pct", shares, accuracy).alias("quantiles"),
-        )
+    """Margin quantiles per category and month, with the error of ``approximate_medians``."""
+    priced = dated(lines).where("profit IS NOT NULL AND sales != 0")
+    sketches = _among_neighbours(priced, _order_month(), F.col("product_type")).agg(
+        F.count("*").alias("line_count"),
+        F.kll_sketch_agg_double("profit_margin_pct", sketch_size).alias("sketch"),
+    )
+    shares = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
+    groups = sketches.groupBy("month", "product_type").agg(
+        F.sum("line_count").alias("line_count"), quantiles.alias("quantiles")
     )
     return groups.select(
         F.col("product_type").alias("category"),
@@ -64,13 +77,9 @@ def distinct_counts(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
     The standard error is about ``2 ** (-precision_bits / 2)``: 0.8% by default.
     """
     counted = {"order_count": "order_id", "customer_count": "customer_id", "sku_count": "sku_id"}
-    months = (
-        lines.where(F.col("order_date").isNotNull())
-        .groupBy(month_number_of("order_date").alias("month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            *[F.hll_sketch_agg(key, precision_bits).alias(name) for name, key in counted.items()],
-        )
+    months = _among_neighbours(dated(lines), _order_month()).agg(
+        F.count("*").alias("line_count"),
+        *[F.hll_sketch_agg(key, precision_bits).alias(name) for name, key in counted.items()],
     )
     year = F.format_string("%04d", F.floor(F.col("month") / 12))
     periods = F.explode(F.array(period_label(F.col("month")), year, F.lit("all")))
@@ -90,10 +99,26 @@ def frequent_late_skus(lines: DataFrame, one_in: int = 200) -> DataFrame:
     A frequent-items sketch keeps a fixed number of counters, so what is shuffled does not grow
     with the catalogue. It never undercounts, and overcounts by less than a tenth of the threshold.
     """
+    counters = COUNTERS_PER_ANSWER * one_in
     late = lines.where("sku_id IS NOT NULL AND is_late_delivery = 1")
-    sketched = late.selectExpr(
-        f"approx_top_k(sku_id, {2 * one_in}, {COUNTERS_PER_ANSWER * one_in}) AS leaders",
-        "count(*) AS total_late_lines",
+    sketches = _among_neighbours(late, F.col("is_late_delivery")).agg(
+        F.expr(f"approx_top_k_accumulate(sku_id, {counters}) AS sketch"),
+        F.count("*").alias("lines"),
+    )
+    # Combining no sketches at all is an error, which grouping by the constant flag avoids.
+    merged = sketches.groupBy("is_late_delivery").agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("lines").alias("total_late_lines"),
     )
-    counts = sketched.select(F.inline("leaders").alias("sku_id", "late_lines"), "total_late_lines")
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
+    counts = merged.select(leaders.alias("sku_id", "late_lines"), "total_late_lines")
     return counts.where(f"late_lines * {one_in} >= total_late_lines")
+
+
+def _among_neighbours(rows: DataFrame, *keys: Column) -> GroupedData:
+    """``rows`` grouped by ``keys`` within each run of ``TASKS_PER_MERGE`` partitions."""
+    return rows.groupBy(*keys, F.expr(f"spark_partition_id() div {TASKS_PER_MERGE}"))
+
+
+def _order_month() -> Column:
+    return month_number_of("order_date").alias("month")

@@ -71,3 +71,28 @@ def test_approximate_medians_are_central_and_fill_the_stored_rows(spark, data_di
         assert sum(value < fill for value in values) <= 0.501 * len(values)
         assert sum(value > fill for value in values) <= 0.501 * len(values)
         assert Counter(filled[name].to_pylist()) == Counter(values + [fill] * missing_count)
+
+
+def test_errors_hold_when_full_sketches_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    size = 600_000
+    lines = spark.range(size, numPartitions=20).selectExpr(
+        "id AS order_id",
+        "id div 100 AS customer_id",
+        "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 ELSE id END AS sku_id",
+        "timestamp_ntz'2022-03-01' AS order_date",
+        "'Toys' AS product_type",
+        "id + 1D AS sales",
+        "double('nan') AS profit",
+        "double(id) AS profit_margin_pct",
+        "1 AS is_late_delivery",
+    )
+    medians = sketches.approximate_medians(lines.select("sales", "profit"))
+    middle = pytest.approx(size / 2, abs=size / 1000)
+    assert rows_of(medians) == [("sales", size, 0, middle), ("profit", 0, size, None)]
+    quantiles = sketches.margin_quantiles(lines).first()[3:]
+    assert quantiles == pytest.approx((0.1 * size, 0.5 * size, 0.9 * size), abs=size / 100)
+    counts = sketches.distinct_counts(lines).first()
+    assert counts[1:4] == pytest.approx((size, size, size / 100), rel=0.03)
+    (frequent,) = sketches.frequent_late_skus(lines).collect()
+    assert frequent.sku_id == -1 and 3000 <= frequent.late_lines <= 3300
