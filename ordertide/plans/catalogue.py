@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.errors import InputError
 from ordertide.plans import (
-    analyses,
+    estimates,
     forecasts,
     ingest,
+    inventory,
     learning,
+    logistics,
     preparation,
     reporting,
+    sales_planning,
     star_schema,
     streams,
 )
 from ordertide.sources.store import Table
 
-_MODULES = (ingest, preparation, star_schema, reporting, analyses, forecasts, learning, streams)
+_MODULES = (
+    ingest,
+    preparation,
+    star_schema,
+    reporting,
+    inventory,
+    sales_planning,
+    logistics,
+    estimates,
+    forecasts,
+    learning,
+    streams,
+)
 
 QUERIES = {
     name: function

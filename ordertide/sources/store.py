@@ -16,6 +16,7 @@ import json
 import logging
 import re
 import uuid
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -83,7 +84,9 @@ class Table:
         self.name = name
         self.path = files.join(folder, name)
         self.file_format = file_format
-        self._written: list[str] = []
+        self._written: set[str] = set()
+        # Per write of this object, oldest first: the versions of its own that it superseded.
+        self._retired: deque[set[str]] = deque()
 
     def exists(self) -> bool:
         """Whether the table has completely written contents."""
@@ -93,14 +96,15 @@ class Table:
         """The labels of the current parts, oldest first."""
         return list(self._manifest()["parts"])
 
-    def read(self) -> DataFrame:
-        """The current contents. Later writes do not change the returned frame."""
+    def read(self, labels: Sequence[str] = ()) -> DataFrame:
+        """The current contents, or the parts with these labels. Later writes do not change it."""
         manifest = self._manifest()
         if not manifest["parts"]:
             raise MissingInputError(f"no completely written table {self.name} at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
         reader = self.spark.read.format(self.file_format.name).schema(schema)
-        folders = [files.join(self.path, version) for version in manifest["parts"].values()]
+        parts = manifest["parts"]
+        folders = [files.join(self.path, parts[label]) for label in labels or parts]
         stored = reader.options(**self.file_format.read_options).load(folders)
         # Spark moves partition columns to the end.
         return stored.selectExpr(*[f"`{name}`" for name in schema.names])
@@ -111,9 +115,13 @@ class Table:
         """Make ``frame`` the whole contents."""
         self._write(frame, label, {}, partition_by)
 
-    def append(self, frame: DataFrame, label: str) -> None:
-        """Add a part to an unpartitioned table. It takes the place of one with the same label."""
-        self._write(frame, label, self._manifest()["parts"], ())
+    def append(self, frame: DataFrame, label: str, replacing: Sequence[str] = ()) -> None:
+        """Add a part to an unpartitioned table.
+
+        It takes the place of one with the same label, and of those that ``replacing`` names.
+        """
+        parts = self._manifest()["parts"]
+        self._write(frame, label, {old: parts[old] for old in parts if old not in replacing}, ())
 
     def withdraw(self) -> None:
         """Declare the contents out of date. Until the next write the table does not exist."""
@@ -132,18 +140,15 @@ class Table:
         return [files.join(self.path, version) for version in older if version not in current]
 
     def discard_own_superseded(self, keep: int = 10) -> None:
-        """Remove superseded folders that this very object wrote, but for the newest ``keep``.
+        """Remove the folders that this very object wrote, and superseded over ``keep`` writes ago.
 
-        A long-running stream would otherwise leave one behind per batch. The spared folders let
-        queries that started a few batches ago finish.
+        A long-running stream would otherwise leave one behind per batch. The delay lets queries
+        that started a few batches ago finish.
         """
-        if len(self._written) <= keep:
-            return
-        own = [folder for folder in self.superseded_folders() if folder in self._written]
-        for folder in own[: max(len(own) - keep, 0)]:
-            system, location = files.hadoop_path(self.spark, folder)
-            system.delete(location, True)
-            self._written.remove(folder)
+        while len(self._retired) > keep:
+            for version in self._retired.popleft():
+                system, location = files.hadoop_path(self.spark, files.join(self.path, version))
+                system.delete(location, True)
 
     def _write(
         self, frame: DataFrame, label: str, kept: dict[str, str], partition_by: Sequence[str]
@@ -152,9 +157,10 @@ class Table:
         folder = files.join(self.path, version)
         writer = frame.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(folder, partitionBy=list(partition_by) or None)
-        self._written.append(folder)
         parts = {**kept, label: version}
         self._commit(version, {"parts": parts, "schema": frame.schema.jsonValue()})
+        self._retired.append(self._written.difference(parts.values()))
+        self._written = self._written.intersection(parts.values()) | {version}
         log.info("stored %s in %s", self.name, folder)
 
     def _commit(self, version: str, manifest: dict) -> None:

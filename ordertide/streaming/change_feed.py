@@ -7,7 +7,7 @@ from ordertide.operators import changes, features
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds
 from ordertide.sources.store import Table
-from ordertide.streaming.runner import Pace, first_arrivals, run_stream
+from ordertide.streaming.runner import Pace, appending_to, first_arrivals, run_stream
 
 LINE_STATES = "line_states"
 SCORED_UPDATES = "scored_updates"
@@ -26,27 +26,19 @@ STATE_COLUMNS = (
 
 
 def track_line_states(
-    spark: SparkSession, updates: str, output: str, pace: Pace = Pace(), max_parts: int = 20
+    spark: SparkSession, updates: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Upsert the latest state of every changed line into a stored table, and return it.
 
     Rewriting the table for every batch would cost more the longer the stream runs. So a batch
-    writes only the lines that it changes, ``line_states`` merges them by line id when reading,
-    and they are folded into the table whenever it has grown to ``max_parts`` parts.
+    writes only the lines that it changes. They are merged by line id whenever batches are folded
+    together, and by ``line_states`` when it reads.
     """
     feed = feeds.stream_feed(spark, updates, "order_updates", pace.batch_bytes)
-    table = Table(spark, output, LINE_STATES)
-
-    def upsert(new_updates: DataFrame, label: str) -> None:
-        parts = table.labels()
-        # A replayed batch must stay a part of its own until it has been written again.
-        if len(parts) >= max_parts and label not in parts:
-            table.replace(line_states(spark, output))
-            table.discard_own_superseded(keep=max_parts)
-        table.append(_merged(new_updates.withColumn("change_count", F.lit(1))), label)
-
+    upsert = appending_to(Table(spark, output, LINE_STATES), pace, _merged)
     distinct = first_arrivals(features.add_delivery(feed).select("line_id", *STATE_COLUMNS))
-    run_stream(distinct, "update", upsert, output, LINE_STATES, pace)
+    counted = distinct.withColumn("change_count", F.lit(1))
+    run_stream(counted, "update", upsert, output, LINE_STATES, pace)
     return line_states(spark, output)
 
 
@@ -77,7 +69,7 @@ def score_updates(
     scale = features.fixed_scale(statistics.read())
     scored = features.add_stockout_risk(first_arrivals(live), policy=policy, scale=scale)
     risks = scored.drop("sales", "quantity")
-    run_stream(risks, "update", scores.append, output, SCORED_UPDATES, pace)
+    run_stream(risks, "update", appending_to(scores, pace), output, SCORED_UPDATES, pace)
     return scores.read()
 
 

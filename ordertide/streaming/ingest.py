@@ -6,7 +6,7 @@ from ordertide.operators import cleaning
 from ordertide.sources import feeds, order_export
 from ordertide.sources.order_export import OrderExport
 from ordertide.sources.store import Table
-from ordertide.streaming.runner import Pace, first_arrivals, run_stream
+from ordertide.streaming.runner import Pace, appending_to, first_arrivals, run_stream
 
 INGESTED_ORDERS = "ingested_orders"
 INGEST_REJECTS = "ingest_rejects"
@@ -21,14 +21,16 @@ def ingest_csv_lines(
     are parsed and text is tidied. Missing numbers stay null, as a median needs the whole table.
     """
     landed = feeds.stream_feed(spark, source, "order_csv", pace.batch_bytes)
-    orders, rejects = Table(spark, output, INGESTED_ORDERS), Table(spark, output, INGEST_REJECTS)
+    orders = Table(spark, output, INGESTED_ORDERS)
+    append_orders = appending_to(orders, pace)
+    append_rejects = appending_to(Table(spark, output, INGEST_REJECTS), pace)
 
     def write_batch(parsed: DataFrame, label: str) -> None:
         parsed.persist()
         try:
             dated = cleaning.parse_dates(order_export.accepted(parsed))
-            orders.append(cleaning.tidy_text(dated), label)
-            rejects.append(order_export.rejected(parsed), label)
+            append_orders(cleaning.tidy_text(dated), label)
+            append_rejects(order_export.rejected(parsed), label)
         finally:
             parsed.unpersist()
 

@@ -1,4 +1,4 @@
-"""What the streams share: pacing, checkpoints and the removal of repeated rows.
+"""What the streams share: pacing, checkpoints, appending and the removal of repeated rows.
 
 No stream has a watermark, because a row counts however late it arrives. Spark replays a batch
 that was under way at a stop, and every sink here writes a replayed batch in place of its first
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.session import unless_configured
 from ordertide.sources import files
+from ordertide.sources.store import Table
 
 # The update-mode streams remember every distinct row. State of that size is kept in RocksDB,
 # off the heap, and saved as a log of changes.
@@ -24,17 +25,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A part's label gains this mark every time that its rows are folded into a larger part.
+_FOLD_MARK = "+"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream advances: by batches of about ``batch_bytes`` of input files.
 
     With ``every``, such as ``"5 minutes"``, it keeps watching for files; without, it stops once it
-    has caught up.
+    has caught up. Whenever it has appended ``parts_per_fold`` batches, it merges their files.
     """
 
     every: str | None = None
     batch_bytes: int = 256 << 30
+    parts_per_fold: int = 50
 
 
 def run_stream(
@@ -65,6 +70,31 @@ def run_stream(
         write_batch(spark.createDataFrame([], rows.schema), "batch-0")
 
 
+def appending_to(
+    table: Table, pace: Pace, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Callable[[DataFrame, str], None]:
+    """A ``write_batch`` that appends to ``table``, and keeps its parts few however long it runs.
+
+    Enough batches are folded into one part, enough of those into one again, and so on, so a row is
+    rewritten only a few times in all. ``condense`` may combine rows on the way.
+    """
+
+    def fold(level: int) -> None:
+        peers = [label for label in table.labels() if label.count(_FOLD_MARK) == level]
+        if len(peers) >= max(pace.parts_per_fold, 2):
+            table.append(condense(table.read(peers)), peers[-1] + _FOLD_MARK, replacing=peers)
+            fold(level + 1)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        # A replayed batch must stay a part of its own until it has been written again.
+        if label not in table.labels():
+            fold(0)
+        table.append(condense(batch), label)
+        table.discard_own_superseded()
+
+    return write_batch
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Use update mode.
 

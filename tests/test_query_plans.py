@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from ordertide.plans import analyses, forecasts, ingest, preparation, reporting, star_schema
+from ordertide.plans import (
+    estimates,
+    forecasts,
+    ingest,
+    inventory,
+    logistics,
+    preparation,
+    reporting,
+    sales_planning,
+    star_schema,
+)
 
 
 @pytest.fixture
@@ -27,10 +37,10 @@ def scanned_columns(plan):
         (reporting.delivery_delay_by_region, {"order_date", "ship_date", "market", "sales"}),
         (forecasts.trend_forecast, {"order_date", "sales"}),
         (
-            analyses.monthly_demand_vs_supply,
+            sales_planning.monthly_demand_vs_supply,
             {"order_date", "ship_date", "product_type", "quantity"},
         ),
-        (analyses.approx_frequent_late_skus, {"order_date", "ship_date", "sku_id"}),
+        (estimates.approx_frequent_late_skus, {"order_date", "ship_date", "sku_id"}),
     ],
 )
 def test_one_scan_reads_only_the_needed_columns(plan_of, query, columns):
@@ -50,7 +60,12 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, query):
         star_schema.fact_orders,
         reporting.supply_demand_gap,
         reporting.top_products_by_revenue,
-        analyses.product_pareto,
+        inventory.product_pareto,
+        inventory.suspected_stockouts,
+        logistics.backlog_aging,
+        logistics.time_to_ship_curves,
+        sales_planning.plan_accuracy_by_lead,
+        forecasts.best_fit_sku_demand,
         forecasts.sku_trend_forecast,
         forecasts.trend_backtest,
         ingest.infer_column_types,
@@ -61,12 +76,12 @@ def test_no_cross_join_and_no_python(plan_of, query):
 
 
 def test_filters_reach_the_scan(plan_of):
-    plan = plan_of(analyses.loss_making_lines)
+    plan = plan_of(inventory.loss_making_lines)
     assert re.search(r"PushedFilters:.*LessThan\(profit,0.00\)", plan)
 
 
 @pytest.mark.parametrize(
-    "query", [analyses.top_products_per_market, analyses.quarterly_actuals_vs_plan]
+    "query", [inventory.top_products_per_market, sales_planning.quarterly_actuals_vs_plan]
 )
 def test_rank_limits_apply_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))

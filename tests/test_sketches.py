@@ -7,7 +7,7 @@ import pytest
 
 from ordertide.jobs import exports
 from ordertide.operators import sketches
-from ordertide.plans import analyses
+from ordertide.plans import estimates
 from ordertide.plans.statements import statement
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.store import Table
@@ -24,7 +24,7 @@ def test_distinct_counts(spark, data_dir, lines):
     for row in lines:
         for period in [row["period"], row["period"][:4], "all"] if row["period"] else []:
             periods[period].append(row)
-    found = {row.period: row for row in analyses.approx_distinct_orders(spark, data_dir).collect()}
+    found = {row.period: row for row in estimates.approx_distinct_orders(spark, data_dir).collect()}
     assert found.keys() == periods.keys()
     for period, rows in periods.items():
         assert found[period].line_count == len(rows)
@@ -38,7 +38,7 @@ def test_margin_quantiles(spark, data_dir, lines):
     for row in lines:
         if row["period"] and row["profit_margin_pct"] is not None:
             groups[row["product_type"], row["period"]].append(row["profit_margin_pct"])
-    found = {row[:2]: row for row in analyses.approx_margin_quantiles(spark, data_dir).collect()}
+    found = {row[:2]: row for row in estimates.approx_margin_quantiles(spark, data_dir).collect()}
     assert found.keys() == groups.keys()
     for key, margins in groups.items():
         assert found[key].line_count == len(margins)
@@ -50,7 +50,7 @@ def test_margin_quantiles(spark, data_dir, lines):
 def test_frequent_late_skus(spark, data_dir, lines):
     late = Counter(r["sku_id"] for r in lines if r["is_late_delivery"] and r["sku_id"] is not None)
     expected = {(sku, n, late.total()) for sku, n in late.items() if n * 200 >= late.total()}
-    assert set(rows_of(analyses.approx_frequent_late_skus(spark, data_dir))) == expected
+    assert set(rows_of(estimates.approx_frequent_late_skus(spark, data_dir))) == expected
 
 
 def test_frequent_skus_are_found_among_more_skus_than_counters(spark):

@@ -10,11 +10,11 @@ from ordertide.plans.statements import statement
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.store import Table
 from ordertide.streaming import change_feed, ingest, monitors
-from ordertide.streaming.runner import Pace
+from ordertide.streaming.runner import Pace, appending_to
 from tests.compare import assert_matches_statement, rows_of
 from tests.made_up import line, update, write_file
 
-FILE_BY_FILE = Pace(batch_bytes=1)
+FILE_BY_FILE = Pace(batch_bytes=1, parts_per_fold=2)
 
 # Per statement: the stream, the table that it keeps and the feeds that it reads.
 STREAMS = {
@@ -30,7 +30,7 @@ STREAMS = {
         ["order_history"],
     ),
     "stream_latest_line_state": (
-        partial(change_feed.track_line_states, max_parts=2),
+        change_feed.track_line_states,
         change_feed.LINE_STATES,
         ["order_updates"],
     ),
@@ -60,6 +60,17 @@ def test_a_resumed_stream_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
         assert_matches_statement(rejects, statement("csv_rejected_records"), awkward_dir)
 
 
+def test_a_long_run_keeps_all_rows_in_few_parts(spark, tmp_path):
+    table = Table(spark, tmp_path, "numbers")
+    write_batch = appending_to(table, Pace(parts_per_fold=3))
+    replayed = [2, 3, 9]
+    for number in sorted([*range(20), *replayed]):
+        write_batch(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert sorted(row.id for row in table.read().collect()) == list(range(20))
+    assert table.labels() == ["batch-8++", "batch-17++", "batch-18", "batch-19"]
+    assert len(table.superseded_folders()) == 9
+
+
 def test_later_shipments_withdraw_an_alert(spark, tmp_path):
     history, output = tmp_path / "history", str(tmp_path / "out")
     history.mkdir()
