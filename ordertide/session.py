@@ -1,8 +1,10 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, the number of ``unless_configured`` blocks that now rely on it.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = Lock()
+
 
 def build_session(name: str = "ordertide", local_cores: int | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one on ``local_cores`` threads.
@@ -39,15 +45,26 @@ def build_session(name: str = "ordertide", local_cores: int | None = None) -> Sp
 
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``settings`` on which the session has no opinion."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those ``settings`` on which the session has no opinion.
+
+    A write can fail if a setting vanishes between its planning and its execution. So where blocks
+    of several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _BORROWING:
+        held = [key for key in settings if _HOLDERS[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            if not _HOLDERS[spark, key]:
+                spark.conf.set(key, settings[key])
+            _HOLDERS[spark, key] += 1
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _BORROWING:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
