@@ -1,5 +1,8 @@
 """Publishing the planners' eight standard reports from the stored fact table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,25 +10,26 @@ from ordertide.frames import stacked
 from ordertide.functions.numbers import as_double, exact_sum
 from ordertide.jobs.warehouse import read_fact
 from ordertide.operators import reports
-from ordertide.operators.totals import summary
+from ordertide.operators.totals import CALENDAR_KEYS, summary
 from ordertide.policy import DEFAULT_POLICY, Policy
+from ordertide.session import run_together
 from ordertide.sources.store import Table, replace_together
 
-NEEDED_COLUMNS = (
-    "ship_mode",
-    "product_type",
-    "product_name",
-    "market",
-    "sales",
-    "quantity",
+SEGMENT_KEYS = ("product_type", "market", "ship_mode")
+AMOUNTS = ("sales", "quantity")
+SUPPLY_FEATURES = (
     "delivery_delay_days",
     "is_late_delivery",
-    "profit_margin_pct",
     "stockout_risk_score",
     "stockout_risk_tier",
-    "order_year",
-    "order_month",
-    "order_quarter",
+)
+NEEDED_COLUMNS = (
+    *CALENDAR_KEYS,
+    *SEGMENT_KEYS,
+    "product_name",
+    *AMOUNTS,
+    "profit_margin_pct",
+    *SUPPLY_FEATURES,
 )
 
 # Every report has exactly one of these columns, and its sum is the report's control total.
@@ -43,24 +47,43 @@ def run_reports(
 ) -> DataFrame:
     """Store the eight standard reports, and return each one's row count and control total.
 
-    Seven of them are rolled up from one shared scan of the facts. The control rows are read from
-    the stored reports; those that cover the same lines must show the same total.
+    The control rows are read from the stored reports; those that cover the same lines must show
+    the same total. Reports by period, by segment and by product each share one scan of the few
+    columns that they need. Totals by all of those keys at once would be too many to combine well
+    before the shuffle.
     """
     fact = read_fact(spark, warehouse, *NEEDED_COLUMNS)
-    shared = summary(fact, "product_type", "market", "ship_mode")
-    results = {
-        "monthly_sales_variance": reports.monthly_sales_variance(shared),
-        "stockout_risk_by_category": reports.stockout_risk_by_category(shared),
-        "delivery_delay_by_region": reports.delivery_delay_by_region(shared),
-        "quarterly_sales_variance": reports.quarterly_sales_variance(shared),
-        "top_products_by_revenue": reports.top_products_by_revenue(fact, policy.top_products),
-        "supply_demand_gap": reports.supply_demand_gap(shared, policy),
-        "shipping_mode_performance": reports.shipping_mode_performance(shared),
-        "seasonality_index": reports.seasonality_index(shared, policy),
+
+    def store(family: Callable[[DataFrame, Policy], dict[str, DataFrame]]) -> DataFrame:
+        outputs = {Table(spark, output, name): rows for name, rows in family(fact, policy).items()}
+        replace_together(outputs)
+        return stacked(*map(_control_row, outputs))
+
+    families = (_period_reports, _segment_reports, _product_reports)
+    return stacked(*run_together(spark, [partial(store, family) for family in families]))
+
+
+def _period_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
+    months = summary(fact.select(*CALENDAR_KEYS, *AMOUNTS, "profit_margin_pct"))
+    return {
+        "monthly_sales_variance": reports.monthly_sales_variance(months),
+        "quarterly_sales_variance": reports.quarterly_sales_variance(months),
+        "seasonality_index": reports.seasonality_index(months, policy),
+    }
+
+
+def _segment_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
+    segments = summary(fact.select(*SEGMENT_KEYS, *AMOUNTS, *SUPPLY_FEATURES), *SEGMENT_KEYS)
+    return {
+        "stockout_risk_by_category": reports.stockout_risk_by_category(segments),
+        "delivery_delay_by_region": reports.delivery_delay_by_region(segments),
+        "supply_demand_gap": reports.supply_demand_gap(segments, policy),
+        "shipping_mode_performance": reports.shipping_mode_performance(segments),
     }
-    outputs = {Table(spark, output, name): report for name, report in results.items()}
-    replace_together(outputs)
-    return stacked(*map(_control_row, outputs))
+
+
+def _product_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
+    return {"top_products_by_revenue": reports.top_products_by_revenue(fact, policy.top_products)}
 
 
 def _control_row(table: Table) -> DataFrame:

@@ -102,7 +102,9 @@ def _narrower_pass(values: DataFrame, ranges: list[_Range]) -> list[Row]:
     bounds = values.sparkSession.createDataFrame(
         pa.Table.from_pylist([bound._asdict() for bound in ranges])
     )
-    inside = values.join(F.broadcast(bounds), "slot").where("value BETWEEN low AND high")
+    lowest, highest = min(bound.low for bound in ranges), max(bound.high for bound in ranges)
+    nearby = values.where(F.col("value").between(lowest, highest))
+    inside = nearby.join(F.broadcast(bounds), "slot").where("value BETWEEN low AND high")
     cell = f"floor((value - low) / (high - low) * {CELLS_PER_RANGE})"
     return _middle_cells(_histogram(inside, cell, "lower_rank", "upper_rank"))
 

@@ -13,10 +13,16 @@ from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import finite, or_zero
 from ordertide.operators.cleaning import Gap, measure_columns
 from ordertide.operators.totals import dated
+from ordertide.session import unless_configured
+from ordertide.sources.scratch import pinned
 
 TASKS_PER_MERGE = 256
 COUNTERS_PER_ANSWER = 50
 
+# By default a task with over 128 sketches gives up hashing and sorts its rows. This many quantile
+# sketches take less than 100 MB.
+_HASH_MANY_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def approximate_medians(frame: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """Per measure, exact value and missing counts and a ``fill_value``, all in a single pass.
@@ -62,6 +68,8 @@ def margin_quantiles(
     groups = sketches.groupBy("month", "product_type").agg(
         F.sum("line_count").alias("line_count"), quantiles.alias("quantiles")
     )
+    with unless_configured(lines.sparkSession, _HASH_MANY_GROUPS):
+        groups = pinned(groups)
     return groups.select(
         F.col("product_type").alias("category"),
         period_label(F.col("month")).alias("period"),

@@ -58,7 +58,7 @@ def totals(fact: DataFrame, *keys: str) -> DataFrame:
 
 
 def summary(fact: DataFrame, *keys: str) -> DataFrame:
-    """Monthly totals by those ``keys`` that exist, computed now to stand in for the facts."""
+    """Totals by the ``keys`` and calendar columns that ``fact`` has, computed now for reuse."""
     return pinned(totals(fact, *[key for key in (*keys, *CALENDAR_KEYS) if key in fact.columns]))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+LOCAL_GIB_PER_CORE = 1
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +37,7 @@ def build_session(name: str = "ordertide", local_cores: int | None = None) -> Sp
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
+            .config("spark.driver.memory", f"{local_cores * LOCAL_GIB_PER_CORE}g")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")

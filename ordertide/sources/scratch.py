@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.sources import files
+from ordertide.sources.store import PARQUET
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +49,7 @@ class Scratch:
     def stage(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as Parquet and return the written copy."""
         path = files.join(self._folder, uuid.uuid4().hex)
-        frame.write.parquet(path)
+        frame.write.options(**PARQUET.write_options).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
