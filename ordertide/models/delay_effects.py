@@ -1,8 +1,9 @@
 """How much of the delivery delay is due to the market, the shipping mode and the category.
 
 A market can look slow merely because it ships mostly by freight. Fitting one additive effect
-per level of each factor, by least squares, separates the causes. The fit needs only the line
-count and delay total of every combination of levels, so the lines are read once.
+per level of each factor, by least squares, separates the causes. The normal equations need only
+each level's delay total and the number of lines that any two levels share, so the lines are read
+once. They are solved by conjugate gradients, which also copes with levels that always coincide.
 """
 
 from collections.abc import Sequence
@@ -12,39 +13,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.frames import join_matching_nulls, stacked
 from ordertide.functions.numbers import ratio
 from ordertide.operators.totals import shipped, totals
-from ordertide.sources.scratch import pinned
+from ordertide.sources.scratch import Scratch, pinned
 
 FACTORS = ("market", "ship_mode", "product_type")
 
-MAX_DIRECT_CELLS = 500_000
-MAX_SWEEPS = 500
-SETTLED_DAYS = 1e-7
+# Normal equations with up to this many non-zero terms are solved in memory.
+MAX_LOCAL_TERMS = 3_000_000
+
+# The fit is done when no level's mean residual exceeds this share of the longest mean delay.
+TOLERANCE = 1e-11
+MAX_STEPS = 10_000
 
 
 def delay_effects(
-    lines: DataFrame, factors: Sequence[str] = FACTORS, max_direct_cells: int = MAX_DIRECT_CELLS
+    lines: DataFrame, factors: Sequence[str] = FACTORS, max_local_terms: int = MAX_LOCAL_TERMS
 ) -> DataFrame:
     """Per factor and level: its lines, their mean delay, and its ``adjusted_delay``.
 
     The adjusted delay is the mean that the model predicts if every line had this level and kept
-    its other ones. Small designs are solved directly, and larger ones by sweeps on the cluster.
+    its other ones.
     """
-    labels = [F.col(factor).cast("string") for factor in factors]
-    cells = pinned(totals(shipped(lines), *factors).select(*labels, "line_count", "delay_sum"))
-    if cells.count() <= max_direct_cells:
-        effects = lines.sparkSession.createDataFrame(_solve_directly(cells.toArrow(), factors))
-    else:
-        effects = _solve_by_sweeps(cells, factors)
-
-    levels = (
-        cells.unpivot(["line_count", "delay_sum"], list(factors), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("delay_sum").alias("delay_sum"))
-    )
-    fitted = join_matching_nulls(levels, effects, ["factor", "level"])
+    terms = pinned(_normal_equations(lines, factors))
+    count, longest = terms.selectExpr("count(*)", "max(abs(delay_sum / line_count))").first()
+    solve = _solve_in_memory if count <= max_local_terms else _solve_on_cluster
+    effects = solve(terms.drop("factor", "level"), TOLERANCE * (longest or 0))
+    fitted = terms.where("id = other_id").join(effects, "id")
     unexplained = F.col("delay_sum") - F.col("effect") * F.col("line_count")
     other_factors = fitted.groupBy("factor").agg(
         ratio(F.sum(unexplained), F.sum("line_count")).alias("other_effects")
@@ -58,62 +53,69 @@ def delay_effects(
     )
 
 
-def _solve_directly(cells: pa.Table, factors: Sequence[str]) -> pa.Table:
-    """``factor, level, effect`` for a design that is small enough to hold in memory."""
-    coded = [cells[name].combine_chunks().dictionary_encode("encode") for name in factors]
-    sizes = [len(codes.dictionary) for codes in coded]
-    starts = np.cumsum([0, *sizes])
-    levels = np.array([codes.indices.to_numpy() + start for codes, start in zip(coded, starts)])
-    lines, delays = (cells[name].to_numpy().astype(float) for name in ("line_count", "delay_sum"))
-    return pa.table(
-        {
-            "factor": pa.array(np.repeat(factors, sizes), pa.string()),
-            "level": pa.concat_arrays([codes.dictionary for codes in coded]),
-            "effect": _conjugate_gradients(levels, lines, delays),
-        }
+def _normal_equations(lines: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The lines and delay that the level ``id`` shares with ``other_id``, which may be itself."""
+    levels = [
+        F.struct(
+            F.xxhash64(F.lit(factor), F.isnull(factor), factor).alias("id"),
+            F.lit(factor).alias("factor"),
+            F.col(factor).cast("string").alias("level"),
+        )
+        for factor in factors
+    ]
+    return (
+        totals(shipped(lines), *factors)
+        .select("line_count", "delay_sum", F.array(*levels).alias("levels"))
+        .select("*", F.inline("levels"))
+        .withColumn("other_id", F.explode("levels.id"))
+        .groupBy("id", "other_id", "factor", "level")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("delay_sum").alias("delay_sum"))
     )
 
 
-def _conjugate_gradients(levels: np.ndarray, lines: np.ndarray, delays: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. ``levels`` has a row per factor and a column per cell.
-
-    Working with each level's mean residual keeps rare levels from vanishing beside common ones.
-    """
-
-    def per_level(of_cells: np.ndarray) -> np.ndarray:
-        return np.bincount(levels.ravel(), np.tile(of_cells, len(levels)))
-
-    counts, residual = per_level(lines), per_level(delays)
-    effects, direction, energy = np.zeros(len(counts)), 0.0, 1.0
-    negligible = 1e-12 * np.abs(delays / lines).max(initial=0)
-    for _ in range(MAX_SWEEPS + 10 * len(counts)):
+def _solve_in_memory(terms: DataFrame, negligible: float) -> DataFrame:
+    """Each level's ``effect``. Steps follow mean residuals, so rare levels count as much as any."""
+    table = terms.toArrow().sort_by("id")
+    own, other = table["id"].to_numpy(), table["other_id"].to_numpy()
+    shared, delays = (table[name].to_numpy().astype(float) for name in ("line_count", "delay_sum"))
+    ids, counts, residual = own[own == other], shared[own == other], delays[own == other]
+    rows, columns = np.searchsorted(ids, own), np.searchsorted(ids, other)
+    effects, direction, energy = np.zeros(len(ids)), 0.0, 1.0
+    for _ in range(MAX_STEPS):
         mean_residual = residual / counts
         if np.abs(mean_residual).max(initial=0) <= negligible:
-            return effects
+            return terms.sparkSession.createDataFrame(pa.table({"id": ids, "effect": effects}))
         energy, earlier_energy = residual @ mean_residual, energy
         direction = mean_residual + direction * energy / earlier_energy
-        response = per_level(lines * direction[levels].sum(axis=0))
+        response = np.bincount(rows, shared * direction[columns])
         step = energy / (direction @ response)
         effects, residual = effects + step * direction, residual - step * response
-    raise RuntimeError("delay effects did not settle")
-
-
-def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Backfitting: each factor in turn absorbs its levels' mean residuals, until none is left."""
-    effect = {factor: f"effect-{factor}" for factor in factors}
-    state = cells.withColumns(dict.fromkeys(effect.values(), F.lit(0.0)))
-    residual = F.col("delay_sum") - F.col("line_count") * sum(map(F.col, effect.values()))
-    for _ in range(MAX_SWEEPS):
-        state = state.withColumn("moved", F.lit(0.0))
-        for factor, name in effect.items():
-            steps = state.groupBy(factor).agg(
-                ratio(F.sum(residual), F.sum("line_count")).alias("step")
-            )
-            step = F.col("step")
-            updates = {name: F.col(name) + step, "moved": F.greatest("moved", F.abs(step))}
-            stepped = join_matching_nulls(state, steps, [factor]).withColumns(updates)
-            state = pinned(stepped.drop("step"))
-        if state.where(F.col("moved") > SETTLED_DAYS).isEmpty():
-            levels = [state.select(F.lit(factor), factor, name) for factor, name in effect.items()]
-            return stacked(*[rows.toDF("factor", "level", "effect") for rows in levels]).distinct()
-    raise RuntimeError(f"delay effects did not settle in {MAX_SWEEPS} sweeps")
+    raise RuntimeError(f"delay effects did not settle in {MAX_STEPS} steps")
+
+
+def _solve_on_cluster(terms: DataFrame, negligible: float) -> DataFrame:
+    """The steps of ``_solve_in_memory``, with the vectors as columns of a table of levels."""
+    # A checkpoint would keep the planner's size estimate, which every step's joins multiply.
+    scratch = Scratch(terms.sparkSession)
+    matrix = terms.selectExpr("id", "other_id", "line_count AS shared")
+    levels = terms.where("id = other_id").selectExpr(
+        "id", "line_count", "double(delay_sum) AS residual", "0D AS effect", "0D AS direction"
+    )
+    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+    mean_residual, response, energy = residual / F.col("line_count"), F.col("response"), 1.0
+    for _ in range(MAX_STEPS):
+        misfit = levels.agg(F.max(F.abs(mean_residual)), F.sum(residual * mean_residual))
+        earlier_energy, (gap, energy) = energy, misfit.first()
+        if gap <= negligible:
+            return levels.select("id", "effect")
+        levels = levels.withColumn("direction", mean_residual + direction * energy / earlier_energy)
+        responses = (
+            matrix.join(levels.selectExpr("id AS other_id", "direction"), "other_id")
+            .groupBy("id")
+            .agg(F.sum(F.col("shared") * direction).alias("response"))
+        )
+        levels = scratch.stage(levels.join(responses, "id"))
+        step = energy / levels.agg(F.sum(direction * response)).first()[0]
+        moved = {"effect": effect + step * direction, "residual": residual - step * response}
+        levels = levels.withColumns(moved).drop("response")
+    raise RuntimeError(f"delay effects did not settle in {MAX_STEPS} steps")

@@ -1,6 +1,7 @@
 """Daily sales trends that campaign days and bulk orders do not distort."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import cents, from_cents
 
 PAIR = ["category", "region"]
+FIT = ["intercept", "slope", "mae"]
 RELATIVE_GAP = 1e-9
 MAX_STEPS = 200
 
@@ -33,8 +35,10 @@ def robust_daily_trend(lines: DataFrame) -> DataFrame:
         )
         .agg(from_cents(F.sum(cents(lines, "sales"))).alias("sales"))
     )
-    fit = "day_count bigint, intercept double, slope double, mae double"
-    return days.groupBy(PAIR).applyInArrow(_fit_pair, f"{days.select(PAIR).schema.toDDL()}, {fit}")
+    points = F.sort_array(F.collect_list(F.struct("day", "sales"))).alias("points")
+    pairs = days.groupBy(PAIR).agg(F.count("*").alias("day_count"), points)
+    schema = [pairs.drop("points").schema.toDDL(), *[f"{name} double" for name in FIT]]
+    return pairs.mapInArrow(_fit_pairs, ", ".join(schema))
 
 
 def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -45,6 +49,8 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     tangent where they meet replaces one of them until the gap closes (Kelley's cutting planes).
     """
     half = len(x) // 2
+    if not half:
+        return float(y[0]), 0.0
 
     def tangent(slope: float) -> tuple[float, float]:
         order = np.argsort(y - slope * x)
@@ -53,8 +59,7 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
     steepest = float(np.ptp(y)) + 1
     falling, rising = tangent(-steepest), tangent(steepest)
-    slope = 0.0
-    for _ in range(MAX_STEPS if half else 0):
+    for _ in range(MAX_STEPS):
         slope = (falling[0] - rising[0]) / (rising[1] - falling[1])
         height, gradient = here = tangent(slope)
         error, floor = height + gradient * slope, falling[0] + falling[1] * slope
@@ -64,11 +69,18 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(np.median(y - slope * x)), float(slope)
 
 
-def _fit_pair(days: pa.Table) -> pa.Table:
-    days = days.sort_by("day")
-    day_numbers, sales = days["day"].to_numpy(), days["sales"].to_numpy()
-    x = (day_numbers - day_numbers[0]).astype(float)
+def _fit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each pair's ``points`` with their ``FIT``. Small pairs share a batch."""
+    for pairs in batches:
+        days, sales = (values.to_numpy() for values in pairs["points"].flatten().flatten())
+        sizes = pairs["day_count"].to_numpy()
+        spans = map(slice, sizes.cumsum() - sizes, sizes.cumsum())
+        fits = np.reshape([_fit(days[span], sales[span]) for span in spans], (-1, len(FIT)))
+        kept = pairs.drop_columns("points")
+        yield pa.record_batch([*kept.columns, *fits.T], [*kept.column_names, *FIT])
+
+
+def _fit(days: np.ndarray, sales: np.ndarray) -> tuple[float, float, float]:
+    x = (days - days[0]).astype(float)
     intercept, slope = least_absolute_line(x, sales)
-    error = float(np.abs(sales - intercept - slope * x).mean()) if len(x) > 2 else 0.0
-    fit = {"day_count": [len(x)], "intercept": [intercept], "slope": [slope], "mae": [error]}
-    return pa.table({**{key: days[key][:1] for key in PAIR}, **fit})
+    return intercept, slope, np.abs(sales - intercept - slope * x).mean() if len(x) > 2 else 0.0

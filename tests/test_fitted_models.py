@@ -77,12 +77,24 @@ def test_a_market_is_not_blamed_for_its_shipping_mode(spark):
         for (market, mode), count in mix.items()
         for _ in range(count)
     ]
-    for limit in (delay_effects.MAX_DIRECT_CELLS, 0):
+    for limit in (delay_effects.MAX_LOCAL_TERMS, 0):
         found = delay_effects.delay_effects(enriched(spark, rows), ["market", "ship_mode"], limit)
         adjusted = dict(rows_of(found.select("level", "adjusted_delay")))
         assert adjusted == pytest.approx({"East": 3.5, "West": 3.5, "Air": 1, None: 6})
 
 
+def test_the_cluster_solver_separates_levels_that_nearly_always_coincide(spark):
+    rows = [
+        *[line(delay=1, market="East", ship_mode="Air")] * 2000,
+        *[line(delay=6, market="West", ship_mode="Sea")] * 2000,
+        line(delay=6, market="East", ship_mode="Sea"),
+        line(delay=None, market=None),
+    ]
+    found = delay_effects.delay_effects(enriched(spark, rows), max_local_terms=0)
+    adjusted = dict(rows_of(found.where("factor = 'ship_mode'").select("level", "adjusted_delay")))
+    assert adjusted == pytest.approx({"Air": 1, "Sea": 6})
+
+
 def test_lateness_is_predicted_better_than_by_market_rates(spark, sample_dir):
     lines = history_frame(sample_dir).dropna(subset="delivery_delay_days")
     is_latest = lines.period.isin(sorted(lines.period.unique())[-6:])
