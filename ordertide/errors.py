@@ -15,6 +15,10 @@ class LayoutError(InputError):
     """A table or CSV header lacks a needed column, or its columns cannot be told apart."""
 
 
+class DamagedInputError(InputError):
+    """Too much of the input is unreadable for the rest to be trusted."""
+
+
 def require_columns(frame: DataFrame, *names: str, table: str = "the fact table") -> None:
     """Raise ``LayoutError`` listing every one of ``names`` that ``frame`` lacks."""
     missing = [name for name in names if name not in frame.columns]

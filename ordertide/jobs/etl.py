@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordertide.errors import LayoutError
 from ordertide.jobs.warehouse import FACT, store_star
 from ordertide.operators import cleaning, quality
-from ordertide.operators.cleaning import FIRST_SEEN, Cleaned
+from ordertide.operators.cleaning import COPIES, FIRST_SEEN, Cleaned
 from ordertide.operators.features import add_fixed_features
 from ordertide.operators.roles import Roles, is_amount
 from ordertide.policy import DEFAULT_POLICY, Policy
@@ -47,7 +47,7 @@ def run_etl(
     clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
     quarantine = Table(spark, warehouse, REJECTED_LINES)
     with Scratch(spark) as scratch:
-        cleaned, rejected = _parse_and_clean(export, scratch)
+        cleaned, rejected = _parse_and_clean(export, scratch, policy.max_rejected_pct)
         found = Roles.detect(cleaned.rows.schema, **(roles or {}))
         if found == Roles():
             raise LayoutError(f"no business column among {', '.join(export.columns)}")
@@ -81,11 +81,15 @@ def is_loaded(
     return bool(audit) and audit == fact == [_load_label(spark, source, roles, multiline, policy)]
 
 
-def _parse_and_clean(export: OrderExport, scratch: Scratch) -> tuple[Cleaned, DataFrame]:
+def _parse_and_clean(
+    export: OrderExport, scratch: Scratch, max_rejected_pct: float
+) -> tuple[Cleaned, DataFrame]:
     """The clean orders and the rejected lines, from one pass over the text and one shuffle."""
     parsed = export.parsed(F.struct("file_name", "record_no").alias(FIRST_SEEN))
     distinct = scratch.stage(cleaning.parse_dates(cleaning.count_copies(parsed)))
     order_export.require_shared_header(distinct, F.col(FIRST_SEEN)["file_name"])
+    if max_rejected_pct < 100:
+        order_export.require_few_rejects(distinct, COPIES, max_rejected_pct)
     return cleaning.fill_and_tidy(order_export.accepted(distinct)), order_export.rejected(distinct)
 
 

@@ -19,6 +19,7 @@ class Policy:
         top_products: The length of the product ranking.
         top_markets: The length of the forecast report's regional breakdown.
         horizon_months: How many months are forecast.
+        max_rejected_pct: A CSV export with a larger share of bad lines is not loaded.
     """
 
     late_after_days: int = 3
@@ -32,6 +33,7 @@ class Policy:
     top_products: int = 10
     top_markets: int = 15
     horizon_months: int = 6
+    max_rejected_pct: float = 100.0
 
     def __post_init__(self) -> None:
         for rule in fields(self):

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.errors import LayoutError, MissingInputError
+from ordertide.errors import DamagedInputError, LayoutError, MissingInputError
 from ordertide.frames import computed_once
 from ordertide.functions.csv_fields import (
     NUMBER_TEXT,
@@ -148,6 +148,17 @@ def require_shared_header(parsed: DataFrame, file_name: Column) -> None:
         raise LayoutError(f"{stranger[0]} does not have the header of the export's other files")
 
 
+def require_few_rejects(parsed: DataFrame, copies: str, max_rejected_pct: float) -> None:
+    """Raise ``DamagedInputError`` if too many lines are bad. Each row stands for its ``copies``."""
+    by_reason = dict(parsed.groupBy(F.col(SET_ASIDE)["reason"]).sum(copies).collect())
+    by_reason.pop("header", None)
+    good, bad = by_reason.pop(None, 0), sum(by_reason.values())
+    if 100 * bad > max_rejected_pct * (good + bad):
+        raise DamagedInputError(
+            f"{bad} of {good + bad} lines are bad, more than {max_rejected_pct:g}%: {by_reason}"
+        )
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``. A line break inside the line counts as broken quoting."""
     text = F.col("line_text")

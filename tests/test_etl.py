@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from ordertide.errors import LayoutError, MissingInputError
+from ordertide.errors import DamagedInputError, LayoutError, MissingInputError
 from ordertide.jobs import etl, forecasting
 from ordertide.jobs.reporting import run_reports
 from ordertide.jobs.warehouse import read_fact, read_star, store_fact
+from ordertide.policy import Policy
 from ordertide.session import unless_configured
 from ordertide.sources.store import CSV, Table
 from tests.compare import assert_same_rows, rows_of
@@ -86,6 +87,15 @@ def test_unusable_headers_stop_before_any_write(spark, tmp_path, warehouse, cont
     assert not Path(warehouse).exists()
 
 
+def test_too_many_bad_lines_stop_before_any_write(spark, source, warehouse):
+    with pytest.raises(DamagedInputError, match="2 of 6 lines .*bad_number"):
+        etl.run_etl(spark, source, warehouse, policy=Policy(max_rejected_pct=33))
+    assert not Path(warehouse).exists()
+    etl.run_etl(spark, source, warehouse, policy=Policy(max_rejected_pct=34))
+    assert etl.is_loaded(spark, source, warehouse)
+    assert not etl.is_loaded(spark, source, warehouse, policy=Policy(late_after_days=4))
+
+
 def test_another_layout_replaces_the_earlier_load(spark, tmp_path, source, warehouse):
     lines = [
         "Shipping Mode,Date of Order,Delivery Date,Depot Capacity,City,Revenue,Weight",
