@@ -3,6 +3,7 @@
 Each step gives the same result however often, and in whatever order, changes are delivered.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from ordertide.frames import latest_per_key, stacked
 from ordertide.functions.dates import month_number_of, period_label
 from ordertide.functions.numbers import exact_sum, or_zero
-from ordertide.operators.features import STANDARD_ROLES, add_late_flag, add_stockout_risk
+from ordertide.operators.features import STANDARD_ROLES, add_delivery, add_late_flag
 from ordertide.operators.ranking import with_next
-from ordertide.operators.star import build_fact
+from ordertide.operators.star import SOURCE_COLUMNS, build_fact
 from ordertide.policy import DEFAULT_POLICY, Policy
 
-_RISK_COLUMNS = ("stockout_risk_score", "stockout_risk_tier")
+# The fact columns from which all others follow. The delay stands in for the ship date.
+_BASE_COLUMNS = (*SOURCE_COLUMNS, "delivery_delay_days")
 _TOTAL = "decimal(32,2)"
 
 
@@ -35,13 +37,13 @@ def merge_into_fact(
 ) -> DataFrame:
     """The fact table with the changed lines inserted, replaced or removed.
 
-    Risk scores are relative to the whole table, so all lines are rescored, and all are flagged
-    by the one ``policy``. The other features are derived for the changed lines only.
+    Risk scores are relative to the whole table, so all lines are rescored. Their other
+    features are derived again too, which costs less than reading and shuffling them.
     """
-    untouched = fact.join(_changed_ids(updates), "line_id", "left_anti")
-    changed = build_fact(surviving_lines(updates), STANDARD_ROLES)
-    merged = untouched.drop(*_RISK_COLUMNS).unionByName(changed.drop(*_RISK_COLUMNS))
-    return add_stockout_risk(add_late_flag(merged, policy), policy=policy).select(fact.columns)
+    untouched = fact.select(*_BASE_COLUMNS).join(_changed_ids(updates), "line_id", "left_anti")
+    changed = add_delivery(surviving_lines(updates)).select(*_BASE_COLUMNS)
+    merged = add_late_flag(untouched.unionByName(changed), policy)
+    return build_fact(merged, replace(STANDARD_ROLES, ship_date=None), policy)
 
 
 def line_versions(lines: DataFrame, updates: DataFrame) -> DataFrame:

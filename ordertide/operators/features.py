@@ -128,8 +128,11 @@ def add_stockout_risk(
 
 def risk_tier(score: str, policy: Policy = DEFAULT_POLICY) -> Column:
     """The tier of a score column. A score on an edge belongs to the lower tier; null has none."""
-    value, edge = F.col(score), policy.tier_edge
-    return F.when(value <= -edge, LOW).when(value <= edge, MEDIUM).when(value > edge, HIGH)
+    return F.expr(
+        f"""CASE WHEN {score} <= -{policy.tier_edge}D THEN '{LOW}'
+        WHEN {score} <= {policy.tier_edge}D THEN '{MEDIUM}'
+        WHEN {score} > {policy.tier_edge}D THEN '{HIGH}' END"""
+    )
 
 
 def risk_statistics(lines: DataFrame, roles: Roles = STANDARD_ROLES) -> DataFrame:

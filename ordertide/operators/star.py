@@ -13,7 +13,8 @@ from ordertide.operators.ranking import number_rows
 from ordertide.operators.roles import Roles, descriptive_columns
 from ordertide.policy import DEFAULT_POLICY, Policy
 
-FACT_COLUMNS = (
+# What a fact takes over from its order line, and all of its columns.
+SOURCE_COLUMNS = (
     "line_id",
     "order_date",
     "ship_mode",
@@ -24,6 +25,9 @@ FACT_COLUMNS = (
     "sales",
     "quantity",
     "profit",
+)
+FACT_COLUMNS = (
+    *SOURCE_COLUMNS,
     "delivery_delay_days",
     "is_late_delivery",
     "revenue_per_unit",
