@@ -27,6 +27,7 @@ class BoostedTrees:
     that does not split has an infinite threshold.
     """
 
+    training_rows: int
     prior_log_odds: float
     features: np.ndarray
     thresholds: np.ndarray
@@ -65,7 +66,7 @@ def fit_trees(
             leaves[tree] = settings.learning_rate * pull / support
             thresholds[tree] = edges[features[tree], last_bins]
             log_odds += leaves[tree, leaf_of]
-    return BoostedTrees(prior, features, thresholds, leaves)
+    return BoostedTrees(len(rows), prior, features, thresholds, leaves)
 
 
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:

@@ -7,10 +7,22 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_pairs, languages, mixing, quality
+from ordertide.llm import (
+    approximate_search,
+    byte_pairs,
+    hamming_search,
+    jaccard_join,
+    languages,
+    mixing,
+    quality,
+    sharding,
+    substring_dedup,
+)
 from ordertide.llm.tables import load, on_all_cores
 from ordertide.llm.token_counts import count_tokens
 from ordertide.llm.tokenizer_files import tokenizer_path
+from ordertide.sources.feeds import feed_path
+from ordertide.sources.scratch import new_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -18,6 +30,47 @@ CONTEXT_TOKENS = 4096
 GOOD_SCORE = 0.7
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: 4-word shingles that are at least 85% alike."""
+    return jaccard_join.similarity_components(_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place once the table's files are resharded into 40 of equal bytes."""
+    old = sharding.Layout.of_table(spark, feed_path(data_dir, "documents"))
+    new = sharding.reshard(old, old.equal_capacities(40), new_folder(spark, "shards"))
+    return new.read().select(
+        "doc_id",
+        sharding.row_size().alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that every document loses to repeated 35-word windows, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir), window=35)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for every twentieth vector, aiming at 97% recall."""
+    vectors = load(spark, data_dir, "embeddings")
+    index, asking = approximate_search.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    probes = approximate_search.probes_for_recall(index, asking, k=20, recall=0.97)
+    return approximate_search.search(index, asking, k=20, probes=probes)
+
+
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the 10 others whose signs differ in the fewest components."""
+    codes = hamming_search.sign_codes(load(spark, data_dir, "embeddings"))
+    return hamming_search.nearest_codes(codes, codes.where("vec_id % 50 = 0"), k=10)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weighing 3, 1, 2, ... share 150% of all."""
     docs = _documents(spark, data_dir)

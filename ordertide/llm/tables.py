@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.frames import computed_once
 from ordertide.session import unless_configured
 from ordertide.sources import files
 from ordertide.sources.feeds import feed_path
@@ -35,7 +36,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with their names."""
     holder = unused_name(frame, "fields")
-    held = frame.withColumn(holder, struct)
+    held = computed_once(frame, holder, struct)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
