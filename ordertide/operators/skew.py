@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(computed: DataFrame) -> DataFrame:
+    """Mark a pinned or staged table for broadcast if its measured size allows.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(computed) if (size or 0) <= MAX_BROADCAST_BYTES else computed
 
 
 @dataclass(frozen=True)
@@ -27,13 +37,18 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], above: int = HOT_KEY_ROWS) -> "HotKeys":
         """Count ``rows`` by key and list the keys with more than ``above`` of them."""
-        counts = rows.groupBy(*keys).count().where(F.col("count") > above)
+        return cls.among(rows.groupBy(*keys).count(), keys, above)
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Sequence[str], above: int = HOT_KEY_ROWS) -> "HotKeys":
+        """``find`` for a table that already has each key's ``count``."""
+        counts = counts.where(F.col("count") > above)
         salts = F.least(F.ceil(F.col("count") / above), F.lit(MAX_SALTS)).alias("salts")
         largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys, salts).toArrow()
         if not largest.num_rows:
             return cls(list(keys), None)
         numbered = largest.append_column("slot", [list(range(largest.num_rows))])
-        return cls(list(keys), rows.sparkSession.createDataFrame(numbered))
+        return cls(list(keys), counts.sparkSession.createDataFrame(numbered))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Inner-join ``rows`` to a table with one row per key, whatever the size of either.
