@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown from histograms and kept as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +10,12 @@ import numpy as np
 class BoostingSettings:
     """How many trees to grow, and how closely each may follow the training rows."""
 
-    trees: int = 60
+    trees: int = 100
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.15
+    # Each tree sees this share of the features, so no verdict rests on a single one.
+    feature_share: float = 0.4
     # Added to every leaf's curvature, which draws thinly supported leaves towards zero.
     leaf_penalty: float = 1.0
     # A split must lower twice the log loss by this much, so that stray labels earn none.
@@ -56,11 +59,13 @@ def fit_trees(
     if len(rows):
         edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
         binned = np.array([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)])
-        log_odds = np.full(len(rows), prior)
+        log_odds, random = np.full(len(rows), prior), np.random.default_rng(0)
         for tree in range(settings.trees):
             chances = _logistic(log_odds)
             residuals, curvatures = labels - chances, chances * (1 - chances)
-            features[tree], last_bins, leaf_of = _grow(binned, residuals, curvatures, settings)
+            seen = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
+            chosen, last_bins, leaf_of = _grow(binned[seen], residuals, curvatures, settings)
+            features[tree] = seen[chosen]
             pull = np.bincount(leaf_of, residuals, inner_nodes + 1)
             support = np.bincount(leaf_of, curvatures, inner_nodes + 1) + settings.leaf_penalty
             leaves[tree] = settings.learning_rate * pull / support

@@ -22,13 +22,10 @@ from ordertide.llm.batches import struct_of, text_function
 from ordertide.llm.tables import Stages, uniform_draw, unused_name, with_fields
 from ordertide.llm.words import Words
 from ordertide.operators.ranking import number_rows, running_totals
+from ordertide.operators.skew import broadcast_if_small
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# Up to this size the table of cut-offs is broadcast; a larger one is joined by a shuffle.
-MAX_BROADCAST_BYTES = 8 << 20
-
-_PLAN_ROW_BYTES = 64
 _ODDS_RANGE = (1e-9, 1e9)
 
 
@@ -62,7 +59,7 @@ def mix_sources(
         units = stages.stage(rows.select("source", f"{measured}.*"))
         quotas = stages.stage(_quotas(units, weights, budget_share, max_copies))
         plans = stages.keep(join_matching_nulls(quotas, _cutoffs(units, quotas), ["source"], "left"))
-    packed = _broadcast_if_small(plans).select(F.struct("*").alias(plan))
+    packed = broadcast_if_small(plans).select(F.struct("*").alias(plan))
     own, shared = F.col(measured), F.col(plan)
     is_sampled = F.coalesce(_pareto_rank(own, shared) <= shared["cutoff"], F.lit(False))
     copies = F.when(own["size"] > 0, shared["whole_copies"] + is_sampled.cast("int")).otherwise(0)
@@ -154,9 +151,3 @@ def _cutoffs(units: DataFrame, quotas: DataFrame) -> DataFrame:
     filled = running_totals(stacked(ranked, closing), order, {"words": F.col("size")})
     taken = filled.where(F.col("words") - F.col("size") / 2 <= F.col("remainder"))
     return taken.groupBy("source").agg(F.max("rank").alias("cutoff"))
-
-
-def _broadcast_if_small(plans: DataFrame) -> DataFrame:
-    sources, name_bytes = plans.agg(F.count("*"), F.sum(F.octet_length("source"))).first()
-    is_small = sources * _PLAN_ROW_BYTES + (name_bytes or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(plans) if is_small else plans

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm import mixing
+from ordertide.operators import skew
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing, words_of
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -37,7 +38,7 @@ def test_targets_are_capped_reshared_and_met_on_any_partitioning(spark, monkeypa
     assert {(row.plan, row.measured, row.rank) for row in groups["B"]} == {("mine",) * 3}
     assert mixing.repeat_rows(mixed).agg(F.sum("size")).first()[0] == sum(taken.values())
 
-    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     again = mixing.mix_sources(docs.repartition(7), (3, 1, 2), budget_share=1.5)
     assert sorted(again.collect()) == sorted(row for own in groups.values() for row in own)
 
