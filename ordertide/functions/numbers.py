@@ -18,15 +18,22 @@ def finite(name: str) -> Column:
 
 
 def cents(frame: DataFrame, name: str) -> Column:
-    """An amount in hundredths, as a double.
-
-    Decimal money gives whole numbers. Doubles add those several times faster than Spark adds
-    decimals, and without error as long as a double can show the total to the cent at all.
-    """
+    """One amount in hundredths, as a double. Decimal money gives whole numbers."""
     scaled = f"double(`{name}`) * 100"
     return F.expr(f"rint({scaled})" if _has_whole_cents(frame.schema[name].dataType) else scaled)
 
 
+def sum_cents(frame: DataFrame, name: str, where: Column | None = None) -> Column:
+    """The sum of ``cents`` as a double, over all rows or those ``where`` a condition holds.
+
+    Decimal money is added up as integers, which is exact in any order and several times faster
+    than adding decimals. It becomes a double only once, at the end.
+    """
+    amount = cents(frame, name) if where is None else F.when(where, cents(frame, name))
+    is_money = _is_money(frame.schema[name].dataType)
+    return as_double(F.sum(amount.cast("bigint") if is_money else amount))
+
+
 def from_cents(total: Column | str) -> Column:
     """A sum of ``cents`` as an amount, with 0 for the sum of nothing."""
     return or_zero(total) / 100
@@ -35,17 +42,20 @@ def from_cents(total: Column | str) -> Column:
 def exact_sum(frame: DataFrame, name: str) -> Column:
     """The sum of a column as a decimal or an integer, for further arithmetic without error.
 
-    Floats count to eight decimals. Their whole cents and the rest are summed apart, each as whole
-    numbers, so the order of the rows cannot move a total across a rounding tie.
+    Whole cents are summed as integers. Floats count to eight decimals, with the rest beyond the
+    cent summed apart, so the order of the rows cannot move a total across a rounding tie.
     """
     data_type = frame.schema[name].dataType
     scaled = f"double(`{name}`) * 100"
-    whole_cents = f"CAST(sum(rint({scaled})) AS decimal(28, 0)) * 0.01"
-    rest = f"CAST(sum(rint(({scaled} - rint({scaled})) * 1e6)) AS decimal(20, 0)) * 0.00000001"
     if is_floating(data_type):
-        return F.expr(f"{whole_cents} + {rest}")
-    fits_a_double = _has_whole_cents(data_type) and data_type.precision - data_type.scale <= 13
-    return F.expr(whole_cents) if fits_a_double else F.sum(name)
+        # A float too large to show cents could overflow the integers, so it is added as it is.
+        shows_cents = f"abs({scaled}) < 1e15"
+        usual = f"CAST(sum(bigint(rint({scaled}) * int({shows_cents}))) AS decimal(19, 0))"
+        huge = f"CAST(sum(if({shows_cents}, 0, rint({scaled}))) AS decimal(27, 0))"
+        rest = f"CAST(sum(rint(({scaled} - rint({scaled})) * 1e6)) AS decimal(20, 0))"
+        return F.expr(f"({usual} + {huge}) * 0.01 + {rest} * 0.00000001")
+    whole_cents = f"CAST(sum(bigint(rint({scaled}))) AS decimal(28, 0)) * 0.01"
+    return F.expr(whole_cents) if _is_money(data_type) else F.sum(name)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -102,3 +112,8 @@ def decimals_as_doubles(frame: DataFrame) -> DataFrame:
 
 def _has_whole_cents(data_type: DataType) -> bool:
     return isinstance(data_type, DecimalType) and data_type.scale <= 2
+
+
+def _is_money(data_type: DataType) -> bool:
+    """Whether every value is whole cents, and small enough for a double to show them."""
+    return _has_whole_cents(data_type) and data_type.precision - data_type.scale <= 13

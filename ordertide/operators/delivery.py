@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import cents, from_cents, percent
+from ordertide.functions.numbers import from_cents, percent, sum_cents
 from ordertide.operators.ranking import SLICE, in_ordered_slices, with_next
 from ordertide.operators.totals import shipped
 from ordertide.policy import DEFAULT_POLICY
@@ -26,7 +26,7 @@ def lane_delay_percentiles(lines: DataFrame, percents: Sequence[int] = (50, 90,
         .agg(
             F.count("*").alias("line_count"),
             F.sum("is_late_delivery").alias("late_count"),
-            F.sum(cents(lines, "sales") * F.col("is_late_delivery")).alias("late_cents"),
+            sum_cents(lines, "sales", F.col("is_late_delivery") == 1).alias("late_cents"),
         )
     )
     lane = Window.partitionBy(*LANE)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number
-from ordertide.functions.numbers import cents, from_cents, or_zero, ratio, settled
+from ordertide.functions.numbers import from_cents, or_zero, ratio, settled, sum_cents
 from ordertide.operators.ranking import running_totals
 from ordertide.operators.totals import month_axis, sold
 
@@ -31,7 +31,7 @@ def suspected_stockouts(lines: DataFrame, min_expected_lines: float = 9) -> Data
     days = _daily(lines, "sku_id").agg(
         F.count("*").alias("lines"),
         F.count("sales").alias("priced_lines"),
-        F.sum(cents(lines, "sales")).alias("cents"),
+        sum_cents(lines, "sales").alias("cents"),
     )
     in_time_order = Window.partitionBy("sku_id").orderBy("day")
     sku = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -131,7 +131,7 @@ def monthly_demand(lines: DataFrame) -> DataFrame:
     return (
         sold(lines)
         .groupBy("sku_id", month_number().alias("month"))
-        .agg(F.expr("double(sum(quantity)) AS units"), F.sum(cents(lines, "sales")).alias("cents"))
+        .agg(F.expr("double(sum(quantity)) AS units"), sum_cents(lines, "sales").alias("cents"))
         .withColumn("age", F.size(axis) - F.array_position(axis, F.col("month")))
     )
 

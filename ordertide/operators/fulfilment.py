@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import elapsed_days, month_number_of, period_label
-from ordertide.functions.numbers import cents, from_cents, percent
+from ordertide.functions.numbers import from_cents, percent, sum_cents
 from ordertide.operators.totals import dated
 
 
@@ -77,7 +77,7 @@ def backlog_aging(lines: DataFrame, ages: Sequence[int] = (7, 30, 90)) -> DataFr
             F.to_date("order_date").alias("day"),
             month_number_of("ship_date").alias("shipped_in"),
         )
-        .agg(F.count("*").alias("lines"), F.sum(cents(lines, "sales")).alias("cents"))
+        .agg(F.count("*").alias("lines"), sum_cents(lines, "sales").alias("cents"))
     )
     ordered_in = month_number_of("day")
     month_ends = F.sequence(ordered_in, F.least(F.col("shipped_in") - 1, last_month))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import cents, from_cents, or_zero
+from ordertide.functions.numbers import from_cents, or_zero, sum_cents
 from ordertide.operators import delivery
 from ordertide.operators.features import add_delivery
 from ordertide.policy import DEFAULT_POLICY, Policy
@@ -37,7 +37,7 @@ def track_monthly_sales(
         .groupBy(month_number_of("order_date").alias("period"), "market")
         .agg(
             F.count("*").alias("line_count"),
-            from_cents(F.sum(cents(lines, "sales"))).alias("total_sales"),
+            from_cents(sum_cents(lines, "sales")).alias("total_sales"),
             or_zero(F.sum("quantity")).alias("total_units"),
             F.sum("is_late_delivery").alias("late_count"),
         )

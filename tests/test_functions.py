@@ -104,3 +104,13 @@ def test_sums_are_exact_under_any_partitioning(spark, kind, decimals, digits):
         assert int(f"{total:.{decimals}f}".replace(".", "")) == sum(
             int(amount.scaleb(decimals)) for amount in amounts
         )
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("kind", ["decimal(12,2)", "double"])
+def test_a_total_beyond_what_doubles_can_show_is_exact(spark, partitions, kind):
+    amounts = spark.range(200_000, numPartitions=partitions).selectExpr(
+        f"CAST(9999999999.75 - id * 0.25 AS {kind}) AS sales"
+    )
+    quarters = sum(39_999_999_999 - step for step in range(200_000))
+    assert amounts.agg(exact_sum(amounts, "sales")).first()[0] * 4 == quarters
