@@ -1,6 +1,6 @@
 """Tuning the sales forest, keeping the winner and putting it to use."""
 
-import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import pyarrow as pa
@@ -11,9 +11,8 @@ from ordertide.errors import MissingInputError
 from ordertide.functions.numbers import as_double
 from ordertide.jobs.warehouse import read_fact
 from ordertide.models import tuning
-from ordertide.models.forest import Forest
+from ordertide.models.forest import Forest, ForestSettings
 from ordertide.models.sales_model import TIER_CODE, encode_risk_tier
-from ordertide.sources import files
 from ordertide.sources.store import Table
 
 TUNING_RESULTS = "tuning_results"
@@ -25,19 +24,18 @@ def tune_forest(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     return tune_and_save(read_fact(spark, warehouse, "sales"), output)
 
 
-def tune_and_save(fact: DataFrame, output: str) -> DataFrame:
+def tune_and_save(
+    fact: DataFrame, output: str, candidates: Sequence[ForestSettings] = tuning.CANDIDATES
+) -> DataFrame:
     """``tune_forest`` for facts that need not be stored.
 
     The winner's row has the ``model_path`` for ``RandomForestRegressionModel.load``, the order of
     its ``features`` and of the coded ``tiers``, and its error on the test rows, which played no
     part in the choice.
     """
-    spark, outcome = fact.sparkSession, tuning.tune(fact)
+    spark, outcome = fact.sparkSession, tuning.tune(fact, candidates)
     forest = outcome.model.forest
-    model_path = files.join(output, "models", uuid.uuid4().hex) if forest.model else None
-    if model_path:
-        forest.model.save(model_path)
-    candidates = [
+    trials = [
         {**asdict(settings), "cv_rmse": error, "is_best": settings == outcome.best}
         for settings, error in outcome.errors.items()
     ]
@@ -45,11 +43,11 @@ def tune_and_save(fact: DataFrame, output: str) -> DataFrame:
         "test_rmse": outcome.model.metrics().select("rmse").scalar(),
         "features": F.lit(",".join(forest.features)),
         "tiers": F.lit(",".join(outcome.model.tiers)),
-        "model_path": F.lit(model_path).cast("string"),
+        "model_path": F.lit(forest.save(output)).cast("string"),
     }
     results = Table(spark, output, TUNING_RESULTS)
     results.replace(
-        spark.createDataFrame(pa.Table.from_pylist(candidates))
+        spark.createDataFrame(pa.Table.from_pylist(trials))
         .withColumn("cv_rmse", as_double("cv_rmse"))
         .withColumns({name: F.when(F.col("is_best"), value) for name, value in winner_only.items()})
     )

@@ -5,6 +5,7 @@ tree splits on counts and label sums alone, and those survive aggregation. Lines
 condensed into weighted cells in one pass, and the trees are grown on the cells.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,16 +14,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import cents, from_cents
+from ordertide.functions.numbers import from_cents, sum_cents
 from ordertide.models.splits import SEED, in_fixed_layout, lot
+from ordertide.sources import files
 from ordertide.sources.scratch import pinned
 
-# Lines with equal features are dealt into this many cells. Trees bootstrap cells, so with
-# several per combination each tree still sees its own resample of that combination's lines.
-BAGS = 3
+# Lines with equal features are dealt into this many cells. Trees bootstrap cells, so each sees its
+# own resample of a combination's lines, and misses all of them only once in 3,000 times.
+BAGS = 8
 
 # Enough bins to split between any two of the 53 weeks.
-MIN_BINS = 64
+BINS = 64
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,7 @@ class ForestSettings:
     """How a forest is grown. ``feature_subset`` is MLlib's ``featureSubsetStrategy``."""
 
     trees: int = 100
-    max_depth: int = 6
-    min_leaf_lines: int = 20
+    max_depth: int = 8
     feature_subset: str = "all"
     seed: int = SEED
 
@@ -49,19 +50,15 @@ class Forest:
         cls, cells: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
     ) -> "Forest":
         """Grow a forest on the cells of ``condense``; the same cells give the same forest."""
-        count, lines, *label_range = cells.agg(
-            F.count("*"), F.sum("lines"), F.min("label"), F.max("label")
-        ).first()
+        count, *label_range = cells.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if not count:
             return cls(None, list(features), (None, None))
-        key = [*features, "bag"]
-        levels = [cells.schema[name].metadata.get("ml_attr", {}).get("num_vals", 0) for name in key]
+        key = [name for name in cells.columns if name not in ("split", "lines", "label", "scatter")]
         regressor = RandomForestRegressor(
             weightCol="lines",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
-            maxBins=max(MIN_BINS, *levels),
-            minWeightFractionPerNode=min(settings.min_leaf_lines / lines, 0.1),
+            maxBins=BINS,
             featureSubsetStrategy=settings.feature_subset,
             seed=settings.seed,
         )
@@ -69,9 +66,20 @@ class Forest:
         return cls(model, list(features), tuple(label_range))
 
     @classmethod
-    def load(cls, path: str, features: Sequence[str]) -> "Forest":
-        """A forest from the saved MLlib model that was fitted to ``features``."""
-        return cls(RandomForestRegressionModel.load(path), list(features), (None, None))
+    def load(
+        cls, path: str | None, features: Sequence[str], label_range: tuple = (None, None)
+    ) -> "Forest":
+        """A forest from what ``save`` returned, and the ``features`` that it was fitted to."""
+        model = RandomForestRegressionModel.load(path) if path else None
+        return cls(model, list(features), label_range)
+
+    def save(self, folder: str) -> str | None:
+        """Store the MLlib model in a new place under ``folder``, and say where; none if absent."""
+        if self.model is None:
+            return None
+        path = files.join(folder, "models", uuid.uuid4().hex)
+        self.model.save(path)
+        return path
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the range of the training labels; null without a model."""
@@ -97,7 +105,7 @@ def condense(rows: DataFrame, features: Sequence[str], bags: int = BAGS) -> Data
     """
     cells = rows.groupBy(*features, "split", lot("bag", bags).alias("bag")).agg(
         F.count("*").alias("lines"),
-        from_cents(F.avg(cents(rows, "label"))).alias("label"),
+        (from_cents(sum_cents(rows, "label")) / F.count("*")).alias("label"),
         F.expr("var_pop(double(label)) * count(*) AS scatter"),
     )
     return pinned(cells)

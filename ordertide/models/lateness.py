@@ -1,54 +1,59 @@
 """Predicting at order time how likely a line is to be delivered late."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.models.splits import in_latest_months
+from ordertide.frames import join_matching_nulls
+from ordertide.functions.numbers import or_zero
+from ordertide.models.splits import in_latest_months, lot, with_draw
+from ordertide.operators.skew import broadcast_if_small
 from ordertide.operators.totals import shipped
 from ordertide.sources.scratch import pinned
 
 # Everything here is known when the order is placed.
 FEATURES = ["market", "country", "ship_mode", "product_type", "order_month", "size_class"]
 
-# The most widespread levels get an effect each; any others count as average.
-MAX_LEVELS = 1000
+# A level's late share is smoothed as if it had this many further lines at the overall share.
+PRIOR_LINES = 2
 
-# An effect is pulled towards zero as if this many further lines had shown none.
-PRIOR_LINES = 10
+FOLDS = 4
 
 
 def predict_lateness(lines: DataFrame, test_months: int = 6) -> DataFrame:
     """Learn from earlier months, and give each line of the latest a ``late_probability``.
 
-    The model is a logistic regression with one effect per level of each feature. Training lines
-    are counted per combination of levels, and the fit iterates over those counts, not the lines.
+    Every level of every feature, however many there are, is coded by how far its log-odds of
+    lateness lie from the overall ones; an unseen level is coded 0. A logistic regression weighs
+    the six codes. It is fitted on counts per combination, each coded from the other folds only,
+    so that a feature with very many levels earns no weight by having seen its own lines.
     """
     known = with_size_class(shipped(lines))
     is_latest = in_latest_months(known, test_months)
-    latest = _with_levels(known.where(is_latest))
+    levels = [F.col(name).cast("string") for name in FEATURES]
+    earlier, latest = (
+        known.where(part).select("line_id", "is_late_delivery", *levels)
+        for part in (~is_latest, is_latest)
+    )
     cells = pinned(
-        known.where(~is_latest)
-        .groupBy(FEATURES)
-        .agg(F.count("*").alias("lines"), F.avg("is_late_delivery").alias("late_share"))
+        with_draw(earlier)
+        .groupBy(*FEATURES, lot("fold", FOLDS).cast("int").alias("fold"))
+        .agg(F.count("*").alias("lines"), F.sum("is_late_delivery").alias("late"))
     )
-    training_lines = cells.agg(F.sum("lines")).first()[0]
-    if not training_lines:
+    by_fold = cells.groupBy("fold").sum("lines", "late").collect()
+    if not by_fold:
         return latest.selectExpr("line_id", "is_late_delivery", "double(NULL) AS late_probability")
 
-    training = _with_levels(cells)
-    coder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS)
-    coder = coder.fit(training)
+    codes = broadcast_if_small(pinned(_level_codes(cells, by_fold)))
     model = GeneralizedLinearRegression(
         family="binomial",
-        labelCol="late_share",
         weightCol="lines",
         predictionCol="late_probability",
-        regParam=PRIOR_LINES / training_lines,
+        regParam=1 / sum(lines for _, lines, _ in by_fold),
         tol=1e-2,
-    ).fit(pinned(coder.transform(training).select("features", "late_share", "lines")))
-    predicted = model.transform(coder.transform(latest))
+    ).fit(pinned(_coded(cells, codes).selectExpr("features", "late / lines AS label", "lines")))
+    predicted = model.transform(_coded(latest.withColumn("fold", F.lit(FOLDS)), codes))
     return predicted.select("line_id", "is_late_delivery", "late_probability")
 
 
@@ -57,7 +62,25 @@ def with_size_class(lines: DataFrame) -> DataFrame:
     return lines.withColumn("size_class", F.expr("floor(log(4, greatest(quantity, 1) + 0.5D))"))
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
-    """Add the row's features as words such as ``market=North``; null is a level of its own."""
-    words = [F.expr(f"concat_ws('=', '{name}', string({name}))") for name in FEATURES]
-    return rows.withColumn("levels", F.array(*words))
+def _level_codes(cells: DataFrame, by_fold: list[tuple[int, int, int]]) -> DataFrame:
+    """Per ``feature`` and ``level``, its ``codes``: one without each fold, then one from all."""
+
+    def code_without(fold: int) -> Column:
+        others = [counts for number, *counts in by_fold if number != fold]
+        overall = (sum(late for _, late in others) + 0.5) / (sum(lines for lines, _ in others) + 1)
+        late, lines = (F.expr(f"sum(if(fold = {fold}, 0, {name}))") for name in ("late", "lines"))
+        odds = (late + PRIOR_LINES * overall) / (lines - late + PRIOR_LINES * (1 - overall))
+        return F.log(odds * (1 - overall) / overall)
+
+    by_level = cells.unpivot(["fold", "lines", "late"], FEATURES, "feature", "level")
+    codes = F.array(*map(code_without, range(FOLDS + 1)))
+    return by_level.groupBy("feature", "level").agg(codes.alias("codes"))
+
+
+def _coded(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace each feature with its code for the row's ``fold``, and add them as a vector."""
+    for name in FEATURES:
+        own = codes.where(F.col("feature") == name).select(F.col("level").alias(name), "codes")
+        joined = join_matching_nulls(rows, own, [name], "left")
+        rows = joined.withColumn(name, or_zero(F.get("codes", "fold"))).drop("codes")
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)

@@ -6,34 +6,30 @@ model. ``predict_latest_months`` is the stricter test: no such feature, and unse
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.errors import LayoutError, require_columns
+from ordertide.frames import join_matching_nulls
 from ordertide.functions.dates import month_number, period_label
-from ordertide.functions.numbers import as_double, or_zero, round_half_even
+from ordertide.functions.numbers import as_double, exact_sum, or_zero, ratio, round_half_even
 from ordertide.models.forest import BAGS, Forest, ForestSettings, condense
 from ordertide.models.splits import TEST, TRAIN, in_latest_months, split_at_random, split_where
-from ordertide.operators.totals import dated
+from ordertide.operators.skew import broadcast_if_small
+from ordertide.sources.scratch import pinned
 
 CALENDAR_FEATURES = ("order_month", "order_quarter", "order_week", "order_year")
-TIER_CODE = "stockout_risk_tier_enc"
+TIER, TIER_CODE = "stockout_risk_tier", "stockout_risk_tier_enc"
 FEATURES = (*CALENDAR_FEATURES, TIER_CODE)
 
 # The class of lines that have no risk tier.
 NO_TIER = "None"
 
-# Trees tell this many categories apart; rarer ones share a code with null and unseen ones.
-MAX_CATEGORIES = 1000
-
 # Up to this many cells, predictions are broadcast as a table rather than worked out per line.
 MAX_LOOKUP_CELLS = 1_000_000
 
-# A quantity on a logarithmic scale in steps of about a fifth, which keeps small ones apart and
-# bounds the number of values. A missing quantity ranks below all others.
-_SIZE_STEP = "coalesce(sign(quantity) * rint(4 * log2(1 + abs(double(quantity)))), -1000)"
-
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -51,16 +47,13 @@ class SalesModel:
         settings: ForestSettings = ForestSettings(),
     ) -> "SalesModel":
         """Split the facts 80 to 20 and fit on the larger part, using the features that exist."""
-        rows = split_at_random(model_rows(fact, features))
-        return cls.fit(rows, [name for name in features if name in rows.columns], settings)
+        rows, cells, used = split_and_condense(fact, features)
+        return cls(rows, cells, Forest.fit(cells.where(f"split = '{TRAIN}'"), used, settings))
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings, bags: int = BAGS
-    ) -> "SalesModel":
-        """Fit on the training part of rows that are already split."""
-        cells = condense(rows, features, bags)
-        return cls(rows, cells, Forest.fit(cells.where(f"split = '{TRAIN}'"), features, settings))
+    @cached_property
+    def cell_count(self) -> int:
+        """The number of cells, which bounds that of the combinations of features."""
+        return self.cells.count()
 
     @property
     def tiers(self) -> list[str]:
@@ -98,7 +91,7 @@ class SalesModel:
         Lines with equal features share a prediction, so the trees are walked once per
         combination as long as the combinations are few enough to broadcast.
         """
-        if self.cells.count() > max_lookup_cells:
+        if self.cell_count > max_lookup_cells:
             return self.forest.predict(rows)
         tested = self.cells.where(f"split = '{TEST}'").select(self.forest.features).distinct()
         return rows.join(F.broadcast(self.forest.predict(tested)), self.forest.features, "left")
@@ -106,7 +99,7 @@ class SalesModel:
 
 def can_train(fact: DataFrame) -> bool:
     """Whether the fact table has the input of at least one standard feature."""
-    return not {*CALENDAR_FEATURES, "stockout_risk_tier"}.isdisjoint(fact.columns)
+    return not {*CALENDAR_FEATURES, TIER}.isdisjoint(fact.columns)
 
 
 def encode_risk_tier(fact: DataFrame, tiers: list[str] | None = None) -> DataFrame:
@@ -114,7 +107,7 @@ def encode_risk_tier(fact: DataFrame, tiers: list[str] | None = None) -> DataFra
 
     The column's metadata lists those ``tiers``. Pass them again to code other facts alike.
     """
-    tier = F.coalesce("stockout_risk_tier", F.lit(NO_TIER))
+    tier = F.coalesce(TIER, F.lit(NO_TIER))
     tiers = tiers or sorted(row[0] for row in fact.select(tier).distinct().collect()) or [NO_TIER]
     code = F.array_position(F.lit(tiers), tier) - 1
     return fact.drop(TIER_CODE).select("*", code.alias(TIER_CODE, metadata={"tiers": tiers}))
@@ -122,51 +115,73 @@ def encode_risk_tier(fact: DataFrame, tiers: list[str] | None = None) -> DataFra
 
 def model_rows(fact: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The line id, the available features and sales as ``label``, for lines that have them all."""
-    require_columns(fact, "sales")
-    stored = {name for name in features if name in fact.columns}
-    if TIER_CODE in features and "stockout_risk_tier" in fact.columns:
-        fact = encode_risk_tier(fact)
-    elif not stored:
-        raise LayoutError(f"the fact table has none of the features {', '.join(features)}")
-    if stored.intersection(CALENDAR_FEATURES):
-        fact = dated(fact)
-    complete = fact.dropna(subset=["sales", *sorted(stored.difference(CALENDAR_FEATURES))])
-    kept = [name for name in ("line_id", *features) if name in fact.columns]
-    return complete.selectExpr(*kept, "sales AS label")
+    lines = _inputs(fact, features)
+    coded = encode_risk_tier(lines) if TIER in lines.columns else lines
+    kept = [name for name in ("line_id", *features, "label") if name in coded.columns]
+    return coded.where("is_complete").select(kept)
+
+
+def split_and_condense(
+    fact: DataFrame, features: Sequence[str] = FEATURES, bags: int = BAGS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The ``model_rows`` split at random, their cells and their features, from a single scan.
+
+    Lines are condensed by the text of their tier, incomplete ones included, so the cells also
+    tell which tiers occur.
+    """
+    lines = _inputs(fact, features)
+    rows = split_at_random(lines).withColumn("split", F.expr("if(is_complete, split, NULL)"))
+    cells = condense(rows, [name for name in (*features, TIER) if name in lines.columns], bags)
+    if TIER in lines.columns:
+        cells = encode_risk_tier(cells).drop(TIER)
+        rows = encode_risk_tier(rows, cells.schema[TIER_CODE].metadata["tiers"]).drop(TIER)
+    used = [name for name in features if name in rows.columns]
+    return rows.where("is_complete").drop("is_complete"), cells.dropna(subset="split"), used
 
 
 def predict_latest_months(
     fact: DataFrame, test_months: int = 6, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Learn sales from date, category and quantity on earlier months, and predict the latest."""
+    """Learn sales from date, category and quantity on earlier months, and predict the latest.
+
+    A category is coded by its mean training sales, and an unseen one by the overall mean. The
+    trees learn how far a line lies from that mean, so any number of categories stay apart however
+    few leaves there are.
+    """
     known = fact.where("order_date IS NOT NULL AND sales IS NOT NULL")
     is_latest = in_latest_months(known, test_months)
-    rows = known.select(
+    # Trees take no nulls, so a missing quantity ranks below all others.
+    units = F.coalesce(as_double("quantity"), F.lit(-1e19))
+    rows = split_where(known.withColumns({"units": units, "label": F.col("sales")}), is_latest)
+    cells = condense(rows.where(~is_latest), [*CALENDAR_FEATURES, "product_type", "units"])
+    totals = cells.withColumn("sales", F.col("label") * F.col("lines"))
+    mean = ratio(exact_sum(totals, "sales"), F.sum("lines"))
+    overall, low, high = map(F.lit, totals.agg(mean, F.min("label"), F.max("label")).first())
+    means = broadcast_if_small(pinned(totals.groupBy("product_type").agg(mean.alias("usual"))))
+
+    def coded(frame: DataFrame) -> DataFrame:
+        joined = join_matching_nulls(frame, means, ["product_type"], "left")
+        return joined.withColumn("usual", F.coalesce("usual", overall))
+
+    departures = coded(cells).withColumn("label", F.col("label") - F.col("usual"))
+    forest = Forest.fit(departures, [*CALENDAR_FEATURES, "usual", "units"], settings)
+    prediction = F.least(F.greatest(F.col("usual") + F.col("prediction"), low), high)
+    return forest.predict(coded(rows.where(is_latest))).select(
         "line_id",
-        "order_date",
-        *CALENDAR_FEATURES,
-        _category_code(known.where(~is_latest), "product_type", "category"),
-        F.expr(_SIZE_STEP).alias("size_step"),
-        F.col("sales").alias("label"),
-    )
-    features = [*CALENDAR_FEATURES, "category", "size_step"]
-    # These features have combinations enough for the trees to differ without further bags.
-    model = SalesModel.fit(split_where(rows, is_latest), features, settings, bags=1)
-    return model.scored(rows.where(is_latest)).select(
-        "line_id", period_label(month_number()).alias("period"), as_double("label"), "prediction"
+        period_label(month_number()).alias("period"),
+        as_double("label"),
+        prediction.alias("prediction"),
     )
 
 
-def _category_code(training: DataFrame, source: str, name: str) -> Column:
-    """A code from 1 for each common value of ``source``, marked as unordered for MLlib.
-
-    MLlib refuses more codes than it has training cells, so the last value listed, which is null
-    or else the rarest, takes the code 0 of all unlisted ones.
-    """
-    counts = training.groupBy(source).count()
-    listed = counts.orderBy(F.isnull(source), F.desc("count"), source).take(MAX_CATEGORIES)
-    if len(listed) < 2:
-        return F.lit(0.0).alias(name)
-    code = F.array_position(F.lit([row[source] for row in listed[:-1]]), F.col(source))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(listed)}}
-    return as_double(or_zero(code)).alias(name, metadata=nominal)
+def _inputs(fact: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every line's id, stored features, tier and ``label``, and whether it ``is_complete``."""
+    require_columns(fact, "sales")
+    has_tier = TIER_CODE in features and TIER in fact.columns
+    available = fact.drop(TIER_CODE).columns if has_tier else fact.columns
+    stored = [name for name in features if name in available]
+    if not stored and not has_tier:
+        raise LayoutError(f"the fact table has none of the features {', '.join(features)}")
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ("sales", *stored))
+    kept = [*{"line_id"}.intersection(fact.columns), *stored, *([TIER] if has_tier else [])]
+    return fact.selectExpr(*kept, "sales AS label", f"{is_complete} AS is_complete")

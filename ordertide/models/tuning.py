@@ -2,24 +2,24 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import or_zero
-from ordertide.models.forest import Forest, ForestSettings, condense
-from ordertide.models.sales_model import FEATURES, SalesModel, model_rows
-from ordertide.models.splits import TRAIN, split_at_random
+from ordertide.models.forest import BAGS, Forest, ForestSettings
+from ordertide.models.sales_model import SalesModel, split_and_condense
+from ordertide.models.splits import TRAIN
 from ordertide.session import run_together
 
+# Each candidate differs from the default forest in one setting at most.
 CANDIDATES = (
     ForestSettings(max_depth=3),
-    ForestSettings(max_depth=6),
-    ForestSettings(max_depth=6, feature_subset="sqrt"),
-    ForestSettings(max_depth=9, min_leaf_lines=100),
+    ForestSettings(max_depth=5),
+    ForestSettings(),
+    ForestSettings(feature_subset="sqrt"),
 )
 
 
@@ -32,23 +32,19 @@ class Tuning(NamedTuple):
 
 
 def tune(
-    fact: DataFrame,
-    candidates: Sequence[ForestSettings] = CANDIDATES,
-    folds: int = 3,
-    search_trees: int = 20,
+    fact: DataFrame, candidates: Sequence[ForestSettings] = CANDIDATES, folds: int = 3
 ) -> Tuning:
-    """Cross-validate the candidates with small forests, then refit the best at full size.
+    """Cross-validate the candidates exactly as they are, then refit the best on all folds.
 
-    The lines are read once. Their cells double as folds and carry enough to give the exact error
-    over the lines, so more candidates cost no further scans. Test rows play no part in the
+    The lines are read once. Their cells are dealt to the folds and carry enough to give the exact
+    error over the lines, so more candidates cost no further scans. Test rows play no part in the
     choice, and a tie goes to the earlier candidate.
     """
-    rows = split_at_random(model_rows(fact))
-    features = [name for name in FEATURES if name in rows.columns]
-    cells = condense(rows, features, bags=folds)
+    # Without one fold, a forest still has as many bags as usual.
+    rows, cells, features = split_and_condense(fact, bags=folds * math.ceil(BAGS / (folds - 1)))
     training = cells.where(F.col("split") == TRAIN)
     trials = [
-        partial(_fold_error, training, features, replace(candidate, trees=search_trees), fold)
+        partial(_fold_error, training, features, candidate, F.col("bag") % folds == fold)
         for candidate in candidates
         for fold in range(folds)
     ]
@@ -62,11 +58,11 @@ def tune(
 
 
 def _fold_error(
-    cells: DataFrame, features: Sequence[str], settings: ForestSettings, fold: int
+    cells: DataFrame, features: Sequence[str], settings: ForestSettings, in_fold: Column
 ) -> tuple[float, int]:
     """The squared error over one fold's lines of a forest fitted to the others, and their count."""
-    forest = Forest.fit(cells.where(F.col("bag") != fold), features, settings)
-    scored = forest.predict(cells.where(F.col("bag") == fold)).dropna(subset="prediction")
+    forest = Forest.fit(cells.where(~in_fold), features, settings)
+    scored = forest.predict(cells.where(in_fold)).dropna(subset="prediction")
     error = F.col("lines") * (F.col("label") - F.col("prediction")) ** 2 + F.col("scatter")
     return tuple(scored.agg(or_zero(F.sum(error)), or_zero(F.sum("lines"))).first())
 
