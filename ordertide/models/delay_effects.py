@@ -3,7 +3,8 @@
 A market can look slow merely because it ships mostly by freight. Fitting one additive effect
 per level of each factor, by least squares, separates the causes. The normal equations need only
 each level's delay total and the number of lines that any two levels share, so the lines are read
-once. They are solved by conjugate gradients, which also copes with levels that always coincide.
+once. The factor with the most levels is eliminated from them by aggregation, however many it has.
+What remains is solved by conjugate gradients, which also copes with levels that always coincide.
 """
 
 from collections.abc import Sequence
@@ -13,33 +14,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.errors import InputError
 from ordertide.functions.numbers import ratio
 from ordertide.operators.totals import shipped, totals
-from ordertide.sources.scratch import Scratch, pinned
+from ordertide.sources.scratch import pinned
 
 FACTORS = ("market", "ship_mode", "product_type")
 
-# Normal equations with up to this many non-zero terms are solved in memory.
-MAX_LOCAL_TERMS = 3_000_000
+# The reduced equations are collected, so more non-zero terms than this are refused.
+MAX_REDUCED_TERMS = 10_000_000
 
 # The fit is done when no level's mean residual exceeds this share of the longest mean delay.
 TOLERANCE = 1e-11
 MAX_STEPS = 10_000
 
 
-def delay_effects(
-    lines: DataFrame, factors: Sequence[str] = FACTORS, max_local_terms: int = MAX_LOCAL_TERMS
-) -> DataFrame:
+def delay_effects(lines: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Per factor and level: its lines, their mean delay, and its ``adjusted_delay``.
 
     The adjusted delay is the mean that the model predicts if every line had this level and kept
     its other ones.
     """
     terms = pinned(_normal_equations(lines, factors))
-    count, longest = terms.selectExpr("count(*)", "max(abs(delay_sum / line_count))").first()
-    solve = _solve_in_memory if count <= max_local_terms else _solve_on_cluster
-    effects = solve(terms.drop("factor", "level"), TOLERANCE * (longest or 0))
-    fitted = terms.where("id = other_id").join(effects, "id")
+    levels = terms.where("id = other_id")
+    longest = F.expr("max(abs(delay_sum / line_count))")
+    extents = levels.groupBy("factor").agg(F.count("*"), longest).collect() or [("", 0, 0)]
+    _, widest = max((level_count, factor) for factor, level_count, _ in extents)
+    wide = terms.where(F.col("factor") == widest)
+    narrow = terms.where(~F.lit(widest).isin(F.col("factor"), F.col("other_factor")))
+    solved = _solve(_reduced(wide, narrow), TOLERANCE * max(delay for *_, delay in extents))
+    effects = lines.sparkSession.createDataFrame(solved)
+    fitted = levels.join(effects.union(_wide_effects(wide, effects)), "id")
     unexplained = F.col("delay_sum") - F.col("effect") * F.col("line_count")
     other_factors = fitted.groupBy("factor").agg(
         ratio(F.sum(unexplained), F.sum("line_count")).alias("other_effects")
@@ -67,24 +72,42 @@ def _normal_equations(lines: DataFrame, factors: Sequence[str]) -> DataFrame:
         totals(shipped(lines), *factors)
         .select("line_count", "delay_sum", F.array(*levels).alias("levels"))
         .select("*", F.inline("levels"))
-        .withColumn("other_id", F.explode("levels.id"))
-        .groupBy("id", "other_id", "factor", "level")
+        .select("*", F.inline("levels").alias("other_id", "other_factor", "other_level"))
+        .groupBy("id", "other_id", "factor", "other_factor", "level")
         .agg(F.sum("line_count").alias("line_count"), F.sum("delay_sum").alias("delay_sum"))
     )
 
 
-def _solve_in_memory(terms: DataFrame, negligible: float) -> DataFrame:
+def _reduced(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+    """The equations of the narrow factors, less what the wide factor's levels account for."""
+    own = wide.where("id = other_id").selectExpr(
+        "id AS via", "double(line_count) AS via_lines", "delay_sum AS via_delay"
+    )
+    meetings = wide.where("id != other_id").selectExpr("id AS via", "other_id", "line_count")
+    shares = meetings.join(own, "via").selectExpr(
+        "via", "other_id AS id", "line_count / via_lines AS share", "via_delay"
+    )
+    explained = shares.join(meetings, "via").selectExpr(
+        "id", "other_id", "0L", "-share * line_count", "-share * via_delay"
+    )
+    whole = narrow.selectExpr("id", "other_id", "line_count", "line_count AS shared", "delay_sum")
+    sums = [F.sum(name).alias(name) for name in ("line_count", "shared", "delay_sum")]
+    return whole.union(explained).groupBy("id", "other_id").agg(*sums)
+
+
+def _solve(terms: DataFrame, negligible: float) -> pa.Table:
     """Each level's ``effect``. Steps follow mean residuals, so rare levels count as much as any."""
-    table = terms.toArrow().sort_by("id")
-    own, other = table["id"].to_numpy(), table["other_id"].to_numpy()
-    shared, delays = (table[name].to_numpy().astype(float) for name in ("line_count", "delay_sum"))
-    ids, counts, residual = own[own == other], shared[own == other], delays[own == other]
+    table = terms.limit(MAX_REDUCED_TERMS + 1).toArrow().sort_by("id")
+    if len(table) > MAX_REDUCED_TERMS:
+        raise InputError(f"over {MAX_REDUCED_TERMS} pairs of levels meet outside the widest factor")
+    own, other, lines, shared, delays = (column.to_numpy() for column in table.columns)
+    ids, counts, residual = own[own == other], lines[own == other], delays[own == other]
     rows, columns = np.searchsorted(ids, own), np.searchsorted(ids, other)
     effects, direction, energy = np.zeros(len(ids)), 0.0, 1.0
     for _ in range(MAX_STEPS):
         mean_residual = residual / counts
         if np.abs(mean_residual).max(initial=0) <= negligible:
-            return terms.sparkSession.createDataFrame(pa.table({"id": ids, "effect": effects}))
+            return pa.table({"id": ids, "effect": effects})
         energy, earlier_energy = residual @ mean_residual, energy
         direction = mean_residual + direction * energy / earlier_energy
         response = np.bincount(rows, shared * direction[columns])
@@ -93,29 +116,8 @@ def _solve_in_memory(terms: DataFrame, negligible: float) -> DataFrame:
     raise RuntimeError(f"delay effects did not settle in {MAX_STEPS} steps")
 
 
-def _solve_on_cluster(terms: DataFrame, negligible: float) -> DataFrame:
-    """The steps of ``_solve_in_memory``, with the vectors as columns of a table of levels."""
-    # A checkpoint would keep the planner's size estimate, which every step's joins multiply.
-    scratch = Scratch(terms.sparkSession)
-    matrix = terms.selectExpr("id", "other_id", "line_count AS shared")
-    levels = terms.where("id = other_id").selectExpr(
-        "id", "line_count", "double(delay_sum) AS residual", "0D AS effect", "0D AS direction"
-    )
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    mean_residual, response, energy = residual / F.col("line_count"), F.col("response"), 1.0
-    for _ in range(MAX_STEPS):
-        misfit = levels.agg(F.max(F.abs(mean_residual)), F.sum(residual * mean_residual))
-        earlier_energy, (gap, energy) = energy, misfit.first()
-        if gap <= negligible:
-            return levels.select("id", "effect")
-        levels = levels.withColumn("direction", mean_residual + direction * energy / earlier_energy)
-        responses = (
-            matrix.join(levels.selectExpr("id AS other_id", "direction"), "other_id")
-            .groupBy("id")
-            .agg(F.sum(F.col("shared") * direction).alias("response"))
-        )
-        levels = scratch.stage(levels.join(responses, "id"))
-        step = energy / levels.agg(F.sum(direction * response)).first()[0]
-        moved = {"effect": effect + step * direction, "residual": residual - step * response}
-        levels = levels.withColumns(moved).drop("response")
-    raise RuntimeError(f"delay effects did not settle in {MAX_STEPS} steps")
+def _wide_effects(wide: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each wide level's effect: the mean delay that the other factors leave unexplained."""
+    known = wide.join(F.broadcast(effects.toDF("other_id", "effect")), "other_id", "left")
+    unexplained = "sum(if(id = other_id, delay_sum, -line_count * effect))"
+    return known.groupBy("id").agg(F.expr(f"{unexplained} / max(line_count) AS effect"))

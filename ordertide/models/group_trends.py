@@ -5,7 +5,6 @@ the months where they have no sales.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from ordertide.frames import join_matching_nulls
 from ordertide.functions.dates import month_number, period_label
 from ordertide.functions.numbers import cents, from_cents, or_zero
+from ordertide.models.student import central_reach
 from ordertide.models.trend import HORIZON_MONTHS, Line
 from ordertide.operators.reports import season_ratios
-from ordertide.operators.totals import dated, month_axis, summary
+from ordertide.operators.totals import CALENDAR_KEYS, dated, month_axis, summary
 
 
 def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -44,7 +44,7 @@ def forecast_by(lines: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MO
 
 def seasonal_forecast(lines: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Each category's trend forecast, scaled by its own seasonality where that is known."""
-    months = _monthly_sales(lines, ["product_type"])
+    months = monthly_sales(lines, ["product_type"])
     keys = ["product_type", "order_month"]
     seasons = season_ratios(months, "product_type").select(*keys, "season_ratio")
     trends = forecast_by(months, ["product_type"], horizon)
@@ -63,13 +63,15 @@ def forecast_intervals(
     """Each category's trend forecast with the range in which sales should fall.
 
     The ``standard_error`` combines the scatter of the months around the line with the uncertainty
-    of the line itself, so it grows with the horizon. The range assumes normal errors, and is null
-    for a history of fewer than three months.
+    of the line itself, so it grows with the horizon. The range assumes normal errors and, as their
+    scatter is estimated, follows Student's t. It is null for fewer than three months of history.
     """
+    months = monthly_sales(lines, ["product_type"])
+    degrees = len(month_axis(months).first().months) - 2
     category, line = Window.partitionBy("product_type"), Line()
     sums = {"month_count": "count(*)", "total": "sum(cents)", "moment": "sum(cents * t)"}
     fits = (
-        _dense_series(lines, ["product_type"])
+        _dense_series(months, ["product_type"])
         .withColumns({name: F.expr(total).over(category) for name, total in sums.items()})
         .groupBy("product_type", *sums)
         .agg(
@@ -86,7 +88,7 @@ def forecast_intervals(
         F.expr(f"if(month_count > 2, sqrt({variance}) / 100, NULL) AS standard_error"),
     )
     centre = F.col("forecast_sales")
-    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("standard_error")
+    reach = central_reach(coverage, max(degrees, 1)) * F.col("standard_error")
     return points.withColumns({"low_sales": centre - reach, "high_sales": centre + reach})
 
 
@@ -99,7 +101,7 @@ def backtest(lines: DataFrame, min_months: int = 12, horizon: int = HORIZON_MONT
     keys = ["product_type", "market"]
     in_time_order = Window.partitionBy(keys).orderBy("t")
     ahead = [F.lead("cents", step).over(in_time_order) for step in range(1, horizon + 1)]
-    origins = _dense_series(lines, keys).select(
+    origins = _dense_series(monthly_sales(lines, keys), keys).select(
         *keys,
         F.expr("t + 1L AS month_count"),
         F.sum("cents").over(in_time_order).alias("total"),
@@ -124,13 +126,13 @@ def backtest(lines: DataFrame, min_months: int = 12, horizon: int = HORIZON_MONT
     )
 
 
-def _monthly_sales(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return summary(dated(lines).select(*keys, "order_year", "order_month", "sales"), *keys)
+def monthly_sales(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``summary`` of sales per group and month, which can stand in for the lines."""
+    return summary(dated(lines).select(*keys, *CALENDAR_KEYS, "sales"), *keys)
 
 
-def _dense_series(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _dense_series(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's sales in ``cents`` at every ``t``. Its map has one entry per month at most."""
-    months = _monthly_sales(lines, keys)
     entries = F.collect_list(F.struct(month_number(), cents(months, "sales")))
     return (
         months.groupBy(*keys)

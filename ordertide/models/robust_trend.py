@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.numbers import cents, from_cents
+from ordertide.functions.numbers import from_cents, sum_cents
 
 PAIR = ["category", "region"]
 FIT = ["intercept", "slope", "mae"]
@@ -33,7 +33,7 @@ def robust_daily_trend(lines: DataFrame) -> DataFrame:
             F.col("market").alias("region"),
             F.unix_date(F.to_date("order_date")).alias("day"),
         )
-        .agg(from_cents(F.sum(cents(lines, "sales"))).alias("sales"))
+        .agg(from_cents(sum_cents(lines, "sales")).alias("sales"))
     )
     points = F.sort_array(F.collect_list(F.struct("day", "sales"))).alias("points")
     pairs = days.groupBy(PAIR).agg(F.count("*").alias("day_count"), points)
@@ -64,9 +64,9 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         height, gradient = here = tangent(slope)
         error, floor = height + gradient * slope, falling[0] + falling[1] * slope
         if error - floor <= RELATIVE_GAP * error or gradient in (0, falling[1], rising[1]):
-            break
+            return float(np.median(y - slope * x)), float(slope)
         falling, rising = (here, rising) if gradient < 0 else (falling, here)
-    return float(np.median(y - slope * x)), float(slope)
+    raise RuntimeError(f"the robust trend did not settle in {MAX_STEPS} steps")
 
 
 def _fit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

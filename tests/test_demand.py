@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ordertide.models import best_fit, drift, group_trends, intermittent
+from ordertide.models.student import central_reach
 from ordertide.operators import demand
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import enriched, line
@@ -95,16 +96,23 @@ def test_each_series_gets_the_method_that_suits_it(spark):
     assert sorted(rows_of(found)) == [*expected, (9, "overall_mean", None, 4)]
 
 
-def test_intervals_hold_their_share_of_unseen_months(spark):
-    sales = np.random.default_rng(5).normal(500 + 4 * np.arange(42), 30, (100, 42)).round(2)
+@pytest.mark.parametrize("history", [3, 6, 12])
+def test_intervals_hold_their_share_of_unseen_months(spark, history):
+    trend = 500 + 4 * np.arange(history + 6)
+    sales = np.random.default_rng(5).normal(trend, 30, (3000, len(trend))).round(2)
     rows = [
-        line(month(t), product_type=str(category), sales=amount)
-        for (category, t), amount in np.ndenumerate(sales[:, :36])
+        line(month(12 - history + t), product_type=str(category), sales=amount)
+        for (category, t), amount in np.ndenumerate(sales[:, :history])
     ]
-    ranges = group_trends.forecast_intervals(enriched(spark, rows)).collect()
-    outcomes = [(row, sales[int(row.category), 35 + int(row.period[5:])]) for row in ranges]
-    held = [row.low_sales <= outcome <= row.high_sales for row, outcome in outcomes]
-    assert len(held) == 600 and np.mean(held) == pytest.approx(0.95, abs=0.03)
+    ranges = group_trends.forecast_intervals(enriched(spark, rows)).toPandas()
+    outcomes = sales[ranges.category.astype(int), history - 1 + ranges.period.str[5:].astype(int)]
+    held = (ranges.low_sales <= outcomes) & (outcomes <= ranges.high_sales)
+    assert len(held) == 18_000 and held.mean() == pytest.approx(0.95, abs=0.015)
+
+
+@pytest.mark.parametrize("degrees, reach", [(1, 12.7062), (2, 4.3027), (5, 2.5706), (60, 2.0003)])
+def test_student_reach_matches_the_printed_tables(degrees, reach):
+    assert central_reach(0.95, degrees) == pytest.approx(reach, abs=1e-4)
 
 
 def test_two_months_give_a_forecast_but_no_interval(spark):

@@ -41,6 +41,12 @@ def test_least_absolute_line_is_optimal(size):
             assert error == pytest.approx(least_error(x, y), rel=1e-6, abs=1e-6)
 
 
+def test_a_robust_line_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr("ordertide.models.robust_trend.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        least_absolute_line(np.arange(30.0), np.random.default_rng(0).normal(size=30))
+
+
 def test_robust_trend_fits_every_pair(spark, awkward_dir, empty_dir):
     lines = history_frame(awkward_dir).dropna(subset=["order_date", "sales"])
     fits = forecasts.robust_daily_trend(spark, awkward_dir).fillna(NULL).collect()
@@ -77,24 +83,55 @@ def test_a_market_is_not_blamed_for_its_shipping_mode(spark):
         for (market, mode), count in mix.items()
         for _ in range(count)
     ]
-    for limit in (delay_effects.MAX_LOCAL_TERMS, 0):
-        found = delay_effects.delay_effects(enriched(spark, rows), ["market", "ship_mode"], limit)
-        adjusted = dict(rows_of(found.select("level", "adjusted_delay")))
-        assert adjusted == pytest.approx({"East": 3.5, "West": 3.5, "Air": 1, None: 6})
+    found = delay_effects.delay_effects(enriched(spark, rows), ["market", "ship_mode"])
+    adjusted = dict(rows_of(found.select("level", "adjusted_delay")))
+    assert adjusted == pytest.approx({"East": 3.5, "West": 3.5, "Air": 1, None: 6})
 
 
-def test_the_cluster_solver_separates_levels_that_nearly_always_coincide(spark):
+def test_levels_that_nearly_always_coincide_are_separated(spark):
     rows = [
         *[line(delay=1, market="East", ship_mode="Air")] * 2000,
         *[line(delay=6, market="West", ship_mode="Sea")] * 2000,
         line(delay=6, market="East", ship_mode="Sea"),
         line(delay=None, market=None),
     ]
-    found = delay_effects.delay_effects(enriched(spark, rows), max_local_terms=0)
+    found = delay_effects.delay_effects(enriched(spark, rows))
     adjusted = dict(rows_of(found.where("factor = 'ship_mode'").select("level", "adjusted_delay")))
     assert adjusted == pytest.approx({"Air": 1, "Sea": 6})
 
 
+def test_delay_effects_of_thousands_of_levels_are_those_of_least_squares(spark):
+    dice = np.random.default_rng(0)
+    levels = {"market": 3000, "ship_mode": 5, "product_type": 200}
+    drawn = {name: dice.integers(count, size=20_000) for name, count in levels.items()}
+    lines = pd.DataFrame(drawn).map(str)
+    delays = pd.Series(dice.integers(0, 9, len(lines)) + lines.market.astype(int) % 7)
+    rows = [line(**own) for own in lines.assign(delay=delays).to_dict("records")]
+    found = delay_effects.delay_effects(enriched(spark, rows)).toPandas()
+    adjusted = found.set_index(["factor", "level"]).adjusted_delay
+    # The best fit is the one whose residuals average zero at every level.
+    residuals = delays + 2 * delays.mean() - sum(lines[name].map(adjusted[name]) for name in levels)
+    assert len(found) == lines.nunique().sum()
+    assert all(residuals.groupby(lines[name]).mean().abs().max() < 1e-7 for name in levels)
+
+
+def test_thousands_of_markets_keep_their_own_late_rates(spark):
+    dice = np.random.default_rng(0)
+    markets = np.arange(60_000) % 2000
+    is_late = dice.random(len(markets)) < dice.uniform(0.02, 0.98, 2000)[markets]
+    days = ["2021-03-05"] * 50_000 + ["2022-03-05"] * 10_000
+    # The countries are as many, and mean nothing.
+    rows = [
+        line(day, 9 if late else 1, market=str(market), country=str(country))
+        for day, late, market, country in zip(days, is_late, markets, dice.permutation(markets))
+    ]
+    predicted = lateness.predict_lateness(enriched(spark, rows), test_months=1).toPandas()
+    baseline = is_late[:50_000].reshape(-1, 2000).mean(axis=0)[predicted.line_id % 2000]
+    chances = (predicted.late_probability, baseline)
+    errors = [((predicted.is_late_delivery - chance) ** 2).mean() for chance in chances]
+    assert errors[0] <= 1.02 * errors[1]
+
+
 def test_lateness_is_predicted_better_than_by_market_rates(spark, sample_dir):
     lines = history_frame(sample_dir).dropna(subset="delivery_delay_days")
     is_latest = lines.period.isin(sorted(lines.period.unique())[-6:])
