@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.numbers import is_floating
+
 
 def stacked(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
@@ -54,3 +56,15 @@ def as_metric_rows(frame: DataFrame, section: str, item: str, metrics: Sequence[
     values = [f"double({name}) AS {name}" for name in metrics]
     wide = frame.selectExpr(f"'{section}' AS section", f"{item} AS item", *values)
     return wide.unpivot(["section", "item"], None, "metric", "value")
+
+
+def row_digest(frame: DataFrame) -> Column:
+    """32 bytes that are equal exactly for the rows that ``distinct`` takes for equal."""
+    # Adding zero turns -0.0 into 0.0. JSON keeps null apart from every text.
+    values = [
+        (frame[at] + 0 if is_floating(field.dataType) else frame[at]).alias(str(at))
+        for at, field in enumerate(frame.schema)
+    ]
+    exact_time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": f"{exact_time}XXXXX", "timestampNTZFormat": exact_time}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), formats), 256))

@@ -20,8 +20,10 @@ from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.errors import MissingInputError
@@ -35,6 +37,9 @@ WHOLE = "all"
 
 log = logging.getLogger(__name__)
 
+# The version folders that this process has created. No other folder is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -71,20 +76,43 @@ CSV = FileFormat(
 )
 
 
+class Upsert(NamedTuple):
+    """How the rows of a ``key`` become one: the newest, with the ``summed`` columns added up."""
+
+    key: str
+    newest_by: list[str]
+    summed: list[str]
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        others = rows.drop(self.key, *self.summed).columns
+        newest = F.max_by(F.struct(*others), F.struct(*self.newest_by)).alias("newest")
+        sums = [F.sum(name).alias(name) for name in self.summed]
+        by_key = rows.groupBy(self.key).agg(newest, *sums)
+        return by_key.select("*", "newest.*").select(rows.columns)
+
+
 class Table:
     """A stored table named ``name`` inside ``folder``.
 
     It consists of labelled parts, one per write. A label says what its part was made from, so a
-    job that runs again can tell what is done, or redo a part without doubling its rows.
+    job that runs again can tell what is done, or redo a part without doubling its rows. If its
+    writer names an ``upsert``, each part has a key once and every reader merges the parts.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        file_format: FileFormat = PARQUET,
+        upsert: Upsert | None = None,
     ):
         self.spark = spark
         self.name = name
         self.path = files.join(folder, name)
         self.file_format = file_format
+        self._upsert = upsert
         self._written: set[str] = set()
         # Per write of this object, oldest first: the versions of its own that it superseded.
         self._retired: deque[set[str]] = deque()
@@ -107,6 +135,8 @@ class Table:
         parts = manifest["parts"]
         folders = [files.join(self.path, parts[label]) for label in labels or parts]
         stored = reader.options(**self.file_format.read_options).load(folders)
+        if manifest.get("upsert") and len(folders) > 1:
+            stored = Upsert(*manifest["upsert"]).merged(stored)
         # Spark moves partition columns to the end.
         return stored.selectExpr(*[f"`{name}`" for name in schema.names])
 
@@ -140,6 +170,11 @@ class Table:
         older = [version for version in self._versions() if _number(version) < newest]
         return [files.join(self.path, version) for version in older if version not in current]
 
+    def unused_folders(self) -> list[str]:
+        """The superseded folders and those of stopped writes. No write may be under way."""
+        every = [files.join(self.path, version) for version in self._versions()]
+        return sorted(set(every).difference(self.folders()))
+
     def discard_own_superseded(self, keep: int = 10) -> None:
         """Remove the folders that this very object wrote, and superseded over ``keep`` writes ago.
 
@@ -148,18 +183,28 @@ class Table:
         """
         while len(self._retired) > keep:
             for version in self._retired.popleft():
-                system, location = files.hadoop_path(self.spark, files.join(self.path, version))
-                system.delete(location, True)
+                self.discard_if_own(files.join(self.path, version))
+
+    def discard_if_own(self, folder: str) -> bool:
+        """Remove an unused version folder if this process created it, and say whether it did."""
+        if folder not in _OWN_FOLDERS:
+            return False
+        system, location = files.hadoop_path(self.spark, folder)
+        system.delete(location, True)
+        _OWN_FOLDERS.discard(folder)
+        return True
 
     def _write(
         self, frame: DataFrame, label: str, kept: dict[str, str], partition_by: Sequence[str]
     ) -> None:
         version = self._next_version()
         folder = files.join(self.path, version)
+        _OWN_FOLDERS.add(folder)
         writer = frame.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(folder, partitionBy=list(partition_by) or None)
         parts = {**kept, label: version}
-        self._commit(version, {"parts": parts, "schema": frame.schema.jsonValue()})
+        schema = frame.schema.jsonValue()
+        self._commit(version, {"parts": parts, "schema": schema, "upsert": self._upsert})
         self._retired.append(self._written.difference(parts.values()))
         self._written = self._written.intersection(parts.values()) | {version}
         log.info("stored %s in %s", self.name, folder)

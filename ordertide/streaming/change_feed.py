@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ordertide.operators import changes, features
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources import feeds
-from ordertide.sources.store import Table
-from ordertide.streaming.runner import Pace, appending_to, first_arrivals, run_stream
+from ordertide.sources.store import Table, Upsert
+from ordertide.streaming.runner import Pace, appending_to, run_without_repeats
 
 LINE_STATES = "line_states"
 SCORED_UPDATES = "scored_updates"
@@ -23,6 +23,7 @@ STATE_COLUMNS = (
     "quantity",
     "delivery_delay_days",
 )
+_LATEST_STATE = Upsert("line_id", newest_by=["updated_at", "update_id"], summed=["change_count"])
 
 
 def track_line_states(
@@ -31,20 +32,22 @@ def track_line_states(
     """Upsert the latest state of every changed line into a stored table, and return it.
 
     Rewriting the table for every batch would cost more the longer the stream runs. So a batch
-    writes only the lines that it changes. They are merged by line id whenever batches are folded
-    together, and by ``line_states`` when it reads.
+    writes only the lines that it changes, and reading the table merges its parts by line id. A run
+    that ends leaves a single part, which other tools can read as it is.
     """
     feed = feeds.stream_feed(spark, updates, "order_updates", pace.batch_bytes)
-    upsert = appending_to(Table(spark, output, LINE_STATES), pace, _merged)
-    distinct = first_arrivals(features.add_delivery(feed).select("line_id", *STATE_COLUMNS))
-    counted = distinct.withColumn("change_count", F.lit(1))
-    run_stream(counted, "update", upsert, output, LINE_STATES, pace)
-    return line_states(spark, output)
+    states = Table(spark, output, LINE_STATES, upsert=_LATEST_STATE)
+    append = appending_to(states, pace)
 
+    def upsert(batch: DataFrame, label: str) -> None:
+        append(_LATEST_STATE.merged(batch.withColumn("change_count", F.lit(1))), label)
 
-def line_states(spark: SparkSession, output: str) -> DataFrame:
-    """The table that ``track_line_states`` keeps, with one row per line."""
-    return _merged(Table(spark, output, LINE_STATES).read())
+    changed = features.add_delivery(feed).select("line_id", *STATE_COLUMNS)
+    run_without_repeats(changed, F.col("update_id"), upsert, output, LINE_STATES, pace)
+    if len(states.labels()) > 1:
+        states.replace(states.read())
+        states.discard_own_superseded()
+    return states.read()
 
 
 def score_updates(
@@ -67,16 +70,7 @@ def score_updates(
         statistics.replace(features.risk_statistics(lines))
     live = changes.not_cancelled(feed).select("update_id", "line_id", "sku_id", "sales", "quantity")
     scale = features.fixed_scale(statistics.read())
-    scored = features.add_stockout_risk(first_arrivals(live), policy=policy, scale=scale)
-    risks = scored.drop("sales", "quantity")
-    run_stream(risks, "update", appending_to(scores, pace), output, SCORED_UPDATES, pace)
+    risks = features.add_stockout_risk(live, policy=policy, scale=scale).drop("sales", "quantity")
+    append = appending_to(scores, pace)
+    run_without_repeats(risks, F.col("update_id"), append, output, SCORED_UPDATES, pace)
     return scores.read()
-
-
-def _merged(states: DataFrame) -> DataFrame:
-    """One row per line: its newest state, ties going to the higher id, and all of its changes."""
-    newest = F.max_by(F.struct(*STATE_COLUMNS), F.struct("updated_at", "update_id"))
-    lines = states.groupBy("line_id").agg(
-        newest.alias("newest"), F.sum("change_count").alias("change_count")
-    )
-    return lines.select("line_id", "newest.*", "change_count")

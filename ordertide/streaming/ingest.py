@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.frames import row_digest
 from ordertide.operators import cleaning
 from ordertide.sources import feeds, order_export
 from ordertide.sources.order_export import OrderExport
 from ordertide.sources.store import Table
-from ordertide.streaming.runner import Pace, appending_to, first_arrivals, run_stream
+from ordertide.streaming.runner import Pace, appending_to, run_without_repeats
 
 INGESTED_ORDERS = "ingested_orders"
 INGEST_REJECTS = "ingest_rejects"
@@ -17,8 +18,9 @@ def ingest_csv_lines(
 ) -> DataFrame:
     """Append each distinct order of the landed CSV lines to a typed table, and return it.
 
-    A repeat is dropped however late it comes, and bad lines go to a table of their own. Dates
-    are parsed and text is tidied. Missing numbers stay null, as a median needs the whole table.
+    A repeat is dropped however late it comes, for which the stream remembers a 32-byte digest of
+    each line. Bad lines go to a table of their own. Dates are parsed and text is tidied. Missing
+    numbers stay null, as a median needs the whole table.
     """
     landed = feeds.stream_feed(spark, source, "order_csv", pace.batch_bytes)
     orders = Table(spark, output, INGESTED_ORDERS)
@@ -34,6 +36,6 @@ def ingest_csv_lines(
         finally:
             parsed.unpersist()
 
-    new_lines = first_arrivals(OrderExport.from_landed_lines(landed).parsed())
-    run_stream(new_lines, "update", write_batch, output, INGESTED_ORDERS, pace)
+    lines = OrderExport.from_landed_lines(landed).parsed()
+    run_without_repeats(lines, row_digest(lines), write_batch, output, INGESTED_ORDERS, pace)
     return orders.read()

@@ -8,15 +8,16 @@ attempt, so no row is lost or doubled.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.frames import stacked
 from ordertide.session import unless_configured
 from ordertide.sources import files
 from ordertide.sources.store import Table
 
-# The update-mode streams remember every distinct row. State of that size is kept in RocksDB,
-# off the heap, and saved as a log of changes.
+# The update-mode streams remember a key for every distinct row. State of that size is kept in
+# RocksDB, off the heap, and saved as a log of changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,38 +71,50 @@ def run_stream(
         write_batch(spark.createDataFrame([], rows.schema), "batch-0")
 
 
-def appending_to(
-    table: Table, pace: Pace, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> Callable[[DataFrame, str], None]:
+def appending_to(table: Table, pace: Pace) -> Callable[[DataFrame, str], None]:
     """A ``write_batch`` that appends to ``table``, and keeps its parts few however long it runs.
 
     Enough batches are folded into one part, enough of those into one again, and so on, so a row is
-    rewritten only a few times in all. ``condense`` may combine rows on the way.
+    rewritten only a few times in all.
     """
 
     def fold(level: int) -> None:
         peers = [label for label in table.labels() if label.count(_FOLD_MARK) == level]
         if len(peers) >= max(pace.parts_per_fold, 2):
-            table.append(condense(table.read(peers)), peers[-1] + _FOLD_MARK, replacing=peers)
+            table.append(table.read(peers), peers[-1] + _FOLD_MARK, replacing=peers)
             fold(level + 1)
 
     def write_batch(batch: DataFrame, label: str) -> None:
         # A replayed batch must stay a part of its own until it has been written again.
         if label not in table.labels():
             fold(0)
-        table.append(condense(batch), label)
+        table.append(batch, label)
         table.discard_own_superseded()
 
     return write_batch
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Use update mode.
+def run_without_repeats(
+    rows: DataFrame,
+    key: Column,
+    write_batch: Callable[[DataFrame, str], None],
+    output: str,
+    name: str,
+    pace: Pace,
+) -> None:
+    """``run_stream`` with one row per ``key``, passed on in the batch that first brings it.
 
-    A streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregation combines
-    the copies before the shuffle; the row is new if all of its copies came with the same batch.
+    The state holds keys alone, however wide the rows are. A streaming ``dropDuplicates`` would
+    send every copy of a row to one task, whereas these aggregations combine copies before their
+    shuffles. A key is new if all of its copies came with the same batch.
     """
-    stamped = rows.withColumn("batch-time", F.current_timestamp())
-    in_one_batch = F.min("batch-time") == F.max("batch-time")
-    seen = stamped.groupBy(rows.columns).agg(in_one_batch.alias("is-new"))
-    return seen.where(F.col("is-new")).drop("is-new")
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    stamped = keyed.select("key", F.current_timestamp().alias("batch_time"))
+    seen = stamped.groupBy("key").agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def write_new_rows(batch: DataFrame, label: str) -> None:
+        one_copy = F.any_value("row", ignoreNulls=True).alias("row")
+        judged = batch.groupBy("key").agg(one_copy, F.bool_or("is_new").alias("is_new"))
+        write_batch(judged.where("is_new").select("row.*"), label)
+
+    run_stream(stacked(keyed, seen), "update", write_new_rows, output, name, pace)

@@ -1,5 +1,6 @@
 """Streams reach the same tables file by file, across stops, as they do in one batch."""
 
+import random
 from functools import partial
 
 import pytest
@@ -12,7 +13,7 @@ from ordertide.sources.store import Table
 from ordertide.streaming import change_feed, ingest, monitors
 from ordertide.streaming.runner import Pace, appending_to
 from tests.compare import assert_matches_statement, rows_of
-from tests.made_up import line, update, write_file
+from tests.made_up import landed, line, update, write_file
 
 FILE_BY_FILE = Pace(batch_bytes=1, parts_per_fold=2)
 
@@ -94,6 +95,31 @@ def test_an_older_update_that_arrives_later_never_wins(spark, tmp_path):
     assert rows_of(states.select("update_id", "is_cancelled", "change_count")) == [(1, True, 2)]
 
 
+def test_stored_states_have_one_row_per_line_during_and_after_a_run(spark, tmp_path, stop_at):
+    feed, output = tmp_path / "feed", str(tmp_path / "out")
+    for number in range(3):
+        write_file(feed / f"{number}.parquet", "order_updates", [update(number, 7, "2024-01-01")])
+    table = Table(spark, output, change_feed.LINE_STATES)
+    stop_at(table.name, skip=2)
+    with pytest.raises(StreamingQueryException, match="simulated stop"):
+        change_feed.track_line_states(spark, str(feed), output, Pace(batch_bytes=1))
+    assert len(table.folders()) == 2 and rows_of(table.read().select("change_count")) == [(2,)]
+    change_feed.track_line_states(spark, str(feed), output, Pace(batch_bytes=1))
+    assert rows_of(spark.read.parquet(*table.folders())["update_id", "change_count"]) == [(2, 3)]
+
+
+def test_ingest_state_does_not_grow_with_the_length_of_lines(spark, tmp_path):
+    def state_bytes(length):
+        folder, dice = tmp_path / str(length), random.Random(0)
+        # Every other line has a stray quote in its note, and is rejected.
+        texts = [f"{n}{',' * 14}{dice.randbytes(length).hex()}" + '"' * (n % 2) for n in range(200)]
+        source = write_file(folder / "lines.parquet", "order_csv", landed(texts))
+        assert ingest.ingest_csv_lines(spark, source, str(folder)).count() == 100
+        return sum(path.stat().st_size for path in folder.rglob("*.changelog"))
+
+    assert 0 < state_bytes(5000) < 1.1 * state_bytes(5)
+
+
 def test_scores_keep_their_scale_when_the_history_grows(spark, tmp_path):
     feed, history, output = tmp_path / "feed", tmp_path / "history", str(tmp_path / "out")
     for turn in (1, 2):
