@@ -8,12 +8,11 @@ The patterns are possessive: they take linear time and no stack, however long a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordertide.functions.notations import STRICT, Notations
+
 # Field values that mean "missing".
 NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
-# What a field must look like to be loaded into a column of each numeric type.
-NUMBER_TEXT = {"bigint": r"\A-?\d{1,18}\z", "double": r"\A-?\d{1,18}(?:\.\d+)?\z"}
-
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
@@ -55,9 +54,12 @@ def padded_fields(width: str) -> Column:
     return F.expr(f"transform({padded}, field -> if(field IN {NULL_WORDS}, NULL, field))")
 
 
-def is_number(field: Column, number_type: str = "double") -> Column:
+def is_number(field: Column, number_type: str = "double", notations: Notations = STRICT) -> Column:
     """Whether ``field`` may be loaded into a column of ``number_type``; null for null."""
-    return field.rlike(NUMBER_TEXT[number_type])
+    has_shape = field.rlike(getattr(notations, number_type))
+    # An exponent can lead beyond what a double holds.
+    is_finite = F.abs(field.try_cast("double")) < float("inf")
+    return has_shape if notations == STRICT else has_shape & is_finite
 
 
 def number_or_null(field: Column) -> Column:

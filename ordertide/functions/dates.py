@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted notations, month first and ISO, and the years that pass for real.
-DATE_TEXT = r"\A(?:\d\d?/\d\d?/\d{4}(?: \d\d?:\d\d)?|\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)\z"
+from ordertide.functions.notations import STRICT, Notations
+
+# The years that pass for real.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
-def parsed_timestamp(text: Column) -> Column:
-    """Parse unpadded ``yyyy-MM-dd[ HH:mm:ss]`` or ``M/d/yyyy[ H:mm]``; anything else is null.
+def parsed_timestamp(text: Column, notations: Notations = STRICT) -> Column:
+    """Parse an unpadded ISO or month-first date with its time, if any; anything else is null.
 
     The notation is chosen per value, as one export mixes them. The pattern settles the shape
     and the cast rules out what the calendar and the clock lack, such as 30 February.
@@ -19,7 +20,7 @@ def parsed_timestamp(text: Column) -> Column:
     year_first = F.overlay(from_year_on, F.concat(F.lit("-"), month_and_day), 5, 0)
     iso = F.when(text.contains("/"), year_first).otherwise(text)
     in_range = (from_year_on >= str(FIRST_YEAR)) & (from_year_on < str(LAST_YEAR + 1))
-    return F.when(text.rlike(DATE_TEXT) & in_range, iso.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(notations.date) & in_range, iso.try_cast("timestamp_ntz"))
 
 
 def elapsed_days(start: str, end: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.errors import LayoutError
+from ordertide.functions.notations import STRICT, Notations
 from ordertide.jobs.warehouse import FACT, store_star
 from ordertide.operators import cleaning, quality
 from ordertide.operators.cleaning import COPIES, FIRST_SEEN, Cleaned
@@ -33,16 +34,17 @@ def run_etl(
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
     policy: Policy = DEFAULT_POLICY,
+    notations: Notations = STRICT,
 ) -> DataFrame:
     """Load Latin-1 CSV files into the star schema, and return the audit of that load.
 
     The files share one header. The business columns are recognised by their names unless
     ``roles`` names them. With ``multiline``, quoted fields may hold line breaks. Nothing in the
-    warehouse changes before all of the input has been read. The audit is stored last, and so
-    marks the load as complete.
+    warehouse changes before all of the input has been read. The audit, which also counts the
+    dates that fit none of the ``notations``, is stored last and so marks the load as complete.
     """
-    label = _load_label(spark, source, roles, multiline, policy)
-    export = OrderExport.from_csv_files(spark, source, is_amount, multiline)
+    label = _load_label(spark, source, roles, multiline, policy, notations)
+    export = OrderExport.from_csv_files(spark, source, is_amount, multiline, notations)
     audit = Table(spark, warehouse, LOAD_AUDIT)
     clean_csv = Table(spark, warehouse, CLEAN_ORDERS, CSV)
     quarantine = Table(spark, warehouse, REJECTED_LINES)
@@ -61,7 +63,7 @@ def run_etl(
                 lambda: pinned(quality.load_audit(cleaned, found, rejected, policy)),
                 lambda: store_star(enriched, found, warehouse, FIRST_SEEN, label=label),
                 lambda: clean_csv.replace(cleaning.without_bookkeeping(enriched)),
-                lambda: quarantine.replace(rejected),
+                lambda: quarantine.replace(export.with_file_positions(rejected)),
             ],
         )
     audit.replace(figures, label)
@@ -75,10 +77,12 @@ def is_loaded(
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
     policy: Policy = DEFAULT_POLICY,
+    notations: Notations = STRICT,
 ) -> bool:
     """Whether the stored facts are a finished load of exactly the files now at ``source``."""
     audit, fact = (Table(spark, warehouse, name).labels() for name in (LOAD_AUDIT, FACT))
-    return bool(audit) and audit == fact == [_load_label(spark, source, roles, multiline, policy)]
+    choices = (roles, multiline, policy, notations)
+    return bool(audit) and audit == fact == [_load_label(spark, source, *choices)]
 
 
 def _parse_and_clean(
@@ -86,7 +90,8 @@ def _parse_and_clean(
 ) -> tuple[Cleaned, DataFrame]:
     """The clean orders and the rejected lines, from one pass over the text and one shuffle."""
     parsed = export.parsed(F.struct("file_name", "record_no").alias(FIRST_SEEN))
-    distinct = scratch.stage(cleaning.parse_dates(cleaning.count_copies(parsed)))
+    counted = cleaning.count_copies(parsed)
+    distinct = scratch.stage(cleaning.parse_dates_noting_failures(counted, export.notations))
     order_export.require_shared_header(distinct, F.col(FIRST_SEEN)["file_name"])
     if max_rejected_pct < 100:
         order_export.require_few_rejects(distinct, COPIES, max_rejected_pct)
@@ -99,12 +104,14 @@ def _load_label(
     roles: Mapping[str, str] | None,
     multiline: bool,
     policy: Policy,
+    notations: Notations,
 ) -> str:
     """A text that differs between loads of different files or with different choices."""
     files.require(spark, source, "order export")
     choices = {
         **(roles or {}),
         "multiline": multiline,
+        "notations": notations.name,
         "late_after_days": policy.late_after_days,
         "tier_edge": policy.tier_edge,
     }

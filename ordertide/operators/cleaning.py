@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from ordertide.frames import row_digest
 from ordertide.functions.dates import parsed_timestamp
+from ordertide.functions.notations import STRICT, Notations
 from ordertide.functions.numbers import finite, is_floating
 from ordertide.functions.text import normalize_names, stripped, tidied
-from ordertide.operators.medians import column_medians
+from ordertide.operators.medians import medians_of_incomplete
 from ordertide.operators.roles import DATE_NAME, IDENTIFIER_NAME
 from ordertide.sources.scratch import Scratch
 
 # Bookkeeping columns. The hyphen keeps them apart from every normalised column name.
 FIRST_SEEN = "first-seen"
 COPIES = "copy-count"
+UNPARSED = "unparsed-dates"
 
 
 class Gap(NamedTuple):
@@ -49,11 +52,20 @@ def clean(frame: DataFrame, scratch: Scratch | None = None) -> Cleaned:
     """Normalise names, drop exact repeats, parse dates, fill numbers with medians and tidy text.
 
     The order matters: repeats do not weigh on the medians, and rows that differ only in padding
-    both stay. The distinct rows are staged, so that the wide shuffle happens once and the median
-    passes and all later readers scan only the columns that they need.
+    both stay. With a ``scratch``, the distinct rows are staged in it for any number of readers.
+    Without, no copy is kept: the medians come from the measures and a digest of each row, and the
+    wide shuffle is left to the reader of the result.
     """
-    scratch = scratch or Scratch(frame.sparkSession)
-    return fill_and_tidy(scratch.stage(parse_dates(count_copies(normalize_headers(frame)))))
+    named = null_non_finite(normalize_headers(frame))
+    distinct = parse_dates(count_copies(named))
+    if scratch:
+        return fill_and_tidy(scratch.stage(distinct))
+    gaps = {}
+    if measures := measure_columns(named):
+        with Scratch(frame.sparkSession) as own:
+            narrow = named.select(*measures, row_digest(named)).distinct()
+            gaps = find_gaps(own.stage(narrow.select(measures)))
+    return Cleaned(tidy_text(fill_gaps(distinct, gaps)), gaps)
 
 
 def fill_and_tidy(distinct: DataFrame) -> Cleaned:
@@ -64,7 +76,7 @@ def fill_and_tidy(distinct: DataFrame) -> Cleaned:
 
 def without_bookkeeping(frame: DataFrame) -> DataFrame:
     """``frame`` without the columns that track where its rows came from."""
-    return frame.drop(FIRST_SEEN, COPIES)
+    return frame.drop(FIRST_SEEN, COPIES, UNPARSED)
 
 
 def normalize_headers(frame: DataFrame) -> DataFrame:
@@ -106,12 +118,28 @@ def drop_duplicate_rows(frame: DataFrame) -> DataFrame:
     return null_non_finite(frame).distinct()
 
 
-def parse_dates(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Parse date columns: by default the text columns with ``date`` or ``time`` in their name."""
-    if names is None:
-        names = [name for name in text_columns(frame) if re.search(DATE_NAME, name)]
+def date_columns(frame: DataFrame) -> list[str]:
+    """The text columns with ``date`` or ``time`` in their name."""
+    return [name for name in text_columns(frame) if re.search(DATE_NAME, name)]
+
+
+def parse_dates(
+    frame: DataFrame, names: Sequence[str] | None = None, notations: Notations = STRICT
+) -> DataFrame:
+    """Parse the named columns, or else the ``date_columns``. What is no date becomes null."""
+    names = date_columns(frame) if names is None else names
     bare = frame.withColumns({name: stripped(F.col(name)) for name in names})
-    return bare.withColumns({name: parsed_timestamp(F.col(name)) for name in names})
+    return bare.withColumns({name: parsed_timestamp(F.col(name), notations) for name in names})
+
+
+def parse_dates_noting_failures(frame: DataFrame, notations: Notations = STRICT) -> DataFrame:
+    """``parse_dates``, adding the ``UNPARSED`` text of each date column that has become null."""
+    names = date_columns(frame)
+    if not names:
+        return frame
+    parsed = parse_dates(frame.withColumn(UNPARSED, F.struct(*names)), names, notations)
+    failures = [F.when(F.isnull(name), F.col(UNPARSED)[name]).alias(name) for name in names]
+    return parsed.withColumn(UNPARSED, F.struct(*failures))
 
 
 def tidy_text(frame: DataFrame) -> DataFrame:
@@ -120,14 +148,9 @@ def tidy_text(frame: DataFrame) -> DataFrame:
 
 
 def find_gaps(frame: DataFrame) -> dict[str, Gap]:
-    """The measures with missing values. Medians are computed for these alone."""
-    names = measure_columns(frame)
-    if not names:
-        return {}
-    counts = frame.agg(*[F.count_if(finite(name).isNull()) for name in names]).first()
-    missing = {name: count for name, count in zip(names, counts) if count}
-    medians = column_medians(frame, list(missing))
-    return {name: Gap(count, medians[name]) for name, count in missing.items()}
+    """The measures with missing values. Medians are narrowed down for these alone."""
+    found = medians_of_incomplete(frame, measure_columns(frame))
+    return {name: Gap(*gap) for name, gap in found.items()}
 
 
 def fill_gaps(frame: DataFrame, gaps: dict[str, Gap]) -> DataFrame:

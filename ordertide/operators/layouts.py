@@ -6,13 +6,16 @@ than turns of a loop, so ten thousand of them take the same Spark jobs as one.
 """
 
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.frames import each_element
 from ordertide.functions.csv_fields import is_number, number_or_null, padded_fields
-from ordertide.functions.dates import DATE_TEXT, parsed_timestamp
+from ordertide.functions.dates import parsed_timestamp
+from ordertide.functions.notations import STRICT
 from ordertide.functions.numbers import or_zero
 from ordertide.functions.text import stripped, tidied
 from ordertide.operators.cleaning import COPIES, FIRST_SEEN, count_copies, parse_dates
@@ -58,7 +61,11 @@ class Harmonized:
 
 
 def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
-    """Drop each layout's repeated records, find its business columns and fill its gaps."""
+    """Drop each layout's repeated records, find its business columns and fill its gaps.
+
+    Only missing values are filled. A record whose sales, quantity or profit is written but is no
+    number is rejected as a ``bad_number``; its repeats still count as repeats.
+    """
     opened = opened.withColumn("layout_id", F.xxhash64(F.array_join("names", ",")))
     staged = scratch.stage(_distinct_records(opened))
     distinct = staged.where("rejection IS NULL").drop("rejection")
@@ -66,7 +73,8 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     layouts_with = plans.agg(*[F.count(_place(name)) for name in _STANDARD_COLUMNS]).first()
     present = [name for name, count in zip(_STANDARD_COLUMNS, layouts_with) if count]
 
-    picked = _with_plans(distinct, plans).select(
+    planned, is_readable = _with_plans(distinct, plans), _has_readable_numbers()
+    picked = planned.where(is_readable).select(
         FIRST_SEEN,
         F.col(FIRST_SEEN)["file_id"].alias("file_id"),
         F.col(FIRST_SEEN)["record_no"].alias("record_no"),
@@ -77,7 +85,10 @@ def harmonize(opened: DataFrame, scratch: Scratch) -> Harmonized:
     )
     lines = parse_dates(picked, [name for name in present if _KINDS.get(name) == DATE])
     roles = Roles(**{role: name for role, name in _ROLE_COLUMNS.items() if name in present})
-    rejected = staged.where("rejection IS NOT NULL").select("rejection.*")
+    unreadable = planned.where(~is_readable).select(
+        f"`{FIRST_SEEN}`.*", F.lit("bad_number"), "line_text"
+    )
+    rejected = staged.where("rejection IS NOT NULL").select("rejection.*").union(unreadable)
     return Harmonized(scratch.stage(lines), roles, _catalogue(plans), rejected)
 
 
@@ -95,14 +106,24 @@ def _distinct_records(opened: DataFrame) -> DataFrame:
     A bad record comes along with its ``rejection``, so that the text is parsed only once.
     """
     rejection = F.when(F.col("reason").isNotNull(), F.struct(*REJECTION_COLUMNS))
-    return count_copies(
-        records(opened, "layout_id").select(
+    # A line that its fields spell out exactly need not be shuffled a second time as text.
+    spelled = F.array_join("fields", ",", "")
+    distinct = count_copies(
+        records(opened, "layout_id")
+        .withColumn("fields", padded_fields("width"))
+        .select(
             "layout_id",
-            padded_fields("width").alias("fields"),
+            "fields",
             rejection.alias("rejection"),
-            F.struct("file_id", "record_no").alias(FIRST_SEEN),
+            F.struct("file_id", "record_no", F.nullif("line_text", spelled).alias("text")).alias(
+                FIRST_SEEN
+            ),
         )
     )
+    first = F.col(FIRST_SEEN)
+    return distinct.withColumns(
+        {"line_text": F.coalesce(first["text"], spelled), FIRST_SEEN: first.dropFields("text")}
+    )
 
 
 def _describe_columns(opened: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
@@ -113,7 +134,7 @@ def _describe_columns(opened: DataFrame, distinct: DataFrame, scratch: Scratch)
     half = F.count(field) / 2
     kind = (
         F.when(F.count_if(is_number(field)) > half, NUMBER)
-        .when(F.count_if(stripped(field).rlike(DATE_TEXT)) > half, DATE)
+        .when(F.count_if(stripped(field).rlike(STRICT.date)) > half, DATE)
         .otherwise(TEXT)
     )
     profile = cells.groupBy(keys).agg(
@@ -167,6 +188,12 @@ def _place(name: str) -> Column:
     return F.col(f"places.{name}")
 
 
+def _has_readable_numbers() -> Column:
+    """Whether each numeric business field of the row is a number, missing or not in its layout."""
+    fields = [F.get("fields", _place(name)) for name, kind in _KINDS.items() if kind == NUMBER]
+    return reduce(and_, [F.coalesce(is_number(field), F.lit(True)) for field in fields])
+
+
 def _standard_value(name: str) -> Column:
     """The clean value of a standard column; for a date, the text to parse."""
     position = _place(name)

@@ -37,11 +37,27 @@ def column_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float |
     """The median of the finite values of each named column; ``None`` if it has none."""
     if not names:
         return {}
-    cells = F.posexplode(F.array(*[finite(name) for name in names]))
-    medians = _slot_medians(frame.select(cells.alias("slot", "value")).dropna())
+    medians = _slot_medians(_by_slot(frame, names).dropna())
     return {name: medians.get(slot) for slot, name in enumerate(names)}
 
 
+def medians_of_incomplete(
+    frame: DataFrame, names: Sequence[str]
+) -> dict[str, tuple[int, float | None]]:
+    """For each named column that lacks finite values: how many, and the median of the others.
+
+    The first histogram counts the missing values too, so finding them takes no pass of its own.
+    """
+    if not names:
+        return {}
+    values = _by_slot(frame, names)
+    cells = _first_pass(values)
+    missing = {cell.slot: cell.size for cell in cells if cell.smallest is None}
+    wanted = [cell for cell in cells if cell.slot in missing and cell.smallest is not None]
+    medians = _narrowed(values, wanted)
+    return {names[slot]: (missing[slot], medians.get(slot)) for slot in sorted(missing)}
+
+
 def group_medians(rows: DataFrame, value: str, hot: HotKeys) -> DataFrame:
     """The key columns and the ``median`` of each group that has a finite ``value``.
 
@@ -60,6 +76,10 @@ def group_medians(rows: DataFrame, value: str, hot: HotKeys) -> DataFrame:
     return _sorted_medians(values.join(slots, hot.keys, "left_anti"), hot.keys).unionByName(large)
 
 
+def _by_slot(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    return frame.select(F.posexplode(F.array(*map(finite, names))).alias("slot", "value"))
+
+
 def _sorted_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy("value")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -70,8 +90,11 @@ def _sorted_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _slot_medians(values: DataFrame) -> dict[int, float]:
     """Medians of ``value`` by ``slot``, for a bounded number of slots of unbounded size."""
+    return _narrowed(values, _first_pass(values))
+
+
+def _narrowed(values: DataFrame, middle_cells: list[Row]) -> dict[int, float]:
     medians = {}
-    middle_cells = _first_pass(values)
     while True:
         by_slot = {}
         for cell in sorted(middle_cells, key=lambda cell: cell.smallest):
@@ -89,10 +112,13 @@ def _slot_medians(values: DataFrame) -> dict[int, float]:
 
 
 def _first_pass(values: DataFrame) -> list[Row]:
-    """Use cells of equal relative width, which need no knowledge of the values' range."""
+    """Use cells of equal relative width, which need no knowledge of the values' range.
+
+    Nulls fall into a cell of their own, which is always returned and has no rank.
+    """
     magnitude = f"floor((log2(abs(value)) + {_EXPONENT_BIAS}) * {CELLS_PER_DOUBLING})"
     histogram = _histogram(values, f"if(value = 0, 0, if(value > 0, 1, -1) * {magnitude})")
-    count = "sum(size) OVER (PARTITION BY slot)"
+    count = "sum(if(cell IS NULL, 0, size)) OVER (PARTITION BY slot)"
     ranks = [f"({count} - 1) div 2 AS lower_rank", f"{count} div 2 AS upper_rank"]
     return _middle_cells(histogram.selectExpr("*", *ranks))
 
@@ -116,10 +142,10 @@ def _histogram(values: DataFrame, cell: str, *carried: str) -> DataFrame:
 
 def _middle_cells(histogram: DataFrame) -> list[Row]:
     """The one or two cells per slot that hold a middle rank, with the ranks counted in the cell."""
-    before = "(sum(size) OVER (PARTITION BY slot ORDER BY cell) - size)"
+    before = "(sum(size) OVER (PARTITION BY slot ORDER BY cell NULLS LAST) - size)"
     ranks = [f"{rank} - {before} AS {rank}" for rank in ("lower_rank", "upper_rank")]
     ranked = histogram.selectExpr("slot", "size", "smallest", "largest", *ranks)
-    return ranked.where("upper_rank >= 0 AND lower_rank < size").collect()
+    return ranked.where("smallest IS NULL OR upper_rank >= 0 AND lower_rank < size").collect()
 
 
 def _median_or_range(cells: list[Row]) -> float | _Range:

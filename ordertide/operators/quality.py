@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import month_number_of, period_label
-from ordertide.functions.numbers import as_double, cents, or_zero, percent
+from ordertide.functions.numbers import as_double, or_zero, percent, sum_cents
 from ordertide.functions.text import stripped
 from ordertide.operators import cleaning
-from ordertide.operators.cleaning import COPIES, Cleaned
+from ordertide.operators.cleaning import COPIES, UNPARSED, Cleaned
 from ordertide.operators.features import add_delivery
 from ordertide.operators.roles import Roles
 from ordertide.operators.totals import dated
@@ -34,7 +34,7 @@ def load_audit(
     rejected: DataFrame | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """What cleaning did, as ``metric, subject, value`` rows from one pass over the clean rows.
+    """What cleaning did, as ``metric, subject, value`` rows.
 
     Lines that were ``rejected`` before cleaning are counted by their reason.
     """
@@ -54,12 +54,15 @@ def load_audit(
     for name, gap in cleaned.gaps.items():
         figures.append(_figure("nulls_filled", name, F.lit(gap.missing)))
         figures.append(_figure("median", name, F.lit(gap.median)))
+    for name in rows.schema[UNPARSED].dataType.names if UNPARSED in rows.columns else ():
+        figures.append(_figure("dates_unparsed", name, F.count(F.col(UNPARSED)[name])))
+    figures.append(_figure("table_rows", "fact_orders", kept))
+    audit = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    # In one aggregate, distinct counts would repeat every row once for each of them.
     keys = {"dim_product": roles.product, "dim_region": roles.region, "dim_date": roles.order_date}
     for table, key in keys.items():
         if key:
-            figures.append(_figure("table_rows", table, F.count_distinct(key)))
-    figures.append(_figure("table_rows", "fact_orders", kept))
-    audit = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+            audit = audit.union(rows.agg(F.lit("table_rows"), F.lit(table), F.count_distinct(key)))
     if rejected is None:
         return audit
     by_reason = rejected.groupBy("reason").count()
@@ -127,7 +130,7 @@ def close_completeness(
     arrivals = (
         dated(lines)
         .groupBy(month_number_of("order_date").alias("month"), wait.alias("wait"))
-        .agg(F.count("*").alias("lines"), F.sum(cents(lines, "sales")).alias("sales"))
+        .agg(F.count("*").alias("lines"), sum_cents(lines, "sales").alias("sales"))
     )
 
     def share_loaded(name: str) -> Column:

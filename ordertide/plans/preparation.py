@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.jobs import exports
 from ordertide.operators import cleaning, quality, roles
 from ordertide.sources import feeds
-from ordertide.sources.scratch import new_folder
+from ordertide.sources.scratch import Scratch, new_folder, pinned
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning the export does: rows read, repeats, fills, late rate and table sizes."""
-    return quality.load_audit(cleaning.clean(_raw(spark, data_dir)))
+    with Scratch(spark) as scratch:
+        return pinned(quality.load_audit(cleaning.clean(_raw(spark, data_dir), scratch)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

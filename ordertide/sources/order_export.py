@@ -7,19 +7,19 @@ serves batch and streaming reads.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.errors import DamagedInputError, LayoutError, MissingInputError
 from ordertide.frames import computed_once
 from ordertide.functions.csv_fields import (
-    NUMBER_TEXT,
     field_at,
     is_number,
     latin1,
     split_fields,
     unless_null_word,
 )
+from ordertide.functions.notations import STRICT, Notations
 from ordertide.functions.text import normalize_names
 from ordertide.sources import files
 
@@ -48,25 +48,32 @@ HEADER_START = "Line ID,"
 # normalised column name.
 SET_ASIDE = "set-aside"
 
+# No Latin-1 text holds this character.
+_END_MARKER = "∎"
+
 
 @dataclass(frozen=True)
 class OrderExport:
     """An export's non-empty ``lines`` and the name and type of each of its ``columns``.
 
     A line has a ``record_no``, a ``file_name``, its ``line_text``, an ``is_header`` flag and its
-    ``fields``, which are null if its quoting is broken.
+    ``fields``, which are null if its quoting is broken. For lines read from files, ``record_no``
+    only gives their order, until ``with_file_positions`` has made it their position.
     """
 
     lines: DataFrame
     columns: dict[str, str]
+    notations: Notations = STRICT
+    # Every line of the files, the empty ones too, with the split that it was read in.
+    origins: DataFrame | None = None
 
     @classmethod
-    def from_landed_lines(cls, landed: DataFrame) -> "OrderExport":
+    def from_landed_lines(cls, landed: DataFrame, notations: Notations = STRICT) -> "OrderExport":
         """The standard export as a table or stream of ``record_no, file_name, content``."""
         text = latin1("content").alias("line_text")
         lines = landed.where("length(content) > 0").select("record_no", "file_name", text)
         is_header = F.col("line_text").startswith(HEADER_START)
-        return cls(_split(lines).withColumn("is_header", is_header), STANDARD_COLUMNS)
+        return cls(_split(lines).withColumn("is_header", is_header), STANDARD_COLUMNS, notations)
 
     @classmethod
     def from_csv_files(
@@ -75,6 +82,7 @@ class OrderExport:
         path: str,
         is_amount: Callable[[str], bool] = lambda name: False,
         multiline: bool = False,
+        notations: Notations = STRICT,
     ) -> "OrderExport":
         """A CSV file, or a folder of them that share a header, which need not be the standard one.
 
@@ -85,15 +93,17 @@ class OrderExport:
         have stray quotes, but each file is read by a single task.
         """
         files.require(spark, path, "order export")
-        lines = _file_lines(spark, path)
+        origins = _file_lines(spark, path)
+        lines = _split(origins.where("line_text != ''"))
         header = _first_header(lines, path)
         if multiline:
-            lines = _multiline_records(spark, path, len(header))
+            origins = lines = _multiline_records(spark, path, len(header))
         lines = lines.withColumn("is_header", F.col("fields").eqNullSafe(F.lit(header)))
         names = normalize_names(header)
-        if names == list(STANDARD_COLUMNS):
-            return cls(lines, STANDARD_COLUMNS)
-        return cls(lines, _infer_types(lines.where("NOT is_header"), names, is_amount))
+        columns = STANDARD_COLUMNS
+        if names != list(STANDARD_COLUMNS):
+            columns = _infer_types(lines.where("NOT is_header"), names, is_amount, notations)
+        return cls(lines, columns, notations, origins)
 
     def parsed(self, *leading: Column | str) -> DataFrame:
         """Every line's typed fields, after any ``leading`` columns, and its ``SET_ASIDE`` record.
@@ -119,12 +129,30 @@ class OrderExport:
             .select(*leading, *typed, F.when(F.isnotnull("reason"), record).alias(SET_ASIDE))
         )
 
+    def with_file_positions(self, some_lines: DataFrame) -> DataFrame:
+        """Make ``record_no`` the line's number in its file, from 1, however files were split.
+
+        That takes a count of each split's lines, so it is meant for the few that someone must find.
+        """
+        if self.origins is None:
+            return some_lines
+        splits = self.origins.groupBy(F.col("file_name").alias("file"), "split_start").agg(
+            F.min("record_no").alias("first_no"), F.count("*").alias("lines")
+        )
+        so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+        in_split = "file_name = file AND record_no >> 33 = first_no >> 33"
+        in_range = "record_no - first_no BETWEEN 0 AND lines - 1"
+        counted = splits.withColumn("so_far", so_far)
+        placed = some_lines.join(counted, F.expr(f"{in_split} AND {in_range}"))
+        position = F.expr("so_far - lines + record_no - first_no + 1")
+        return placed.withColumn("record_no", position).select(some_lines.columns)
+
     def _bad_column(self) -> Column:
         """The name of the leftmost numeric column that holds something other than a number."""
         faults = [
-            F.when(~is_number(field_at(position), data_type), name)
+            F.when(~is_number(field_at(position), data_type, self.notations), name)
             for position, (name, data_type) in enumerate(self.columns.items())
-            if data_type in NUMBER_TEXT
+            if data_type != "string"
         ]
         return F.coalesce(*faults, F.lit(None).cast("string"))
 
@@ -167,42 +195,51 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _origin() -> list[Column]:
-    """Where a row of a file source comes from. ``record_no`` rises within a file, with gaps."""
+    """Where a row of a file source comes from. Within a split, ``record_no`` rises by one."""
     return [
         F.monotonically_increasing_id().alias("record_no"),
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     ]
 
 
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines of text files, which end at LF or CRLF."""
+    """The lines of text files, which end at LF or CRLF."""
     without_cr = F.expr(r"left(binary(value), octet_length(value) - int(endswith(value, '\r')))")
-    lines = spark.read.text(path, lineSep="\n").select(
-        *_origin(),
-        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
-        latin1(without_cr).alias("line_text"),
-    )
-    return _split(lines.where("line_text != ''"))
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(*_origin(), latin1(without_cr).alias("line_text"))
 
 
 def _multiline_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The records that Spark's CSV reader finds. One spare column shows which are too long."""
-    names = [f"field_{position}" for position in range(width + 1)]
+    """The records that Spark's CSV reader finds. One that is too long has a field too many.
+
+    The reader hands over the whole text of a record of another width. That is parsed again with a
+    marker as its last field, which is lost exactly if the record is longer than the header.
+    """
+    names = [f"field_{position}" for position in range(width)]
+    schema, dialect = ", ".join(f"{name} string" for name in names), {"escape": '"'}
     records = spark.read.csv(
         path,
-        schema=", ".join(f"{name} string" for name in names),
+        schema=f"{schema}, misfit string",
+        columnNameOfCorruptRecord="misfit",
         encoding="ISO-8859-1",
-        escape='"',
         multiLine=True,
-    )
-    fields = F.when(F.isnull(names[-1]), F.array(*names[:-1])).otherwise(F.array(*names))
-    text = F.array_join(fields, ",", "")
-    return records.select(*_origin(), fields.alias("fields"), text.alias("line_text"))
+        **dialect,
+    ).select(*_origin(), "*")
+    marked = F.from_csv(F.concat("misfit", F.lit(f",{_END_MARKER}")), schema, dialect)
+    has_marker = F.array_contains(F.array_compact(F.array("marked.*")), _END_MARKER)
+    is_too_long = F.isnotnull("misfit") & ~has_marker
+    fields = F.when(is_too_long, F.array(*names, "misfit")).otherwise(F.array(*names))
+    keeping_padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rewritten = F.to_csv(F.struct(*names), dialect | keeping_padding)
+    text = F.coalesce(F.btrim("misfit", F.lit("\r\n")), rewritten)
+    described = {"fields": fields, "line_text": text}
+    return records.withColumn("marked", marked).withColumns(described).drop(*names)
 
 
 def _first_header(lines: DataFrame, path: str) -> list[str]:
     """The fields of the line that one of the files starts with."""
-    header = lines.where("in_first_split").first()
+    header = lines.where("split_start = 0").first()
     if not header:
         raise MissingInputError(f"the order export at {path} is empty")
     if header.fields is None:
@@ -211,15 +248,15 @@ def _first_header(lines: DataFrame, path: str) -> list[str]:
 
 
 def _infer_types(
-    lines: DataFrame, names: list[str], is_amount: Callable[[str], bool]
+    lines: DataFrame, names: list[str], is_amount: Callable[[str], bool], notations: Notations
 ) -> dict[str, str]:
     """Choose each column's type from all of its values, in one pass."""
     cells = lines.where(F.size("fields") <= len(names)).select(F.posexplode("fields"))
     value = unless_null_word("col")
     counts = cells.groupBy("pos").agg(
         F.count(value).alias("values"),
-        F.count_if(is_number(value, "double")).alias("numbers"),
-        F.count_if(is_number(value, "bigint")).alias("integers"),
+        F.count_if(is_number(value, "double", notations)).alias("numbers"),
+        F.count_if(is_number(value, "bigint", notations)).alias("integers"),
     )
     types = dict.fromkeys(names, "string")
     for position, values, numbers, integers in counts.collect():

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ordertide.errors import DamagedInputError, LayoutError, MissingInputError
+from ordertide.functions.notations import EVERYDAY
 from ordertide.jobs import etl, forecasting
 from ordertide.jobs.reporting import run_reports
 from ordertide.jobs.warehouse import read_fact, read_star, store_fact
@@ -55,6 +56,8 @@ def test_load_stores_star_csv_quarantine_and_audit(spark, source, warehouse):
 
     rejected = Table(spark, warehouse, etl.REJECTED_LINES).read()
     assert rows_of(rejected.select("bad_column", "line_text")) == [("quantity", BAD)] * 2
+    assert sorted(row.record_no for row in rejected.collect()) == [5, 6]
+    assert audit["dates_unparsed", "order_date"] == 1 and audit["dates_unparsed", "ship_date"] == 0
     assert audit["input_rows", "all"] == 4 and audit["duplicates_removed", "all"] == 1
     assert audit["nulls_filled", "sales"] == 1 and audit["lines_rejected", "bad_number"] == 2
 
@@ -139,6 +142,24 @@ def test_records_may_span_lines_on_request(spark, tmp_path, warehouse):
     assert sorted(rows_of(reasons)) == [("bad_number",), ("too_many_fields",)]
 
 
+def test_surplus_fields_of_spanning_records_are_rejected_whole(spark, tmp_path, warehouse):
+    too_long = ["3,4,,lost", '5,6,a,"b\nb",c', "7,8,"]
+    lines = ["Sales,Profit", "1,2", "9", *too_long, '"1,5",2']
+    etl.run_etl(spark, write_export(tmp_path / "export", a=lines), warehouse, multiline=True)
+    rejected = Table(spark, warehouse, etl.REJECTED_LINES).read().select("record_no", "line_text")
+    assert sorted(rows_of(rejected)) == list(enumerate(lines, 1))[3:]
+    assert sorted(row.sales for row in read_fact(spark, warehouse).collect()) == [1, 9]
+
+
+def test_the_clean_csv_loads_back_with_its_dates(spark, tmp_path, source, warehouse):
+    etl.run_etl(spark, source, warehouse)
+    (exported,) = Table(spark, warehouse, etl.CLEAN_ORDERS).folders()
+    again = str(tmp_path / "again")
+    etl.run_etl(spark, exported, again, notations=EVERYDAY)
+    first, second = (read_fact(spark, each)["line_id", "order_date"] for each in (warehouse, again))
+    assert sorted(rows_of(second)) == sorted(rows_of(first))
+
+
 def test_roles_can_be_named(spark, source, warehouse):
     etl.run_etl(spark, source, warehouse, {"region": "country"})
     assert set(rows_of(read_fact(spark, warehouse).select("market"))) == {("CH",)}

@@ -72,9 +72,21 @@ def test_what_no_layout_has_is_omitted(spark, tmp_path):
     assert star["fact_orders"].columns == ["sales", "file_id", "record_no", "layout_id", "extras"]
 
 
-def test_every_accepted_record_is_a_fact_or_a_counted_repeat(spark, data_dir, tmp_path):
+def test_an_amount_that_is_no_number_is_quarantined_not_filled(spark, tmp_path):
+    bad = ['Saw,"9999,50",1', "Saw,5,70 pcs", '"Saw",x,NA']
+    text = "\n".join(["Product,Revenue,Qty", *[f"Saw,{n}0,{n}" for n in (1, 2, 3)], "Axe,,", *bad])
+    source = write_file(tmp_path / "uploads.parquet", "partner_files", [upload(1, text)])
+    partners.run_any_layout_etl(spark, source, str(tmp_path))
+    rejects = Table(spark, tmp_path, partners.LAYOUT_REJECTS).read()
+    assert sorted(rows_of(rejects)) == [(1, n, "bad_number", line) for n, line in enumerate(bad, 5)]
+    stored = read_fact(spark, str(tmp_path)).collect()
+    assert sorted(row.sales for row in stored) == [10, 15, 20, 30]
+
+
+def test_facts_repeats_and_rejects_add_up_to_the_records(spark, data_dir, tmp_path):
     source = feed_path(data_dir, "partner_files")
     catalogue = partners.run_any_layout_etl(spark, source, str(tmp_path))
     repeats = sum(row.duplicates_removed for row in catalogue.where("position = 0").collect())
-    accepted = run_statement(statement("partner_files_load_job"), data_dir).num_rows
-    assert read_fact(spark, str(tmp_path)).count() + repeats == accepted
+    rejects = Table(spark, tmp_path, partners.LAYOUT_REJECTS).read().where("reason = 'bad_number'")
+    well_formed = run_statement(statement("partner_files_load_job"), data_dir).num_rows
+    assert read_fact(spark, str(tmp_path)).count() + repeats + rejects.count() == well_formed
