@@ -6,7 +6,6 @@ from ordertide.frames import as_metric_rows, stacked
 from ordertide.jobs.warehouse import read_fact
 from ordertide.models import trend
 from ordertide.operators import kpis, panels
-from ordertide.operators.totals import summary
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.sources.store import JSON, Table, replace_together
 
@@ -41,19 +40,26 @@ def refresh_dashboard(
     All six are rolled up from one shared scan of the facts; only the median margin needs more.
     """
     fact = read_fact(spark, warehouse, *NEEDED_COLUMNS)
-    shared = summary(fact, "product_type", "market")
+    found = datasets(*kpis.summary_and_kpis(fact, "product_type", "market"), policy)
+    outputs = {Table(spark, output, name, JSON): dataset for name, dataset in found.items()}
+    replace_together(outputs)
+    drawn = [drawn_numbers(table.name, table.read()) for table in outputs]
+    return stacked(*drawn).withColumnRenamed("section", "panel")
+
+
+def datasets(shared: DataFrame, figures: DataFrame, policy: Policy) -> dict[str, DataFrame]:
+    """Each panel's rows, from a summary by category and market and from the KPIs."""
     series = trend.actual_and_forecast(trend.monthly_series(shared), policy.horizon_months)
-    datasets = {
-        "kpi_cards": panels.kpi_cards(kpis.kpi_summary(fact, shared)),
+    return {
+        "kpi_cards": panels.kpi_cards(figures),
         "monthly_demand": panels.forecast_chart(series),
         "stockout": panels.category_risk_ranking(shared, policy),
         "regional": panels.region_late_vs_target(shared, policy),
         "seasonality": panels.seasonality_profile(shared, policy),
         "scatter": panels.revenue_delay_quadrant(shared, policy),
     }
-    outputs = {Table(spark, output, name, JSON): dataset for name, dataset in datasets.items()}
-    replace_together(outputs)
-    drawn = [
-        as_metric_rows(table.read(), table.name, *DRAWN_FIELDS[table.name]) for table in outputs
-    ]
-    return stacked(*drawn).withColumnRenamed("section", "panel")
+
+
+def drawn_numbers(panel: str, dataset: DataFrame) -> DataFrame:
+    """A ``section, item, metric, value`` row for every number that a panel draws."""
+    return as_metric_rows(dataset, panel, *DRAWN_FIELDS[panel])

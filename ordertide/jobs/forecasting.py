@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.frames import as_metric_rows, stacked
+from ordertide.functions.notations import STRICT, Notations
 from ordertide.jobs import etl
 from ordertide.jobs.warehouse import read_fact
 from ordertide.models import trend
 from ordertide.models.sales_model import SalesModel, can_train
 from ordertide.operators import kpis
-from ordertide.operators.totals import summary
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
 from ordertide.sources.store import JSON, Table
@@ -35,16 +37,17 @@ def run_csv_to_report(
     roles: Mapping[str, str] | None = None,
     multiline: bool = False,
     policy: Policy = DEFAULT_POLICY,
+    notations: Notations = STRICT,
 ) -> DataFrame:
     """Load CSV files, then write the forecast report beside the star schema and return it.
 
     A load that already finished for the same files is not repeated, so running this again after
     a stop resumes with the report.
     """
-    if etl.is_loaded(spark, source, warehouse, roles, multiline, policy):
+    if etl.is_loaded(spark, source, warehouse, roles, multiline, policy, notations):
         log.info("%s is already loaded; going on with the report", source)
     else:
-        etl.run_etl(spark, source, warehouse, roles, multiline, policy)
+        etl.run_etl(spark, source, warehouse, roles, multiline, policy, notations)
     return run_forecast_report(spark, warehouse, warehouse, policy)
 
 
@@ -67,30 +70,62 @@ def headline(report: DataFrame) -> DataFrame:
     ).drop("stockout_risk_distribution")
 
 
+def report_numbers(report: DataFrame) -> DataFrame:
+    """Every number of a full report by section, item and metric; the forest's stand apart."""
+    forest = "model_metrics.random_forest"
+    # Per section: its item, followed by its metrics.
+    sections = {
+        "kpis": ["'all' AS item", "kpis.*"],
+        "stockout_risk_distribution": [
+            "explode(kpis.stockout_risk_distribution) AS (tier, row_count)"
+        ],
+        "forecast_series": ["inline(forecast_series)"],
+        "linear_regression": ["'all' AS item", "model_metrics.linear_regression.*"],
+        "regional_breakdown": ["inline(regional_breakdown)"],
+        "random_forest": ["'all' AS item", f"{forest}.mae", f"{forest}.rmse", f"{forest}.r2"],
+        "feature_importance": [f"explode({forest}.feature_importance) AS (feature, importance)"],
+    }
+
+    def flattened(section: str) -> DataFrame:
+        part = report.selectExpr(*sections[section]).drop("stockout_risk_distribution")
+        return as_metric_rows(part, section, part.columns[0], part.columns[1:])
+
+    of_forest, value = F.col("section").isin("random_forest", "feature_importance"), F.col("value")
+    return stacked(*map(flattened, sections)).withColumns(
+        {"value": F.when(~of_forest, value), "forest_value": F.when(of_forest, value)}
+    )
+
+
 def build_report(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The report as one nested row. Parts whose input columns are absent are null or empty."""
+    return assemble_report(fact, *report_inputs(fact), policy)
 
-    def summarize() -> tuple[DataFrame, Column]:
-        shared = summary(fact, "market")
-        return shared, _kpis(fact, shared)
 
-    spark = fact.sparkSession
-    (shared, figures), forest = run_together(spark, [summarize, lambda: _forest_metrics(fact)])
+def report_inputs(fact: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame, Column]:
+    """A summary by market and further ``keys``, the KPIs and the forest's metrics, side by side."""
+    steps = [partial(kpis.summary_and_kpis, fact, "market", *keys), partial(_forest_metrics, fact)]
+    (shared, figures), forest = run_together(fact.sparkSession, steps)
+    return shared, figures, forest
+
+
+def assemble_report(
+    fact: DataFrame, shared: DataFrame, figures: DataFrame, forest: Column, policy: Policy
+) -> DataFrame:
+    """``build_report`` from its ``report_inputs``."""
     points, line = F.array(), F.lit(None)
     if "order_month" in fact.columns:
         points, line = _trend(shared, policy.horizon_months)
     regions = _regions(shared, policy.top_markets) if "market" in fact.columns else F.array()
     models = F.struct(line.alias("linear_regression"), forest.alias("random_forest"))
-    return spark.range(1, numPartitions=1).select(
-        figures.alias("kpis"),
+    return fact.sparkSession.range(1, numPartitions=1).select(
+        _kpis(fact, shared, figures).alias("kpis"),
         points.alias("forecast_series"),
         models.alias("model_metrics"),
         regions.alias("regional_breakdown"),
     )
 
 
-def _kpis(fact: DataFrame, shared: DataFrame) -> Column:
-    figures = kpis.kpi_summary(fact, shared)
+def _kpis(fact: DataFrame, shared: DataFrame, figures: DataFrame) -> Column:
     if "stockout_risk_tier" in fact.columns:
         tiers = kpis.risk_tier_distribution(shared).select(F.map_from_entries(_sorted_rows("*")))
         figures = figures.withColumn("stockout_risk_distribution", tiers.scalar())

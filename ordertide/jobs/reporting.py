@@ -59,7 +59,7 @@ def run_reports(
         replace_together(outputs)
         return stacked(*map(_control_row, outputs))
 
-    families = (_period_reports, _segment_reports, _product_reports)
+    families = (_period_reports, _segment_reports)
     return stacked(*run_together(spark, [partial(store, family) for family in families]))
 
 
@@ -79,13 +79,12 @@ def _segment_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
         "delivery_delay_by_region": reports.delivery_delay_by_region(segments),
         "supply_demand_gap": reports.supply_demand_gap(segments, policy),
         "shipping_mode_performance": reports.shipping_mode_performance(segments),
+        "top_products_by_revenue": reports.top_products_by_revenue(
+            fact, policy.top_products, segments
+        ),
     }
 
 
-def _product_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
-    return {"top_products_by_revenue": reports.top_products_by_revenue(fact, policy.top_products)}
-
-
 def _control_row(table: Table) -> DataFrame:
     stored = table.read()
     (amount,) = CONTROL_COLUMNS.intersection(stored.columns)

@@ -1,22 +1,38 @@
 """Headline figures of the whole business. A figure whose input column is absent is omitted."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import exact_ratio, or_zero, percent, ratio, round_half_even
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.operators.medians import column_medians
-from ordertide.operators.totals import late_percent, mean_delay, totals
+from ordertide.operators.totals import late_percent, mean_delay, summary, totals
 from ordertide.policy import DEFAULT_POLICY
+from ordertide.session import run_together
 
 
-def kpi_summary(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def kpi_summary(fact: DataFrame) -> DataFrame:
     """One row of revenue, profit, volume, delivery and margin figures.
 
-    ``avg_profit_margin_pct`` is the median margin, as a few tiny sales would swamp a mean. That
-    needs the facts themselves; everything else is taken from ``summary`` if one is at hand.
+    ``avg_profit_margin_pct`` is the median margin, as a few tiny sales would swamp a mean.
     """
-    has = set(fact.columns)
+    return summary_and_kpis(fact.drop("stockout_risk_score", "stockout_risk_tier"))[1]
+
+
+def summary_and_kpis(fact: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """A ``summary`` by ``keys``, and the ``kpi_summary`` rolled up from it.
+
+    Only the median margin needs the facts themselves. Its passes run beside the summary's scan.
+    """
+    margins = [name for name in ["profit_margin_pct"] if name in fact.columns]
+    passes = [partial(summary, fact, *keys), partial(column_medians, fact, margins)]
+    shared, medians = run_together(fact.sparkSession, passes)
+    return shared, _figures(shared, set(fact.columns), medians.get("profit_margin_pct"))
+
+
+def _figures(shared: DataFrame, has: set[str], median: float | None) -> DataFrame:
     month = [key for key in ("order_year", "order_month") if key in has]
     figures = {}
     if "sales" in has:
@@ -34,9 +50,8 @@ def kpi_summary(fact: DataFrame, summary: DataFrame | None = None) -> DataFrame:
         late = percent(F.sum("late_count"), F.sum("line_count"))
         figures["late_delivery_rate_pct"] = round_half_even(late, 1)
     if "profit_margin_pct" in has:
-        median = column_medians(fact, ["profit_margin_pct"])["profit_margin_pct"]
         figures["avg_profit_margin_pct"] = round_half_even(F.lit(median).cast("double"), 1)
-    months = totals(fact if summary is None else summary, *month)
+    months = totals(shared, *month)
     named = [figure.alias(name) for name, figure in figures.items()]
     return months.agg(F.count("*"), *named).select(*figures)
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from ordertide.functions.numbers import as_double, round_half_up, settled
 from ordertide.operators import reports
 from ordertide.operators.features import risk_tier
-from ordertide.operators.totals import mean_delay, mean_score, totals
+from ordertide.operators.totals import is_summary, mean_delay, mean_score, summary, totals
 from ordertide.policy import DEFAULT_POLICY, Policy
-from ordertide.sources.scratch import pinned
 
 # The title of each card, from left to right, and the KPI that it shows.
 CARDS = {
@@ -19,6 +18,8 @@ CARDS = {
     "Avg Profit Margin": "avg_profit_margin_pct",
 }
 
+_QUADRANT_INPUTS = ("product_type", "sales", "delivery_delay_days", "stockout_risk_score")
+
 
 def kpi_cards(kpis: DataFrame) -> DataFrame:
     """A ``label, value`` row for each card whose figure the ``kpi_summary`` has."""
@@ -32,13 +33,13 @@ def forecast_chart(series: DataFrame) -> DataFrame:
 
 
 def category_risk_ranking(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Categories by mean risk score, highest first, with the tier of that score."""
-    return reports.stockout_risk_by_category(fact).select(
+    """Categories by mean risk score, highest first, with the tier of the unrounded mean."""
+    return reports.stockout_risk_by_category(fact, mean_score().alias("score")).select(
         "category",
         F.col("avg_stockout_risk").alias("risk"),
         F.col("total_orders").alias("orders"),
         "high_risk_pct",
-        risk_tier("avg_stockout_risk", policy).alias("tier"),
+        risk_tier("score", policy).alias("tier"),
     )
 
 
@@ -70,13 +71,13 @@ def revenue_delay_quadrant(fact: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
     High revenue with high delay is where faster logistics pay off most.
     """
-    categories = pinned(
-        totals(fact, "product_type").select(
-            F.col("product_type").alias("category"),
-            F.col("sales").alias("revenue"),
-            mean_delay().alias("delay"),
-            mean_score().alias("score"),
-        )
+    # The categories are read twice, which must not scan the facts twice.
+    small = fact if is_summary(fact) else summary(fact.select(*_QUADRANT_INPUTS), "product_type")
+    categories = totals(small, "product_type").select(
+        F.col("product_type").alias("category"),
+        F.col("sales").alias("revenue"),
+        mean_delay().alias("delay"),
+        mean_score().alias("score"),
     )
     overall = categories.select(
         F.struct(

@@ -49,8 +49,11 @@ def quarterly_sales_variance(fact: DataFrame) -> DataFrame:
     )
 
 
-def stockout_risk_by_category(fact: DataFrame) -> DataFrame:
-    """Categories by mean risk score, highest first, with their share of high-risk lines."""
+def stockout_risk_by_category(fact: DataFrame, *further: Column) -> DataFrame:
+    """Categories by mean risk score, highest first, with their share of high-risk lines.
+
+    ``further`` columns are taken from each category's ``totals``.
+    """
     report = totals(fact, "product_type").select(
         F.col("product_type").alias("category"),
         F.col("line_count").alias("total_orders"),
@@ -58,6 +61,7 @@ def stockout_risk_by_category(fact: DataFrame) -> DataFrame:
         round_half_up(mean_score(), 3).alias("avg_stockout_risk"),
         F.col("high_count").alias("high_risk_orders"),
         round_half_up(percent("high_count", "line_count"), 1).alias("high_risk_pct"),
+        *further,
     )
     return report.orderBy(F.desc("avg_stockout_risk"), "category")
 
@@ -76,9 +80,11 @@ def delivery_delay_by_region(fact: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("late_delivery_rate_pct"), "region")
 
 
-def top_products_by_revenue(fact: DataFrame, count: int = DEFAULT_POLICY.top_products) -> DataFrame:
-    """The best-selling products, with their share of the whole table's revenue."""
-    all_sales = totals(fact).select("sales").scalar()
+def top_products_by_revenue(
+    fact: DataFrame, count: int = DEFAULT_POLICY.top_products, summary: DataFrame | None = None
+) -> DataFrame:
+    """The best-selling products, with their share of all revenue, which a ``summary`` can give."""
+    all_sales = totals(fact if summary is None else summary).select("sales").scalar()
     products = totals(fact, "product_name", "product_type").withColumn("revenue", _revenue())
     best = products.orderBy(F.desc("revenue"), "product_name", "product_type").limit(count)
     return best.select(

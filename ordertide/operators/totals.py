@@ -41,7 +41,7 @@ def totals(fact: DataFrame, *keys: str) -> DataFrame:
     they would read.
     """
     has = set(fact.columns)
-    if "line_count" in has:
+    if is_summary(fact):
         measures = [
             f"{'max' if name == 'delay_max' else 'sum'}({name}) AS {name}"
             for name in ("line_count", *_MEASURES)
@@ -62,6 +62,11 @@ def summary(fact: DataFrame, *keys: str) -> DataFrame:
     return pinned(totals(fact, *[key for key in (*keys, *CALENDAR_KEYS) if key in fact.columns]))
 
 
+def is_summary(fact: DataFrame) -> bool:
+    """Whether the rows are ``totals`` rather than order lines."""
+    return "line_count" in fact.columns
+
+
 def dated(fact: DataFrame) -> DataFrame:
     """The rows of a fact table or summary that belong to some period."""
     marker = "order_date" if "order_date" in fact.columns else "order_year"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.frames import as_metric_rows, stacked
 from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs import forecasting
 from ordertide.models import best_fit, group_trends, intermittent, robust_trend, smoothing, trend
@@ -93,28 +92,7 @@ def forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number of the JSON report on the stored facts; the forest's have their own column."""
     warehouse = fact_warehouse(spark, data_dir)
     report = forecasting.run_forecast_report(spark, warehouse, new_folder(spark, "report"))
-    forest = "model_metrics.random_forest"
-    # Per section: its item, followed by its metrics.
-    sections = {
-        "kpis": ["'all' AS item", "kpis.*"],
-        "stockout_risk_distribution": [
-            "explode(kpis.stockout_risk_distribution) AS (tier, row_count)"
-        ],
-        "forecast_series": ["inline(forecast_series)"],
-        "linear_regression": ["'all' AS item", "model_metrics.linear_regression.*"],
-        "regional_breakdown": ["inline(regional_breakdown)"],
-        "random_forest": ["'all' AS item", f"{forest}.mae", f"{forest}.rmse", f"{forest}.r2"],
-        "feature_importance": [f"explode({forest}.feature_importance) AS (feature, importance)"],
-    }
-
-    def flattened(section: str) -> DataFrame:
-        part = report.selectExpr(*sections[section]).drop("stockout_risk_distribution")
-        return as_metric_rows(part, section, part.columns[0], part.columns[1:])
-
-    of_forest, value = F.col("section").isin("random_forest", "feature_importance"), F.col("value")
-    return stacked(*map(flattened, sections)).withColumns(
-        {"value": F.when(~of_forest, value), "forest_value": F.when(of_forest, value)}
-    )
+    return forecasting.report_numbers(report)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Six order lines whose features, reports and forecast were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide.models import trend
 from ordertide.operators import kpis, panels, reports
@@ -144,3 +145,11 @@ def test_exactly_ten_percent_late_misses_the_target(spark):
 def test_a_column_without_spread_gives_no_scores(spark):
     same_sales = enriched(spark, [line(sales=0.1, quantity=units) for units in range(50)])
     assert same_sales.where("stockout_risk_tier IS NOT NULL").isEmpty()
+
+
+def test_bars_and_scatter_give_a_category_the_same_tier(spark):
+    # The mean score is 0.5004, which is shown as 0.5.
+    score = F.expr("if(line_id < 2, 0.501D, 0.5D)")
+    lines = enriched(spark, [line()] * 5).withColumn("stockout_risk_score", score)
+    assert rows_of(panels.category_risk_ranking(lines).select("risk", "tier")) == [(0.5, "High")]
+    assert panels.revenue_delay_quadrant(lines).first().risk == "High"
