@@ -7,10 +7,12 @@ given the whole feed since the history was stored; applying it again changes not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.errors import MissingInputError
 from ordertide.jobs.warehouse import read_fact, store_fact
 from ordertide.operators import changes, star
 from ordertide.policy import DEFAULT_POLICY, Policy
-from ordertide.sources import feeds
+from ordertide.sources import feeds, files
+from ordertide.sources.scratch import Scratch
 from ordertide.sources.store import Table
 
 PRODUCT_NAMES = "dim_product_name"
@@ -23,15 +25,38 @@ def upsert_fact(
     """Merge the change feed into the stored fact table, rescore it and return it.
 
     Stored dimensions gain their new values first, so every fact has its dimension rows wherever
-    the job stops.
+    the job stops. The feed is ranked once and the facts are shuffled once.
     """
     feed = feeds.read_feed(spark, updates, "order_updates")
     fact = read_fact(spark, warehouse, *star.FACT_COLUMNS)
-    _extend_dimensions(changes.surviving_lines(feed), warehouse)
-    store_fact(changes.merge_into_fact(fact, feed, policy), warehouse)
+    with Scratch(spark) as scratch:
+        winners = scratch.stage(changes.winning_updates(feed))
+        _extend_dimensions(changes.not_cancelled(winners), warehouse)
+        merged = scratch.stage(changes.merged_lines(fact, winners))
+        store_fact(changes.rescored(merged, policy), warehouse)
     return read_fact(spark, warehouse)
 
 
+def clean_up_table(spark: SparkSession, table: str) -> DataFrame:
+    """Free a table's superseded versions and stopped writes, and report their files and bytes.
+
+    Only folders that this very process wrote are removed, so a wrong path can destroy nothing.
+    Those of earlier runs are reported with ``is_freed`` false, for their owner to remove. Once
+    none is left, the table's folder opens as ordinary Parquet. Current files are never touched,
+    so a stopped cleanup can simply be run again. No write to the table may be under way.
+    """
+    folder, slash, name = table.rstrip("/").rpartition("/")
+    stored = Table(spark, folder if slash else ".", name)
+    if not stored.exists():
+        raise MissingInputError(f"no completely written table at {table}")
+    report = [
+        (unused, *files.usage(spark, unused), stored.discard_if_own(unused))
+        for unused in stored.unused_folders()
+    ]
+    schema = "folder string, file_count bigint, byte_count bigint, is_freed boolean"
+    return spark.createDataFrame(report, schema)
+
+
 def store_product_names(spark: SparkSession, history: str, warehouse: str) -> None:
     """Start the dimension of product names from an order history."""
     named = feeds.read_feed(spark, history, "order_history").dropna(subset="product_name")

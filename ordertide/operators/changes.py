@@ -27,23 +27,32 @@ def not_cancelled(updates: DataFrame) -> DataFrame:
     return updates.where(~F.col("is_cancelled"))
 
 
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each line's latest update, ties going to the higher id."""
+    return latest_per_key(updates, ["line_id"], "updated_at", "update_id")
+
+
 def surviving_lines(updates: DataFrame) -> DataFrame:
-    """Each line's latest update, ties going to the higher id, unless it cancels the line."""
-    return not_cancelled(latest_per_key(updates, ["line_id"], "updated_at", "update_id"))
+    """The ``winning_updates`` that do not cancel their line."""
+    return not_cancelled(winning_updates(updates))
+
+
+def merged_lines(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """The base columns of the facts, with the ``winning_updates`` inserted, replaced or removed.
+
+    The other columns are derived again afterwards, which costs less than shuffling them.
+    """
+    untouched = fact.select(*_BASE_COLUMNS).join(winners, "line_id", "left_anti")
+    return untouched.unionByName(add_delivery(not_cancelled(winners)).select(*_BASE_COLUMNS))
 
 
-def merge_into_fact(
-    fact: DataFrame, updates: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The fact table with the changed lines inserted, replaced or removed.
+def rescored(merged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The facts of ``merged_lines``. Scores are relative to the whole table, so all lines change.
 
-    Risk scores are relative to the whole table, so all lines are rescored. Their other
-    features are derived again too, which costs less than reading and shuffling them.
+    The amounts are read once more for their statistics, so stage the lines first.
     """
-    untouched = fact.select(*_BASE_COLUMNS).join(_changed_ids(updates), "line_id", "left_anti")
-    changed = add_delivery(surviving_lines(updates)).select(*_BASE_COLUMNS)
-    merged = add_late_flag(untouched.unionByName(changed), policy)
-    return build_fact(merged, replace(STANDARD_ROLES, ship_date=None), policy)
+    roles = replace(STANDARD_ROLES, ship_date=None)
+    return build_fact(add_late_flag(merged, policy), roles, policy)
 
 
 def line_versions(lines: DataFrame, updates: DataFrame) -> DataFrame:

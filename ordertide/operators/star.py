@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.frames import join_matching_nulls
-from ordertide.functions.numbers import cents, from_cents, or_zero
-from ordertide.operators.features import add_features
+from ordertide.functions.numbers import from_cents, or_zero, sum_cents
+from ordertide.operators.features import HIGH, add_features
 from ordertide.operators.ranking import number_rows
 from ordertide.operators.roles import Roles, descriptive_columns
 from ordertide.policy import DEFAULT_POLICY, Policy
@@ -131,7 +131,7 @@ def linked_totals(
     keys = ["product_type", "market"]
     sums = [F.sum(name).alias(name) for name in ("line_count", "cents")]
     by_date = fact.groupBy(*keys, F.col("order_date").alias("date")).agg(
-        F.count("*").alias("line_count"), F.sum(cents(fact, "sales")).alias("cents")
+        F.count("*").alias("line_count"), sum_cents(fact, "sales").alias("cents")
     )
     by_year = by_date.join(dates, "date", "left").groupBy(*keys, "year").agg(*sums)
     with_product = join_matching_nulls(by_year, products, ["product_type"], "left")
@@ -140,6 +140,17 @@ def linked_totals(
     )
 
 
+def control_totals(fact: DataFrame) -> DataFrame:
+    """Rows, distinct lines, sales, late and high-risk lines per month, to check a copy by."""
+    return fact.groupBy(F.col("order_year").cast("long"), "order_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("line_id").alias("line_count"),
+        from_cents(sum_cents(fact, "sales")).alias("total_sales"),
+        F.sum("is_late_delivery").alias("late_lines"),
+        F.count_if(F.col("stockout_risk_tier") == HIGH).alias("high_risk_lines"),
+    )
+
+
 def _first_appearances(lines: DataFrame, value: str, first_seen: str) -> DataFrame:
     """Each value with its ``earliest`` position, which is a number or a file and a record in it.
 

@@ -6,6 +6,7 @@ from ordertide.functions.numbers import decimals_as_doubles
 from ordertide.jobs import maintenance, warehouse
 from ordertide.operators import changes, features, star
 from ordertide.plans.inputs import fact_warehouse, history
+from ordertide.sources import files
 from ordertide.sources.feeds import feed_path, load
 from ordertide.sources.scratch import new_folder
 
@@ -86,6 +87,16 @@ def fact_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(maintenance.upsert_fact(spark, updates, folder))
 
 
+def fact_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the fact folder read as plain Parquet, after two merges and a cleanup."""
+    updates, folder = feed_path(data_dir, "order_updates"), fact_warehouse(spark, data_dir)
+    maintenance.upsert_fact(spark, updates, folder)
+    schema = maintenance.upsert_fact(spark, updates, folder).schema
+    table = files.join(folder, warehouse.FACT)
+    maintenance.clean_up_table(spark, table)
+    return star.control_totals(spark.read.schema(schema).parquet(table))
+
+
 def product_dimension_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension of product names after the change feed's new ones were added."""
     folder = new_folder(spark, "warehouse")

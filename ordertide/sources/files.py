@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import SparkSession
 
 from ordertide.errors import MissingInputError
@@ -49,6 +51,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files at any depth of ``folder``, and their bytes."""
+    system, location = hadoop_path(spark, folder)
+    contents = system.getContentSummary(location)
+    return contents.getFileCount(), contents.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)
@@ -70,3 +79,36 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(pending, location):
         raise OSError(f"could not create {path}")
+
+
+def publish_texts(spark: SparkSession, folder: str, texts: Mapping[str, Iterable[str]]) -> None:
+    """Give the named UTF-8 files of ``folder`` new contents, each of which comes in pieces.
+
+    All are written under hidden names first, and then each takes its place by one rename, so a
+    reader finds a whole old or a whole new file. The hidden names are fixed: a rerun after a stop
+    writes over them and leaves none behind.
+    """
+    system, _ = hadoop_path(spark, folder)
+    if system.getUri().getScheme() == "file":
+        # This one keeps no checksum files, which could not change in the same step.
+        system = system.getRawFileSystem()
+    moves = []
+    for name, pieces in texts.items():
+        _, pending = hadoop_path(spark, join(folder, f".{name}.pending"))
+        _, final = hadoop_path(spark, join(folder, name))
+        stream = system.create(pending, True)
+        try:
+            for piece in pieces:
+                stream.write(bytearray(piece.encode()))
+        finally:
+            stream.close()
+        moves.append((pending, final))
+    for pending, final in moves:
+        # A plain rename replaces a local file in one step; HDFS has to be asked to.
+        if not system.rename(pending, final):
+            rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(system.getUri(), system.getConf())
+            context.rename(pending, final, options)

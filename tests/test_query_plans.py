@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ordertide.jobs.maintenance import upsert_fact
 from ordertide.plans import (
     estimates,
     forecasts,
@@ -15,6 +16,11 @@ from ordertide.plans import (
     sales_planning,
     star_schema,
 )
+from ordertide.plans.inputs import fact_warehouse
+from ordertide.session import unless_configured
+from ordertide.sources.feeds import feed_path
+from ordertide.sources.scratch import Scratch
+from ordertide.sources.store import Table
 
 
 @pytest.fixture
@@ -85,3 +91,20 @@ def test_filters_reach_the_scan(plan_of):
 )
 def test_rank_limits_apply_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
+
+
+def test_an_upsert_scans_and_shuffles_the_facts_once(spark, sample_dir, monkeypatch, capsys):
+    warehouse, stage, replace = fact_warehouse(spark, sample_dir), Scratch.stage, Table.replace
+    for owner, write in ((Scratch, stage), (Table, replace)):
+
+        def explained(target, frame, *rest, write=write):
+            frame.explain("formatted")
+            return write(target, frame, *rest)
+
+        monkeypatch.setattr(owner, write.__name__, explained)
+    with unless_configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert_fact(spark, feed_path(sample_dir, "order_updates"), warehouse)
+    plans = capsys.readouterr().out
+    scanned = re.findall(r"Location: .*(fact_orders|order_updates)", plans)
+    assert sorted(scanned) == ["fact_orders", "order_updates"]
+    assert len(re.findall(r"\) Exchange\nInput .*delivery_delay_days", plans)) == 1
