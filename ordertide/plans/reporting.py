@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.jobs.dashboard import refresh_dashboard
+from ordertide.jobs.maintenance import upsert_fact
+from ordertide.jobs.publication import publish_edition
 from ordertide.jobs.reporting import run_reports
 from ordertide.operators import kpis, panels, reports
 from ordertide.plans.inputs import fact_warehouse, order_lines
+from ordertide.sources.feeds import feed_path
 from ordertide.sources.scratch import new_folder
 
 
@@ -97,3 +100,15 @@ def revenue_delay_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number on the dashboard, read from its six published datasets."""
     return refresh_dashboard(spark, fact_warehouse(spark, data_dir), new_folder(spark, "dashboard"))
+
+
+def report_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the seven published JSON files, before and after the change feed's merge."""
+    warehouse, site = fact_warehouse(spark, data_dir), new_folder(spark, "site")
+
+    def edition(number: int) -> DataFrame:
+        return publish_edition(spark, warehouse, site).selectExpr(f"{number}L AS edition", "*")
+
+    first = edition(1)
+    upsert_fact(spark, feed_path(data_dir, "order_updates"), warehouse)
+    return first.union(edition(2))
