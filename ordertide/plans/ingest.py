@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.jobs import exports, partners
+from ordertide.functions.notations import EVERYDAY
+from ordertide.jobs import exports, partners, typed_load
 from ordertide.jobs.warehouse import read_fact
 from ordertide.operators import headers
 from ordertide.sources import feeds, order_export, uploads
@@ -22,6 +23,12 @@ def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.quarantine_bad_lines(spark, source, new_folder(spark, "quarantine"))
 
 
+def notation_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load with everyday date and number notations reads, and again from its own export."""
+    source, output = feeds.feed_path(data_dir, "order_csv"), new_folder(spark, "typed")
+    return typed_load.load_typed_orders(spark, source, output, EVERYDAY)
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised column names of every upload, flagged where they vanish or collide."""
     return headers.header_fields(_uploads(spark, data_dir))
