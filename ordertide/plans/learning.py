@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import decimals_as_doubles
+from ordertide.jobs import scoring
 from ordertide.jobs.model_selection import tune_and_save
 from ordertide.models import clusters, delay_effects, drift, lateness, sales_model, splits
 from ordertide.models.sales_model import SalesModel
 from ordertide.plans.inputs import history, order_lines, scored_lines
+from ordertide.sources.feeds import feed_path
 from ordertide.sources.scratch import new_folder
 
 
@@ -55,6 +57,13 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.drop("model_path")
 
 
+def sales_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the stored forest expects of every new or corrected order line."""
+    model, updates = new_folder(spark, "model"), feed_path(data_dir, "order_updates")
+    scoring.train_sales_model(spark, feed_path(data_dir, "order_history"), model)
+    return scoring.score_changed_lines(spark, model, updates, new_folder(spark, "scores"))
+
+
 def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the lines of the latest six months, the chance of a late delivery at order time."""
     return lateness.predict_lateness(order_lines(spark, data_dir))

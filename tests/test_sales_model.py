@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 
 import numpy as np
 import pytest
@@ -9,14 +10,25 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from ordertide.errors import MissingInputError
+from ordertide.frames import stacked
+from ordertide.functions.numbers import as_double
+from ordertide.jobs import scoring
 from ordertide.jobs.model_selection import predict_sales, tune_and_save
 from ordertide.jobs.warehouse import store_fact
-from ordertide.models import sales_model
+from ordertide.models import sales_model, tuning
+from ordertide.models.forest import BAGS, Forest, ForestSettings
 from ordertide.models.sales_model import SalesModel
+from ordertide.models.splits import lot
+from ordertide.operators import changes
+from ordertide.operators.features import add_calendar
 from ordertide.plans import forecasts, learning
 from ordertide.plans.inputs import order_lines, scored_lines
-from tests.compare import assert_same_rows, rows_of
-from tests.made_up import enriched, line
+from ordertide.plans.statements import statement
+from ordertide.sources import feeds
+from tests.compare import assert_same_rows, rows_of, run_statement
+from tests.made_up import enriched, line, update, write_file
+
+SMALL_FOREST = ForestSettings(trees=30, max_depth=4)
 
 
 def rmse(errors):
@@ -90,6 +102,7 @@ def test_a_planted_season_is_learnt_among_odd_lines(spark):
 def test_without_rows_there_is_no_model_and_no_error(spark, empty_dir):
     assert learning.forest_predict(spark, empty_dir).isEmpty()
     assert learning.forest_time_holdout(spark, empty_dir).isEmpty()
+    assert learning.sales_scoring_job(spark, empty_dir).isEmpty()
     assert rows_of(learning.holdout_metrics(spark, empty_dir)) == [(0, 0, None, None, None)]
     importances = dict(rows_of(learning.feature_importance(spark, empty_dir)))
     assert importances == dict.fromkeys(sales_model.FEATURES, 0)
@@ -108,6 +121,17 @@ def test_latest_months_are_predicted_better_than_by_category_means(spark, sample
     assert rmse(test.label - test.prediction) < rmse(test.label - baseline)
 
 
+def test_thousands_of_categories_keep_their_own_means(spark):
+    dice = np.random.default_rng(0)
+    kinds = np.arange(24_000) % 2000
+    sales = (dice.uniform(50, 5000, 2000)[kinds] + dice.normal(0, 5, len(kinds))).round(2)
+    days = ["2021-03-05"] * 20_000 + ["2022-03-05"] * 4000
+    rows = [line(day, product_type=str(kind), sales=s) for day, kind, s in zip(days, kinds, sales)]
+    predicted = sales_model.predict_latest_months(enriched(spark, rows), test_months=1).toPandas()
+    baseline = sales[:20_000].reshape(-1, 2000).mean(axis=0)[predicted.line_id % 2000]
+    assert rmse(predicted.label - predicted.prediction) <= 1.05 * rmse(predicted.label - baseline)
+
+
 def test_sales_of_the_latest_months_never_reach_the_model(spark, awkward_dir):
     lines = order_lines(spark, awkward_dir)
     tampered = lines.withColumn("sales", F.expr("if(order_year = 2022, -sales, sales)"))
@@ -133,12 +157,54 @@ def test_tuning_keeps_the_candidate_with_the_least_error(spark, awkward_dir, tmp
     assert (kept.getNumTrees, kept.getMaxDepth()) == (best.trees, best.max_depth)
 
 
+def test_cross_validated_error_is_that_of_the_stated_forest_on_the_lines(spark, awkward_dir):
+    outcome = tuning.tune(scored_lines(spark, awkward_dir), [SMALL_FOREST], folds=2)
+    model, errors = outcome.model, []
+    cells, lines = (each.where("split = 'train'") for each in (model.cells, model.rows))
+    for fold in range(2):
+        others = cells.where(F.col("bag") % 2 != fold)
+        forest = Forest.fit(others, model.forest.features, SMALL_FOREST)
+        unseen = forest.predict(lines.where(lot("bag", 2 * BAGS) % 2 == fold))
+        errors += [float(row.label) - row.prediction for row in unseen.collect()]
+    assert len(errors) == lines.count()
+    assert outcome.errors[SMALL_FOREST] == pytest.approx(rmse(errors))
+
+
+def test_stored_model_scores_changes_as_the_trained_one_would(spark, sample_dir, model):
+    scored = learning.sales_scoring_job(spark, sample_dir)
+    winners = changes.surviving_lines(feeds.load(spark, sample_dir, "order_updates"))
+    risks = run_statement(statement("stream_risk_scoring"), sample_dir)
+    lines = add_calendar(winners).join(spark.createDataFrame(risks).drop("line_id"), "update_id")
+    coded = sales_model.encode_risk_tier(lines, model.tiers)
+    dated = model.forest.predict(coded.where("order_date IS NOT NULL"))
+    undated = coded.where("order_date IS NULL")
+    expected = stacked(dated, undated).withColumn("label", as_double("sales"))
+    assert_same_rows(rows_of(scored), rows_of(expected.select(scored.columns)))
+
+
+def test_scoring_needs_a_complete_model_and_knows_its_limits(spark, tmp_path):
+    model, output = tmp_path / "model", tmp_path / "out"
+    lines = [line(sales=10, quantity=9), line(sales=90, quantity=1)] * 100
+    amounts = [{"sales": 90}, {"sales": None}, {"sales": 90, "ordered": None}, {"cancels": True}]
+    feed = [update(n, n, "2024-01-01", **changed) for n, changed in enumerate(amounts)]
+    history = write_file(tmp_path / "history.parquet", "order_history", lines)
+    updates = write_file(tmp_path / "feed.parquet", "order_updates", feed)
+    scoring.train_sales_model(spark, history, str(model))
+    shutil.copytree(model, tmp_path / "torn", ignore=shutil.ignore_patterns("data"))
+    for unusable in ("absent", "torn"):
+        with pytest.raises(MissingInputError):
+            scoring.score_changed_lines(spark, str(tmp_path / unusable), updates, str(output))
+    assert not output.exists()
+    scored = scoring.score_changed_lines(spark, str(model), updates, str(output))
+    assert dict(rows_of(scored.select("line_id", "prediction"))) == {0: 90, 1: None, 2: None}
+
+
 def test_a_saved_model_codes_the_tiers_of_other_facts_as_it_learnt_them(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(MissingInputError, match="tuning_results"):
         predict_sales(spark, folder, folder)
     lines = enriched(spark, [line(sales=10, quantity=9), line(sales=90, quantity=1)] * 200)
-    tune_and_save(lines, folder)
+    tune_and_save(lines, folder, [SMALL_FOREST])
     store_fact(lines.where("stockout_risk_tier = 'Low'"), folder)
     predicted = predict_sales(spark, folder, folder).groupBy("prediction").count()
     assert rows_of(predicted) == [(pytest.approx(90, abs=10), 200)]
