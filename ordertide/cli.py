@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from ordertide.errors import InputError
+from ordertide.functions.notations import EVERYDAY, STRICT
 from ordertide.jobs import (
     dashboard,
     etl,
@@ -16,7 +17,11 @@ from ordertide.jobs import (
     maintenance,
     model_selection,
     partners,
+    planning,
+    publication,
     reporting,
+    scoring,
+    typed_load,
     warehouse,
 )
 from ordertide.operators.roles import ROLE_RULES
@@ -31,13 +36,20 @@ COMMANDS = {
     "reports": reporting.run_reports,
     "forecast": forecasting.run_forecast_report,
     "dashboard": dashboard.refresh_dashboard,
+    "publish": publication.publish_edition,
     "csv-to-report": forecasting.run_csv_to_report,
     "sql": warehouse.run_sql,
     "query": catalogue.store_query,
     "folders": warehouse.list_folders,
+    "clean-up": maintenance.clean_up_table,
     "build-star": warehouse.build_star,
     "tune-forest": model_selection.tune_forest,
     "predict-sales": model_selection.predict_sales,
+    "train-sales-model": scoring.train_sales_model,
+    "score-changed-lines": scoring.score_changed_lines,
+    "sku-master": planning.build_sku_master,
+    "plan-outlook": planning.refresh_plan_outlook,
+    "load-typed-orders": typed_load.load_typed_orders,
     "load-partner-files": partners.load_partner_files,
     "any-layout-etl": partners.run_any_layout_etl,
     "upsert-fact": maintenance.upsert_fact,
@@ -60,6 +72,9 @@ ARGUMENT_HELP = {
     "source": "the input file or folder",
     "history": "the order history, in Parquet",
     "updates": "the change feed, in Parquet",
+    "plan": "the plan entries, in Parquet",
+    "model": "the folder of the stored model",
+    "table": "the folder of one stored table",
     "warehouse": "the folder of the star schema",
     "output": "the folder for the results",
     "statement": "one Spark SQL statement",
@@ -153,6 +168,15 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
                 action="store_true",
                 help="allow line breaks in quoted fields, at the price of one task per file",
             )
+        elif name == "notations":
+            command.add_argument(
+                "--everyday-notations",
+                dest=name,
+                action="store_const",
+                const=EVERYDAY,
+                default=STRICT,
+                help="also read times such as 9:05:30.25 and numbers such as +2, .5 and 1e-3",
+            )
         elif name == "pace":
             command.add_argument(
                 "--every",

@@ -16,7 +16,7 @@ from ordertide.operators.reports import supply_status
 from ordertide.operators.totals import dated, mean_delay, mean_score, totals
 from ordertide.policy import DEFAULT_POLICY, Policy
 
-_PLAN_KEYS = ("year", "quarter", "category", "region")
+PLAN_KEYS = ("year", "quarter", "category", "region")
 
 
 def demand_vs_supply(lines: DataFrame) -> DataFrame:
@@ -62,11 +62,10 @@ def actuals_vs_plan(lines: DataFrame, plan_entries: DataFrame) -> DataFrame:
     Both sides are stacked and summed rather than joined, which keeps quarters that have only a
     plan or only orders and lets null match null.
     """
-    targets = _as_targets(latest_per_key(plan_entries, ["plan_line_id"], "issued_at", "entry_id"))
     actual, planned = or_zero(F.sum("actual")), F.sum("planned")
     return (
-        stacked(_quarterly_actuals(lines), targets)
-        .groupBy(*_PLAN_KEYS)
+        stacked(quarterly_actuals(lines), latest_targets(plan_entries))
+        .groupBy(*PLAN_KEYS)
         .agg(
             as_double(actual).alias("actual_sales"),
             as_double(planned).alias("planned_sales"),
@@ -96,8 +95,8 @@ def plan_accuracy(
     )
     actual, planned = or_zero(F.sum("actual")), or_zero(F.sum("planned"))
     cells = (
-        stacked(_quarterly_actuals(lines).withColumn("days_ahead", leads), _as_targets(in_force))
-        .groupBy(*_PLAN_KEYS, "days_ahead")
+        stacked(quarterly_actuals(lines).withColumn("days_ahead", leads), _as_targets(in_force))
+        .groupBy(*PLAN_KEYS, "days_ahead")
         .agg(
             F.sum("actual").alias("actual"),
             planned.alias("planned"),
@@ -169,13 +168,18 @@ def status_spells(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     )
 
 
-def _quarterly_actuals(lines: DataFrame) -> DataFrame:
+def quarterly_actuals(lines: DataFrame) -> DataFrame:
     """The ``actual`` sales of every combination of the plan's keys that has order lines."""
     keys = ["order_year", "order_quarter", "product_type", "market"]
-    return totals(dated(lines), *keys).select(*keys, or_zero("sales")).toDF(*_PLAN_KEYS, "actual")
+    return totals(dated(lines), *keys).select(*keys, or_zero("sales")).toDF(*PLAN_KEYS, "actual")
+
+
+def latest_targets(plan_entries: DataFrame) -> DataFrame:
+    """The ``planned`` amount of every target's latest revision, ties going to the higher id."""
+    return _as_targets(latest_per_key(plan_entries, ["plan_line_id"], "issued_at", "entry_id"))
 
 
 def _as_targets(entries: DataFrame) -> DataFrame:
-    """Plan entries with their keys named as in ``_quarterly_actuals``, and a ``planned`` amount."""
-    keys = dict(zip(["plan_year", "plan_quarter", "product_type", "market"], _PLAN_KEYS))
+    """Plan entries with their keys named as in ``quarterly_actuals``, and a ``planned`` amount."""
+    keys = dict(zip(["plan_year", "plan_quarter", "product_type", "market"], PLAN_KEYS))
     return entries.withColumnsRenamed({**keys, "planned_sales": "planned"})

@@ -8,13 +8,16 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.frames import join_matching_nulls
-from ordertide.functions.numbers import as_double, cents, from_cents, or_zero, percent, ratio
+from ordertide.frames import join_matching_nulls, latest_per_key
+from ordertide.functions.numbers import as_double, from_cents, or_zero, percent, ratio, sum_cents
+from ordertide.functions.text import stripped
+from ordertide.operators import cleaning
 from ordertide.operators.features import HIGH, LOW, MEDIUM
 from ordertide.operators.medians import group_medians
 from ordertide.operators.ranking import running_totals
 from ordertide.operators.skew import HOT_KEY_ROWS, HotKeys
 from ordertide.operators.totals import dated
+from ordertide.sources.scratch import Scratch, pinned
 
 
 def product_pareto(lines: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def top_products_per_market(lines: DataFrame, count: int = 10) -> DataFrame:
     keys = ["quarter_no", "market"]
     rank = F.row_number().over(Window.partitionBy(keys).orderBy(_best_first()))
     ranked = _product_revenue(lines, *keys).withColumn("revenue_rank", rank)
-    markets = lines.groupBy(keys).agg(F.sum(cents(lines, "sales")).alias("market_cents"))
+    markets = lines.groupBy(keys).agg(sum_cents(lines, "sales").alias("market_cents"))
     best = join_matching_nulls(ranked.where(F.col("revenue_rank") <= count), markets, keys)
     return best.select(
         "market",
@@ -64,7 +67,7 @@ def sku_risk_distribution(lines: DataFrame) -> DataFrame:
         F.count_if(is_high).alias("high_lines"),
         percent(F.count_if(is_high), F.count("*")).alias("high_risk_pct"),
         F.max("stockout_risk_score").alias("max_score"),
-        from_cents(F.sum(F.when(is_high, cents(lines, "sales")))).alias("high_risk_revenue"),
+        from_cents(sum_cents(lines, "sales", is_high)).alias("high_risk_revenue"),
     )
 
 
@@ -97,7 +100,7 @@ def rolling_demand(lines: DataFrame, days: int = 30) -> DataFrame:
     daily = (
         lines.where("sku_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("sku_id", F.expr("unix_date(date(order_date)) AS day_no"))
-        .agg(F.sum(cents(lines, "sales")).alias("cents"), F.sum("quantity").alias("units"))
+        .agg(sum_cents(lines, "sales").alias("cents"), F.sum("quantity").alias("units"))
     )
     by_day = Window.partitionBy("sku_id").orderBy("day_no")
 
@@ -114,16 +117,29 @@ def rolling_demand(lines: DataFrame, days: int = 30) -> DataFrame:
     ).withColumn("avg_daily_units", as_double(f"units_{days}d") / days)
 
 
-def reorder_points(orders: DataFrame, service_level: float = 0.95) -> DataFrame:
-    """Per product of the clean orders, the stock at which to order more from the supplier.
+def reorder_points(raw: DataFrame, service_level: float = 0.95) -> DataFrame:
+    """Per named product of the loaded export, the stock at which to order more from the supplier.
 
     That is the demand expected over the supplier's mean lead time, plus a safety stock with which
     it suffices in ``service_level`` of all cases. A product's daily demand is measured from its
     first order to the last order of any product, and days without orders count as zero. Returns
-    and negative lead times are left out.
+    and negative lead times are left out, and missing ones count as the median.
+
+    A line counts once however often, and with whatever padding or price, it was exported. Where
+    its versions disagree on more, the greatest in name, date, quantity and lead time counts.
     """
+    versions = cleaning.parse_dates(raw).withColumn("product_name", stripped(F.col("product_name")))
+    needed = ["product_name", "order_date", "quantity", "lead_time"]
+    with Scratch(raw.sparkSession) as scratch:
+        counted = latest_per_key(versions.select("line_id", *needed), ["line_id"], *needed)
+        lines = scratch.stage(counted)
+        return pinned(_reorder_points(cleaning.impute_medians(lines), service_level))
+
+
+def _reorder_points(orders: DataFrame, service_level: float) -> DataFrame:
     sold = orders.where("order_date IS NOT NULL AND quantity > 0")
-    days = sold.groupBy("product_name", F.to_date("order_date").alias("day")).agg(
+    named = sold.where("product_name != ''")
+    days = named.groupBy("product_name", F.to_date("order_date").alias("day")).agg(
         F.sum("quantity").alias("units"),
         F.expr("sum(greatest(lead_time, 0)) AS lead_total"),
         F.expr("count_if(lead_time >= 0) AS lead_count"),
@@ -148,7 +164,7 @@ def reorder_points(orders: DataFrame, service_level: float = 0.95) -> DataFrame:
 
 def _product_revenue(lines: DataFrame, *keys: str) -> DataFrame:
     product = [F.expr("product_name AS product"), F.expr("product_type AS category")]
-    return lines.groupBy(*keys, *product).agg(or_zero(F.sum(cents(lines, "sales"))).alias("cents"))
+    return lines.groupBy(*keys, *product).agg(or_zero(sum_cents(lines, "sales")).alias("cents"))
 
 
 def _best_first() -> list[Column]:

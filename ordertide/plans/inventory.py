@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.jobs.planning import build_sku_master
 from ordertide.operators import demand, products
 from ordertide.plans.inputs import history, order_lines
-from ordertide.plans.preparation import clean_orders
+from ordertide.sources import feeds
+from ordertide.sources.scratch import new_folder
 
 
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +51,10 @@ def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safety stock and reorder point of every product, from its demand and lead time."""
-    return products.reorder_points(clean_orders(spark, data_dir))
+    return products.reorder_points(feeds.load(spark, data_dir, "raw_orders"))
+
+
+def sku_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's one name and category, and how much of it was filed under others."""
+    source = feeds.feed_path(data_dir, "order_history")
+    return build_sku_master(spark, source, new_folder(spark, "master"))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.jobs.planning import refresh_plan_outlook
 from ordertide.operators import planning
 from ordertide.plans.inputs import history, order_lines
 from ordertide.sources import feeds
+from ordertide.sources.scratch import new_folder
 
 
 def sales_variance_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,12 @@ def plan_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.plan_accuracy(order_lines(spark, data_dir), entries)
 
 
+def plan_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the next two quarters are expected to end against the plan, per category and market."""
+    lines, plan = (feeds.feed_path(data_dir, feed) for feed in ("order_history", "plan_entries"))
+    return refresh_plan_outlook(spark, lines, plan, new_folder(spark, "outlook"))
+
+
 def gap_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how long each category and market stayed critical, on warning or stable."""
     return planning.status_spells(order_lines(spark, data_dir))

@@ -1,6 +1,21 @@
-WITH sold AS (
-    SELECT product_name AS product, order_date::DATE AS sold_on, quantity, lead_time
-    FROM {{clean_orders}}
+WITH undated AS (FROM raw_orders),
+lines AS (
+    SELECT DISTINCT ON (line_id)
+        regexp_replace(product_name, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS product,
+        order_date, quantity, lead_time
+    FROM {{dates_parsed}}
+    ORDER BY product DESC, order_date DESC, quantity DESC, lead_time DESC
+),
+filled AS (
+    SELECT * REPLACE (
+        coalesce(quantity, median(quantity) OVER ())::DOUBLE AS quantity,
+        coalesce(lead_time, median(lead_time) OVER ())::DOUBLE AS lead_time
+    )
+    FROM lines
+),
+sold AS (
+    SELECT product, order_date::DATE AS sold_on, quantity, lead_time
+    FROM filled
     WHERE order_date IS NOT NULL AND quantity > 0
 ),
 products AS (
@@ -24,4 +39,5 @@ SELECT
     avg_daily_units * lead_days + safety_stock AS reorder_point
 FROM products
 JOIN days USING (product)
+WHERE product <> ''
 GROUP BY product, avg_daily_units, lead_days, day_count

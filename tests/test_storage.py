@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from ordertide.errors import MissingInputError
+from ordertide.plans import preparation
+from ordertide.plans.inventory import product_reorder_points as reorder_points
 from ordertide.sources.scratch import Scratch, shared_folder
 from ordertide.sources.store import CSV, JSON, PARQUET, Table
 from tests.compare import assert_same_rows, rows_of
@@ -69,6 +71,12 @@ def test_scratch_space_is_shared_and_removed_after_use(spark):
     assert not Path(staged).exists()
 
 
+@pytest.mark.parametrize("query", [preparation.etl_audit, preparation.clean_orders, reorder_points])
+def test_cleaning_leaves_no_copy_of_the_export(spark, awkward_dir, query):
+    assert query(spark, awkward_dir).count()
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
