@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Any column may hold nu
 repeat, and an empty table passes through every stage empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ordertide.llm import byte_pairs, jaccard_join, mixing, quality, substring_d
 from ordertide.llm.queries import ENCODING_RANKS, GOOD_SCORE
 from ordertide.llm.tables import load, on_all_cores
 from ordertide.llm.tokenizer_files import tokenizer_path
+from ordertide.session import build_session
 from ordertide.sources.scratch import new_folder
 from ordertide.sources.store import Table
 
@@ -90,6 +93,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and print the documents and tokens per source."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; a stopped run resumes")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    arguments = parser.parse_args()
+    encoded = run(build_session("corpus", arguments.local), arguments.tables, arguments.output)
+    totals = [F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")]
+    encoded.groupBy("source").agg(*totals).orderBy(F.desc("tokens")).show()
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with their other columns renamed, so that no operator's output replaces one."""
     return on_all_cores(docs).toDF(*_shielded_names(docs))
@@ -102,3 +117,7 @@ def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
 def _shielded_names(docs: DataFrame) -> list[str]:
     read = ("doc_id", "text", "source", "n_chars")
     return [name if name in read else f"carried_{at}" for at, name in enumerate(docs.columns)]
+
+
+if __name__ == "__main__":
+    main()
