@@ -27,7 +27,8 @@ from ordertide.llm.tables import Stages, bounded_sample
 
 MAX_TRAINING_VECTORS = 20_000
 PILOT_QUERIES = 200
-CELL_ROWS = 4096
+# A cell takes twelve bytes for each component of its vectors.
+CELL_COMPONENTS = 1 << 20
 
 _KMEANS_ROUNDS = 8
 _TRAINING_VECTORS_PER_LIST = 20
@@ -57,7 +58,7 @@ def build_index(
     vectors: DataFrame,
     max_training_vectors: int = MAX_TRAINING_VECTORS,
     significance: float = 0.002,
-    cell_rows: int = CELL_ROWS,
+    cell_components: int = CELL_COMPONENTS,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every row of ``vec_id, embedding``; only ``max_training_vectors`` are collected.
@@ -80,15 +81,17 @@ def build_index(
         cell = scan.prepare(rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], dimension))
         fields = {"ids": cell.ids.tobytes(), "originals": cell.originals.tobytes()}
         blocks = [block.tobytes() for block in cell.blocks]
-        return pa.Table.from_pylist([{"list_no": key[0], "part": key[1], **fields, "blocks": blocks}])
+        place = {"list_no": key[0], "part": key[1]}
+        return pa.Table.from_pylist([{**place, **fields, "blocks": blocks}])
 
     with Stages(vectors.sparkSession) as stages:
         unique = _one_per_id(usable)
-        filed = stages.stage(unique.withColumn("list_no", F.arrow_udf(nearest_list, "int")("embedding")))
+        list_no = F.arrow_udf(nearest_list, "int")("embedding")
+        filed = stages.stage(unique.withColumn("list_no", list_no))
         counted = filed.groupBy("list_no").count().toArrow()
         sizes = np.zeros(len(centroids), int)
         sizes[counted["list_no"].to_numpy()] = counted["count"].to_numpy()
-        parts = (-(-sizes // cell_rows)).astype(np.int32)
+        parts = np.ceil(sizes * dimension / cell_components).astype(np.int32)
         part = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(parts), "list_no")).cast("int")
         cells = filed.withColumn("part", part).groupBy("list_no", "part").applyInArrow(pack, _CELLS)
         return VectorIndex(stages.keep(cells), scan, centroids, sizes, parts)
@@ -116,15 +119,16 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
 
 
 def probes_for_recall(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float, pilot_queries: int = PILOT_QUERIES
+    index: VectorIndex, queries: DataFrame, k: int, recall: float, max_pilots: int = PILOT_QUERIES
 ) -> int:
     """The fewest probes whose lists hold the share ``recall`` of the true ``k`` best.
 
-    It is measured by brute force over the whole index, for ``pilot_queries`` of the queries.
+    It is measured by brute force over the whole index, for ``max_pilots`` of the queries.
     """
     searchable = index.searchable(queries)
-    pilots = bounded_sample(searchable, pilot_queries, "vec_id", searchable.count()).toArrow()
-    ids, vectors = pilots["vec_id"].to_numpy(), matrix_of(pilots["embedding"], index.centroids.shape[1])
+    pilots = bounded_sample(searchable, max_pilots, "vec_id", searchable.count()).toArrow()
+    ids = pilots["vec_id"].to_numpy()
+    vectors = matrix_of(pilots["embedding"], index.centroids.shape[1])
 
     def brute_force(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -165,9 +169,11 @@ def _scanned(
                 is_due &= ~lacks_rows & (turn >= done)
             visiting = np.take_along_axis(is_due, np.argsort(order), axis=1) & (sizes > 0)
             floors = block["floor"].fill_null(-np.inf).to_numpy()
-            fields = {"query_ids": block["query_id"].to_numpy(), "queries": vectors, "floors": floors}
+            ids = block["query_id"].to_numpy()
+            fields = {"query_ids": ids, "queries": vectors, "floors": floors}
             for list_no in np.flatnonzero(visiting.any(axis=0)).astype(np.int32):
-                packed = {name: [each[visiting[:, list_no]].tobytes()] for name, each in fields.items()}
+                visitors = visiting[:, list_no]
+                packed = {name: [values[visitors].tobytes()] for name, values in fields.items()}
                 yield pa.record_batch({"list_no": [list_no], "parts": [parts[list_no]], **packed})
 
     def matches(batches: Batches) -> Iterator[pa.RecordBatch]:

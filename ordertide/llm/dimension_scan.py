@@ -3,7 +3,7 @@
 Vectors are scaled to unit length, turned by one random rotation and kept in blocks of columns. The
 share of a squared distance that falls on the first ``d`` of ``D`` rotated dimensions then follows
 Beta(d / 2, (D - d) / 2), whatever the data. After each block, a candidate is abandoned if its
-partial distance rejects the hypothesis that it is near enough to beat the query's current k-th best.
+partial distance rejects the hypothesis that it is near enough to beat the query's k-th best so far.
 The few that pass every test are scored exactly on the original vectors.
 """
 
@@ -41,7 +41,7 @@ class DimensionScan:
         self._rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
         width = max(16, dimension // 8)
         self._cuts = list(range(width, dimension, width))
-        shares = [_beta_quantile(cut / 2, (dimension - cut) / 2, significance) for cut in self._cuts]
+        shares = [_beta_quantile(at / 2, (dimension - at) / 2, significance) for at in self._cuts]
         self._critical_shares = np.array([*shares, 1], np.float32)
 
     def prepare(self, ids: np.ndarray, originals: np.ndarray) -> Vectors:
@@ -61,11 +61,13 @@ class DimensionScan:
             tile = slice(start, start + height)
             cosines = (floors / query_lengths)[:, None] / _lengths(stored.originals[tile])
             radii = (2 + _SLACK - 2 * np.clip(cosines, -1e9, 2)).astype(np.float32)
-            query, row = self.survivors(queries.blocks, [each[tile] for each in stored.blocks], radii)
+            row_blocks = [block[tile] for block in stored.blocks]
+            query, row = self.survivors(queries.blocks, row_blocks, radii)
             row += start
             exact = _paired_products(queries.originals, stored.originals, query, row)
             counts = (exact >= floors[query]) & (queries.ids[query] != stored.ids[row])
-            asker, found = np.append(asker, query[counts]), np.append(found, stored.ids[row[counts]])
+            asker = np.append(asker, query[counts])
+            found = np.append(found, stored.ids[row[counts]])
             scores = np.append(scores, exact[counts])
             order = np.lexsort((found, -scores, asker))
             places = places_in_runs(asker[order])

@@ -28,7 +28,9 @@ from ordertide.llm.arrays import (
 from ordertide.llm.neighbours import QUERY_BLOCK_ROWS, best_per_query, commonest, usable_vectors
 from ordertide.sources.scratch import pinned
 
-SHARD_ROWS = 1 << 15
+SHARD_ROWS = 1 << 18
+# Idle cores get smaller shards, down to this size.
+_MIN_SHARD_ROWS = 1 << 12
 
 # Bucket lookups, or words of candidate codes, that are held at a time.
 _STEP = 1 << 20
@@ -55,7 +57,7 @@ class MultiIndex:
             for keys, segment in zip(self._keys(codes[kept]), self._segments)
         ]
 
-    def search(self, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Query ids, found ids and distances of every query's ``k`` nearest other ids."""
         words, keys = _as_words(codes), self._keys(codes)
         # A match is a single number that sorts by query, then distance, then id.
@@ -69,7 +71,8 @@ class MultiIndex:
             for query, row in self._candidates(segment, radius, keys[segment], searching):
                 distances = np.bitwise_count(words[query] ^ self._words[row]).sum(axis=1, dtype=int)
                 counts = (distances <= kth_distances[query]) & (ids[query] != self._ids[row])
-                matches = np.ravel_multi_index((query[counts], distances[counts], row[counts]), shape)
+                passed = (query[counts], distances[counts], row[counts])
+                matches = np.ravel_multi_index(passed, shape)
                 best = np.unique(np.append(best, matches))
                 query, distances, _ = np.unravel_index(best, shape)
                 places = places_in_runs(query)
@@ -125,7 +128,8 @@ def nearest_codes(
     length, count = commonest(stored, F.length("code"))
     has_length = F.length("code") == length
     asking = pinned(_one_per_id(queries).where(has_length))
-    shard_count = count // shard_rows + 1
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(count // shard_rows + 1, min(cores, count // _MIN_SHARD_ROWS))
     shards = _packed(stored.where(has_length), shard_count).toDF("shard", "codes")
     blocks = _packed(asking, asking.count() // QUERY_BLOCK_ROWS + 1).toDF("block", "queries")
     visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1))))
@@ -133,7 +137,7 @@ def nearest_codes(
     def matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed, index = None, None
         for batch in batches:
-            for shard, own, block in zip(batch["shard"].to_pylist(), batch["codes"], batch["queries"]):
+            for shard, own, block in zip(batch["shard"], batch["codes"], batch["queries"]):
                 if shard != indexed:
                     indexed, index = shard, MultiIndex(*_unpacked(own), k)
                 found = index.search(*_unpacked(block))

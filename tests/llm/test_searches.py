@@ -21,7 +21,8 @@ def best_by_brute_force(vectors, query_ids, k):
     for query_id in query_ids:
         scores = (vectors * vectors[query_id]).sum(axis=1)
         others = [other for other in np.argsort(-scores, kind="stable") if other != query_id]
-        yield from ((query_id, rank, other, scores[other]) for rank, other in enumerate(others[:k], 1))
+        for rank, other in enumerate(others[:k], 1):
+            yield query_id, rank, other, scores[other]
 
 
 def nearest_by_brute_force(codes, query_ids, k):
@@ -38,7 +39,7 @@ def test_recall_with_unequal_lengths_and_a_dominant_vector(spark):
     vectors = (centres + draw.normal(size=(3000, 40))) * draw.lognormal(0, 0.3, (3000, 1))
     vectors[::3] = vectors[0]
     table = vector_table(spark, enumerate(vectors.tolist()))
-    index, asking = build_index(table, 1000, cell_rows=200), table.where("vec_id % 10 = 0")
+    index, asking = build_index(table, 1000, cell_components=8000), table.where("vec_id % 10 = 0")
     probes = probes_for_recall(index, asking, k=10, recall=0.97)
     found = rows_of(search(index, asking, k=10, probes=probes))
     expected = list(best_by_brute_force(vectors, range(0, 3000, 10), 10))
@@ -55,7 +56,8 @@ def test_unusable_vectors_ties_and_repeated_rows(spark):
     table = vector_table(spark, [*usable, *enumerate(broken, 10), (None, [9.0, 9.0])])
     found = search(build_index(table), table.where("vec_id = 1 OR vec_id > 9"), k=5, probes=1)
     assert sorted(rows_of(found)) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
-    assert dict(rows_of(sign_codes(table))) == {1: b"\x80", 2: b"\x80", 3: b"\xc0", 4: b"\0", 16: b"\xe0"}
+    codes = {1: b"\x80", 2: b"\x80", 3: b"\xc0", 4: b"\0", 16: b"\xe0"}
+    assert dict(rows_of(sign_codes(table))) == codes
 
 
 def test_empty_tables(spark):
@@ -80,7 +82,8 @@ def test_multi_index_is_exact(rows, width, k):
     codes = np.random.default_rng(rows).integers(0, 256, (rows, width), np.uint8)
     codes[::3] = codes[0]
     found = MultiIndex(np.arange(rows), codes, k).search(np.arange(rows), codes)
-    expected = [(a, b, distance) for a, _, b, distance in nearest_by_brute_force(codes, range(rows), k)]
+    nearest = nearest_by_brute_force(codes, range(rows), k)
+    expected = [(query, other, distance) for query, _, other, distance in nearest]
     assert list(zip(*found)) == expected
 
 
