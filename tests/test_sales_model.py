@@ -174,7 +174,8 @@ def test_stored_model_scores_changes_as_the_trained_one_would(spark, sample_dir,
     scored = learning.sales_scoring_job(spark, sample_dir)
     winners = changes.surviving_lines(feeds.load(spark, sample_dir, "order_updates"))
     risks = run_statement(statement("stream_risk_scoring"), sample_dir)
-    lines = add_calendar(winners).join(spark.createDataFrame(risks).drop("line_id"), "update_id")
+    tiers = spark.createDataFrame(risks.select(["update_id", sales_model.TIER]))
+    lines = add_calendar(winners).join(tiers, "update_id")
     coded = sales_model.encode_risk_tier(lines, model.tiers)
     dated = model.forest.predict(coded.where("order_date IS NOT NULL"))
     undated = coded.where("order_date IS NULL")
