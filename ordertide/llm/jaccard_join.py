@@ -130,8 +130,8 @@ class _SelfJoin:
 
     def _points(self, texts: DataFrame) -> DataFrame:
         """The count vectors and signatures of each distinct set, under its smallest id."""
-        reports = self.census.select(F.explode("common").alias("slot")).groupBy("slot").count()
-        common = reports.orderBy(F.desc("count"), "slot").limit(self._limits.common_shingles)
+        reports = self.census.select(F.inline("common")).groupBy("slot").sum("holders")
+        common = reports.orderBy(reports[1].desc(), "slot").limit(self._limits.common_shingles)
         sign = partial(self._similarity.points, common_slots=common.toArrow()["slot"].to_numpy())
         points = texts.mapInArrow(sign, POINTS).withColumn("seniority", F.bitwise_not("node"))
         return self._stages.stage(latest_per_key(points, ["digest", "groups"], "seniority"))

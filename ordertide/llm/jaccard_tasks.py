@@ -15,14 +15,17 @@ from ordertide.llm.arrays import (
     reduce_segments,
     slices_by_weight,
 )
-from ordertide.llm.batches import BATCH_BYTES, slices_by_bytes, whole_groups
+from ordertide.llm.batches import BATCH_BYTES, slices_by_bytes, struct_of, whole_groups
 from ordertide.llm.components import DisjointSets
 from ordertide.llm.count_tree import CountTree, reaches
 from ordertide.llm.shingles import OverlapCounter, ShingleSets, power_of_two_groups, signing_plan
 
 Batches = Iterable[pa.RecordBatch]
 
-CENSUS = "doc_id bigint, n_shingles bigint, n_bytes bigint, digest binary, common array<int>"
+CENSUS = (
+    "doc_id bigint, n_shingles bigint, n_bytes bigint, digest binary, "
+    "common array<struct<slot: bigint, holders: bigint>>"
+)
 POINTS = "node bigint, digest binary, groups int, size bigint, counts binary, signatures array<bigint>"
 PAIRS = "doc_id bigint, other_id bigint, jaccard double"
 
@@ -31,8 +34,8 @@ EITHER_SIDE = -1
 
 # Common shingles are remembered by this many leading bits of their hashes.
 _SLOT_BITS = 24
-# A batch reports a shingle once for about this many of its documents that have it.
-_COMMON_STEP = 4
+# A batch reports the shingles that at least this many of its documents hold.
+_COMMON_HOLDERS = 6
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,9 @@ class Similarity:
     def census(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """Every set's size and digest. The first row also lists the batch's common shingles."""
         sets = ShingleSets.of(docs["text"], self.width)
-        ticks = np.sort(sets.hashes)[::_COMMON_STEP]
-        common = _slots(ticks[1:][ticks[1:] == ticks[:-1]]).astype(np.int32)
+        shingles, holders = np.unique(sets.hashes, return_counts=True)
+        is_common = holders >= _COMMON_HOLDERS
+        common = struct_of(slot=_slots(shingles[is_common]), holders=holders[is_common])
         columns = {
             "doc_id": docs["doc_id"],
             "n_shingles": sets.sizes,
