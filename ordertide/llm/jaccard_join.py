@@ -24,6 +24,7 @@ from ordertide.llm.batches import over_texts
 from ordertide.llm.components import LINKS, connected_components
 from ordertide.llm.jaccard_tasks import CENSUS, EITHER_SIDE, PAIRS, POINTS, Similarity
 from ordertide.llm.tables import Stages
+from ordertide.operators.skew import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of several rows with that id, the one with the greatest text stays. Rows with a null id stay.
     """
     components = similarity_components(docs, width, threshold)
-    surplus = components.where("doc_id != component_id").select("doc_id")
+    surplus = broadcast_if_small(components.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
     repeats = components.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     if repeats.isEmpty():
@@ -97,8 +98,8 @@ class _SelfJoin:
         self._sets = self.census.where("doc_id IS NOT NULL AND n_shingles > 0")
         texts = texts.where("doc_id IS NOT NULL")
         self._members = stages.stage(self._families(self._points(texts)))
-        member_texts = texts.toDF("node", "text").join(self._members, "node", "semi")
-        self._texts = stages.stage(member_texts.distinct())
+        nodes = broadcast_if_small(self._members.select("node"))
+        self._texts = stages.stage(texts.toDF("node", "text").join(nodes, "node", "semi").distinct())
 
     def components(self) -> DataFrame:
         """Every ``node`` that can reach a smaller one, with the smallest as its ``component``."""
@@ -160,7 +161,8 @@ class _SelfJoin:
         # Similar sets share many signatures, so most blocks have the same members as another.
         distinct = blocks.where("points > 1").groupBy("points", "other", "tag")
         blocks = stages.stage(distinct.agg(F.min("signature").alias("signature")).drop("tag"))
-        members = stages.stage(entries.select("node", "groups", "signature").join(blocks, "signature"))
+        entries = entries.select("node", "groups", "signature")
+        members = stages.stage(entries.join(broadcast_if_small(blocks), "signature"))
         fits = (F.col("points") <= limits.block_points) & (
             F.col("points") * F.col("groups") <= limits.block_coordinates
         )
