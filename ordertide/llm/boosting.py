@@ -63,7 +63,7 @@ def fit_trees(
         for tree in range(settings.trees):
             chances = _logistic(log_odds)
             residuals, curvatures = labels - chances, chances * (1 - chances)
-            seen = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
+            seen = random.permutation(len(edges))[: math.ceil(settings.feature_share * len(edges))]
             chosen, last_bins, leaf_of = _grow(binned[seen], residuals, curvatures, settings)
             features[tree] = seen[chosen]
             pull = np.bincount(leaf_of, residuals, inner_nodes + 1)
@@ -104,7 +104,9 @@ def _grow(
     return np.concatenate(features), np.concatenate(last_bins), node_of
 
 
-def _running_histograms(cells: np.ndarray, amounts: np.ndarray, nodes: int, bins: int) -> np.ndarray:
+def _running_histograms(
+    cells: np.ndarray, amounts: np.ndarray, nodes: int, bins: int
+) -> np.ndarray:
     """By node, feature and bin, the sum of ``amounts`` up to and including that bin."""
     histograms = [np.bincount(column, amounts, nodes * bins) for column in cells]
     return np.reshape(histograms, (-1, nodes, bins)).swapaxes(0, 1).cumsum(axis=2)

@@ -85,7 +85,8 @@ def _are_disjoint(stars: DataFrame) -> bool:
 
 def _jumped(stars: DataFrame, least_parents: DataFrame) -> DataFrame:
     """Point each node at its grandparent, and hand its further parents to its least one."""
-    known = stars.join(least_parents, "node").join(least_parents.toDF("other", "up"), "other", "left")
+    grandparents = least_parents.toDF("other", "up")
+    known = stars.join(least_parents, "node").join(grandparents, "other", "left")
     moved = known.select(
         F.when(F.col("other") == F.col("own"), F.col("node")).otherwise(F.col("own")).alias("node"),
         F.coalesce("up", "other").alias("other"),

@@ -97,7 +97,8 @@ class CountTree:
                 continue
             left, right = self._levels[height - 1].pairs_below(left, right)
             for start in range(0, len(left), step):
-                pending.append((height - 1, left[start : start + step], right[start : start + step]))
+                part = slice(start, start + step)
+                pending.append((height - 1, left[part], right[part]))
 
 
 def _tiled_order(counts: np.ndarray, sizes: np.ndarray, blocks: np.ndarray) -> np.ndarray:

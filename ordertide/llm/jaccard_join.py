@@ -9,7 +9,7 @@
 
 No step lists the pairs of a group. A family too large for one task is hashed into chunks, and
 neighbours on a ring of chunks are verified first. Only what that leaves outside the family's main
-component is then held against all chunks, which is the one cost that can grow faster than the input.
+component is then held against all chunks: the one cost that can grow faster than the input.
 """
 
 from dataclasses import dataclass
@@ -91,7 +91,7 @@ class _SelfJoin:
     ):
         exact = Fraction(threshold).limit_denominator(10_000)
         if width < 1 or not 0 < exact <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and up to 1")
+            raise ValueError("a shingle needs a word, and a threshold lies above 0 and up to 1")
         self._similarity, self._limits, self._stages = Similarity(width, exact), limits, stages
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         self.census = stages.stage(texts.mapInArrow(over_texts(self._similarity.census), CENSUS))
@@ -99,7 +99,8 @@ class _SelfJoin:
         texts = texts.where("doc_id IS NOT NULL")
         self._members = stages.stage(self._families(self._points(texts)))
         nodes = broadcast_if_small(self._members.select("node"))
-        self._texts = stages.stage(texts.toDF("node", "text").join(nodes, "node", "semi").distinct())
+        member_texts = texts.toDF("node", "text").join(nodes, "node", "semi")
+        self._texts = stages.stage(member_texts.distinct())
 
     def components(self) -> DataFrame:
         """Every ``node`` that can reach a smaller one, with the smallest as its ``component``."""
@@ -142,7 +143,8 @@ class _SelfJoin:
         limits = self._limits
         found = connected_components(self._candidate_links(points), self._stages)
         founders = found.select("component", "component").distinct()
-        weight = F.greatest(F.max("n_bytes") / limits.chunk_bytes, F.lit(1 / limits.chunk_documents))
+        least_weight = F.lit(1 / limits.chunk_documents)
+        weight = F.greatest(F.max("n_bytes") / limits.chunk_bytes, least_weight)
         return (
             found.union(founders)
             .toDF("node", "family")
@@ -156,7 +158,9 @@ class _SelfJoin:
         signed = points.select("node", "groups", F.xxhash64("digest").alias("tag"), "signatures")
         entries = signed.withColumn("signature", F.explode("signatures"))
         blocks = entries.groupBy("signature").agg(
-            F.count("*").alias("points"), F.min("node").alias("other"), F.bit_xor("tag").alias("tag")
+            F.count("*").alias("points"),
+            F.min("node").alias("other"),
+            F.bit_xor("tag").alias("tag"),
         )
         # Similar sets share many signatures, so most blocks have the same members as another.
         distinct = blocks.where("points > 1").groupBy("points", "other", "tag")
@@ -187,7 +191,8 @@ class _SelfJoin:
         )
         is_main, strays = F.col("label") == F.col("main"), F.col("stray_chunks")
         chunks = strays + F.col("main_chunks")
-        own = F.when(is_main, strays + _chunk_of("main_chunks")).otherwise(_chunk_of("stray_chunks"))
+        in_main, among_strays = strays + _chunk_of("main_chunks"), _chunk_of("stray_chunks")
+        own = F.when(is_main, in_main).otherwise(among_strays)
         cells = F.transform(
             F.sequence(F.lit(0), F.when(is_main, strays).otherwise(chunks) - 1),
             lambda other: _seat(
@@ -200,7 +205,8 @@ class _SelfJoin:
 
     def _with_texts(self, cells: DataFrame) -> DataFrame:
         """A row with the text for every seat of every node, those of a cell side by side."""
-        seated = cells.join(self._texts, "node").select("family", "label", "text", F.inline("seats"))
+        with_text = cells.join(self._texts, "node")
+        seated = with_text.select("family", "label", "text", F.inline("seats"))
         return seated.repartition("family", "cell").sortWithinPartitions("family", "cell")
 
 

@@ -26,7 +26,9 @@ CENSUS = (
     "doc_id bigint, n_shingles bigint, n_bytes bigint, digest binary, "
     "common array<struct<slot: bigint, holders: bigint>>"
 )
-POINTS = "node bigint, digest binary, groups int, size bigint, counts binary, signatures array<bigint>"
+POINTS = (
+    "node bigint, digest binary, groups int, size bigint, counts binary, signatures array<bigint>"
+)
 PAIRS = "doc_id bigint, other_id bigint, jaccard double"
 
 # A row of a cell with this side is compared with all others, not only with those of another side.

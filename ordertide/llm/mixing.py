@@ -58,7 +58,8 @@ def mix_sources(
     with Stages(docs.sparkSession) as stages:
         units = stages.stage(rows.select("source", f"{measured}.*"))
         quotas = stages.stage(_quotas(units, weights, budget_share, max_copies))
-        plans = stages.keep(join_matching_nulls(quotas, _cutoffs(units, quotas), ["source"], "left"))
+        cutoffs = _cutoffs(units, quotas)
+        plans = stages.keep(join_matching_nulls(quotas, cutoffs, ["source"], "left"))
     packed = broadcast_if_small(plans).select(F.struct("*").alias(plan))
     own, shared = F.col(measured), F.col(plan)
     is_sampled = F.coalesce(_pareto_rank(own, shared) <= shared["cutoff"], F.lit(False))

@@ -80,7 +80,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, from a model that never saw a quarter of the labels."""
+    """Every document's chance of being good, by a model that never saw a quarter of the labels."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, folds=4)
     model = quality.fit_quality_model(docs, load(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")

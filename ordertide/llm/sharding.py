@@ -61,7 +61,7 @@ class Layout:
         """An unpartitioned Parquet table as it lies: each file with rows is a shard, by name."""
         files.require(spark, path, "the corpus")
         table = spark.read.parquet(path)
-        parts = (ShardFile(shard, *measured) for shard, measured in enumerate(_measure_files(table)))
+        parts = (ShardFile(shard, *facts) for shard, facts in enumerate(_measure_files(table)))
         return cls(spark, table.schema, tuple(parts))
 
     @classmethod
@@ -85,7 +85,7 @@ class Layout:
         return [each + (shard < extra) for shard in range(shards)]
 
     def read(self) -> DataFrame:
-        """All rows with their ``shard`` and gapless ``slot`` in it, in place of columns so named."""
+        """All rows with their ``shard`` and gapless ``slot``, in place of columns so named."""
         if not self.parts:
             no_rows = self.spark.createDataFrame([], self.schema)
             return no_rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
@@ -119,7 +119,7 @@ def reshard(
     giving = {old for old, new, _ in transfers if old != new}
     parts = [part for part in layout.parts if part.shard not in giving]
     if giving:
-        affected = replace(layout, parts=tuple(part for part in layout.parts if part.shard in giving))
+        affected = replace(layout, parts=tuple(p for p in layout.parts if p.shard in giving))
         dealer = _BlockDealer([each for each in transfers if each.old in giving], file_bytes)
         parts += _rewrite(affected, dealer, layout.sizes().total() / len(capacities), output)
     manifest = {"schema": layout.schema.jsonValue(), "parts": parts}
@@ -214,15 +214,16 @@ def _measure_files(table: DataFrame) -> list[tuple[str, int, int]]:
 
 
 def _with_file_facts(layout: Layout, **facts: Sequence) -> tuple[DataFrame, str]:
-    """All rows, and the name of an added struct: its file's ``facts`` and the ``row_index`` in it."""
+    """All rows, and the name of an added struct of their file's ``facts`` and ``row_index``."""
     spark, uris = layout.spark, [part.uri for part in layout.parts]
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
     rows = spark.read.schema(layout.schema).parquet(*literal_paths)
     name, place = unused_name(rows, "file"), unused_name(rows, "place")
     metadata = rows.metadataColumn("_metadata")
-    listed = spark.createDataFrame(pa.table({"uri": uris, **facts})).select(F.struct("*").alias(name))
-    position = F.struct(metadata["file_path"].alias("uri"), metadata["row_index"].alias("row_index"))
+    per_file = spark.createDataFrame(pa.table({"uri": uris, **facts}))
+    listed = per_file.select(F.struct("*").alias(name))
+    position = F.struct(*[metadata[field].alias(field) for field in ("file_path", "row_index")])
     located = rows.withColumn(place, position)
-    joined = located.join(F.broadcast(listed), F.col(place)["uri"] == F.col(name)["uri"])
+    joined = located.join(F.broadcast(listed), F.col(place)["file_path"] == F.col(name)["uri"])
     known = F.col(name).withField("row_index", F.col(place)["row_index"])
     return joined.withColumn(name, known).drop(place), name

@@ -41,7 +41,7 @@ WITH
 texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 passages AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
@@ -71,7 +71,7 @@ pairs AS (
     SELECT
         asking.vec_id AS query_id,
         stored.vec_id,
-        ((len(asking.signs) - list_dot_product(asking.signs, stored.signs)) / 2)::INTEGER AS distance
+        ((len(asking.signs) - list_dot_product(asking.signs, stored.signs)) / 2)::INT AS distance
     FROM signs asking JOIN signs stored ON asking.vec_id != stored.vec_id
     WHERE asking.vec_id % 50 = 0
 )

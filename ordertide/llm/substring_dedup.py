@@ -108,7 +108,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     tagged = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_tag"), "text")
     with Stages(docs.sparkSession) as stages:
-        shared = stages.stage(_repeated(tagged.mapInArrow(over_texts(scheme.anchors), _OCCURRENCES)))
+        anchors = tagged.mapInArrow(over_texts(scheme.anchors), _OCCURRENCES)
+        shared = stages.stage(_repeated(anchors))
         anchored = _with_marks(tagged, shared, "marks", "inner")
         windows = anchored.mapInArrow(over_texts(scheme.extensions), _OCCURRENCES)
         repeated = stages.keep(_repeated(windows))
@@ -185,7 +186,8 @@ def _without_windows(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     firsts, ends = runs[:-1][is_span], runs[1:][is_span]
     span_offsets = np.searchsorted(firsts, words.offsets)
     next_starts = np.append(words.starts, len(words.data))[ends]
-    span_bytes = np.minimum(next_starts, words.byte_offsets[rows[firsts] + 1]) - words.starts[firsts]
+    text_ends = words.byte_offsets[rows[firsts] + 1]
+    span_bytes = np.minimum(next_starts, text_ends) - words.starts[firsts]
     kept = strings_from(
         np.delete(words.data, ranges(words.starts[firsts], span_bytes)),
         words.byte_offsets - offsets_of(span_bytes)[span_offsets],

@@ -111,6 +111,7 @@ def split_at_safe_spaces(texts: pa.Array, drop_space: bool) -> tuple[pa.Array, n
     cuts = np.flatnonzero(is_safe)
     cuts_before = np.searchsorted(cuts, offsets)
     if drop_space:
-        data, cuts, offsets = data[~is_safe[:-1]], cuts - np.arange(len(cuts)), offsets - cuts_before
+        data = data[~is_safe[:-1]]
+        cuts, offsets = cuts - np.arange(len(cuts)), offsets - cuts_before
     pieces = strings_from(data, np.insert(cuts, cuts_before, offsets))
     return pieces, cuts_before + np.arange(len(offsets))

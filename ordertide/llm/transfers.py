@@ -31,9 +31,9 @@ class Transfer(NamedTuple):
 def plan_transfers(
     sizes: Mapping[int, int], capacities: Sequence[int], zones: Mapping[int, str] | None = None
 ) -> list[Transfer]:
-    """Place all bytes within the new capacities, moving the fewest, and the fewest between zones."""
+    """Fit all bytes into the new capacities, moving the fewest, and the fewest between zones."""
     if sum(sizes.values()) > sum(capacities):
-        raise InputError(f"{sum(sizes.values())} bytes do not fit shards of {sum(capacities)} in all")
+        raise InputError(f"{sum(sizes.values())} bytes do not fit into {sum(capacities)}")
     zone_of = (zones or {}).get
     new_zones = dict.fromkeys(map(zone_of, range(len(capacities))))
     arcs = []
@@ -69,7 +69,7 @@ def _as_transfers(arcs: Sequence[Arc], flows: Sequence[int]) -> list[Transfer]:
 
 
 def min_cost_flow(arcs: Sequence[Arc], source: Hashable, sink: Hashable) -> list[int]:
-    """The flow on each arc in the cheapest maximum flow, by saturating successive shortest paths."""
+    """Each arc's part of the cheapest maximum flow, by saturating successive shortest paths."""
     # Residual arc 2n runs along arc n, and 2n + 1 against it.
     heads = [end for arc in arcs for end in (arc.head, arc.tail)]
     room = [amount for arc in arcs for amount in (arc.capacity, 0)]

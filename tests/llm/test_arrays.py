@@ -40,7 +40,8 @@ def test_windows_hash_alike_exactly_if_they_are_equal(letters, width):
 
 def test_distinct_values_are_counted_per_segment():
     values, counts, offsets = count_distinct(np.array([5, 3, 5, 5, 5]), offsets_of([3, 0, 2]))
-    assert (values.tolist(), counts.tolist(), offsets.tolist()) == ([3, 5, 5], [1, 2, 2], [0, 2, 2, 3])
+    assert list(zip(values, counts)) == [(3, 1), (5, 2), (5, 2)]
+    assert offsets.tolist() == [0, 2, 2, 3]
 
 
 def test_a_heavy_element_gets_a_slice_of_its_own():

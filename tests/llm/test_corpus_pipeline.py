@@ -20,7 +20,8 @@ def write_tables(spark, folder, texts, labels):
     ]
     docs = with_clashing(spark.createDataFrame(rows, SCHEMA), "score", "n_removed", "copies")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return docs
 
 
@@ -57,7 +58,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path, monkeypatch
     assert decoded == [texts[row.doc_id].encode() for row in encoded]
 
     # A rerun calls no stage that is already stored.
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    uncallable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", uncallable)
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(encoded)
 
 

@@ -135,4 +135,4 @@ def test_components_settle_when_links_span_many_tasks(spark):
     label = smallest_reachable({node for link in links for node in link}, links)
     with Stages(spark) as stages:
         found = connected_components(spark.createDataFrame(links), stages, links_per_task=40)
-        assert sorted(rows_of(found)) == sorted(pair for pair in label.items() if len(set(pair)) > 1)
+        assert sorted(rows_of(found)) == sorted((a, b) for a, b in label.items() if a != b)

@@ -19,7 +19,8 @@ def text_in(lang, seed, length):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, lang, text_in(lang, n, 80)) for n, lang in enumerate(["aa"] * 200 + ["bb", "cc"] * 20)]
+    langs = ["aa"] * 200 + ["bb", "cc"] * 20
+    rows = [(n, lang, text_in(lang, n, 80)) for n, lang in enumerate(langs)]
     rows += [(None, "aa", text) for text in ODD_TEXTS] + [(0, None, "no language"), rows[0]]
     return fit_language_model(spark.createDataFrame(rows, SCHEMA), documents_per_language=40)
 
@@ -53,7 +54,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_without_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     untaught = fit_language_model(empty)
-    assert identify_languages(documents(spark, [(1, "any text")]), untaught).first().lang_pred == "und"
+    guess = identify_languages(documents(spark, [(1, "any text")]), untaught).first()
+    assert guess.lang_pred == "und"
     assert identify_languages(empty, untaught).collect() == []
 
 

@@ -24,7 +24,8 @@ def test_query_matches_its_statement(spark, sample_dir, query, statement):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(statement).to_arrow_table()
     actual = query(spark, sample_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

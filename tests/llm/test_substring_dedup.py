@@ -34,7 +34,8 @@ def planted_rows(window):
 @pytest.mark.parametrize("window", [1, 12, 35, 50])
 def test_removed_words_match_brute_force(spark, window):
     rows = planted_rows(window)
-    removed, docs = removed_by_brute_force([text for _, text in rows], window), documents(spark, rows)
+    removed = removed_by_brute_force([text for _, text in rows], window)
+    docs = documents(spark, rows)
     cleaned = remove_repeated_passages(docs.withColumn("original", docs.text), window).collect()
     assert Counter((row.doc_id, row.original) for row in cleaned) == Counter(rows)
     for row in cleaned:

@@ -51,7 +51,8 @@ def counters():
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_are_those_of_the_library_on_whole_texts(spark, name):
     path = tokenizer_path(name)
-    counted = count_tokens(with_clashing(documents(spark, ROWS), "n_tokens", "fields"), path).collect()
+    docs = with_clashing(documents(spark, ROWS), "n_tokens", "fields")
+    counted = count_tokens(docs, path).collect()
     texts = [row.text or "" for row in counted]
     if path.suffix == ".json":
         encoded = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
