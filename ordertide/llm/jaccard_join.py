@@ -8,8 +8,9 @@
 4. A finer R-tree over each family finds its surviving pairs, which are verified exactly.
 
 No step lists the pairs of a group. A family too large for one task is hashed into chunks, and
-neighbours on a ring of chunks are verified first. Only what that leaves outside the family's main
-component is then held against all chunks: the one cost that can grow faster than the input.
+neighbours on a ring of chunks are verified first. Of the strays that this leaves outside the main
+component, most hold too many shingles that no other member has. Only the rest are held against all
+chunks, which is the one cost that can grow faster than the input.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from ordertide.frames import latest_per_key
 from ordertide.llm.batches import over_texts
 from ordertide.llm.components import LINKS, connected_components
-from ordertide.llm.jaccard_tasks import CENSUS, EITHER_SIDE, PAIRS, POINTS, Similarity
+from ordertide.llm.count_tree import reaches
+from ordertide.llm.jaccard_tasks import CENSUS, EITHER_SIDE, HOLDERS, PAIRS, POINTS, Similarity
 from ordertide.llm.tables import Stages
 from ordertide.operators.skew import broadcast_if_small
 
@@ -111,9 +113,9 @@ class _SelfJoin:
         found = connected_components(links.union(self._copies()), stages)
         if sizes.where("chunks > 2").isEmpty():
             return found
-        labelled = members.where("chunks > 2").join(found, "node", "left")
-        label = F.coalesce("component", "node").alias("label")
-        cells = self._stray_cells(stages.stage(labelled.select("family", "node", label, "weight")))
+        on_rings = members.where("chunks > 2").join(found, "node", "left")
+        labelled = stages.stage(on_rings.withColumn("label", F.coalesce("component", "node")))
+        cells = self._stray_cells(stages.stage(self._still_linkable(labelled)))
         links = self._with_texts(cells).mapInArrow(verify, LINKS)
         return connected_components(links.union(found), stages)
 
@@ -139,7 +141,7 @@ class _SelfJoin:
         return self._stages.stage(latest_per_key(points, ["digest", "groups"], "seniority"))
 
     def _families(self, points: DataFrame) -> DataFrame:
-        """``node, family, weight`` of every set in a surviving pair; a full chunk weighs 1."""
+        """The ``family`` of every ``node`` in a surviving pair, and its ``weight`` in chunks."""
         limits = self._limits
         found = connected_components(self._candidate_links(points), self._stages)
         founders = found.select("component", "component").distinct()
@@ -150,7 +152,11 @@ class _SelfJoin:
             .toDF("node", "family")
             .join(self._sets, F.col("node") == F.col("doc_id"))
             .groupBy("node", "family")
-            .agg(F.least(weight, F.lit(1.0)).alias("weight"))
+            .agg(
+                F.least(weight, F.lit(1.0)).alias("weight"),
+                F.min("n_shingles").alias("size"),
+                F.count("*").alias("rows"),
+            )
         )
 
     def _candidate_links(self, points: DataFrame) -> DataFrame:
@@ -180,6 +186,26 @@ class _SelfJoin:
         )
         return surviving.union(members.where(~fits).select("node", "other")).distinct()
 
+    def _still_linkable(self, members: DataFrame) -> DataFrame:
+        """The members of divided families, but for those with too many shingles of their own."""
+        families = members.groupBy("family").agg(
+            F.min("size").alias("smallest"), F.expr("min(label) < max(label) AS is_divided")
+        )
+        members = members.join(self._stages.stage(families.where("is_divided")), "family")
+        unshared = (
+            self._texts.join(members, "node", "semi")
+            .mapInArrow(over_texts(self._similarity.holders), HOLDERS)
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .count()
+        )
+        shareable = F.col("size") - F.coalesce("count", F.lit(0))
+        size_sum = F.col("size") + F.greatest("smallest", shareable)
+        may_link = reaches(shareable, size_sum, self._similarity.threshold) | (F.col("rows") > 1)
+        return members.join(unshared, "node", "left").where(may_link)
+
     def _stray_cells(self, members: DataFrame) -> DataFrame:
         """Cells that pair each chunk of strays, outside the heaviest label, with every chunk."""
         parts = members.groupBy("family", "label").agg(F.sum("weight").alias("weight"))

@@ -29,6 +29,7 @@ CENSUS = (
 POINTS = (
     "node bigint, digest binary, groups int, size bigint, counts binary, signatures array<bigint>"
 )
+HOLDERS = "shingle bigint, node bigint, holders bigint"
 PAIRS = "doc_id bigint, other_id bigint, jaccard double"
 
 # A row of a cell with this side is compared with all others, not only with those of another side.
@@ -94,6 +95,13 @@ class Similarity:
                 connected.join(left, right)
             yield connected.links()
 
+    def holders(self, members: pa.RecordBatch) -> pa.RecordBatch:
+        """Each distinct shingle of a batch once: how many nodes hold it, and one of them."""
+        sets = ShingleSets.of(members["text"], self.width)
+        shingles, first, holders = np.unique(sets.hashes, return_index=True, return_counts=True)
+        nodes = members["node"].take(owners(sets.offsets)[first])
+        return pa.record_batch({"shingle": shingles.view("i8"), "node": nodes, "holders": holders})
+
     def all_links(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Every similar pair of each cell, the smaller label first."""
         for rows, offsets in _cells(batches):
