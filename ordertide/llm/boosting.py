@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -10,16 +11,17 @@ import numpy as np
 class BoostingSettings:
     """How many trees to grow, and how closely each may follow the training rows."""
 
-    trees: int = 100
+    trees: int = 150
     depth: int = 4
     bins: int = 64
-    learning_rate: float = 0.15
-    # Each tree sees this share of the features, so no verdict rests on a single one.
-    feature_share: float = 0.4
+    learning_rate: float = 0.1
+    # Each tree sees this share of the features, so no score rests on a single one. It always sees
+    # as many as it has levels.
+    feature_share: float = 0.15
     # Added to every leaf's curvature, which draws thinly supported leaves towards zero.
     leaf_penalty: float = 1.0
-    # A split must lower twice the log loss by this much, so that stray labels earn none.
-    min_gain: float = 4.0
+    # A split must lower twice the log loss by this much.
+    min_gain: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,11 @@ def fit_trees(
         edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
         binned = np.array([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)])
         log_odds, random = np.full(len(rows), prior), np.random.default_rng(0)
+        seen_count = max(math.ceil(settings.feature_share * len(edges)), settings.depth)
         for tree in range(settings.trees):
             chances = _logistic(log_odds)
             residuals, curvatures = labels - chances, chances * (1 - chances)
-            seen = random.permutation(len(edges))[: math.ceil(settings.feature_share * len(edges))]
+            seen = random.permutation(len(edges))[:seen_count]
             chosen, last_bins, leaf_of = _grow(binned[seen], residuals, curvatures, settings)
             features[tree] = seen[chosen]
             pull = np.bincount(leaf_of, residuals, inner_nodes + 1)
@@ -75,11 +78,15 @@ def fit_trees(
 
 
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges of about equally filled bins, each midway between two values that occur."""
+    """The bins' upper edges: the middle of the widest gap from one quantile to the next.
+
+    An edge on the quantile itself would cut a few rows off the cluster beside a gap.
+    """
     values = np.append(np.unique(column), np.inf)
-    quantiles = np.quantile(column, np.arange(1, bins + 1) / bins, method="lower")
-    places = np.searchsorted(values, quantiles)
-    return (values[places] + values[places + 1]) / 2
+    quantiles = np.quantile(column, np.arange(bins + 1) / bins, method="lower")
+    gaps, places = np.diff(values), np.searchsorted(values, quantiles)
+    widest = [first + gaps[first : last + 1].argmax() for first, last in pairwise(places)]
+    return values[widest] + gaps[widest] / 2
 
 
 def _grow(

@@ -28,7 +28,7 @@ def fit_quality_model(
 
     At most ``max_training_rows`` labels are used, chosen by a hash of the id; that bounds both the
     broadcast and what is collected. Labels without an id, or other than 0 or 1, are ignored.
-    Repeated rows count once. A model that saw no labels scores everything 0.5.
+    Repeated rows count once. A model that saw no labels scores any words 0.5.
     """
     usable = labels.select("doc_id", F.col("quality").cast("double"))
     usable = usable.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -51,20 +51,21 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text") -> DataFrame:
     """Add ``score``, the chance that a text is of good quality, in place of a column so named.
 
-    Only the text counts, and all of it, however long. Null scores as the empty text, and equal
+    Only the text counts, and all of it, however long. A null or wordless text scores 0, and equal
     texts score alike. Every row stays, and other columns, null or not, pass through.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(_statistics_matrix(texts)))
+        statistics = text_statistics(texts)
+        return pa.array(model.probabilities(_as_rows(statistics)) * (statistics["words"] > 0))
 
     return docs.withColumn("score", text_function(scores, "double")(text))
 
 
-def _statistics_matrix(texts: pa.Array) -> np.ndarray:
-    return np.column_stack(list(text_statistics(texts).values()))
+def _as_rows(statistics: dict[str, np.ndarray]) -> np.ndarray:
+    return np.column_stack(list(statistics.values()))
 
 
 def _statistics_lists(texts: pa.Array) -> pa.Array:
-    rows = _statistics_matrix(texts)
+    rows = _as_rows(text_statistics(texts))
     return lists_from(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])

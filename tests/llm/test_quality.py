@@ -37,7 +37,7 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     docs = with_clashing(documents(spark, [(None, text) for text in ODD_TEXTS]), "score")
     scores = [row.score for row in score_quality(docs, model).collect()]
     assert all(0 <= score <= 1 for score in scores)
-    assert scores[0] == scores[1] and scores[4] == scores[5]
+    assert scores[:4] == [0] * 4 and scores[4] == scores[5]
     assert scores == [row.score for row in score_quality(docs.coalesce(1), model).collect()]
 
 

@@ -39,7 +39,8 @@ def test_recall_with_unequal_lengths_and_a_dominant_vector(spark):
     vectors = (centres + draw.normal(size=(3000, 40))) * draw.lognormal(0, 0.3, (3000, 1))
     vectors[::3] = vectors[0]
     table = vector_table(spark, enumerate(vectors.tolist()))
-    index, asking = build_index(table, 1000, cell_components=8000), table.where("vec_id % 10 = 0")
+    index = build_index(table, max_training_vectors=1000, cell_components=8000)
+    asking = table.where("vec_id % 10 = 0")
     probes = probes_for_recall(index, asking, k=10, recall=0.97)
     found = rows_of(search(index, asking, k=10, probes=probes))
     expected = list(best_by_brute_force(vectors, range(0, 3000, 10), 10))
