@@ -42,7 +42,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.read().select(
         "doc_id",
         sharding.row_size().alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
