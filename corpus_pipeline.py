@@ -22,7 +22,7 @@ from ordertide.sources.store import Table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts, having learned from the folder's labels.
 
-    Null and empty texts are judged like any other. Without usable labels nothing is rejected.
+    Null and wordless texts are rejected. Without usable labels, nothing at all is.
     """
     labelled = on_all_cores(load(spark, sf_dir, "documents"))
     model = quality.fit_quality_model(labelled, load(spark, sf_dir, "labels"))
