@@ -132,10 +132,13 @@ def _repeated(occurrences: DataFrame) -> DataFrame:
 
 
 def _with_marks(docs: DataFrame, marks: DataFrame, name: str, how: str) -> DataFrame:
-    """Join on the id and a hash of the text, which tells rows with the same id apart."""
+    """Join on the id and a hash of the text, which tells rows with the same id apart.
+
+    Marks grow with the corpus, and their compressed size understates them, so none are broadcast.
+    """
     found = F.col(name)
     is_own = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.hash("text") == found["text_tag"])
-    joined = docs.join(marks.select(F.struct("*").alias(name)), is_own, how)
+    joined = docs.join(marks.select(F.struct("*").alias(name)).hint("merge"), is_own, how)
     return joined.withColumn(name, found["marks"])
 
 
