@@ -106,9 +106,12 @@ def publish_texts(spark: SparkSession, folder: str, texts: Mapping[str, Iterable
     for pending, final in moves:
         # A plain rename replaces a local file in one step; HDFS has to be asked to.
         if not system.rename(pending, final):
-            rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-            options = spark.sparkContext._gateway.new_array(rename, 1)
-            options[0] = rename.OVERWRITE
-            contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-            context = contexts.getFileContext(system.getUri(), system.getConf())
-            context.rename(pending, final, options)
+            _rename_over(spark, system, pending, final)
+
+
+def _rename_over(spark: SparkSession, system: object, source: object, target: object) -> None:
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)

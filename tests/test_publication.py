@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.dataset as ds
 import pytest
@@ -12,6 +13,7 @@ from ordertide.jobs import dashboard, maintenance, publication, warehouse
 from ordertide.operators import star
 from ordertide.plans import reporting
 from ordertide.plans.statements import statement
+from ordertide.sources import files
 from tests.compare import assert_matches_statement, rows_of
 from tests.made_up import enriched, line, update, write_file
 
@@ -52,6 +54,22 @@ def test_editions_replace_each_other_whole_even_after_a_stop(spark, tmp_path, mo
     assert "Zürich" not in str(published(site))
 
 
+def test_a_file_system_that_refuses_to_replace_is_asked_to(spark, tmp_path, monkeypatch):
+    hadoop_path = files.hadoop_path
+
+    def like_hdfs(session, path):
+        system, location = hadoop_path(session, path)
+        raw = system.getRawFileSystem()
+        wary = SimpleNamespace(create=raw.create, getUri=raw.getUri, getConf=raw.getConf)
+        wary.rename, wary.getRawFileSystem = lambda *_: False, lambda: wary
+        return wary, location
+
+    monkeypatch.setattr(files, "hadoop_path", like_hdfs)
+    for text in ("1", "2"):
+        files.publish_texts(spark, str(tmp_path), {"edition.json": [text]})
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["2"]
+
+
 def test_published_panels_hold_the_stated_numbers(spark, awkward_dir):
     numbers = reporting.report_publish_job(spark, awkward_dir)
     numbers = numbers.where("file_name = section || '.json'")
