@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code in tasks, on batches whose size in bytes is bounded."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import run_offsets, slices_by_weight
 
+Batch = TypeVar("Batch")
+
 # Working arrays take about thirty times the bytes of their texts.
 BATCH_BYTES = 2 << 20
 
@@ -19,28 +22,38 @@ def slices_by_bytes(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), batch_bytes)
 
 
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's batches, after which the worker hands back the memory that it has freed.
+
+    Workers outlive their tasks, and would otherwise each stay as large as they have ever been.
+    """
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], return_type: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands texts to ``compute`` in batches balanced by bytes."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             for part in slices_by_bytes(texts, batch_bytes):
                 yield compute(texts[part])
 
     return F.arrow_udf(over_batches, return_type)
 
 
-def over_texts(compute: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """A ``mapInArrow`` function that hands rows to ``compute`` by the bytes of their ``text``."""
+def by_text_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows, recut by the bytes of their ``text``."""
+    for batch in releasing_memory(batches):
+        yield from (batch[part] for part in slices_by_bytes(batch["text"]))
 
-    def over_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_bytes(batch["text"]):
-                yield compute(batch[part])
 
-    return over_batches
+def over_texts(compute: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
+    """A ``mapInArrow`` function that hands rows to ``compute`` by the bytes of their ``text``."""
+    return lambda batches: map(compute, by_text_bytes(batches))
 
 
 def whole_groups(
@@ -51,7 +64,7 @@ def whole_groups(
     Each batch comes with the offsets of its groups, whose size the caller must have bounded.
     """
     unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
+    for batch in filter(len, releasing_memory(batches)):
         batch = pa.concat_batches([*unfinished, batch])
         offsets = run_offsets(*[batch[key].to_numpy() for key in keys])
         if len(offsets) > 2:

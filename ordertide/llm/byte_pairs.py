@@ -25,13 +25,16 @@ from ordertide.llm.arrays import (
     strings_from,
     values_of,
 )
-from ordertide.llm.batches import BATCH_BYTES, struct_of, text_function
+from ordertide.llm.batches import struct_of, text_function
 from ordertide.llm.pair_merging import PairMerger
 from ordertide.llm.tables import with_fields
 
 # Contractions, then runs of letters, digits or other signs with one leading space, then spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Every piece of a batch is briefly a Python object.
+_BATCH_BYTES = 1 << 20
+
 
 class BytePairCodec:
     """A vocabulary in which a token's id is also its rank. It has no special tokens."""
@@ -84,7 +87,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFra
     Texts of any length are encoded whole. Null and empty texts have no ids; repeated rows are
     each encoded; other columns, null or not, pass through.
     """
-    ids = text_function(codec.encode, "array<int>")(F.make_valid_utf8(text))
+    ids = text_function(codec.encode, "array<int>", _BATCH_BYTES)(F.make_valid_utf8(text))
     encoded = docs.withColumn("token_ids", ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -98,7 +101,7 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> Dat
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
             lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-            for part in slices_by_weight(lengths, BATCH_BYTES // 4):
+            for part in slices_by_weight(lengths, _BATCH_BYTES // 4):
                 yield codec.decode(id_lists[part])
 
     return rows.withColumn("decoded", F.arrow_udf(decoded, "binary")(ids))
@@ -121,7 +124,7 @@ def round_trip_digests(docs: DataFrame, codec: BytePairCodec, text: str = "text"
         )
 
     fields = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
-    return with_fields(docs, text_function(digests, fields)(F.make_valid_utf8(text)))
+    return with_fields(docs, text_function(digests, fields, _BATCH_BYTES)(F.make_valid_utf8(text)))
 
 
 def _sha256(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

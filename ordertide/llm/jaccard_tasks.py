@@ -15,7 +15,7 @@ from ordertide.llm.arrays import (
     reduce_segments,
     slices_by_weight,
 )
-from ordertide.llm.batches import BATCH_BYTES, slices_by_bytes, struct_of, whole_groups
+from ordertide.llm.batches import BATCH_BYTES, by_text_bytes, struct_of, whole_groups
 from ordertide.llm.components import DisjointSets
 from ordertide.llm.count_tree import CountTree, reaches
 from ordertide.llm.shingles import OverlapCounter, ShingleSets, power_of_two_groups, signing_plan
@@ -67,7 +67,7 @@ class Similarity:
         """Every set's count vector and signatures, at each number of groups that it signs with."""
         is_uncommon = np.ones(1 << _SLOT_BITS, bool)
         is_uncommon[common_slots] = False
-        for docs in (batch[part] for batch in batches for part in slices_by_bytes(batch["text"])):
+        for docs in by_text_bytes(batches):
             all_sets = ShingleSets.of(docs["text"], self.width)
             for groups, rows, wanted in signing_plan(all_sets.sizes, self.threshold):
                 sets = all_sets.take(rows)

@@ -28,7 +28,7 @@ from ordertide.llm.arrays import (
     scrambled,
     strings_from,
 )
-from ordertide.llm.batches import over_texts, slices_by_bytes, struct_of
+from ordertide.llm.batches import over_texts, releasing_memory, slices_by_bytes, struct_of
 from ordertide.llm.tables import Stages, unused_name, with_fields
 from ordertide.llm.words import Words, window_hashes
 
@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     scheme = AnchorScheme(window)
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, marks in batches:
+        for texts, marks in releasing_memory(batches):
             for part in slices_by_bytes(texts):
                 yield _without_windows(texts[part], marks[part], window)
 

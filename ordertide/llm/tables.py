@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.frames import computed_once
+from ordertide.llm.batches import BATCH_BYTES
 from ordertide.session import unless_configured
 from ordertide.sources import files
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.scratch import Scratch, pinned
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default Spark hands Python 64 MB at a time, which both sides hold outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES * 7 // 8)}
+_WHILE_STAGING = {
+    **_SMALL_BATCHES,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,6 +31,12 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if 1 < stored.rdd.getNumPartitions() < cores else stored
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python one batch of texts at a time, unless the session has its own size."""
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {column.lower() for column in frame.columns}
@@ -59,11 +71,11 @@ class Stages(Scratch):
     """Intermediate tables on shared storage, whose shuffle files are freed once each is written."""
 
     def stage(self, frame: DataFrame) -> DataFrame:
-        with unless_configured(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        with unless_configured(frame.sparkSession, _WHILE_STAGING):
             return super().stage(frame)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Checkpoint a result, so that it outlives the staged tables that it was made from."""
-        with unless_configured(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        with unless_configured(frame.sparkSession, _WHILE_STAGING):
             # A plan takes the setting when it is made.
             return pinned(frame.select("*"))
