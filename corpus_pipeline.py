@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm import byte_pairs, jaccard_join, mixing, quality, substring_dedup
 from ordertide.llm.queries import ENCODING_RANKS, GOOD_SCORE
-from ordertide.llm.tables import load, on_all_cores
+from ordertide.llm.tables import load, on_all_cores, use_small_batches
 from ordertide.llm.tokenizer_files import tokenizer_path
 from ordertide.session import build_session
 from ordertide.sources.scratch import new_folder
@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     labelled = on_all_cores(load(spark, sf_dir, "documents"))
     model = quality.fit_quality_model(labelled, load(spark, sf_dir, "labels"))
-    scored = quality.score_quality(_shielded(docs), model)
+    scored = quality.score_quality(_stage_input(docs), model)
     least_score = GOOD_SCORE if model.training_rows else 0
     return _with_columns_of(docs, scored.where(F.col("score") >= least_score))
 
@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words or without an id resemble nothing and stay.
     """
-    kept = jaccard_join.drop_near_duplicates(_shielded(docs), width=5, threshold=0.8)
+    kept = jaccard_join.drop_near_duplicates(_stage_input(docs), width=5, threshold=0.8)
     return _with_columns_of(docs, kept)
 
 
@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if that takes all of its words. One that loses none stays exactly as it was.
     """
-    cleaned = substring_dedup.remove_repeated_passages(_shielded(docs), window=50)
+    cleaned = substring_dedup.remove_repeated_passages(_stage_input(docs), window=50)
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))"))
@@ -57,14 +57,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document is taken twice at most, under the same id. One without words is never taken.
     """
-    mixed = mixing.mix_sources(_shielded(docs), weights=(3, 1, 2), budget_share=1.5, max_copies=2)
+    mixed = mixing.mix_sources(_stage_input(docs), (3, 1, 2), budget_share=1.5, max_copies=2)
     return _with_columns_of(docs, mixing.repeat_rows(mixed))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, token_ids, n_tokens`` of every row; a null text has no ids."""
     codec = byte_pairs.BytePairCodec.from_file(tokenizer_path(ENCODING_RANKS))
-    encoded = byte_pairs.encode(_shielded(docs), codec)
+    encoded = byte_pairs.encode(_stage_input(docs), codec)
     return encoded.select("doc_id", "source", "token_ids", "n_tokens")
 
 
@@ -105,8 +105,9 @@ def main() -> None:
     encoded.groupBy("source").agg(*totals).orderBy(F.desc("tokens")).show()
 
 
-def _shielded(docs: DataFrame) -> DataFrame:
-    """The documents with their other columns renamed, so that no operator's output replaces one."""
+def _stage_input(docs: DataFrame) -> DataFrame:
+    """The documents spread and batched, with other columns renamed out of any operator's way."""
+    use_small_batches(docs.sparkSession)
     return on_all_cores(docs).toDF(*_shielded_names(docs))
 
 
