@@ -1,8 +1,5 @@
 """Publishing the planners' eight standard reports from the stored fact table."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from ordertide.operators import reports
 from ordertide.operators.totals import CALENDAR_KEYS, summary
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
+from ordertide.sources.scratch import pinned
 from ordertide.sources.store import Table, replace_together
 
 SEGMENT_KEYS = ("product_type", "market", "ship_mode")
@@ -53,34 +51,33 @@ def run_reports(
     before the shuffle.
     """
     fact = read_fact(spark, warehouse, *NEEDED_COLUMNS)
-
-    def store(family: Callable[[DataFrame, Policy], dict[str, DataFrame]]) -> DataFrame:
-        outputs = {Table(spark, output, name): rows for name, rows in family(fact, policy).items()}
-        replace_together(outputs)
-        return stacked(*map(_control_row, outputs))
-
-    families = (_period_reports, _segment_reports)
-    return stacked(*run_together(spark, [partial(store, family) for family in families]))
-
-
-def _period_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
-    months = summary(fact.select(*CALENDAR_KEYS, *AMOUNTS, "profit_margin_pct"))
+    by_month = fact.select(*CALENDAR_KEYS, *AMOUNTS, "profit_margin_pct")
+    by_segment = fact.select(*SEGMENT_KEYS, *AMOUNTS, *SUPPLY_FEATURES)
+    by_product = fact.select("product_name", "product_type", *AMOUNTS, "profit_margin_pct")
+    scans = [
+        lambda: summary(by_month),
+        lambda: summary(by_segment, *SEGMENT_KEYS),
+        lambda: pinned(reports.best_products(by_product, policy.top_products)),
+    ]
+    rolled_up = _reports(*run_together(spark, scans), policy)
+    outputs = {Table(spark, output, name): rows for name, rows in rolled_up.items()}
+    replace_together(outputs)
+    return stacked(*map(_control_row, outputs))
+
+
+def _reports(
+    months: DataFrame, segments: DataFrame, products: DataFrame, policy: Policy
+) -> dict[str, DataFrame]:
     return {
         "monthly_sales_variance": reports.monthly_sales_variance(months),
         "quarterly_sales_variance": reports.quarterly_sales_variance(months),
         "seasonality_index": reports.seasonality_index(months, policy),
-    }
-
-
-def _segment_reports(fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
-    segments = summary(fact.select(*SEGMENT_KEYS, *AMOUNTS, *SUPPLY_FEATURES), *SEGMENT_KEYS)
-    return {
         "stockout_risk_by_category": reports.stockout_risk_by_category(segments),
         "delivery_delay_by_region": reports.delivery_delay_by_region(segments),
         "supply_demand_gap": reports.supply_demand_gap(segments, policy),
         "shipping_mode_performance": reports.shipping_mode_performance(segments),
         "top_products_by_revenue": reports.top_products_by_revenue(
-            fact, policy.top_products, segments
+            products, policy.top_products, segments
         ),
     }
 

@@ -1,6 +1,6 @@
 """The eight standard reports for demand planners.
 
-Each takes the fact table or, except for the product ranking, its ``summary``. "Orders" and
+Each takes the fact table, or a ``summary`` of it by the keys that it needs. "Orders" and
 "shipments" count order lines. Differences, ratios and labels use unrounded totals.
 """
 
@@ -85,9 +85,7 @@ def top_products_by_revenue(
 ) -> DataFrame:
     """The best-selling products, with their share of all revenue, which a ``summary`` can give."""
     all_sales = totals(fact if summary is None else summary).select("sales").scalar()
-    products = totals(fact, "product_name", "product_type").withColumn("revenue", _revenue())
-    best = products.orderBy(F.desc("revenue"), "product_name", "product_type").limit(count)
-    return best.select(
+    return best_products(fact, count).select(
         F.col("product_name").alias("product"),
         F.col("product_type").alias("category"),
         F.col("line_count").alias("order_count"),
@@ -98,6 +96,12 @@ def top_products_by_revenue(
     )
 
 
+def best_products(fact: DataFrame, count: int) -> DataFrame:
+    """The ``totals`` of the products with the most ``revenue``, best first."""
+    products = totals(fact, "product_name", "product_type").withColumn("revenue", _revenue())
+    return products.orderBy(F.desc("revenue"), "product_name", "product_type").limit(count)
+
+
 def supply_demand_gap(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Category and market pairs with their ``supply_status``, riskiest and slowest first."""
     report = totals(fact, "product_type", "market").select(
