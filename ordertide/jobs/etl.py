@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.errors import LayoutError
 from ordertide.functions.notations import STRICT, Notations
-from ordertide.jobs.warehouse import FACT, store_star
+from ordertide.jobs.warehouse import FACT, read_star, store_star
 from ordertide.operators import cleaning, quality
 from ordertide.operators.cleaning import COPIES, FIRST_SEEN, Cleaned
 from ordertide.operators.features import add_fixed_features
@@ -66,7 +66,8 @@ def run_etl(
                 lambda: quarantine.replace(export.with_file_positions(rejected)),
             ],
         )
-    audit.replace(figures, label)
+    dimensions = {name: rows for name, rows in read_star(spark, warehouse).items() if name != FACT}
+    audit.replace(quality.with_table_sizes(figures, dimensions), label)
     return audit.read()
 
 

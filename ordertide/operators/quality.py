@@ -1,6 +1,6 @@
 """Checks that tell a data team what is wrong with an export or with the stored order lines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,17 +58,19 @@ def load_audit(
         figures.append(_figure("dates_unparsed", name, F.count(F.col(UNPARSED)[name])))
     figures.append(_figure("table_rows", "fact_orders", kept))
     audit = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    # In one aggregate, distinct counts would repeat every row once for each of them.
-    keys = {"dim_product": roles.product, "dim_region": roles.region, "dim_date": roles.order_date}
-    for table, key in keys.items():
-        if key:
-            audit = audit.union(rows.agg(F.lit("table_rows"), F.lit(table), F.count_distinct(key)))
     if rejected is None:
         return audit
     by_reason = rejected.groupBy("reason").count()
     return audit.union(by_reason.selectExpr("'lines_rejected'", "reason", "double(count)"))
 
 
+def with_table_sizes(audit: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``load_audit`` with the number of rows of each further table."""
+    for name, table in tables.items():
+        audit = audit.union(table.agg(F.lit("table_rows"), F.lit(name), F.count("*")))
+    return audit
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """One row per order line and rule of ``LINE_RULES`` that it breaks."""
     broken = [F.when(F.expr(condition), rule) for rule, condition in LINE_RULES.items()]

@@ -57,8 +57,11 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning the export does: rows read, repeats, fills, late rate and table sizes."""
+    keys = {"dim_product": "product_type", "dim_region": "market", "dim_date": "order_date"}
     with Scratch(spark) as scratch:
-        return pinned(quality.load_audit(cleaning.clean(_raw(spark, data_dir), scratch)))
+        cleaned = cleaning.clean(_raw(spark, data_dir), scratch)
+        values = {name: cleaned.rows.select(key).dropna().distinct() for name, key in keys.items()}
+        return pinned(quality.with_table_sizes(quality.load_audit(cleaned), values))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
