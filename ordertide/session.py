@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time that plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and would compile many twice.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 # Per session and setting, the number of ``unless_configured`` blocks that now rely on it.
