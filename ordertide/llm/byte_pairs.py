@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +26,9 @@ from ordertide.llm.arrays import (
 )
 from ordertide.llm.batches import struct_of, text_function
 from ordertide.llm.pair_merging import PairMerger
+from ordertide.llm.pieces import SPLIT_PATTERN, Splitter
 from ordertide.llm.tables import with_fields
 
-# Contractions, then runs of letters, digits or other signs with one leading space, then spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Every piece of a batch is briefly a Python object.
 _BATCH_BYTES = 1 << 20
 
@@ -41,7 +38,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._merger = PairMerger(ranks)
-        self._pattern = pattern
+        self._splitter = Splitter(pattern)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
@@ -53,15 +50,10 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of every text."""
-        find_pieces = regex.compile(self._pattern).findall
-        pieces, counts = [], []
-        for text in texts.fill_null("").to_pylist():
-            found = find_pieces(text, concurrent=False)
-            pieces += found
-            counts.append(len(found))
-        coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
+        pieces, piece_offsets = self._splitter.split(texts)
+        coded = pieces.dictionary_encode()
         ids, offsets = values_of(self._encode_pieces(coded.dictionary).take(coded.indices))
-        return lists_from(ids, offsets[offsets_of(counts)])
+        return lists_from(ids, offsets[piece_offsets])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of every list of ids."""

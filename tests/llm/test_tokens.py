@@ -23,7 +23,7 @@ from ordertide.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
 
 LONG_TEXTS = [" ".join(prose(0, 40_000)), "".join(prose(1, 3000)), "a" * 20_001, " " * 3000 + "x"]
-ROWS = [*enumerate(ODD_TEXTS + LONG_TEXTS), (None, "no id"), (4, "one")]
+ROWS = [*enumerate(ODD_TEXTS + LONG_TEXTS), (None, "no id"), (4, "one"), (40, "a\u0558's")]
 
 awkward_texts = st.lists(st.text("   ▁\n\t 'sSthe1.é語🙂<>/"), min_size=1, max_size=5)
 
@@ -78,6 +78,17 @@ def test_ids_are_those_of_the_library(codec, library_ids, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_every_code_point_ends_pieces_where_the_library_does(codec, library_ids):
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x40000), 0xE0100, 0x10FFFF]))
+    # After a letter or a digit "'s" is one piece; after any other sign its "s" starts the next.
+    texts = [
+        "".join(f"{each}'s 1{each}2" for each in characters[first : first + 2000])
+        for first in range(0, len(characters), 2000)
+    ]
+    for text in texts:
+        assert codec.encode(pa.array([text, None])).to_pylist() == [library_ids(text), []]
+
+
 def test_pieces_of_every_length_merge_as_in_the_library(codec, library_ids):
     letters = "".join(prose(2, 200))
     texts = [piece[:length] for length in range(1, 530) for piece in (letters, "=" * 600)]
