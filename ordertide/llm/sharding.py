@@ -32,6 +32,8 @@ FILE_BYTES = 256 << 20
 BLOCKS_PER_SHARD = 512
 # Tables with a row per block are broadcast up to this many blocks, and shuffled beyond.
 MAX_BROADCAST_BLOCKS = 200_000
+# Likewise the table with a row per file, whose bytes these are: about half a million files.
+MAX_BROADCAST_LISTING_BYTES = 64 << 20
 
 _ROUTES = "old int, block bigint, lanes array<struct<shard: int, file_no: int>>"
 
@@ -220,10 +222,11 @@ def _with_file_facts(layout: Layout, **facts: Sequence) -> tuple[DataFrame, str]
     rows = spark.read.schema(layout.schema).parquet(*literal_paths)
     name, place = unused_name(rows, "file"), unused_name(rows, "place")
     metadata = rows.metadataColumn("_metadata")
-    per_file = spark.createDataFrame(pa.table({"uri": uris, **facts}))
-    listed = per_file.select(F.struct("*").alias(name))
+    per_file = pa.table({"uri": uris, **facts})
+    strategy = "broadcast" if per_file.nbytes <= MAX_BROADCAST_LISTING_BYTES else "shuffle_hash"
+    listed = spark.createDataFrame(per_file).select(F.struct("*").alias(name)).hint(strategy)
     position = F.struct(*[metadata[field].alias(field) for field in ("file_path", "row_index")])
     located = rows.withColumn(place, position)
-    joined = located.join(F.broadcast(listed), F.col(place)["file_path"] == F.col(name)["uri"])
+    joined = located.join(listed, F.col(place)["file_path"] == F.col(name)["uri"])
     known = F.col(name).withField("row_index", F.col(place)["row_index"])
     return joined.withColumn(name, known).drop(place), name

@@ -64,6 +64,15 @@ def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path
     assert reshard(new, [old.sizes().total()] * 3, str(tmp_path / "roomy")).parts == new.parts
 
 
+def test_a_listing_too_large_to_broadcast_gives_the_same_places(spark, tmp_path, monkeypatch):
+    old = stored(spark, tmp_path / "old", numbered(range(30)), numbered(range(30, 50)))
+    expected = sorted(old.read().collect())
+    monkeypatch.setattr("ordertide.llm.sharding.MAX_BROADCAST_LISTING_BYTES", 0)
+    placed = old.read()
+    assert sorted(placed.collect()) == expected
+    assert "Broadcast" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_text_longer_than_a_shard_stays_whole(spark, tmp_path):
     old = stored(spark, tmp_path / "old", [(0, "long " * 100_000)], numbered([1]), numbered([2]))
     new = reshard(old, old.equal_capacities(2), str(tmp_path / "new"))
