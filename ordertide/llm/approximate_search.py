@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, by adaptive dimension scans of probed lists.
 
 K-means on a bounded sample gives the lists, and every vector is filed in one. A list is cut into
-cells of bounded size, however crowded it is. Blocks of queries are joined to the cells of the lists
+cells of bounded size, however crowded it is. Blocks of queries stream past the cells of the lists
 that they probe: first the most promising few, whose k-th best score then lets the scan of the rest
 abandon most candidates early.
 """
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.arrays import offsets_of
 from ordertide.llm.dimension_scan import DimensionScan, Vectors
 from ordertide.llm.neighbours import (
     QUERY_BLOCK_ROWS,
     best_per_query,
     commonest,
+    followed_by_visits,
     matrix_of,
     usable_vectors,
 )
@@ -32,8 +34,8 @@ CELL_COMPONENTS = 1 << 20
 
 _KMEANS_ROUNDS = 8
 _TRAINING_VECTORS_PER_LIST = 20
-_CELLS = "list_no int, part int, ids binary, originals binary, blocks array<binary>"
-_VISITS = "list_no int, parts int, query_ids binary, queries binary, floors binary"
+_CELLS = "list_no int, cell int, ids binary, originals binary, blocks array<binary>"
+_VISITS = "cells array<int>, query_ids binary, queries binary, floors binary"
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 
 Batches = Iterable[pa.RecordBatch]
@@ -47,7 +49,14 @@ class VectorIndex:
     scan: DimensionScan
     centroids: np.ndarray
     list_sizes: np.ndarray
-    list_parts: np.ndarray
+    # The number of each list's first cell, followed by the number of cells.
+    cell_offsets: np.ndarray
+
+    @property
+    def task_count(self) -> int:
+        """The tasks of one scan: each gets about one full cell, but no core is left idle."""
+        full_cells = int(self.list_sizes.sum()) * self.centroids.shape[1] // CELL_COMPONENTS
+        return max(full_cells, self.cells.sparkSession.sparkContext.defaultParallelism)
 
     def searchable(self, queries: DataFrame) -> DataFrame:
         """The usable queries that have the dimension of the index."""
@@ -81,7 +90,7 @@ def build_index(
         cell = scan.prepare(rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], dimension))
         fields = {"ids": cell.ids.tobytes(), "originals": cell.originals.tobytes()}
         blocks = [block.tobytes() for block in cell.blocks]
-        place = {"list_no": key[0], "part": key[1]}
+        place = {"list_no": key[0], "cell": key[1]}
         return pa.Table.from_pylist([{**place, **fields, "blocks": blocks}])
 
     with Stages(vectors.sparkSession) as stages:
@@ -92,9 +101,11 @@ def build_index(
         sizes = np.zeros(len(centroids), int)
         sizes[counted["list_no"].to_numpy()] = counted["count"].to_numpy()
         parts = np.ceil(sizes * dimension / cell_components).astype(np.int32)
+        offsets = offsets_of(parts).astype(np.int32)
         part = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(parts), "list_no")).cast("int")
-        cells = filed.withColumn("part", part).groupBy("list_no", "part").applyInArrow(pack, _CELLS)
-        return VectorIndex(stages.keep(cells), scan, centroids, sizes, parts)
+        placed = filed.withColumn("cell", F.get(F.lit(offsets), "list_no") + part)
+        cells = placed.groupBy("list_no", "cell").applyInArrow(pack, _CELLS)
+        return VectorIndex(stages.keep(cells), scan, centroids, sizes, offsets)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -156,7 +167,8 @@ def _scanned(
     index: VectorIndex, k: int, blocks: int, queries: DataFrame, done: int | None, probes: int
 ) -> DataFrame:
     """The best matches in each cell of the lists that queries probe beyond the first ``done``."""
-    scan, centroids, sizes, parts = index.scan, index.centroids, index.list_sizes, index.list_parts
+    scan, centroids, sizes = index.scan, index.centroids, index.list_sizes
+    offsets = index.cell_offsets
 
     def visits(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in batches:
@@ -171,21 +183,25 @@ def _scanned(
             floors = block["floor"].fill_null(-np.inf).to_numpy()
             ids = block["query_id"].to_numpy()
             fields = {"query_ids": ids, "queries": vectors, "floors": floors}
-            for list_no in np.flatnonzero(visiting.any(axis=0)).astype(np.int32):
+            for list_no in np.flatnonzero(visiting.any(axis=0)):
                 visitors = visiting[:, list_no]
                 packed = {name: [values[visitors].tobytes()] for name, values in fields.items()}
-                yield pa.record_batch({"list_no": [list_no], "parts": [parts[list_no]], **packed})
+                cells = np.arange(offsets[list_no], offsets[list_no + 1], dtype=np.int32)
+                yield pa.record_batch({"cells": [cells], **packed})
 
     def matches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
+            if not row["is_visit"]:
+                cell = _unpacked(row)
+                continue
             ids = np.frombuffer(row["query_ids"], np.int64)
             asking = scan.prepare(ids, np.frombuffer(row["queries"]).reshape(len(ids), -1))
-            found = scan.search(asking, np.frombuffer(row["floors"]), _unpacked(row), k)
+            found = scan.search(asking, np.frombuffer(row["floors"]), cell, k)
             yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
 
     by_list = queries.repartition(blocks).mapInArrow(visits, _VISITS)
-    by_cell = by_list.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return by_cell.join(index.cells, ["list_no", "part"]).mapInArrow(matches, _MATCHES)
+    by_cell = by_list.withColumn("cell", F.explode("cells")).drop("cells")
+    return followed_by_visits(index.cells, by_cell, index.task_count).mapInArrow(matches, _MATCHES)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

@@ -5,15 +5,17 @@ Codes are cut into ``m`` segments with a hash table each. Step ``r`` of a search
 turned up by then differs in more than ``r`` bits, so a query stops as soon as its k-th verified
 distance is at most ``r``.
 
-Codes are hashed by id into shards of bounded size, which spreads even a dominant code evenly. Each
-shard answers every block of queries, and the partial answers are merged.
+Codes are hashed by id into shards of bounded size, which spreads even a dominant code evenly. The
+shards answer every block of queries in waves of growing size. A query brings along its k-th
+distance from the earlier waves, so in most shards it stops at a radius that befits the whole table.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import (
@@ -25,16 +27,26 @@ from ordertide.llm.arrays import (
     strings_from,
     values_of,
 )
-from ordertide.llm.neighbours import QUERY_BLOCK_ROWS, best_per_query, commonest, usable_vectors
-from ordertide.sources.scratch import pinned
+from ordertide.llm.neighbours import (
+    QUERY_BLOCK_ROWS,
+    best_per_query,
+    commonest,
+    followed_by_visits,
+    usable_vectors,
+)
+from ordertide.llm.tables import Stages
 
 SHARD_ROWS = 1 << 18
 # Idle cores get smaller shards, down to this size.
 _MIN_SHARD_ROWS = 1 << 12
+# Each wave multiplies the number of shards searched by this.
+_WAVE_GROWTH = 8
 
 # Bucket lookups, or words of candidate codes, that are held at a time.
 _STEP = 1 << 20
 
+_MATCHES = "query_id bigint, vec_id bigint, distance int"
+
 
 class MultiIndex:
     """The segment tables of one shard, for searches of up to ``k`` neighbours.
@@ -57,12 +69,19 @@ class MultiIndex:
             for keys, segment in zip(self._keys(codes[kept]), self._segments)
         ]
 
-    def search(self, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query ids, found ids and distances of every query's ``k`` nearest other ids."""
+    def search(
+        self, ids: np.ndarray, codes: np.ndarray, ceilings: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """Query ids, found ids and distances of every query's ``k`` nearest other ids.
+
+        No query looks beyond the distance that is its ceiling.
+        """
         words, keys = _as_words(codes), self._keys(codes)
         # A match is a single number that sorts by query, then distance, then id.
         shape = (len(ids), self._bits + 1, len(self._ids))
         best, kth_distances = np.zeros(0, int), np.full(len(ids), self._bits)
+        if ceilings is not None:
+            kth_distances = np.minimum(kth_distances, ceilings)
         for covered in range(self._bits + 1):
             searching = np.flatnonzero(kth_distances >= covered)
             if not len(searching):
@@ -124,28 +143,47 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    stored = pinned(_one_per_id(codes))
-    length, count = commonest(stored, F.length("code"))
-    has_length = F.length("code") == length
-    asking = pinned(_one_per_id(queries).where(has_length))
     cores = codes.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(count // shard_rows + 1, min(cores, count // _MIN_SHARD_ROWS))
-    shards = _packed(stored.where(has_length), shard_count).toDF("shard", "codes")
-    blocks = _packed(asking, asking.count() // QUERY_BLOCK_ROWS + 1).toDF("block", "queries")
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1))))
+    with Stages(codes.sparkSession) as stages:
+        stored = stages.stage(_one_per_id(codes))
+        length, count = commonest(stored, F.length("code"))
+        has_length = F.length("code") == length
+        shards = max(count // shard_rows + 1, min(cores, count // _MIN_SHARD_ROWS))
+        stored = stored.where(has_length).withColumn("cell", _hashed_into(shards))
+        asking = stages.stage(_one_per_id(queries).where(has_length))
+        searched = partial(_searched, stored, k, asking.count() // QUERY_BLOCK_ROWS + 1)
+        no_ceiling, done = F.lit(8 * length), min(shards, cores)
+        found = searched(asking.withColumn("ceiling", no_ceiling), range(done))
+        while done < shards:
+            best = stages.stage(best_per_query(found, F.col("distance"), k))
+            kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance")
+            ceiling = F.coalesce("distance", no_ceiling)
+            bounded = asking.join(kth, "vec_id", "left").withColumn("ceiling", ceiling)
+            wave = range(done, min(done * _WAVE_GROWTH, shards))
+            found, done = best.drop("rank").union(searched(bounded, wave)), wave.stop
+        return stages.keep(best_per_query(found, F.col("distance"), k))
+
+
+def _searched(stored: DataFrame, k: int, blocks: int, queries: DataFrame, wave: range) -> DataFrame:
+    """Every query's ``k`` nearest within its ``ceiling``, in each shard of a wave."""
+    first, last = F.lit(wave[0]), F.lit(wave[-1])
+    codes = F.collect_list(F.struct("vec_id", "code")).alias("codes")
+    shards = stored.where(F.col("cell").between(first, last)).groupBy("cell").agg(codes)
+    asked = F.collect_list(F.struct("vec_id", "code", "ceiling")).alias("queries")
+    packed = queries.groupBy(_hashed_into(blocks)).agg(asked)
+    visits = packed.select(F.explode(F.sequence(first, last)).alias("cell"), "queries")
 
     def matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed, index = None, None
         for batch in batches:
-            for shard, own, block in zip(batch["shard"], batch["codes"], batch["queries"]):
-                if shard != indexed:
+            for shard, own, block in zip(batch["cell"], batch["codes"], batch["queries"]):
+                if own.is_valid:
                     indexed, index = shard, MultiIndex(*_unpacked(own), k)
-                found = index.search(*_unpacked(block))
-                yield pa.record_batch(list(found), ["query_id", "vec_id", "distance"])
+                elif shard == indexed:
+                    found = index.search(*_unpacked(block))
+                    yield pa.record_batch(list(found), ["query_id", "vec_id", "distance"])
 
-    schema = "query_id bigint, vec_id bigint, distance int"
-    found = visits.join(shards.hint("merge"), "shard").mapInArrow(matches, schema)
-    return best_per_query(found, F.col("distance"), k)
+    return followed_by_visits(shards, visits, len(wave)).mapInArrow(matches, _MATCHES)
 
 
 def _one_per_id(codes: DataFrame) -> DataFrame:
@@ -154,14 +192,14 @@ def _one_per_id(codes: DataFrame) -> DataFrame:
     return by_id.agg(F.max("code").alias("code"))
 
 
-def _packed(codes: DataFrame, groups: int) -> DataFrame:
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    return codes.groupBy(group).agg(F.collect_list(F.struct("vec_id", "code")))
+def _hashed_into(groups: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
 
 
-def _unpacked(packed: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids, codes = packed.values.flatten()
-    return ids.to_numpy(), bytes_of(codes)[0].reshape(len(ids), -1)
+def _unpacked(packed: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    ids, codes, *others = packed.values.flatten()
+    rows = bytes_of(codes)[0].reshape(len(ids), -1)
+    return ids.to_numpy(), rows, *(field.to_numpy() for field in others)
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:

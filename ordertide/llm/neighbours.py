@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.frames import stacked
 from ordertide.llm.arrays import values_of
 
 QUERY_BLOCK_ROWS = 1024
@@ -37,6 +38,17 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return values_of(lists)[0].reshape(len(lists), width)
 
 
+def followed_by_visits(cells: DataFrame, visits: DataFrame, tasks: int) -> DataFrame:
+    """The one row of every numbered ``cell`` of an index, and behind it the visits to that cell.
+
+    A join would repeat the cell's megabytes in the row of every block of queries. Here they reach
+    Python once, and any number of blocks stream past them.
+    """
+    rows = stacked(cells, visits.withColumn("is_visit", F.lit(True)))
+    dealt = rows.repartitionById(tasks, F.col("cell") % tasks)
+    return dealt.sortWithinPartitions("cell", F.asc_nulls_first("is_visit"))
+
+
 def best_per_query(matches: DataFrame, nearest_first: Column, k: int) -> DataFrame:
     """The first ``k`` matches of each ``query_id`` with their ``rank``, ties to the smaller id.
 

@@ -44,7 +44,7 @@ def test_recall_with_unequal_lengths_and_a_dominant_vector(spark):
     probes = probes_for_recall(index, asking, k=10, recall=0.97)
     found = rows_of(search(index, asking, k=10, probes=probes))
     expected = list(best_by_brute_force(vectors, range(0, 3000, 10), 10))
-    assert probes < len(index.centroids) and index.list_parts.max() > 4
+    assert probes < len(index.centroids) and np.diff(index.cell_offsets).max() > 4
     assert index.list_sizes.sum() == 3000
     assert Counter(row[:2] for row in found) == Counter(row[:2] for row in expected)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) > 0.93 * len(expected)
@@ -88,6 +88,17 @@ def test_multi_index_is_exact(rows, width, k):
     assert list(zip(*found)) == expected
 
 
+def test_a_ceiling_hides_only_farther_codes_and_ends_the_search_there(monkeypatch):
+    codes, ids = np.random.default_rng(0).integers(0, 256, (900, 4), np.uint8), np.arange(900)
+    index, ceilings, steps = MultiIndex(ids, codes, 5), ids % 8, []
+    look_up = index._candidates
+    monkeypatch.setattr(index, "_candidates", lambda *step: steps.append(step) or look_up(*step))
+    found = list(zip(*index.search(ids, codes, ceilings)))
+    nearest = nearest_by_brute_force(codes, ids, 5)
+    assert found == [(query, other, far) for query, _, other, far in nearest if far <= query % 8]
+    assert found and len(steps) == 8
+
+
 def test_sharded_search_is_exact_despite_odd_rows(spark):
     codes = np.random.default_rng(0).integers(0, 256, (1500, 4), np.uint8)
     codes[::3] = codes[0]
@@ -96,3 +107,10 @@ def test_sharded_search_is_exact_despite_odd_rows(spark):
     table = with_clashing(spark.createDataFrame(rows, "vec_id bigint, code binary"), "distance")
     found = nearest_codes(table, table.where("vec_id % 50 = 0"), k=7, shard_rows=200)
     assert sorted(rows_of(found)) == list(nearest_by_brute_force(codes, range(0, 1500, 50), 7))
+
+
+def test_waves_pass_empty_shards_and_fill_up_short_answers(spark):
+    codes = np.random.default_rng(1).integers(0, 4, (9, 1), np.uint8)
+    table = spark.createDataFrame(list(enumerate(map(bytes, codes))), "vec_id bigint, code binary")
+    found = nearest_codes(table, table, k=6, shard_rows=1)
+    assert sorted(rows_of(found)) == list(nearest_by_brute_force(codes, range(9), 6))
