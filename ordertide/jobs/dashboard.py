@@ -1,5 +1,8 @@
 """Publishing the six JSON datasets behind the dashboard's cards and charts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.frames import as_metric_rows, stacked
@@ -7,7 +10,8 @@ from ordertide.jobs.warehouse import read_fact
 from ordertide.models import trend
 from ordertide.operators import kpis, panels
 from ordertide.policy import DEFAULT_POLICY, Policy
-from ordertide.sources.store import JSON, Table, replace_together
+from ordertide.session import run_together
+from ordertide.sources.store import JSON, Table
 
 NEEDED_COLUMNS = (
     "product_type",
@@ -40,26 +44,39 @@ def refresh_dashboard(
     All six are rolled up from one shared scan of the facts; only the median margin needs more.
     """
     fact = read_fact(spark, warehouse, *NEEDED_COLUMNS)
-    found = datasets(*kpis.summary_and_kpis(fact, "product_type", "market"), policy)
-    outputs = {Table(spark, output, name, JSON): dataset for name, dataset in found.items()}
-    replace_together(outputs)
-    drawn = [drawn_numbers(table.name, table.read()) for table in outputs]
+    roll_ups = _roll_ups(*kpis.summary_and_kpis(fact, "product_type", "market"), policy)
+
+    def store(name: str) -> DataFrame:
+        table = Table(spark, output, name, JSON)
+        table.replace(roll_ups[name]())
+        return drawn_numbers(name, table.read())
+
+    drawn = run_together(spark, [partial(store, name) for name in roll_ups])
     return stacked(*drawn).withColumnRenamed("section", "panel")
 
 
 def datasets(shared: DataFrame, figures: DataFrame, policy: Policy) -> dict[str, DataFrame]:
     """Each panel's rows, from a summary by category and market and from the KPIs."""
-    series = trend.actual_and_forecast(trend.monthly_series(shared), policy.horizon_months)
-    return {
-        "kpi_cards": panels.kpi_cards(figures),
-        "monthly_demand": panels.forecast_chart(series),
-        "stockout": panels.category_risk_ranking(shared, policy),
-        "regional": panels.region_late_vs_target(shared, policy),
-        "seasonality": panels.seasonality_profile(shared, policy),
-        "scatter": panels.revenue_delay_quadrant(shared, policy),
-    }
+    return {name: roll_up() for name, roll_up in _roll_ups(shared, figures, policy).items()}
 
 
 def drawn_numbers(panel: str, dataset: DataFrame) -> DataFrame:
     """A ``section, item, metric, value`` row for every number that a panel draws."""
     return as_metric_rows(dataset, panel, *DRAWN_FIELDS[panel])
+
+
+def _roll_ups(
+    shared: DataFrame, figures: DataFrame, policy: Policy
+) -> dict[str, Callable[[], DataFrame]]:
+    def monthly_demand() -> DataFrame:
+        series = trend.actual_and_forecast(trend.monthly_series(shared), policy.horizon_months)
+        return panels.forecast_chart(series)
+
+    return {
+        "kpi_cards": partial(panels.kpi_cards, figures),
+        "monthly_demand": monthly_demand,
+        "stockout": partial(panels.category_risk_ranking, shared, policy),
+        "regional": partial(panels.region_late_vs_target, shared, policy),
+        "seasonality": partial(panels.seasonality_profile, shared, policy),
+        "scatter": partial(panels.revenue_delay_quadrant, shared, policy),
+    }

@@ -16,6 +16,7 @@ from ordertide.models.sales_model import SalesModel, can_train
 from ordertide.operators import kpis
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
+from ordertide.sources.scratch import pinned
 from ordertide.sources.store import JSON, Table
 
 FORECAST_REPORT = "forecast_report"
@@ -97,8 +98,18 @@ def report_numbers(report: DataFrame) -> DataFrame:
 
 
 def build_report(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The report as one nested row. Parts whose input columns are absent are null or empty."""
-    return assemble_report(fact, *report_inputs(fact), policy)
+    """The report as one nested row. Parts whose input columns are absent are null or empty.
+
+    The forest takes longest, so everything else is worked out while it grows.
+    """
+
+    def all_but_forest() -> DataFrame:
+        shared, figures = kpis.summary_and_kpis(fact, "market")
+        return pinned(assemble_report(fact, shared, figures, F.lit(None), policy))
+
+    rest, forest = run_together(fact.sparkSession, [all_but_forest, partial(_forest_metrics, fact)])
+    models = F.col("model_metrics").withField("random_forest", forest)
+    return rest.withColumn("model_metrics", models)
 
 
 def report_inputs(fact: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame, Column]:

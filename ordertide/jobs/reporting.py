@@ -1,5 +1,8 @@
 """Publishing the planners' eight standard reports from the stored fact table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,8 @@ from ordertide.operators import reports
 from ordertide.operators.totals import CALENDAR_KEYS, summary
 from ordertide.policy import DEFAULT_POLICY, Policy
 from ordertide.session import run_together
-from ordertide.sources.scratch import pinned
-from ordertide.sources.store import Table, replace_together
+from ordertide.sources.scratch import pinned_totals
+from ordertide.sources.store import Table
 
 SEGMENT_KEYS = ("product_type", "market", "ship_mode")
 AMOUNTS = ("sales", "quantity")
@@ -57,27 +60,32 @@ def run_reports(
     scans = [
         lambda: summary(by_month),
         lambda: summary(by_segment, *SEGMENT_KEYS),
-        lambda: pinned(reports.best_products(by_product, policy.top_products)),
+        lambda: pinned_totals(reports.best_products(by_product, policy.top_products)),
     ]
-    rolled_up = _reports(*run_together(spark, scans), policy)
-    outputs = {Table(spark, output, name): rows for name, rows in rolled_up.items()}
-    replace_together(outputs)
-    return stacked(*map(_control_row, outputs))
+    roll_ups = _roll_ups(*run_together(spark, scans), policy)
+
+    def store(name: str) -> DataFrame:
+        table = Table(spark, output, name)
+        table.replace(roll_ups[name]())
+        return _control_row(table)
+
+    return stacked(*run_together(spark, [partial(store, name) for name in roll_ups]))
 
 
-def _reports(
+def _roll_ups(
     months: DataFrame, segments: DataFrame, products: DataFrame, policy: Policy
-) -> dict[str, DataFrame]:
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each report. Planning is most of its cost, so that is left to its thread."""
     return {
-        "monthly_sales_variance": reports.monthly_sales_variance(months),
-        "quarterly_sales_variance": reports.quarterly_sales_variance(months),
-        "seasonality_index": reports.seasonality_index(months, policy),
-        "stockout_risk_by_category": reports.stockout_risk_by_category(segments),
-        "delivery_delay_by_region": reports.delivery_delay_by_region(segments),
-        "supply_demand_gap": reports.supply_demand_gap(segments, policy),
-        "shipping_mode_performance": reports.shipping_mode_performance(segments),
-        "top_products_by_revenue": reports.top_products_by_revenue(
-            products, policy.top_products, segments
+        "monthly_sales_variance": partial(reports.monthly_sales_variance, months),
+        "quarterly_sales_variance": partial(reports.quarterly_sales_variance, months),
+        "seasonality_index": partial(reports.seasonality_index, months, policy),
+        "stockout_risk_by_category": partial(reports.stockout_risk_by_category, segments),
+        "delivery_delay_by_region": partial(reports.delivery_delay_by_region, segments),
+        "supply_demand_gap": partial(reports.supply_demand_gap, segments, policy),
+        "shipping_mode_performance": partial(reports.shipping_mode_performance, segments),
+        "top_products_by_revenue": partial(
+            reports.top_products_by_revenue, products, policy.top_products, segments
         ),
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import month_number
 from ordertide.functions.numbers import exact_sum, percent, ratio
 from ordertide.operators.features import HIGH, LOW, MEDIUM
-from ordertide.sources.scratch import pinned
+from ordertide.sources.scratch import pinned_totals
 
 CALENDAR_KEYS = ("order_year", "order_quarter", "order_month")
 
@@ -59,7 +59,8 @@ def totals(fact: DataFrame, *keys: str) -> DataFrame:
 
 def summary(fact: DataFrame, *keys: str) -> DataFrame:
     """Totals by the ``keys`` and calendar columns that ``fact`` has, computed now for reuse."""
-    return pinned(totals(fact, *[key for key in (*keys, *CALENDAR_KEYS) if key in fact.columns]))
+    present = [key for key in (*keys, *CALENDAR_KEYS) if key in fact.columns]
+    return pinned_totals(totals(fact, *present))
 
 
 def is_summary(fact: DataFrame) -> bool:

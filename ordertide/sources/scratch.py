@@ -40,6 +40,16 @@ def pinned(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pinned_totals(totals: DataFrame) -> DataFrame:
+    """``pinned`` for aggregates that later steps only roll up further.
+
+    Where adaptive execution found one partition enough for them, the planner is told so, and
+    groups, sorts and joins them without another shuffle. Larger ones stay spread out.
+    """
+    kept = pinned(totals)
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
+
+
 class Scratch:
     """A private folder for wide intermediate tables that later steps read by column.
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ordertide.jobs.maintenance import upsert_fact
+from ordertide.operators import reports
+from ordertide.operators.totals import summary
 from ordertide.plans import (
     estimates,
     forecasts,
@@ -16,7 +18,7 @@ from ordertide.plans import (
     sales_planning,
     star_schema,
 )
-from ordertide.plans.inputs import fact_warehouse
+from ordertide.plans.inputs import fact_warehouse, order_lines
 from ordertide.session import unless_configured
 from ordertide.sources.feeds import feed_path
 from ordertide.sources.scratch import Scratch
@@ -93,6 +95,17 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
 
 
+def test_a_summary_is_shuffled_again_only_if_it_has_several_partitions(spark, awkward_dir, capsys):
+    lines = order_lines(spark, awkward_dir)
+    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = reports.monthly_sales_variance(summary(lines, "market"))
+    compact = reports.monthly_sales_variance(summary(lines, "market"))
+    for report in (spread, compact):
+        report.explain("formatted")
+        assert ("Exchange" in capsys.readouterr().out) == (report is spread)
+    assert spread.select("total_sales").collect() == compact.select("total_sales").collect()
+
+
 def test_an_upsert_scans_and_shuffles_the_facts_once(spark, sample_dir, monkeypatch, capsys):
     warehouse, stage, replace = fact_warehouse(spark, sample_dir), Scratch.stage, Table.replace
     for owner, write in ((Scratch, stage), (Table, replace)):
