@@ -6,7 +6,6 @@ stand-in of the class that ``tiktoken`` gives them, which makes the pieces end a
 """
 
 import sys
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -48,10 +47,9 @@ class Splitter:
         return pa.array(pieces, pa.large_binary()), offsets_of(counts)
 
 
-@cache
 def _stand_ins() -> dict[int, str]:
     """The stand-in of each code point that the two libraries put in different classes."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    every = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     unmerged = {bytes([byte]): byte for byte in range(256)}
     demoted, promoted = {}, {}
     for name, member in _CLASS_MEMBERS.items():

@@ -1,12 +1,15 @@
 import base64
 import hashlib
 import struct
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -113,6 +116,16 @@ def test_round_trip_and_its_digests(spark, codec, library_ids):
         assert audit.decoded_sha256 == hashlib.sha256(data).hexdigest()
 
 
+def test_a_codec_works_where_this_package_is_not_installed(codec, library_ids, tmp_path):
+    task = (
+        "import pickle, sys, pyarrow; sys.modules['ordertide'] = None; "
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['one two'])).to_pylist())"
+    )
+    sent = cloudpickle.dumps(codec)
+    printed = subprocess.check_output([sys.executable, "-c", task], input=sent, cwd=tmp_path)
+    assert printed.decode().strip() == str([library_ids("one two")])
+
+
 def test_null_lists_and_unknown_ids_decode_without_failing(codec):
     decoded = codec.decode(pa.array([None, [], [-1, None, 10**6]], pa.list_(pa.int32())))
     assert decoded.to_pylist() == [b"", b"", "�".encode() * 3]
